@@ -8,6 +8,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROS_PER_SECOND = 1_000_000
+
 
 def quoted(identifier: str) -> str:
     """A column or table name in backticks, so that dots and spaces in it are taken literally."""
@@ -76,3 +78,8 @@ def timestamp(moment: datetime) -> Column:
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """The microseconds from one timestamp to another."""
     return F.timestamp_diff("MICROSECOND", start, end)
+
+
+def hour_number(moment: Column | str) -> Column:
+    """The whole hours from 1970 to a zoneless timestamp, for cutting a timeline into blocks."""
+    return F.timestamp_diff("HOUR", timestamp(datetime(1970, 1, 1)), moment)

@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     previous = None
     while True:
         links = _small_star(_large_star(links))
-        links, measured = materialize_measured(links, rows=checksum(links.schema))
+        links, measured = materialize_measured(links, checksum=checksum(links.schema))
         if measured == previous:
             return links.withColumnRenamed("other", "component")
         previous = measured

@@ -97,3 +97,24 @@ def rename_candidates(catalog: RawCatalog) -> DataFrame:
     return pairs.select(
         *TABLE, "scanned_at", "old_name", "new_name", "shape.ordinal_position", respelt
     )
+
+
+def dropped_or_retyped(catalog: RawCatalog) -> DataFrame:
+    """The columns that are gone or have changed their type, with the last such change.
+
+    Names are in lower case, as code sees them: a column that was only respelt is still there.
+    """
+    snapshots = database_snapshots(catalog.scans, catalog.valid(catalog.columns))
+    drop = "'dropped' AS change, scanned_at, data_type AS old_type, string(NULL) AS new_type"
+    retype = "'retyped' AS change, scanned_at, before.data_type AS old_type, data_type AS new_type"
+    last_change = f"""if(count_if(action = '{INSERT}') = count_if(action = '{DELETE}'),
+        max(struct({drop})) FILTER (WHERE action = '{DELETE}'),
+        max(struct({retype})) FILTER (WHERE before.data_type != data_type))"""
+    return (
+        snapshot_changes(snapshots, MergeSpec(COLUMN, ["data_type"]))
+        .groupBy(*[F.lower(name).alias(name) for name in COLUMN])
+        .agg(F.expr(last_change).alias("last_change"))
+        .where("last_change IS NOT NULL")
+        .select(*COLUMN, "last_change.*")
+        .withColumnRenamed("scanned_at", "changed_at")
+    )

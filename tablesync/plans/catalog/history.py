@@ -33,7 +33,7 @@ from tablesync.plans.catalog.raw import (
     database_slice,
     database_snapshots,
 )
-from tablesync.session import in_parallel
+from tablesync.session import run_together
 from tablesync.sources.scratch import materialize
 from tablesync.sources.store import TableStore, append
 
@@ -145,7 +145,7 @@ def backfill_late_scans(
         merge_history(store, history, snapshots, from_scratch=True)
 
     with store.atomically():
-        in_parallel(store.spark, rebuild, histories)
+        run_together(store.spark, *[partial(rebuild, history) for history in histories])
         record_applied(store, late)
 
 

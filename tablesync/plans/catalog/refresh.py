@@ -26,7 +26,7 @@ from tablesync.plans.catalog.raw import (
 )
 from tablesync.plans.catalog.staging import STAGED_COLUMNS, STAGED_DATABASES, STAGED_TABLES
 from tablesync.plans.catalog.validation import QUARANTINE, unusable_rows
-from tablesync.session import in_parallel
+from tablesync.session import run_together
 from tablesync.sources.store import TableStore, append
 
 logger = logging.getLogger(__name__)
@@ -100,30 +100,29 @@ def merge_current_state(store: TableStore) -> None:
     """Step 2: merge staging into the servers, databases, tables and columns."""
     scans = store.read(STAGED_SCANS)
     merge = functools.partial(current.merge_current, store)
-    merges = [
-        lambda: merge(COLUMNS, database_snapshots(scans, store.read(STAGED_COLUMNS))),
-        lambda: merge(TABLES, database_snapshots(scans, store.read(STAGED_TABLES))),
-        lambda: merge(DATABASES, server_snapshots(scans, store.read(STAGED_DATABASES))),
-        lambda: current.register_servers(store, scans),
-    ]
     with store.atomically(complete=False):
-        in_parallel(store.spark, lambda run: run(), merges)
+        run_together(
+            store.spark,
+            lambda: merge(COLUMNS, database_snapshots(scans, store.read(STAGED_COLUMNS))),
+            lambda: merge(TABLES, database_snapshots(scans, store.read(STAGED_TABLES))),
+            lambda: merge(DATABASES, server_snapshots(scans, store.read(STAGED_DATABASES))),
+            lambda: current.register_servers(store, scans),
+        )
         store.progress[_NEXT_STEP] = "histories"
 
 
 def merge_histories(store: TableStore) -> None:
     """Step 3: merge staging into both histories, extend the audit trail, and publish the load."""
     scans = store.read(STAGED_SCANS)
-    staged = {COLUMN_HISTORY.name: STAGED_COLUMNS, TABLE_HISTORY.name: STAGED_TABLES}
-
-    def merge(target: history.History) -> tuple[str, DataFrame]:
-        snapshots = database_snapshots(scans, store.read(staged[target.name]))
-        return target.name, history.merge_history(store, target, snapshots)
-
+    changes = {table.name: store.read(table.changes) for table in (DATABASES, TABLES, COLUMNS)}
+    changes[SERVERS] = current.server_changes(store.read(SERVERS))
+    merge = functools.partial(history.merge_history, store)
     with store.atomically():
-        changes = dict(in_parallel(store.spark, merge, [COLUMN_HISTORY, TABLE_HISTORY]))
-        changes[SERVERS] = current.server_changes(store.read(SERVERS))
-        changes |= {table.name: store.read(table.changes) for table in (DATABASES, TABLES, COLUMNS)}
+        changes[COLUMN_HISTORY.name], changes[TABLE_HISTORY.name] = run_together(
+            store.spark,
+            lambda: merge(COLUMN_HISTORY, database_snapshots(scans, store.read(STAGED_COLUMNS))),
+            lambda: merge(TABLE_HISTORY, database_snapshots(scans, store.read(STAGED_TABLES))),
+        )
         store.write({AUDIT_TRAIL: append(current.count_changes(scans, changes, _AUDITED_COUNTS))})
         history.record_applied(store, scans)
         del store.progress[_NEXT_STEP]

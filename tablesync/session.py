@@ -1,13 +1,12 @@
 """The Spark session the jobs expect, and a way to run independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
@@ -34,14 +33,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def in_parallel(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run ``job`` for every item at once, so that one job's last tasks do not idle the cluster."""
-    items = list(items)
-    if len(items) <= 1:
-        return [job(item) for item in items]
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent jobs at once, so that one job's last tasks do not idle the cluster."""
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Each thread needs its own copy of the caller's job group and scheduler pool.
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]

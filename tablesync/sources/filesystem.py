@@ -2,6 +2,7 @@
 
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +16,10 @@ class Folder:
         self._path = self._files.makeQualified(unqualified)
         self.url: str = self._path.toString()
 
+    def for_executors(self) -> tuple[fs.FileSystem, str]:
+        """The file system and path through which Python code on the executors reaches the folder."""
+        return fs.FileSystem.from_uri(self._path.toUri().toASCIIString().replace("s3a:", "s3:", 1))
+
     def names(self, child: str) -> list[str]:
         """List the entries of a subfolder in name order; a missing subfolder has none."""
         path = self._to_path(self._path, child)

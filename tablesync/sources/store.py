@@ -13,13 +13,13 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablesync.session import in_parallel
+from tablesync.session import run_together
 from tablesync.sources.filesystem import Folder
 from tablesync.sources.scratch import observed, scratch_folder
 from tablesync.sources.tables import empty_table
@@ -53,11 +53,20 @@ def piece_name(*values: Column) -> Column:
     return F.concat_ws("~", *parts)
 
 
+def piece_values(piece: str) -> list[str]:
+    """The values, as text, after which ``piece_name`` named a piece."""
+    return [unquote_plus(part) for part in piece.split("~")]
+
+
+def bucket_name(buckets: int, *columns: Column | str) -> Column:
+    """Name a piece after the hash of values of which there are many, such as databases."""
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("string")
+
+
 class TableStore:
     """The tables that one job keeps below ``root``.
 
-    ``buckets`` is how many pieces ``bucket`` spreads keys over. It is fixed when the store is
-    first written and defaults to the number of cores in the cluster.
+    ``buckets`` is fixed when the store is first written, and defaults to the cluster's cores.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
@@ -78,6 +87,11 @@ class TableStore:
         """The store's folder as a full URL."""
         return self._folder.url
 
+    @property
+    def buckets(self) -> int:
+        """How many pieces ``bucket`` spreads keys over."""
+        return self._state["buckets"]
+
     @property
     def progress(self) -> dict:
         """Small JSON notes that are saved together with the tables."""
@@ -98,8 +112,8 @@ class TableStore:
         return view
 
     def bucket(self, *columns: Column | str) -> Column:
-        """Name a piece after the hash of values of which there are many, such as databases."""
-        return F.pmod(F.xxhash64(*columns), F.lit(self._state["buckets"])).cast("string")
+        """Name a piece after the hash of some columns, with this store's number of buckets."""
+        return bucket_name(self.buckets, *columns)
 
     def pieces(self, table: str) -> list[str]:
         """List the pieces that a table has."""
@@ -126,13 +140,12 @@ class TableStore:
 
     def write(self, tables: Mapping[str, DataFrame | Write]) -> None:
         """Write tables side by side and switch to them together. A DataFrame replaces its table."""
-        writes = {
-            table: rows if isinstance(rows, Write) else Write(rows)
+        jobs = [
+            functools.partial(self._write, table, rows if isinstance(rows, Write) else Write(rows))
             for table, rows in tables.items()
-        }
+        ]
         with self.atomically():
-            entries = in_parallel(self.spark, lambda item: self._write(*item), writes.items())
-            self._state["tables"].update(zip(writes, entries))
+            self._state["tables"].update(zip(tables, run_together(self.spark, *jobs)))
 
     def save(self, table: str, rows: DataFrame | Write) -> DataFrame:
         """Write one table and return it as stored."""
@@ -242,12 +255,13 @@ class Slice:
         self._load = load
 
     @functools.cached_property
-    def _names(self) -> list[str]:
+    def names(self) -> list[str]:
+        """The names of the pieces, of which there are at most as many as a table has folders."""
         return [row[0] for row in self._load.select(self._piece).distinct().collect()]
 
     def read(self, table: str, if_absent: StructType | str | None = None) -> DataFrame:
         """Read these pieces of a table, including the rows of keys that the load lacks."""
-        return self.store.read(table, if_absent, self._names if table in self.store else ())
+        return self.store.read(table, if_absent, self.names if table in self.store else ())
 
     def write(self, tables: Mapping[str, DataFrame | Write]) -> None:
         """Like ``TableStore.write``, but a DataFrame replaces only these pieces of its table."""
@@ -255,7 +269,7 @@ class Slice:
             {
                 table: rows
                 if isinstance(rows, Write)
-                else Write(rows, self._piece, self._names if table in self.store else None)
+                else Write(rows, self._piece, self.names if table in self.store else None)
                 for table, rows in tables.items()
             }
         )
