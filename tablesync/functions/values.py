@@ -46,10 +46,10 @@ def differs(old: Column, new: Column, fields: Sequence[str], null_safe: bool = T
     return is_true(any_of(old[field] != new[field] for field in fields))
 
 
-def refuse(reason: str, keys: Sequence[str]) -> Column:
-    """Fail the job when evaluated, and name the key that is at fault."""
-    key = F.to_json(F.struct(*keys), {"ignoreNullFields": "false"})
-    return F.raise_error(F.concat(F.lit(f"{reason}: "), key))
+def refuse(reason: str, key: Column | str) -> Column:
+    """Fail the job when evaluated, and name the key, a struct, that is at fault."""
+    shown = F.to_json(key, {"ignoreNullFields": "false"})
+    return F.raise_error(F.concat(F.lit(f"{reason}: "), shown))
 
 
 def fold_name(name: Column | str) -> Column:
@@ -75,11 +75,14 @@ def timestamp(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def micros_between(start: Column | str, end: Column | str) -> Column:
-    """The microseconds from one timestamp to another."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+def micros_between(start: Column, end: Column) -> Column:
+    """The microseconds from one zoneless timestamp to another.
+
+    ``timestamp_diff`` would read both in the session's zone, and go wrong when its clocks change.
+    """
+    return ((end - start).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
 
 
-def hour_number(moment: Column | str) -> Column:
+def hour_number(moment: Column) -> Column:
     """The whole hours from 1970 to a zoneless timestamp, for cutting a timeline into blocks."""
-    return F.timestamp_diff("HOUR", timestamp(datetime(1970, 1, 1)), moment)
+    return (moment - timestamp(datetime(1970, 1, 1))).cast("interval hour").cast("bigint")

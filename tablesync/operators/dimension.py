@@ -8,14 +8,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablesync.functions.values import is_true, refuse, yes_no
-from tablesync.operators.keys import CONFLICTING_ROWS, one_row_per_key
-from tablesync.operators.merge import DELETE, INSERT, UPDATE
-from tablesync.operators.ordering import number_rows
-from tablesync.sources.scratch import materialize_measured
+from tablesync.functions.values import differs, is_true, refuse, yes_no
+from tablesync.operators.changes import KEY, packed_key, upsert_changes
+from tablesync.operators.keys import CONFLICTING_ROWS
+from tablesync.operators.merge import DELETE, INSERT, MergeSpec
+from tablesync.operators.ordering import materialize_numbered, number_rows
 
 # The expiration date of a version that is still open.
 END_OF_TIME = date(9999, 12, 31)
@@ -45,6 +45,11 @@ class Dimension:
         described = [*self.keys, "version", *self.attributes]
         return [self.surrogate_key, *described, "row_is_current", *AUDIT_DATES]
 
+    @property
+    def merge_spec(self) -> MergeSpec:
+        """How new rows are compared with open versions: on all attributes, null being a value."""
+        return MergeSpec(self.keys, self.attributes)
+
     def empty(self, like: DataFrame) -> DataFrame:
         """The dimension before its first load, with the key and attribute types of ``like``."""
         types = {self.surrogate_key: "bigint", "version": "int", "row_is_current": "string"}
@@ -59,9 +64,9 @@ class DimensionLoad:
 
     Attributes:
         state: The dimension afterwards.
-        changes: One row per change, with its ``change_date``, the ``version`` that it wrote or
-            closed, and its ``action``: inserted, versioned, overwritten or expired.
-        last_key: The greatest surrogate key given out so far.
+        changes: The change feed, with each ``change_date``, the ``version`` that was written or
+            closed, and as ``action`` one of inserted, versioned, overwritten and expired.
+        last_key: No surrogate key given out so far is greater than this.
     """
 
     state: DataFrame
@@ -100,41 +105,32 @@ def merge_dimension(
     ``as_of`` is the date of the load. If it is a column, the source holds one load for each of
     its dates, and all of them are applied in one pass.
     """
-    dated = source.select(*spec.keys, F.lit(as_of).alias("change_date"), *spec.attributes)
-    upserts = one_row_per_key(dated, [*spec.keys, "change_date"]).withColumn("action", F.lit(UPDATE))
+    dated = source.withColumn("load_date", F.lit(as_of))
+    changes = upsert_changes(dimension.where(is_open()), dated, spec.merge_spec, "load_date")
     last_key = greatest_key(dimension, spec.surrogate_key)
-    return load_changes(dimension, upserts, spec, "change_date", last_key)
+    return load_changes(dimension, changes, spec, "load_date", last_key)
 
 
 def load_changes(
     dimension: DataFrame, changes: DataFrame, spec: Dimension, time: str, last_key: int
 ) -> DimensionLoad:
-    """Apply inserts, updates and deletes to a dimension in the order of their ``time``.
+    """Apply a change feed of the open versions to a dimension, in the order of its ``time``.
 
     Only the versions of changed keys are sorted; all others pass through. New versions get
-    surrogate keys after ``last_key``. A change before a key's last change fails the job.
+    surrogate keys above ``last_key``. A change before a key's last change fails the job.
     """
-    keys, key = list(spec.keys), spec.surrogate_key
-    steps, measured = materialize_measured(
-        _version_steps(dimension, changes, spec, time),
-        new_versions=F.count_if(F.col("_is_version") & F.isnull(key)),
-    )
-    versions = steps.where("_is_version").select(*spec.columns)
-    new = assign_surrogate_keys(versions.where(F.isnull(key)), key, [*keys, "version"], last_key)
-    state = (
-        versions.where(F.isnotnull(key))
-        .unionByName(new)
-        .unionByName(dimension.join(steps.select(*keys), keys, "left_anti"))
-    )
-    applied = steps.where(F.col("action") != _STORED)
-    applied = applied.drop("_is_version", key, "row_is_current", *AUDIT_DATES)
-    return DimensionLoad(state, applied, last_key + measured["new_versions"])
+    steps, numbers = materialize_numbered(_version_steps(dimension, changes, spec, time), "_step")
+    key = F.coalesce(spec.surrogate_key, F.col("_step") + last_key)
+    versions = _as_versions(steps.withColumn(spec.surrogate_key, key), spec)
+    untouched = dimension.join(steps.select("key.*"), list(spec.keys), "left_anti")
+    applied = steps.where(F.col("action") != _STORED).select(*changes.columns, "change_date", "version")
+    return DimensionLoad(versions.unionByName(untouched), applied, last_key + numbers)
 
 
 def versions_of(changes: DataFrame, spec: Dimension, time: str) -> DataFrame:
-    """The versions that ``changes`` give an empty dimension, unstored and so without keys."""
-    steps = _version_steps(spec.empty(changes), changes, spec, time)
-    return steps.where("_is_version").select(*spec.columns).drop(spec.surrogate_key)
+    """The versions that a change feed gives an empty dimension, unstored and so without keys."""
+    empty = spec.empty(changes.select("key.*", "after.*"))
+    return _as_versions(_version_steps(empty, changes, spec, time), spec).drop(spec.surrogate_key)
 
 
 def expire_missing(
@@ -165,51 +161,45 @@ def _version_steps(
 
     The last step that writes a version is marked ``_is_version`` and holds its final values.
     """
-    keys = list(spec.keys)
-    stored = dimension.join(changes.select(*keys), keys, "left_semi").withColumns(
-        {"action": F.lit(_STORED), "change_date": F.col("row_update_date"), "_open": is_open()}
+    stored = dimension.select(
+        *packed_key(spec.keys),
+        F.struct(*spec.attributes).alias("after"),
+        F.lit(_STORED).alias("action"),
+        F.col("row_update_date").alias("change_date"),
+        spec.surrogate_key,
+        "version",
+        *AUDIT_DATES,
     )
-    incoming = changes.drop("before").withColumns(
-        {"change_date": F.to_date(time), "_open": F.col("action") != DELETE}
+    effect = (
+        F.when(F.col("action") == INSERT, INSERTED)
+        .when(F.col("action") == DELETE, EXPIRED)
+        .when(differs(F.col("before"), F.col("after"), spec.versioned), VERSIONED)
+        .otherwise(OVERWRITTEN)
+    )
+    steps = changes.withColumns({"action": effect, "change_date": F.to_date(time)}).unionByName(
+        stored.join(changes.select(*KEY), KEY, "left_semi"), allowMissingColumns=True
     )
-    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("version"), time)
-    steps = stored.unionByName(incoming, allowMissingColumns=True)
-    return _with_versions(_with_actions(steps, spec, in_order), spec, in_order).drop("_open")
+    in_order = Window.partitionBy(*KEY).orderBy(F.asc_nulls_last("version"), time)
+    return _with_versions(_with_effective_dates(steps, in_order), spec, in_order)
 
 
-def _with_actions(steps: DataFrame, spec: Dimension, in_order: Window) -> DataFrame:
-    """Name each step's effect and its version's effective date; drop steps without an effect."""
+def _with_effective_dates(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Date each step's version, and turn a second version on one day into an overwrite."""
     action, day = F.col("action"), F.col("change_date")
-    was_open = is_true(F.lag("_open").over(in_order))
-
-    def changed(columns: Sequence[str]) -> Column:
-        return F.struct(*columns) != F.lag(F.struct(*columns)).over(in_order)
-
-    effect = (
-        F.when(action == _STORED, _STORED)
-        .when(day < F.lag(day).over(in_order), refuse(BACKDATED, spec.keys))
-        .when(action == DELETE, F.when(was_open, EXPIRED))
-        .when(~was_open, INSERTED)
-        .when(action == INSERT, refuse(CONFLICTING_ROWS, spec.keys))
-        .when(changed(spec.versioned), VERSIONED)
-        .when(changed(spec.attributes), OVERWRITTEN)
-    )
     start = F.when(action.isin(INSERTED, VERSIONED), day).otherwise(F.col("row_effective_date"))
     earlier_start = F.max(start).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    on_first_day = (action == VERSIONED) & (earlier_start == day)
-    return (
-        steps.withColumn("action", effect)
-        .where("action IS NOT NULL")
-        .withColumns(
-            {
-                "action": F.when(on_first_day, OVERWRITTEN).otherwise(action),
-                "row_effective_date": F.coalesce(start, earlier_start),
-            }
-        )
+    follows_open_version = F.lag(is_open()).over(in_order)
+    checked = (
+        F.when(day < F.lag(day).over(in_order), refuse(BACKDATED, "key"))
+        .when((action == INSERTED) & follows_open_version, refuse(CONFLICTING_ROWS, "key"))
+        .when((action == VERSIONED) & (earlier_start == day), OVERWRITTEN)
+        .otherwise(action)
     )
+    effective = F.coalesce(start, earlier_start)
+    return steps.withColumns({"action": checked, "row_effective_date": effective})
 
 
-def _with_versions(steps: DataFrame, spec: Dimension, in_order: Window) -> DataFrame:
+def _with_versions(steps: DataFrame, spec: Dimension, in_order: WindowSpec) -> DataFrame:
     """Give each step the number, stored key and audit dates of the version that it belongs to."""
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     action, next_action = F.col("action"), F.lead("action").over(in_order)
@@ -221,11 +211,22 @@ def _with_versions(steps: DataFrame, spec: Dimension, in_order: Window) -> DataF
 
     return steps.withColumns(
         {
-            "_is_version": (action != EXPIRED) & ~is_true(next_action == OVERWRITTEN),
+            "_is_version": (action != EXPIRED) & ~next_action.eqNullSafe(OVERWRITTEN),
             spec.surrogate_key: as_stored(spec.surrogate_key),
             "version": (F.coalesce(F.max("version").over(so_far), F.lit(0)) + opened).cast("int"),
             "row_expiration_date": F.coalesce(closed_on, "row_expiration_date", F.lit(END_OF_TIME)),
             "row_insert_date": F.coalesce(as_stored("row_insert_date"), "row_effective_date"),
             "row_update_date": F.coalesce(closed_on, "change_date"),
         }
-    ).withColumn("row_is_current", yes_no(is_open()))
+    )
+
+
+def _as_versions(steps: DataFrame, spec: Dimension) -> DataFrame:
+    return steps.where("_is_version").select(
+        spec.surrogate_key,
+        "key.*",
+        "version",
+        "after.*",
+        yes_no(is_open()).alias("row_is_current"),
+        *AUDIT_DATES,
+    )

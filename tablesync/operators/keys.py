@@ -55,12 +55,12 @@ def newer_than(rows: DataFrame, known: DataFrame, keys: Sequence[str], time: str
 
 def one_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fold copies of a row into one, and fail on a null key or on different rows for one key."""
-    values = F.struct(*other_columns(rows, keys))
+    key, values = F.struct(*keys), F.struct(*other_columns(rows, keys))
     bounds = rows.groupBy(*keys).agg(F.min(values).alias("_least"), F.max(values).alias("_most"))
     # As a filter the check cannot be pruned away together with unused columns.
     is_sound = (
-        F.when(any_null(keys), refuse(NULL_KEY, keys))
-        .when(F.col("_least") != F.col("_most"), refuse(CONFLICTING_ROWS, keys))
+        F.when(any_null(keys), refuse(NULL_KEY, key))
+        .when(F.col("_least") != F.col("_most"), refuse(CONFLICTING_ROWS, key))
         .otherwise(True)
     )
     return bounds.where(is_sound).select(*keys, "_least.*")

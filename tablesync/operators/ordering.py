@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.sources.scratch import materialize
+from tablesync.sources.scratch import materialize, materialize_measured
 
 # monotonically_increasing_id() keeps the position within a partition in this many low bits.
 _POSITION_BITS = 33
@@ -24,12 +24,26 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) ->
     Only one count per range is collected.
     """
     ranges = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1) + 1
-    placed = materialize(ranges.withColumns({"_range": F.spark_partition_id(), name: position}))
-    sizes = dict(placed.groupBy("_range").count().collect())
+    placed = materialize(_with_positions(ranges, name))
+    sizes = dict(placed.groupBy("_partition").count().collect())
     earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    offsets = F.lit(list(itertools.accumulate(earlier, initial=0)))
-    return placed.withColumn(name, F.col(name) + F.get(offsets, "_range")).drop("_range")
+    starts = F.lit(list(itertools.accumulate(earlier, initial=1)))
+    return placed.withColumn(name, F.col(name) + F.get(starts, "_partition")).drop("_partition")
+
+
+def materialize_numbered(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Write rows out with distinct positive numbers, and also return a bound of these numbers.
+
+    Unlike ``number_rows`` this needs no shuffle: the partitions take turns, and so the numbers
+    have no order, and have gaps where the partitions differ in size.
+    """
+    placed, seen = materialize_measured(
+        _with_positions(rows, name),
+        partitions=F.expr("coalesce(max(_partition) + 1, 0)"),
+        turns=F.expr(f"coalesce(max({name}) + 1, 0)"),
+    )
+    number = F.col(name) * seen["partitions"] + F.col("_partition") + 1
+    return placed.withColumn(name, number).drop("_partition"), seen["turns"] * seen["partitions"]
 
 
 def number_within(
@@ -88,29 +102,37 @@ def with_totals_before(
     block: Column,
     order_by: Sequence[Column | str],
     totals: Mapping[str, tuple[Callable[[Column | str], Column], Column]],
+    grand_totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Give each row aggregates over all earlier rows of its key; null for the first row.
 
     ``totals`` maps a new column to ``F.sum``, ``F.min`` or ``F.max`` and the value to aggregate.
+    ``grand_totals`` maps a new column to one of those, to be taken over all rows of the key.
     ``block`` must never decrease along ``order_by``, like the day of a timestamp. One extra row
-    per block carries in the total of all blocks before it.
+    per block carries in the totals of the other blocks.
     """
+    aggregates = {name: aggregate(name) for name, (aggregate, _) in totals.items()}
     values = {name: value for name, (_, value) in totals.items()}
     rows = rows.withColumns({"_block": block, "_is_row": F.lit(True), **values})
-
-    def before(window: Window) -> dict[str, Column]:
-        frame = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: aggregate(name).over(frame) for name, (aggregate, _) in totals.items()}
-
-    carried = (
-        rows.groupBy(*keys, "_block")
-        .agg(*[aggregate(name).alias(name) for name, (aggregate, _) in totals.items()])
-        .withColumns(before(Window.partitionBy(*keys).orderBy("_block")))
-    )
+    blocks = Window.partitionBy(*keys).orderBy("_block")
     in_block = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first("_is_row"), *order_by)
+    earlier = (Window.unboundedPreceding, -1)
+    for_blocks = {name: total.over(blocks.rowsBetween(*earlier)) for name, total in aggregates.items()}
+    for_rows = {name: total.over(in_block.rowsBetween(*earlier)) for name, total in aggregates.items()}
+    for name, total in (grand_totals or {}).items():
+        everything = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        for_blocks[name] = aggregates[total].over(everything)
+        for_rows[name] = F.first(name).over(in_block.rowsBetween(*earlier))
+
+    carried = rows.groupBy(*keys, "_block").agg(*[a.alias(name) for name, a in aggregates.items()])
     return (
-        rows.unionByName(carried, allowMissingColumns=True)
-        .withColumns(before(in_block))
+        rows.unionByName(carried.withColumns(for_blocks), allowMissingColumns=True)
+        .withColumns(for_rows)
         .where("_is_row")
         .drop("_block", "_is_row")
     )
+
+
+def _with_positions(rows: DataFrame, name: str) -> DataFrame:
+    position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
+    return rows.withColumns({"_partition": F.spark_partition_id(), name: position})

@@ -1,190 +1,143 @@
-"""Merging a whole series of snapshots in one pass.
+"""Finding the changes in a whole series of snapshots in one pass.
 
 Merging snapshots one after another costs a join with the stored table for each of them.
-``snapshot_changes`` instead finds every insert, update and delete that those merges would make,
-with a number of shuffles that does not depend on the number of snapshots or scopes:
+``snapshot_changes`` finds every insert, update and delete that those merges would make, with a
+number of shuffles that does not depend on the number of snapshots or scopes:
 
 1. Number the snapshots of each scope; the stored table is number 0.
 2. Fold equal rows of consecutive snapshots into one *span*. This is an aggregation, so copies and
    unchanged rows collapse before the shuffle, and keys that never change drop out after it.
 3. Compare each remaining span with its neighbours to see where it begins and ends.
-
-``apply_changes`` then turns the changes into the next state of the table.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.functions.values import any_null, differs, is_true, refuse
-from tablesync.operators.keys import CONFLICTING_ROWS, NULL_KEY, other_columns
+from tablesync.functions.values import any_null, refuse
+from tablesync.operators.changes import KEY, packed_key, without_null_only_updates
+from tablesync.operators.keys import CONFLICTING_ROWS, NULL_KEY
 from tablesync.operators.merge import DELETE, INSERT, UPDATE, MergeSpec
 from tablesync.operators.ordering import with_totals_before
 
-NUMBER = "snapshot_number"
+NUMBER, COUNT = "snapshot_number", "snapshot_count"
 
 
 @dataclass(frozen=True)
-class Snapshots:
-    """Full snapshots of some scopes of a table, such as scans of databases.
+class Series:
+    """How snapshots are told apart.
 
     Attributes:
-        taken: One row per snapshot, also for a snapshot without rows.
-        rows: The rows of all snapshots. Copies count once; rows of other snapshots are ignored.
         scope: The key columns that say which part of the table a snapshot speaks for.
         order_by: The columns that identify and order a scope's snapshots, starting with a time.
     """
 
-    taken: DataFrame
-    rows: DataFrame
     scope: Sequence[str]
     order_by: Sequence[str]
 
+    def calendar(self, taken: DataFrame) -> DataFrame:
+        """Give each snapshot, one per row, its number within its scope and that scope's count."""
+        numbered = with_totals_before(
+            taken,
+            self.scope,
+            block=F.to_date(self.order_by[0]),
+            order_by=self.order_by,
+            totals={NUMBER: (F.sum, F.lit(1))},
+            grand_totals={COUNT: NUMBER},
+        )
+        return numbered.withColumn(NUMBER, F.coalesce(NUMBER, F.lit(0)) + 1)
+
+
+@dataclass(frozen=True)
+class Snapshots:
+    """Full snapshots of some scopes of a table, such as scans of databases.
+
+    The ``calendar`` lists every snapshot, also one without rows. Among the ``rows``, copies count
+    once and rows of unlisted snapshots are ignored.
+    """
+
+    series: Series
+    calendar: DataFrame
+    rows: DataFrame
+
 
 def snapshot_changes(
     snapshots: Snapshots, spec: MergeSpec, stored: DataFrame | None = None
 ) -> DataFrame:
-    """List what merging the snapshots, oldest first, does to ``stored`` or to an empty table.
+    """The change feed of merging the snapshots, oldest first, into ``stored`` or an empty table.
 
-    Each change has the keys, the compared columns (their last values for a delete), the
-    ``action``, the struct ``before`` for an update, and the columns and ``snapshot_number`` of the
-    snapshot that caused it. A null key, or different rows for one key in one snapshot, fail the
-    job at the latest when the changes are applied.
+    Each change also has the calendar's columns for the snapshot that caused it; a key changes at
+    most once per snapshot. A null key, or different rows for one key in one snapshot, fail the job
+    at the latest when the changes are applied.
     """
-    scope, columns = list(snapshots.scope), [*spec.keys, *spec.compare]
-    numbered = with_totals_before(
-        snapshots.taken,
-        scope,
-        block=F.to_date(snapshots.order_by[0]),
-        order_by=snapshots.order_by,
-        totals={NUMBER: (F.sum, F.lit(1))},
-    ).withColumn(NUMBER, F.coalesce(NUMBER, F.lit(0)) + 1)
-    latest = snapshots.taken.groupBy(*scope).agg(F.count("*").alias("_latest"))
-
-    identity = [*scope, *snapshots.order_by]
-    calendar = numbered.select(*identity, NUMBER).join(latest, scope)
-    rows = snapshots.rows.join(calendar, identity).select(*columns, NUMBER, "_latest")
+    calendar, scope = snapshots.calendar, list(snapshots.series.scope)
+    identity, columns = [*scope, *snapshots.series.order_by], [*spec.keys, *spec.compare]
+    rows = snapshots.rows.join(calendar.selectExpr(*identity, NUMBER, COUNT), identity)
+    rows = rows.select(*columns, NUMBER, COUNT)
     if stored is not None:
-        in_scope = stored.select(*columns, F.lit(0).alias(NUMBER)).join(latest, scope)
-        rows = rows.unionByName(in_scope)
+        scopes = calendar.where(f"{NUMBER} = 1").selectExpr(*scope, f"0L AS {NUMBER}", COUNT)
+        rows = rows.unionByName(stored.select(*columns).join(scopes, scope))
 
-    spans = _spans(rows, spec).where("_first > 0 OR _last < _latest")
-    changes = _span_borders(spans, spec.keys)
+    changes = _span_borders(_spans(rows, spec))
     if not spec.update:
         changes = changes.where(F.col("action") != UPDATE)
     elif not spec.null_safe:
-        changes = _without_null_only_updates(changes, spec)
-    return changes.select("*", "_values.*").drop("_values").join(numbered, [*scope, NUMBER])
+        changes = without_null_only_updates(changes, spec.compare, NUMBER)
+    in_scope = changes.withColumns({column: F.col("key")[column] for column in scope})
+    return in_scope.join(calendar, [*scope, NUMBER]).drop(*scope)
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, spec: MergeSpec) -> DataFrame:
-    """Return the table after the changes that ``snapshot_changes`` found for it.
+def _spans(rows: DataFrame, spec: MergeSpec) -> DataFrame:
+    """Fold equal rows into spans of snapshots from ``first`` to ``last``, unless all hold them.
 
-    The expressions in ``spec.on_insert`` and ``spec.on_update`` can use any column of the change,
-    such as the time of its snapshot.
+    A bit mask records which of 64 snapshots hold a row; a span is a run of set bits. A span that
+    is cut at the end of a mask does no harm, since equal neighbours cause no change.
     """
-    keys, action = list(spec.keys), F.col("action")
-    columns = other_columns(stored, keys)
-
-    def last_written(column: str) -> Column:
-        # The struct tells a written null from a column that no change wrote.
-        if column in spec.compare:
-            return F.max_by(F.struct(F.col(column).alias("value")), NUMBER)
-        value = F.when(action == INSERT, F.expr(spec.on_insert.get(column, "NULL")))
-        written = action == INSERT
-        if column in spec.on_update:
-            value, written = value.otherwise(F.expr(spec.on_update[column])), action != DELETE
-        value = value.cast(stored.schema[column].dataType).alias("value")
-        return F.max_by(F.struct(value), F.when(written, F.col(NUMBER)))
-
-    outcomes = changes.groupBy(*keys).agg(
-        F.min_by("action", NUMBER).alias("_first_action"),
-        F.max_by("action", NUMBER).alias("_last_action"),
-        F.bool_or(action == INSERT).alias("_inserted"),
-        F.struct(*[last_written(column).alias(column) for column in columns]).alias("_written"),
-    )
-    written = {column: F.col("_written")[column] for column in columns}
-    survives = F.col("_last_action") != DELETE
-
-    stays = (
-        F.when(F.isnull("_first_action"), True)
-        .when(F.col("_first_action") == INSERT, refuse(CONFLICTING_ROWS, keys))
-        .otherwise(survives & ~F.col("_inserted"))
-    )
-    updates = {
-        column: F.when(new.isNotNull(), new["value"]).otherwise(F.col(column))
-        for column, new in written.items()
-    }
-    kept = stored.join(outcomes, keys, "left").where(stays).withColumns(updates)
-    added = outcomes.where(survives & F.col("_inserted")).select(
-        *keys, *[new["value"].alias(column) for column, new in written.items()]
+    masks = rows.groupBy(*spec.keys, *spec.compare, COUNT, F.expr(f"{NUMBER} DIV 64")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({NUMBER} % 64))) AS _mask"),
+        F.expr(f"min({NUMBER}) AS _least"),
+        F.expr(f"max({NUMBER}) AS _most"),
     )
-    return kept.select(*stored.columns).unionByName(added)
 
+    def set_without(neighbours: str) -> str:
+        is_border = f"bit_get(_mask & ~{neighbours}, int(n % 64)) = 1"
+        return f"filter(sequence(_least, _most), n -> {is_border})"
 
-def _spans(rows: DataFrame, spec: MergeSpec) -> DataFrame:
-    """Fold equal rows into spans of consecutive snapshots, from ``_first`` to ``_last``.
-
-    A bit mask records which of 64 snapshots hold a row. Spans need not be as long as possible,
-    since equal neighbours cause no change, so a mask with gaps simply gives one span per bit.
-    """
-    masks = rows.groupBy(*spec.keys, *spec.compare, "_latest", F.expr(f"{NUMBER} DIV 64")).agg(
-        F.expr(f"bit_or(shiftleft(1L, int({NUMBER} % 64))) AS _mask"),
-        F.min(NUMBER).alias("_first"),
-        F.max(NUMBER).alias("_last"),
+    runs = f"""inline(if(bit_count(_mask) = _most - _least + 1,
+        array(struct(_least AS first, _most AS last)),
+        zip_with({set_without("shiftleft(_mask, 1)")}, {set_without("shiftrightunsigned(_mask, 1)")},
+                 (a, b) -> struct(a AS first, b AS last))))"""
+    changes_somewhere = F.expr(f"bit_count(_mask) <= {COUNT}")
+    null_key = F.when(any_null(spec.keys), refuse(NULL_KEY, F.struct(*spec.keys)))
+    return (
+        masks.where(null_key.otherwise(changes_somewhere))
+        .select("*", *packed_key(spec.keys), F.struct(*spec.compare).alias("_values"))
+        .selectExpr(*KEY, "_values", COUNT, runs)
     )
-    spans = """
-        CASE WHEN bit_count(_mask) = _last - _first + 1 THEN array(struct(_first, _last))
-             ELSE transform(filter(sequence(_first, _last), n -> bit_get(_mask, int(n % 64)) = 1),
-                            n -> struct(n AS _first, n AS _last))
-        END"""
-    values = F.struct(*spec.compare).alias("_values")
-    return masks.select(*spec.keys, values, "_latest", F.inline(F.expr(spans)))
 
 
-def _span_borders(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _span_borders(spans: DataFrame) -> DataFrame:
     """A span begins with an insert or update, and ends with a delete unless another follows it."""
-    in_order = Window.partitionBy(*keys).orderBy("_first")
-    first, last, before = F.col("_first"), F.col("_last"), F.lag("_values").over(in_order)
-    previous_last, next_first = F.lag(last).over(in_order), F.lead(first).over(in_order)
-    opening = (
-        F.when(any_null(keys), refuse(NULL_KEY, keys))
-        .when(previous_last >= first, refuse(CONFLICTING_ROWS, keys))
-        .when(first == 0, None)
-        .when(~is_true(previous_last == first - 1), INSERT)
-        .when(before != F.col("_values"), UPDATE)
+    in_order = Window.partitionBy(*KEY).orderBy("first")
+    neighbours = {
+        "previous_last": F.lag("last").over(in_order),
+        "previous_values": F.lag("_values").over(in_order),
+        "next_first": F.lead("first").over(in_order),
+    }
+    before = F.when(F.expr("previous_last >= first"), refuse(CONFLICTING_ROWS, "key")).when(
+        F.expr("previous_last = first - 1"), F.col("previous_values")
     )
-    closing = F.when((last < F.col("_latest")) & ~is_true(next_first == last + 1), DELETE)
-    borders = F.expr(f"stack(2, _first, _opening, _last + 1, _closing) AS ({NUMBER}, action)")
+    borders = f"""stack(2,
+        first > 0 AND NOT _before <=> _values,
+        first, if(_before IS NULL, '{INSERT}', '{UPDATE}'), _before, _values,
+        last < {COUNT} AND NOT next_first <=> last + 1,
+        last + 1, '{DELETE}', _values, NULL) AS (happens, {NUMBER}, action, before, after)"""
     return (
-        spans.withColumns({"_opening": opening, "_closing": closing, "before": before})
-        .select(*keys, "_values", "before", borders)
-        .where("action IS NOT NULL")
-        .withColumn("before", F.when(F.col("action") == UPDATE, F.col("before")))
+        spans.withColumns(neighbours)
+        .withColumn("_before", before)
+        .selectExpr(*KEY, borders)
+        .where("happens")
+        .drop("happens")
     )
-
-
-def _without_null_only_updates(changes: DataFrame, spec: MergeSpec) -> DataFrame:
-    """Drop the updates that a null-blind comparison misses.
-
-    A missed update leaves older values stored, and the next snapshot is compared with those. So
-    a key's changes are folded in order; there is at most one per snapshot of its scope.
-    """
-    in_order = F.col("_changes")
-
-    def apply_next(applied: Column, change: Column) -> Column:
-        held = F.coalesce(F.try_element_at(applied, F.lit(-1))["_values"], in_order[0]["before"])
-        noticed = differs(held, change["_values"], spec.compare, null_safe=False)
-        effect = (
-            F.when(change["action"] == INSERT, change)
-            .when(change["action"] == DELETE, change.withField("_values", held))
-            .when(noticed, change.withField("before", held))
-        )
-        return F.array_compact(F.array_append(applied, effect))
-
-    change = F.struct(NUMBER, "action", "_values", "before")
-    grouped = changes.groupBy(*spec.keys).agg(F.sort_array(F.collect_list(change)).alias("_changes"))
-    nothing = F.array().cast(grouped.schema["_changes"].dataType.simpleString())
-    return grouped.select(*spec.keys, F.inline(F.aggregate(in_order, nothing, apply_next)))

@@ -6,7 +6,8 @@ SELECT l_orderkey, l_linenumber, count(*) AS row_count, count(DISTINCT l) AS dis
             WHEN distinct_rows > 1 THEN 'conflict' WHEN row_count > 1 THEN 'repeat' END AS problem
 FROM lineitem l GROUP BY l_orderkey, l_linenumber HAVING problem IS NOT NULL"""
 
-ANY_TABLE_HISTORY = """
+# The customer dimension without its surrogate key, which only has to be unique.
+PRIORITY_VERSIONS = """
 WITH loads AS (
     SELECT *, o_orderdate::DATE AS day FROM orders
     WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL
@@ -19,8 +20,7 @@ versions AS (
     SELECT o_custkey, o_orderpriority, min(day) AS row_effective_date,
            last(o_orderstatus ORDER BY day) AS o_orderstatus
     FROM streaks GROUP BY o_custkey, o_orderpriority, streak)
-SELECT row_number() OVER (ORDER BY o_custkey, row_effective_date) AS customer_sk, o_custkey,
-       row_effective_date,
+SELECT o_custkey, row_effective_date,
        lead(row_effective_date, 1, DATE '9999-12-31')
            OVER (PARTITION BY o_custkey ORDER BY row_effective_date) AS row_expiration_date,
        if(row_expiration_date = DATE '9999-12-31', 'Y', 'N') AS row_is_current,

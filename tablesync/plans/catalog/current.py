@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablesync.functions.values import differs, fold_name
+from tablesync.operators.changes import apply_changes
 from tablesync.operators.merge import (
     DELETE,
     INSERT,
@@ -20,7 +21,7 @@ from tablesync.operators.merge import (
     insert_if_absent,
     merge_snapshot,
 )
-from tablesync.operators.snapshots import Snapshots, apply_changes, snapshot_changes
+from tablesync.operators.snapshots import NUMBER, Snapshots, snapshot_changes
 from tablesync.plans.catalog import inventory
 from tablesync.plans.catalog.inventory import (
     COLUMN_ATTRIBUTES,
@@ -129,13 +130,13 @@ def register_servers(store: TableStore, scans: DataFrame) -> None:
 
 def merge_current(store: TableStore, table: CurrentTable, snapshots: Snapshots) -> None:
     """Merge snapshots into a stored table, store the list of changes beside it, and log counts."""
-    part = Slice(store, store.bucket(*snapshots.scope), snapshots.taken)
+    part = Slice(store, store.bucket(*snapshots.series.scope), snapshots.calendar)
     stored = part.read(table.name, table.schema)
     counts = Observation()
     with store.atomically():
         changes = snapshot_changes(snapshots, table.spec, stored).observe(counts, *action_counts())
         changes = store.save(table.changes, changes)
-        part.write({table.name: apply_changes(stored, changes, table.spec)})
+        part.write({table.name: apply_changes(stored, changes, table.spec, NUMBER)})
     logger.info("Merged %s: %s", table.name, counts.get)
 
 

@@ -16,8 +16,9 @@ from tablesync.plans.catalog.raw import (
     SERVER,
     TABLE,
     RawCatalog,
-    database_snapshots,
+    lacks_a_name,
 )
+from tablesync.sources.scratch import materialize
 
 DEFINITION = ["is_nullable", "data_type", "character_maximum_length"]
 
@@ -30,12 +31,12 @@ _BREAKING_UPDATES = {
 }
 
 
-def changes_between_scans(
+def column_changes(
     catalog: RawCatalog, compare: Sequence[str], keys: Sequence[str] = tuple(COLUMN)
 ) -> DataFrame:
-    """The columns that each scan adds, drops or redefines. A database's first scan has none."""
-    snapshots = database_snapshots(catalog.scans, catalog.valid(catalog.columns))
-    return snapshot_changes(snapshots, MergeSpec(keys, compare)).where(F.col(NUMBER) > 1)
+    """The change feed of the raw columns over all scans, with the key in separate columns."""
+    named = catalog.columns.where(~lacks_a_name(catalog.columns))
+    return snapshot_changes(catalog.snapshots(named), MergeSpec(keys, compare)).select("key.*", "*")
 
 
 def weekly_drift(catalog: RawCatalog) -> DataFrame:
@@ -45,7 +46,8 @@ def weekly_drift(catalog: RawCatalog) -> DataFrame:
     first_scans = scans.groupBy(*DATABASE).agg(F.min("scanned_at").alias("scanned_at"))
     compared = scans.join(first_scans, SCAN, "left_anti").groupBy(*SERVER, week)
     changed = (
-        changes_between_scans(catalog, DEFINITION)
+        column_changes(catalog, DEFINITION)
+        .where(F.col(NUMBER) > 1)
         .groupBy(*TABLE, week)
         .agg(*action_counts())
         .groupBy(*SERVER, "week_start")
@@ -63,17 +65,18 @@ def weekly_drift(catalog: RawCatalog) -> DataFrame:
 def breaking_changes(catalog: RawCatalog) -> DataFrame:
     """One row per column, scan and ``kind`` of change that can break a load."""
     dropped_tables = (
-        changes_between_scans(catalog, compare=[], keys=TABLE)
+        column_changes(catalog, compare=[], keys=TABLE)
         .where(F.col("action") == DELETE)
         .selectExpr(*SCANNED_TABLE, "'table_dropped' AS drop_kind")
     )
     findings = [f"if(action = '{DELETE}', coalesce(drop_kind, 'column_dropped'), NULL), NULL, NULL"]
     for kind, (name, test) in _BREAKING_UPDATES.items():
-        applies = f"action = '{UPDATE}' AND {test.format(old=f'before.{name}', new=name)}"
-        findings.append(f"if({applies}, '{kind}', NULL), string(before.{name}), string({name})")
+        old, new = f"before.{name}", f"after.{name}"
+        applies = test.format(old=old, new=new)
+        findings.append(f"if({applies}, '{kind}', NULL), string({old}), string({new})")
     stacked = f"stack({len(findings)}, {', '.join(findings)}) AS (kind, old_value, new_value)"
     return (
-        changes_between_scans(catalog, DEFINITION)
+        column_changes(catalog, DEFINITION)
         .where(F.col("action") != INSERT)
         .join(dropped_tables, SCANNED_TABLE, "left")
         .selectExpr(*COLUMN, "scanned_at", stacked)
@@ -84,14 +87,15 @@ def breaking_changes(catalog: RawCatalog) -> DataFrame:
 def rename_candidates(catalog: RawCatalog) -> DataFrame:
     """Pair each dropped column with those that the same scan adds in its place, with its type."""
     shape = ["ordinal_position", "data_type", "character_maximum_length"]
-    changes = changes_between_scans(catalog, shape).dropna(subset=shape[:2])
+    changes = column_changes(catalog, shape).withColumn("shape", F.coalesce("before", "after"))
+    is_placed = "shape.ordinal_position IS NOT NULL AND shape.data_type IS NOT NULL"
+    moves = changes.where(F.col("action") != UPDATE).where(f"{NUMBER} > 1 AND {is_placed}")
+    moves = materialize(moves.select(*SCANNED_TABLE, "shape", "column_name", "action"))
 
     def side(action: str, name: str) -> DataFrame:
-        # Structs compare their null fields as equal, which is what the lengths need.
-        return changes.where(F.col("action") == action).select(
-            *SCANNED_TABLE, F.struct(*shape).alias("shape"), F.col("column_name").alias(name)
-        )
+        return moves.where(F.col("action") == action).withColumnRenamed("column_name", name)
 
+    # Structs compare their null fields as equal, which is what the lengths need.
     pairs = side(DELETE, "old_name").join(side(INSERT, "new_name"), [*SCANNED_TABLE, "shape"])
     respelt = (fold_name("old_name") == fold_name("new_name")).alias("respelt")
     return pairs.select(
@@ -104,17 +108,15 @@ def dropped_or_retyped(catalog: RawCatalog) -> DataFrame:
 
     Names are in lower case, as code sees them: a column that was only respelt is still there.
     """
-    snapshots = database_snapshots(catalog.scans, catalog.valid(catalog.columns))
-    drop = "'dropped' AS change, scanned_at, data_type AS old_type, string(NULL) AS new_type"
-    retype = "'retyped' AS change, scanned_at, before.data_type AS old_type, data_type AS new_type"
+    change = "scanned_at AS changed_at, before.data_type AS old_type, after.data_type AS new_type"
     last_change = f"""if(count_if(action = '{INSERT}') = count_if(action = '{DELETE}'),
-        max(struct({drop})) FILTER (WHERE action = '{DELETE}'),
-        max(struct({retype})) FILTER (WHERE before.data_type != data_type))"""
+        max(struct('dropped' AS change, {change})) FILTER (WHERE action = '{DELETE}'),
+        max(struct('retyped' AS change, {change})) FILTER (WHERE before.data_type != after.data_type)
+    )"""
     return (
-        snapshot_changes(snapshots, MergeSpec(COLUMN, ["data_type"]))
+        column_changes(catalog, ["data_type"])
         .groupBy(*[F.lower(name).alias(name) for name in COLUMN])
         .agg(F.expr(last_change).alias("last_change"))
         .where("last_change IS NOT NULL")
         .select(*COLUMN, "last_change.*")
-        .withColumnRenamed("scanned_at", "changed_at")
     )

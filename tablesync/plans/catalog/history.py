@@ -19,20 +19,12 @@ from tablesync.operators.dimension import (
     versions_of,
 )
 from tablesync.operators.keys import latest_times
-from tablesync.operators.merge import MergeSpec, delete_where, filter_scope
+from tablesync.operators.merge import delete_where, filter_scope
 from tablesync.operators.ordering import with_totals_before
 from tablesync.operators.snapshots import Snapshots, snapshot_changes
 from tablesync.plans.catalog import inventory
 from tablesync.plans.catalog.inventory import COLUMN_ATTRIBUTES, TABLE_ATTRIBUTES
-from tablesync.plans.catalog.raw import (
-    COLUMN,
-    DATABASE,
-    SCAN,
-    TABLE,
-    RawCatalog,
-    database_slice,
-    database_snapshots,
-)
+from tablesync.plans.catalog.raw import COLUMN, DATABASE, SCAN, TABLE, RawCatalog, database_slice
 from tablesync.session import run_together
 from tablesync.sources.scratch import materialize
 from tablesync.sources.store import TableStore, append
@@ -51,18 +43,13 @@ class History:
     dimension: Dimension
     inventory: Callable[[RawCatalog], DataFrame]
 
-    @property
-    def spec(self) -> MergeSpec:
-        """How snapshots are compared: on all attributes, with null as a value."""
-        return MergeSpec(self.dimension.keys, self.dimension.attributes)
-
     def snapshots(self, catalog: RawCatalog) -> Snapshots:
         """The scans of ``catalog`` as snapshots of this dimension's rows."""
-        return database_snapshots(catalog.scans, self.inventory(catalog))
+        return catalog.snapshots(self.inventory(catalog))
 
     def versions(self, catalog: RawCatalog) -> DataFrame:
         """The versions that the scans of ``catalog`` give, computed without storing them."""
-        changes = snapshot_changes(self.snapshots(catalog), self.spec)
+        changes = snapshot_changes(self.snapshots(catalog), self.dimension.merge_spec)
         return versions_of(changes, self.dimension, "scanned_at")
 
 
@@ -90,11 +77,11 @@ def merge_history(
 
     With ``from_scratch`` the snapshots replace the whole history of their databases.
     """
-    part = database_slice(store, snapshots.taken)
+    part = database_slice(store, snapshots.calendar)
     stored = part.read(history.name, history.dimension.empty(snapshots.rows).schema)
     if from_scratch:
-        stored = delete_where(stored, snapshots.taken.select(*DATABASE))
-    changes = snapshot_changes(snapshots, history.spec, stored.where(is_open()))
+        stored = delete_where(stored, snapshots.calendar.select(*DATABASE))
+    changes = snapshot_changes(snapshots, history.dimension.merge_spec, stored.where(is_open()))
     # Noting the greatest key saves searching the pieces that this load does not touch.
     last_key = f"last {history.dimension.surrogate_key}"
     load = load_changes(
@@ -112,13 +99,16 @@ def load_history(store: TableStore, history: History, catalog: RawCatalog) -> Da
     Scans that were applied before are skipped. A scan older than its database's last applied one
     is refused; ``backfill_late_scans`` takes those in.
     """
-    overtaken = overtaken_scans(store, catalog.scans).select(*SCAN).first()
+    scans = materialize(unapplied_scans(store, catalog.scans).select("scan_id", *SCAN))
+    overtaken = overtaken_scans(store, scans).first()
     if overtaken:
         raise ValueError(f"A newer scan of this database was applied already: {overtaken}")
-    new = catalog.with_scans(unapplied_scans(store, catalog.scans))
     with store.atomically():
-        changes = merge_history(store, history, history.snapshots(new))
-        record_applied(store, new.scans)
+        changes, _ = run_together(
+            store.spark,
+            lambda: merge_history(store, history, history.snapshots(catalog.with_scans(scans))),
+            lambda: record_applied(store, scans),
+        )
     return changes
 
 

@@ -55,7 +55,7 @@ def identity_tables(catalog: RawCatalog) -> DataFrame:
 
 def primary_key_columns(catalog: RawCatalog) -> DataFrame:
     """One row per column of each primary key, with the key's number of columns."""
-    members = _primary_key_members(catalog).distinct()
+    members = _primary_key_members(catalog)
     widths = members.groupBy(*_SCANNED_CONSTRAINT).agg(F.count("*").alias("key_width"))
     return members.join(widths, _SCANNED_CONSTRAINT)
 
@@ -107,5 +107,5 @@ def _primary_keys(catalog: RawCatalog) -> DataFrame:
 
 def _primary_key_members(catalog: RawCatalog) -> DataFrame:
     keys = _primary_keys(catalog).drop("constraint_type").distinct()
-    named = catalog.key_columns.where("column_name IS NOT NULL")
-    return named.join(keys, _SCANNED_CONSTRAINT, "left_semi")
+    members = catalog.valid(catalog.key_columns).distinct()
+    return members.join(keys, _SCANNED_CONSTRAINT, "left_semi")

@@ -34,11 +34,12 @@ from tablesync.plans.catalog.raw import (
     DATABASE,
     SCAN,
     SCAN_ORDER,
+    SERVER_SCANS,
     TABLE,
     RawCatalog,
     database_slice,
     is_database,
-    server_snapshots,
+    server_calendar,
 )
 from tablesync.sources.store import TableStore
 from tablesync.sources.tables import empty_table, read_checked_table, read_table
@@ -207,7 +208,7 @@ def column_history_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     store, catalog = TableStore.temporary(spark), RawCatalog.read(spark, data_dir)
     history.load_history(store, COLUMN_HISTORY, catalog.without_latest())
     changes = history.load_history(store, COLUMN_HISTORY, catalog.latest())
-    return changes.selectExpr(*COLUMN, "action", "change_date", "bigint(version) AS versions")
+    return changes.selectExpr("key.*", "action", "change_date", "bigint(version) AS versions")
 
 
 def late_scan_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,7 +317,7 @@ def column_type_suggestion(
 
 
 def _database_lists(scans: DataFrame) -> Snapshots:
-    return server_snapshots(scans, inventory.databases(scans))
+    return Snapshots(SERVER_SCANS, server_calendar(scans), inventory.databases(scans))
 
 
 def _merged(spark: SparkSession, table: CurrentTable, snapshots: Snapshots) -> DataFrame:

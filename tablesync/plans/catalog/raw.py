@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.values import any_null
 from tablesync.operators.keys import last_per_key, latest_times, previous_times
-from tablesync.operators.snapshots import Snapshots
+from tablesync.operators.snapshots import Series, Snapshots
 from tablesync.sources.store import Slice, TableStore
 from tablesync.sources.tables import read_table
 
@@ -25,6 +25,9 @@ SCANNED_TABLE = [*SCAN, "table_schema", "table_name"]
 SCANNED_COLUMN = [*SCANNED_TABLE, "column_name"]
 SCAN_ORDER = ["scanned_at", "scan_id"]
 
+DATABASE_SCANS = Series(DATABASE, ["scanned_at"])
+SERVER_SCANS = Series(SERVER, SCAN_ORDER)
+
 
 @dataclass(frozen=True)
 class RawCatalog:
@@ -55,6 +58,10 @@ class RawCatalog:
         """Keep the rows that belong to a listed scan and have all their names. Copies stay."""
         return rows.where(~lacks_a_name(rows)).join(self.scans.select(*SCAN), SCAN, "left_semi")
 
+    def snapshots(self, rows: DataFrame) -> Snapshots:
+        """Table or column rows as the snapshots of their databases that the scans took."""
+        return Snapshots(DATABASE_SCANS, database_calendar(self.scans), rows)
+
     def where(self, condition: Column) -> "RawCatalog":
         """Filter all five tables by server, database or scan time; the filter reaches the files."""
         return RawCatalog(*[getattr(self, field.name).where(condition) for field in fields(self)])
@@ -94,15 +101,14 @@ def latest_server_scans(scans: DataFrame) -> DataFrame:
     return last_per_key(scans, SERVER, SCAN_ORDER)
 
 
-def database_snapshots(scans: DataFrame, rows: DataFrame) -> Snapshots:
-    """Table or column rows as snapshots of their databases. A scan listed twice counts once."""
-    taken = scans.groupBy(*SCAN).agg(F.min("scan_id").alias("scan_id"))
-    return Snapshots(taken, rows, DATABASE, ["scanned_at"])
+def database_calendar(scans: DataFrame) -> DataFrame:
+    """The scans as snapshots of their databases. A scan that is listed twice counts once."""
+    return DATABASE_SCANS.calendar(scans.groupBy(*SCAN).agg(F.min("scan_id").alias("scan_id")))
 
 
-def server_snapshots(scans: DataFrame, rows: DataFrame) -> Snapshots:
-    """Database rows as snapshots of their servers; every scan lists its whole server."""
-    return Snapshots(scans.select(*SERVER, *SCAN_ORDER), rows, SERVER, SCAN_ORDER)
+def server_calendar(scans: DataFrame) -> DataFrame:
+    """The scans as snapshots of their servers, since each lists all databases of its server."""
+    return SERVER_SCANS.calendar(scans.select(*SERVER, *SCAN_ORDER))
 
 
 def database_slice(store: TableStore, databases: DataFrame) -> Slice:

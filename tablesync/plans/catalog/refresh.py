@@ -1,7 +1,7 @@
 """The catalog refresh: from raw scans to four current-state tables and two histories.
 
 A load has three steps: stage, merge the current state, merge the histories. Each step saves its
-tables together with the name of the next step, so a stopped load goes on from stored data alone.
+tables together with a note of its progress, so a stopped load goes on from stored data alone.
 Only the last step publishes, so readers never see a current state that is ahead of its history.
 """
 
@@ -12,17 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.operators.dimension import EXPIRED, is_open
+from tablesync.operators.snapshots import Snapshots
 from tablesync.plans.catalog import current, history, staging
 from tablesync.plans.catalog.current import COLUMNS, DATABASES, SERVERS, TABLES
 from tablesync.plans.catalog.history import COLUMN_HISTORY, TABLE_HISTORY
 from tablesync.plans.catalog.raw import (
     COLUMN,
     DATABASE,
-    SCAN,
+    DATABASE_SCANS,
+    SERVER_SCANS,
     RawCatalog,
-    database_snapshots,
+    database_calendar,
     is_database,
-    server_snapshots,
+    server_calendar,
 )
 from tablesync.plans.catalog.staging import STAGED_COLUMNS, STAGED_DATABASES, STAGED_TABLES
 from tablesync.plans.catalog.validation import QUARANTINE, unusable_rows
@@ -34,7 +36,8 @@ logger = logging.getLogger(__name__)
 STAGED_SCANS = "staged_scans"
 AUDIT_TRAIL = "row_counts"
 
-_NEXT_STEP = "next step"
+_DATABASE_CALENDAR, _SERVER_CALENDAR = "staged_database_calendar", "staged_server_calendar"
+_CURRENT_STATE_MERGED = "current state merged"
 _AUDITED_COUNTS = {
     **current.ROW_COUNTS,
     "tables_expired": (TABLE_HISTORY.name, EXPIRED),
@@ -71,61 +74,57 @@ def refresh_database(
     return refresh_catalog(store, catalog.where(is_database(server_name, database_name)))
 
 
-def finish_load(store: TableStore) -> None:
-    """Run the steps that the staged load still lacks, if any."""
-    if store.progress.get(_NEXT_STEP) == "current state":
-        merge_current_state(store)
-    if store.progress.get(_NEXT_STEP) == "histories":
-        merge_histories(store)
-
-
 def stage_load(store: TableStore, catalog: RawCatalog) -> None:
     """Step 1: refill staging with the unseen scans, and the quarantine with the unusable rows."""
     if not store.is_complete:
         raise RuntimeError("The previous load must be finished before another is staged")
-    new = catalog.with_scans(history.unapplied_scans(store, catalog.scans))
     with store.atomically(complete=False):
-        staging.empty_staging(store)
-        store.write(
-            {
-                **staging.staging_rows(new),
-                STAGED_SCANS: new.scans.select("scan_id", *SCAN),
-                QUARANTINE: unusable_rows(catalog),
-            }
+        scans = store.save(STAGED_SCANS, history.unapplied_scans(store, catalog.scans))
+        run_together(
+            store.spark,
+            lambda: staging.load_staging(store, catalog.with_scans(scans), keep_copies=True),
+            lambda: store.write({QUARANTINE: unusable_rows(catalog)}),
+            lambda: store.write({_DATABASE_CALENDAR: database_calendar(scans)}),
+            lambda: store.write({_SERVER_CALENDAR: server_calendar(scans)}),
         )
-        store.progress[_NEXT_STEP] = "current state"
+        store.progress[_CURRENT_STATE_MERGED] = False
 
 
 def merge_current_state(store: TableStore) -> None:
-    """Step 2: merge staging into the servers, databases, tables and columns."""
-    scans = store.read(STAGED_SCANS)
-    merge = functools.partial(current.merge_current, store)
+    """Step 2: merge staging into the servers, databases, tables and columns, unless that is done."""
+    if store.progress[_CURRENT_STATE_MERGED]:
+        return
+    lists = Snapshots(SERVER_SCANS, store.read(_SERVER_CALENDAR), store.read(STAGED_DATABASES))
     with store.atomically(complete=False):
         run_together(
             store.spark,
-            lambda: merge(COLUMNS, database_snapshots(scans, store.read(STAGED_COLUMNS))),
-            lambda: merge(TABLES, database_snapshots(scans, store.read(STAGED_TABLES))),
-            lambda: merge(DATABASES, server_snapshots(scans, store.read(STAGED_DATABASES))),
-            lambda: current.register_servers(store, scans),
+            lambda: current.merge_current(store, COLUMNS, _staged(store, STAGED_COLUMNS)),
+            lambda: current.merge_current(store, TABLES, _staged(store, STAGED_TABLES)),
+            lambda: current.merge_current(store, DATABASES, lists),
+            lambda: current.register_servers(store, store.read(STAGED_SCANS)),
         )
-        store.progress[_NEXT_STEP] = "histories"
+        store.progress[_CURRENT_STATE_MERGED] = True
 
 
-def merge_histories(store: TableStore) -> None:
-    """Step 3: merge staging into both histories, extend the audit trail, and publish the load."""
-    scans = store.read(STAGED_SCANS)
-    changes = {table.name: store.read(table.changes) for table in (DATABASES, TABLES, COLUMNS)}
-    changes[SERVERS] = current.server_changes(store.read(SERVERS))
-    merge = functools.partial(history.merge_history, store)
+def finish_load(store: TableStore) -> None:
+    """Step 3: merge staging into both histories, extend the audit trail, and publish the load.
+
+    If step 2 has not been run, it runs alongside. Without a staged load nothing happens.
+    """
+    if store.is_complete:
+        return
+    scans, changes = store.read(STAGED_SCANS), {}
     with store.atomically():
-        changes[COLUMN_HISTORY.name], changes[TABLE_HISTORY.name] = run_together(
+        changes[COLUMN_HISTORY.name], changes[TABLE_HISTORY.name], *_ = run_together(
             store.spark,
-            lambda: merge(COLUMN_HISTORY, database_snapshots(scans, store.read(STAGED_COLUMNS))),
-            lambda: merge(TABLE_HISTORY, database_snapshots(scans, store.read(STAGED_TABLES))),
+            lambda: history.merge_history(store, COLUMN_HISTORY, _staged(store, STAGED_COLUMNS)),
+            lambda: history.merge_history(store, TABLE_HISTORY, _staged(store, STAGED_TABLES)),
+            lambda: merge_current_state(store),
+            lambda: history.record_applied(store, scans),
         )
+        changes |= {table.name: store.read(table.changes) for table in (DATABASES, TABLES, COLUMNS)}
+        changes[SERVERS] = current.server_changes(store.read(SERVERS))
         store.write({AUDIT_TRAIL: append(current.count_changes(scans, changes, _AUDITED_COUNTS))})
-        history.record_applied(store, scans)
-        del store.progress[_NEXT_STEP]
     logger.info("Published a catalog load in %s", store.root)
 
 
@@ -182,3 +181,7 @@ def reconcile_columns(store: TableStore) -> DataFrame:
     return summary.join(existing, COLUMN, "left").select(
         *COLUMN, F.isnotnull("exists").alias("in_current"), *summary.columns[len(COLUMN) :]
     )
+
+
+def _staged(store: TableStore, table: str) -> Snapshots:
+    return Snapshots(DATABASE_SCANS, store.read(_DATABASE_CALENDAR), store.read(table))

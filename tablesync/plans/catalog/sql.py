@@ -149,9 +149,9 @@ _TABLE_STEPS = _merge_steps(
 _COLUMN_STEPS = _merge_steps(
     "column_steps", "column_sightings", _COLUMN, _any_differs("held", "seen", _COLUMN_VALUES, "<>")
 )
-_TABLE_VERSIONS = f"""{_TABLE_SIGHTINGS},
+_TABLE_HISTORY = f"""{_TABLE_SIGHTINGS},
 {_history("table_sightings", _TABLE, _TABLE_VALUES, ["table_type"])}"""
-_COLUMN_VERSIONS = f"""{_COLUMN_SIGHTINGS},
+_COLUMN_HISTORY = f"""{_COLUMN_SIGHTINGS},
 {_history("column_sightings", _COLUMN, _COLUMN_VALUES, _COLUMN_VALUES[1:4])}"""
 
 # Each column of two consecutive scans, under the newer scan's time.
@@ -294,18 +294,16 @@ FROM (FROM scans WHERE age = 1)
 LEFT JOIN (FROM listed_databases WHERE age = 1) d USING ({_DATABASE})
 LEFT JOIN (FROM valid_columns WHERE age = 1) USING ({_DATABASE}) GROUP BY ALL"""
 
-TABLE_HISTORY = f"""{_WITH}, {_TABLE_VERSIONS}
-SELECT row_number() OVER (ORDER BY {_TABLE}, version) AS table_sk, * FROM versions"""
+# The two histories without their surrogate keys, which only have to be unique.
+TABLE_VERSIONS = f"{_WITH}, {_TABLE_HISTORY} FROM versions"
+COLUMN_VERSIONS = f"{_WITH}, {_COLUMN_HISTORY} FROM versions"
 
-COLUMN_HISTORY = f"""{_WITH}, {_COLUMN_VERSIONS}
-SELECT row_number() OVER (ORDER BY {_COLUMN}, version) AS column_sk, * FROM versions"""
-
-COLUMN_HISTORY_INCREMENT = f"""{_WITH}, {_COLUMN_VERSIONS}
+COLUMN_HISTORY_INCREMENT = f"""{_WITH}, {_COLUMN_HISTORY}
 SELECT {_COLUMN}, action, scanned_at::DATE AS change_date, count(*) AS versions
 FROM history_steps JOIN versions USING ({_COLUMN}) WHERE age = 1 AND action IS NOT NULL
 GROUP BY ALL"""
 
-COLUMNS_AS_OF = f"""{_WITH}, {_COLUMN_VERSIONS}
+COLUMNS_AS_OF = f"""{_WITH}, {_COLUMN_HISTORY}
 SELECT as_of_date, {_COLUMN}, is_nullable, data_type, char_max_length, row_effective_date
 FROM versions
 JOIN (VALUES (DATE '2024-01-31'), (DATE '2024-02-29'), (DATE '2024-03-31')) dates(as_of_date)
@@ -318,11 +316,11 @@ _HAS_NEWER_ARRIVAL = """EXISTS (
 _SHOWN_VERSION = "table_type, row_effective_date, row_expiration_date"
 LATE_SCAN_BACKFILL = f"""
 SELECT {_TABLE}, version, {_SHOWN_VERSION}, found IS NOT NULL AS was_stored
-FROM ({TABLE_HISTORY})
+FROM ({TABLE_VERSIONS})
 SEMI JOIN (FROM catalog_scans s WHERE {_HAS_NEWER_ARRIVAL}) USING ({_DATABASE})
 LEFT JOIN (
     WITH RECURSIVE {inventories(f"(FROM catalog_scans s WHERE NOT {_HAS_NEWER_ARRIVAL})")},
-    {_TABLE_VERSIONS}
+    {_TABLE_HISTORY}
     SELECT DISTINCT {_TABLE}, {_SHOWN_VERSION}, true AS found FROM versions
 ) USING ({_TABLE}, {_SHOWN_VERSION})"""
 
@@ -339,15 +337,15 @@ FROM (
     UNION ALL SELECT {_DATABASE}, 'database' FROM ({DATABASE_SYNC})
     UNION ALL SELECT {_DATABASE}, 'table' FROM ({TABLE_MERGE})
     UNION ALL SELECT {_DATABASE}, 'column' FROM ({COLUMN_MERGE})
-    UNION ALL SELECT {_DATABASE}, 'table version ' || row_is_current FROM ({TABLE_HISTORY})
-    UNION ALL SELECT {_DATABASE}, 'column version ' || row_is_current FROM ({COLUMN_HISTORY}))
+    UNION ALL SELECT {_DATABASE}, 'table version ' || row_is_current FROM ({TABLE_VERSIONS})
+    UNION ALL SELECT {_DATABASE}, 'column version ' || row_is_current FROM ({COLUMN_VERSIONS}))
 GROUP BY {_DATABASE} HAVING bool_or(kind = 'scan')"""
 
 METADATA_REFRESH_RESUME = f"""
 SELECT {_COLUMN}, c.primary_key IS NOT NULL AS in_current, count(*) AS versions,
        count(*) FILTER (row_is_current = 'Y') AS open_versions,
        min(row_effective_date) AS first_effective_date, max(row_update_date) AS last_update_date
-FROM ({COLUMN_HISTORY}) LEFT JOIN ({COLUMN_MERGE}) c USING ({_COLUMN}) GROUP BY ALL"""
+FROM ({COLUMN_VERSIONS}) LEFT JOIN ({COLUMN_MERGE}) c USING ({_COLUMN}) GROUP BY ALL"""
 
 METADATA_REFRESH_ONE_DATABASE = f"""{_WITH},
 {_TABLE_SIGHTINGS}, {_TABLE_STEPS}, {_COLUMN_SIGHTINGS}, {_COLUMN_STEPS},

@@ -30,21 +30,21 @@ def empty_staging(store: TableStore) -> None:
     store.truncate(SCHEMAS)
 
 
-def staging_rows(catalog: RawCatalog) -> dict[str, DataFrame]:
-    """The contents of each staging table for the scans of ``catalog``."""
+def load_staging(store: TableStore, catalog: RawCatalog, keep_copies: bool = False) -> None:
+    """Empty the staging tables and fill them with the scans of ``catalog``, as one step.
+
+    ``keep_copies`` leaves repeated column rows to the merges, which fold them at no extra cost.
+    """
     inventories = {
         STAGED_DATABASES: inventory.databases(catalog.scans),
         STAGED_TABLES: inventory.tables(catalog),
-        STAGED_COLUMNS: inventory.columns(catalog),
+        STAGED_COLUMNS: inventory.columns(catalog, keep_copies),
     }
-    return {name: rows.to(StructType.fromDDL(SCHEMAS[name])) for name, rows in inventories.items()}
-
-
-def load_staging(store: TableStore, catalog: RawCatalog) -> None:
-    """Empty the staging tables and fill them with the scans of ``catalog``, as one step."""
     with store.atomically():
         empty_staging(store)
-        store.write(staging_rows(catalog))
+        store.write(
+            {name: rows.to(StructType.fromDDL(SCHEMAS[name])) for name, rows in inventories.items()}
+        )
 
 
 def audit_staging(store: TableStore, expected: DataFrame, all_scans: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tablesync.operators.keys import latest_times, newer_than
 from tablesync.operators.merge import MergeSpec, filter_scope, replace_where
-from tablesync.operators.snapshots import Snapshots, snapshot_changes
+from tablesync.operators.snapshots import Series, Snapshots, snapshot_changes
 from tablesync.plans.corpus.cells import code_cells, notebook_cells, sql_file_cells
-from tablesync.plans.corpus.files import FILE, REPO, REPO_SCAN, SCANNED_FILE, file_records
+from tablesync.plans.corpus.files import FILE, REPO, REPO_SCAN, file_records
 from tablesync.sources.store import Slice, TableStore, append
 
 logger = logging.getLogger(__name__)
@@ -27,6 +27,7 @@ _PARSERS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
 }
 # Only hashes go through the merge; the texts are fetched afterwards for the files that changed.
 _SPEC = MergeSpec(FILE, ["contents_sha256"])
+_REPO_SCANS = Series(REPO, ["scanned_at"])
 
 
 def ingest_files(store: TableStore, listings: DataFrame, parse: bool = True) -> DataFrame:
@@ -39,14 +40,20 @@ def ingest_files(store: TableStore, listings: DataFrame, parse: bool = True) ->
     scans = listings.select(*REPO_SCAN).distinct()
     scans = newer_than(scans, store.read(INGESTED_SCANS, scans.schema), REPO, "scanned_at")
     with store.atomically():
-        staged = with_hashes(file_records(filter_scope(listings, scans)))
-        store.write({STAGED_SCANS: scans, STAGED_FILES: staged, INGESTED_SCANS: append(scans)})
-        scans, staged = store.read(STAGED_SCANS), store.read(STAGED_FILES)
-
-        part = repo_slice(store, scans)
+        store.write(
+            {
+                STAGED_FILES: with_hashes(file_records(filter_scope(listings, scans))),
+                STAGED_SCANS: _REPO_SCANS.calendar(scans),
+                INGESTED_SCANS: append(scans),
+            }
+        )
+        calendar, staged = store.read(STAGED_SCANS), store.read(STAGED_FILES)
+
+        part = repo_slice(store, calendar)
         registry = part.read(FILES, staged.withColumnRenamed("scanned_at", "changed_at").schema)
-        changes = snapshot_changes(Snapshots(scans, staged, REPO, ["scanned_at"]), _SPEC, registry)
-        changes = store.save(FILE_CHANGES, changes.select(*SCANNED_FILE, "action"))
+        changes = snapshot_changes(Snapshots(_REPO_SCANS, calendar, staged), _SPEC, registry)
+        changes = changes.select("key.repo_name", "scanned_at", "key.path", "action")
+        changes = store.save(FILE_CHANGES, changes)
 
         # A file whose last change is a delete is not in that scan, and so is not among these.
         written = filter_scope(staged, latest_times(changes, FILE, "scanned_at"))

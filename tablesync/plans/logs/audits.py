@@ -53,7 +53,7 @@ def blocked_runs(log: DataFrame, rivals: DataFrame) -> DataFrame:
         "ends_last": (F.max, F.when(F.col("kind") == "open", F.col("run"))),
     }
     seen = with_totals_before(
-        timeline.where("applies"), ["timeline"], hour_number("moment"), ["moment", "kind", "run"], totals
+        timeline.where("applies"), ["timeline"], hour_number(F.col("moment")), ["moment", "kind", "run"], totals
     )
     # A run on its own timeline does not block itself. If it is the one that ends last, the
     # runner-up is what ended last just before it opened.

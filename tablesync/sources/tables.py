@@ -1,6 +1,7 @@
 """The raw input tables, their declared schemas, and how to read them from a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _SCANNED_TABLE = """
@@ -80,4 +81,5 @@ def stream_table(
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """Return a table without rows. The limit lets the optimizer drop every join with it."""
-    return spark.createDataFrame([], schema).limit(0)
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)

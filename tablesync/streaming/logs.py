@@ -93,7 +93,7 @@ def package_durations(events: DataFrame) -> DataFrame:
     paired = with_totals_before(
         events,
         EXECUTION,
-        block=hour_number("logged_at"),
+        block=hour_number(F.col("logged_at")),
         order_by=["logged_at", ~is_start],
         totals={"started_at": (F.max, F.when(is_start, F.col("logged_at")))},
     )
@@ -105,7 +105,7 @@ def package_durations(events: DataFrame) -> DataFrame:
         "event",
         started_at.alias("started_at"),
         F.col("logged_at").alias("finished_at"),
-        micros_between(started_at, "logged_at").alias("elapsed_micros"),
+        micros_between(started_at, F.col("logged_at")).alias("elapsed_micros"),
     )
 
 
