@@ -161,8 +161,8 @@ def _read(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """List the folders of a store that can be removed while no job is using it."""
-    print(*TableStore(spark, arguments.store).superseded_folders(), sep="\n")
+    """List the paths in a store that can be removed while no job is using it."""
+    print(*TableStore(spark, arguments.store).superseded_paths(), sep="\n")
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

@@ -52,6 +52,11 @@ def refuse(reason: str, key: Column | str) -> Column:
     return F.raise_error(F.concat(F.lit(f"{reason}: "), shown))
 
 
+def is_refusal(error: Exception) -> bool:
+    """True if a job failed through ``refuse``, so that trying the same input again is no use."""
+    return "USER_RAISED_EXCEPTION" in str(error)
+
+
 def fold_name(name: Column | str) -> Column:
     """A name as a case-insensitive server compares it: lower case, without trailing spaces."""
     return F.rtrim(F.lower(name))

@@ -41,6 +41,15 @@ def upsert_changes(stored: DataFrame, rows: DataFrame, spec: MergeSpec, order: s
     )
 
 
+def without_updates(changes: DataFrame, order: str) -> DataFrame:
+    """Drop all updates, so that a row keeps the values that it was inserted with."""
+    in_order = Window.partitionBy(*KEY).orderBy(order)
+    inserted = F.last(F.when(F.col("action") == INSERT, F.col("after")), ignorenulls=True)
+    held = F.coalesce(inserted.over(in_order), F.first("before").over(in_order))
+    deleted = F.when(F.col("action") == DELETE, held)
+    return changes.withColumn("before", deleted).where(F.col("action") != UPDATE)
+
+
 def without_null_only_updates(changes: DataFrame, compare: Sequence[str], order: str) -> DataFrame:
     """Drop the updates that a null-blind comparison misses.
 

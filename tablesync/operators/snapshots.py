@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.values import any_null, refuse
-from tablesync.operators.changes import KEY, packed_key, without_null_only_updates
+from tablesync.operators.changes import KEY, packed_key, without_null_only_updates, without_updates
 from tablesync.operators.keys import CONFLICTING_ROWS, NULL_KEY
 from tablesync.operators.merge import DELETE, INSERT, UPDATE, MergeSpec
 from tablesync.operators.ordering import with_totals_before
@@ -82,7 +82,7 @@ def snapshot_changes(
 
     changes = _span_borders(_spans(rows, spec))
     if not spec.update:
-        changes = changes.where(F.col("action") != UPDATE)
+        changes = without_updates(changes, NUMBER)
     elif not spec.null_safe:
         changes = without_null_only_updates(changes, spec.compare, NUMBER)
     in_scope = changes.withColumns({column: F.col("key")[column] for column in scope})

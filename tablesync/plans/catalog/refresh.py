@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.functions.values import is_refusal
 from tablesync.operators.dimension import EXPIRED, is_open
 from tablesync.operators.snapshots import Snapshots
 from tablesync.plans.catalog import current, history, staging
@@ -109,22 +110,17 @@ def merge_current_state(store: TableStore) -> None:
 def finish_load(store: TableStore) -> None:
     """Step 3: merge staging into both histories, extend the audit trail, and publish the load.
 
-    If step 2 has not been run, it runs alongside. Without a staged load nothing happens.
+    If step 2 has not been run, it runs alongside. Without a staged load nothing happens. A load
+    whose rows the merges refuse is discarded, so that it cannot block a corrected one.
     """
     if store.is_complete:
         return
-    scans, changes = store.read(STAGED_SCANS), {}
-    with store.atomically():
-        changes[COLUMN_HISTORY.name], changes[TABLE_HISTORY.name], *_ = run_together(
-            store.spark,
-            lambda: history.merge_history(store, COLUMN_HISTORY, _staged(store, STAGED_COLUMNS)),
-            lambda: history.merge_history(store, TABLE_HISTORY, _staged(store, STAGED_TABLES)),
-            lambda: merge_current_state(store),
-            lambda: history.record_applied(store, scans),
-        )
-        changes |= {table.name: store.read(table.changes) for table in (DATABASES, TABLES, COLUMNS)}
-        changes[SERVERS] = current.server_changes(store.read(SERVERS))
-        store.write({AUDIT_TRAIL: append(current.count_changes(scans, changes, _AUDITED_COUNTS))})
+    try:
+        _publish_load(store)
+    except Exception as error:
+        if is_refusal(error):
+            store.discard_unfinished()
+        raise
     logger.info("Published a catalog load in %s", store.root)
 
 
@@ -183,5 +179,20 @@ def reconcile_columns(store: TableStore) -> DataFrame:
     )
 
 
+def _publish_load(store: TableStore) -> None:
+    scans, changes = store.read(STAGED_SCANS), {}
+    with store.atomically():
+        changes[COLUMN_HISTORY.name], changes[TABLE_HISTORY.name], *_ = run_together(
+            store.spark,
+            lambda: history.merge_history(store, COLUMN_HISTORY, _staged(store, STAGED_COLUMNS)),
+            lambda: history.merge_history(store, TABLE_HISTORY, _staged(store, STAGED_TABLES)),
+            lambda: merge_current_state(store),
+            lambda: history.record_applied(store, scans),
+        )
+        changes |= {table.name: store.read(table.changes) for table in (DATABASES, TABLES, COLUMNS)}
+        changes[SERVERS] = current.server_changes(store.read(SERVERS))
+        store.write({AUDIT_TRAIL: append(current.count_changes(scans, changes, _AUDITED_COUNTS))})
+
+
 def _staged(store: TableStore, table: str) -> Snapshots:
     return Snapshots(DATABASE_SCANS, store.read(_DATABASE_CALENDAR), store.read(table))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablesync.operators.dimension import assign_surrogate_keys, greatest_key
 from tablesync.operators.keys import latest_times, newer_than
-from tablesync.operators.merge import filter_scope, replace_where
+from tablesync.operators.merge import delete_where, filter_scope, replace_where
 from tablesync.plans.corpus import ingest
 from tablesync.plans.projects import impact, importing, objects, rules
 from tablesync.plans.projects.importing import IMPORTED, RESOLVED
@@ -73,13 +73,18 @@ def imported_notebooks(store: TableStore) -> DataFrame:
     return store.read(NOTEBOOK_PACKAGES).unionByName(store.read(UNIMPORTED_NOTEBOOKS))
 
 
-def register_projects(store: TableStore, registry: DataFrame, definitions: DataFrame) -> None:
-    """Store ``registry`` together with the defined projects that it lacks, under new ids."""
-    new = latest_times(definitions, PROJECT, "defined_at")
-    new = new.join(registry.select(*PROJECT).distinct(), PROJECT, "left_anti")
-    new = assign_surrogate_keys(new, "project_id", PROJECT, greatest_key(registry, "project_id"))
+def register_projects(store: TableStore, registry: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Add the defined projects that neither ``registry`` nor the store has; return them.
+
+    They get ids after all known ones, and are stored together with the registry's projects.
+    """
+    stored = store.read(PROJECTS, registry.schema)
+    known = replace_where(stored, registry, registry.select("project_id"))
+    new = delete_where(latest_times(definitions, PROJECT, "defined_at"), known.select(*PROJECT))
+    new = assign_surrogate_keys(new, "project_id", PROJECT, greatest_key(known, "project_id"))
     new = new.withColumnRenamed("defined_at", "created_at")
-    store.write({PROJECTS: registry.unionByName(new, allowMissingColumns=True)})
+    store.write({PROJECTS: known.unionByName(new, allowMissingColumns=True)})
+    return new
 
 
 def set_up_manifest_projects(
@@ -97,7 +102,7 @@ def set_up_manifest_projects(
         import_manifests(store, steps)
 
     with store.atomically():
-        run_together(
+        *_, new = run_together(
             store.spark,
             preview_and_import,
             lambda: objects.register_connections(store, saves),
@@ -114,11 +119,10 @@ def set_up_manifest_projects(
         )
     )
     return (
-        registry.groupBy(*PROJECT)
-        .agg(F.lit(False).alias("is_new"))
+        new.selectExpr(*PROJECT, "true AS is_new")
         .join(counts, PROJECT, "right")
         .join(impact.impact_counts(store.read(IMPACT_REPORT), saves), PROJECT, "left")
-        .fillna({"is_new": True})
+        .fillna({"is_new": False})
         .fillna(0)
     )
 

@@ -8,6 +8,7 @@ Nothing is changed in place or removed. One job at a time may write to a store.
 
 import copy
 import functools
+import itertools
 import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping
@@ -24,6 +25,9 @@ from tablesync.sources.filesystem import Folder
 from tablesync.sources.scratch import observed, scratch_folder
 from tablesync.sources.tables import empty_table
 
+# Each append adds a folder to a piece; at this many the next one rewrites the piece as one.
+MAX_FOLDERS_PER_PIECE = 100
+
 _VERSIONS = "_versions"
 _PIECE = "_piece"
 _WHOLE_TABLE = ""
@@ -50,12 +54,13 @@ def append(rows: DataFrame, piece: Column | None = None) -> Write:
 def piece_name(*values: Column) -> Column:
     """Name a piece after values of which there are few, such as a log database and a day."""
     parts = [F.coalesce(F.url_encode(value.cast("string")), F.lit("(null)")) for value in values]
-    return F.concat_ws("~", *parts)
+    # The closing mark keeps the name from being empty, which Spark would take for null.
+    return F.concat_ws("~", *parts, F.lit(""))
 
 
 def piece_values(piece: str) -> list[str]:
     """The values, as text, after which ``piece_name`` named a piece."""
-    return [unquote_plus(part) for part in piece.split("~")]
+    return [unquote_plus(part) for part in piece.split("~")[:-1]]
 
 
 def bucket_name(buckets: int, *columns: Column | str) -> Column:
@@ -190,20 +195,22 @@ class TableStore:
         finally:
             self._in_update = False
 
-    def superseded_folders(self) -> list[str]:
-        """List the folders that no table points to any more, for housekeeping between jobs."""
-        in_use = {
-            "/".join(path.split("/")[:2])
-            for view in (self, self.published())
-            for table in view._state["tables"]
-            for paths in view._folders(table).values()
-            for path in paths
-        }
-        written = [
-            f"{table}/{name}"
-            for table in self._state["tables"]
-            for name in self._folder.names(table)
-        ]
+    def discard_unfinished(self) -> None:
+        """Give up the steps saved since the last completed job, and go on from that."""
+        published = self.published()._state
+        with self.atomically():
+            self._state.update(tables=published["tables"], progress=published["progress"])
+
+    def superseded_paths(self) -> list[str]:
+        """List the folders and files that are no longer needed, for housekeeping between jobs."""
+        in_use = set()
+        for state in (self._state, self.published()._state):
+            in_use.add(_version_file(state["version"]))
+            for table in state["tables"].values():
+                paths = itertools.chain.from_iterable(table["folders"].values())
+                in_use.update(path.partition(f"/{_PIECE}=")[0] for path in paths)
+        parents = [*self._state["tables"], _VERSIONS]
+        written = [f"{parent}/{name}" for parent in parents for name in self._folder.names(parent)]
         return [f"{self.root}/{path}" for path in written if path not in in_use]
 
     def _load(self, version: int) -> dict:
@@ -215,16 +222,14 @@ class TableStore:
         return self._state["tables"][table]["folders"] if table in self else {}
 
     def _write(self, table: str, write: Write) -> dict:
-        folders = {}
-        if write.replaces is not None:
-            replaced = set(write.replaces)
-            folders = {
-                piece: list(paths)
-                for piece, paths in self._folders(table).items()
-                if piece not in replaced
-            }
-        if folders and (write.piece is None) != (_WHOLE_TABLE in folders):
+        stored = self._folders(table)
+        kept = stored.keys() - set(stored if write.replaces is None else write.replaces)
+        if kept and (write.piece is None) != (_WHOLE_TABLE in kept):
             raise ValueError(f"{table} is split into pieces in another way than these rows")
+        crowded = {piece for piece in kept if len(stored[piece]) >= MAX_FOLDERS_PER_PIECE}
+        if crowded:
+            write = Write(write.rows.unionByName(self.read(table, pieces=crowded)), write.piece)
+        folders = {piece: list(stored[piece]) for piece in sorted(kept - crowded)}
         for piece, path in self._write_files(f"{table}/{uuid.uuid4().hex}", write).items():
             folders.setdefault(piece, []).append(path)
         return {"schema": write.rows.schema.jsonValue(), "folders": folders}

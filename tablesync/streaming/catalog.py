@@ -31,10 +31,8 @@ def refresh_tables(store: TableStore, scans: DataFrame, data_dir: str) -> None:
     the batch's time range are read.
     """
     arrived = latest_times(scans, DATABASE, "scanned_at")
-    earliest, latest = scans.agg(F.min("scanned_at"), F.max("scanned_at")).first()
-    if earliest is None:
-        return
-    in_range = F.col("scanned_at").between(timestamp(earliest), timestamp(latest))
+    bounds = scans.agg(F.min("scanned_at"), F.max("scanned_at")).first()
+    in_range = F.col("scanned_at").between(*map(timestamp, bounds)) if all(bounds) else F.lit(False)
 
     part = database_slice(store, scans)
     applied = part.read(LATEST_SCANS, arrived.schema)

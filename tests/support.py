@@ -21,7 +21,7 @@ def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
 def bag(rows: DataFrame | pa.Table | Iterable[Sequence]) -> Counter:

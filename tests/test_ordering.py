@@ -8,10 +8,13 @@ from tablesync.operators import ordering
 from tablesync.sources.scratch import materialize
 from tests.support import bag
 
-BY_KEY = Window.partitionBy("key").orderBy("id")
 COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
+def by_key():
+    return Window.partitionBy("key").orderBy("id")
+
+
 @pytest.fixture(scope="module")
 def rows(spark):
     """One key holds two thirds of the rows. Without coalescing it spans several partitions."""
@@ -29,7 +32,7 @@ def test_numbering_spreads_a_hot_key_over_several_tasks(rows):
 
 
 def test_numbers_within_keys(rows):
-    expected = rows.withColumn("number", F.row_number().over(BY_KEY))
+    expected = rows.withColumn("number", F.row_number().over(by_key()))
     assert bag(ordering.number_within(rows, ["key"], ["id"], "number").select(expected.columns)) == bag(expected)
 
 
@@ -48,14 +51,14 @@ def test_medians(rows):
 @pytest.mark.parametrize("block_rows", [4, 5, 64])
 def test_preceding_values_cross_block_borders(rows, block_rows):
     found = ordering.with_preceding_values(rows, ["key"], ["id"], "value", 5, "recent", block_rows)
-    recent = F.collect_list("value").over(BY_KEY.rowsBetween(-5, -1))
+    recent = F.collect_list("value").over(by_key().rowsBetween(-5, -1))
     assert bag(found) == bag(rows.withColumn("recent", recent))
 
 
 def test_running_totals_cross_block_borders(rows):
     totals = {"total": (F.sum, F.col("value")), "most": (F.max, F.col("value"))}
     found = ordering.with_totals_before(rows, ["key"], F.expr("id DIV 90"), ["id"], totals, {"all": "total"})
-    earlier = BY_KEY.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = by_key().rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.select(
         "*",
         F.sum("value").over(earlier),

@@ -45,7 +45,7 @@ def test_unfinished_work_is_kept_but_not_published(spark, store):
     restarted = TableStore(spark, store.root)
     assert not restarted.is_complete
     assert (restarted.published().read("a").count(), restarted.read("a").count()) == (1, 2)
-    assert restarted.superseded_folders() == []
+    assert restarted.superseded_paths() == []
 
 
 def test_second_writer_is_refused(spark, store):
@@ -72,7 +72,7 @@ def test_slice_rewrites_only_its_pieces_and_can_empty_them(spark, store):
 def test_superseded_folders_are_listed_but_not_removed(spark, store):
     old = Path(urlparse(store.save("a", spark.range(1)).inputFiles()[0]).path).parent
     store.write({"a": spark.range(2)})
-    assert [Path(urlparse(folder).path) for folder in store.superseded_folders()] == [old]
+    assert [Path(urlparse(folder).path) for folder in store.superseded_paths()] == [old]
     assert old.exists()
 
 
