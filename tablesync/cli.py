@@ -76,7 +76,7 @@ def queries_in(modules: Iterable[ModuleType]) -> dict[str, Query]:
 
 def _refresh_catalog(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Apply new catalog scans to the stored current state and histories."""
-    store = TableStore(spark, arguments.store)
+    store = _store(spark, arguments)
     catalog = RawCatalog.read(spark, arguments.data, read_checked_table)
     if arguments.only:
         return refresh.refresh_database(store, catalog, *arguments.only)
@@ -86,25 +86,25 @@ def _refresh_catalog(spark: SparkSession, arguments: argparse.Namespace) -> Data
 def _ingest_files(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Ingest new repository scans from the table repo_files."""
     listings = read_checked_table(spark, arguments.data, "repo_files")
-    return ingest.ingest_files(TableStore(spark, arguments.store), listings)
+    return ingest.ingest_files(_store(spark, arguments), listings)
 
 
 def _ingest_folder(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Scan a folder whose subfolders are repositories, and ingest it."""
     listings = files.scan_repositories(spark, arguments.folder, _now())
-    return ingest.ingest_files(TableStore(spark, arguments.store), listings)
+    return ingest.ingest_files(_store(spark, arguments), listings)
 
 
 def _import_notebooks(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Import the projects that one ingested notebook defines, and list those that fail."""
-    store, projects = TableStore(spark, arguments.store), read_table(spark, arguments.data, "projects")
+    store, projects = _store(spark, arguments), read_table(spark, arguments.data, "projects")
     deployment.import_notebooks(store, deployment.resolve_notebook_projects(store, projects))
     return store.read(deployment.UNIMPORTED_NOTEBOOKS)
 
 
 def _set_up_projects(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Set up the projects that have a manifest, from the ingested files."""
-    store, read = TableStore(spark, arguments.store), partial(read_table, spark, arguments.data)
+    store, read = _store(spark, arguments), partial(read_table, spark, arguments.data)
     return deployment.set_up_manifest_projects(
         store, read("project_cells"), read("projects"), read("shared_objects")
     )
@@ -114,19 +114,19 @@ def _set_up_refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataF
     """Import the catalog refresh projects and rebuild the rules that keep them apart."""
     names = ("projects", "project_cells", "shared_objects", "rule_constraints", "app_config")
     tables = [read_table(spark, arguments.data, name) for name in names]
-    return deployment.set_up_exclusive_projects(TableStore(spark, arguments.store), *tables)
+    return deployment.set_up_exclusive_projects(_store(spark, arguments), *tables)
 
 
 def _redeploy(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Ingest new repository scans and import the manifests that they affect again."""
     listings = read_checked_table(spark, arguments.data, "repo_files")
-    return deployment.redeploy(TableStore(spark, arguments.store), listings)
+    return deployment.redeploy(_store(spark, arguments), listings)
 
 
 def _clean_log(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Delete the expired rows of a log that the stream 'log' has landed."""
     policies = retention.retention_policies(read_checked_table(spark, arguments.data, "app_config"))
-    return retention.purge_log(TableStore(spark, arguments.store), policies, arguments.as_of)
+    return retention.purge_log(_store(spark, arguments), policies, arguments.as_of)
 
 
 def _back_up_databases(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -139,8 +139,9 @@ def _back_up_databases(spark: SparkSession, arguments: argparse.Namespace) -> Da
 
 def _back_up_tables(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Back up whole tables of the data folder."""
-    store = TableStore(spark, arguments.store)
-    backups.back_up(store, {name: read_table(spark, arguments.data, name) for name in arguments.tables})
+    store = _store(spark, arguments)
+    tables = {name: read_table(spark, arguments.data, name) for name in arguments.tables}
+    backups.back_up(store, tables)
     return backups.manifest(store, *arguments.tables)
 
 
@@ -151,18 +152,18 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
         if not arguments.data:
             raise SystemExit("The stream 'tables' needs --data, where the scans' rows lie")
         apply_batch = partial(apply_batch, data_dir=arguments.data)
-    stream, store = stream_table(spark, arguments.inbox, table), TableStore(spark, arguments.store)
+    stream, store = stream_table(spark, arguments.inbox, table), _store(spark, arguments)
     start_stream(stream, store, apply_batch, arguments.every).awaitTermination()
 
 
 def _read(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Read a stored table as the last completed job left it."""
-    return TableStore(spark, arguments.store).published().read(arguments.table)
+    return _store(spark, arguments).published().read(arguments.table)
 
 
 def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """List the paths in a store that can be removed while no job is using it."""
-    print(*TableStore(spark, arguments.store).superseded_paths(), sep="\n")
+    print(*_store(spark, arguments).superseded_paths(), sep="\n")
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -170,12 +171,17 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return queries_in(QUERY_MODULES)[arguments.name](spark, arguments.data)
 
 
+def _store(spark: SparkSession, arguments: argparse.Namespace) -> TableStore:
+    return TableStore(spark, arguments.store, arguments.buckets)
+
+
 def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablesync", description=__doc__)
+    parser.add_argument("--buckets", type=int, help="pieces per table of a new store")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     folders = {
         "data": "folder of input tables, each named <table>.parquet",

@@ -123,7 +123,8 @@ def load_changes(
     key = F.coalesce(spec.surrogate_key, F.col("_step") + last_key)
     versions = _as_versions(steps.withColumn(spec.surrogate_key, key), spec)
     untouched = dimension.join(steps.select("key.*"), list(spec.keys), "left_anti")
-    applied = steps.where(F.col("action") != _STORED).select(*changes.columns, "change_date", "version")
+    applied = steps.where(F.col("action") != _STORED)
+    applied = applied.select(*changes.columns, "change_date", "version")
     return DimensionLoad(versions.unionByName(untouched), applied, last_key + numbers)
 
 

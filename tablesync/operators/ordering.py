@@ -5,11 +5,13 @@ the blocks in parallel, and pass only a small summary from each block to the nex
 """
 
 import itertools
+import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesync.operators.keys import other_columns
 from tablesync.sources.scratch import materialize, materialize_measured
 
 # monotonically_increasing_id() keeps the position within a partition in this many low bits.
@@ -27,8 +29,9 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) ->
     placed = materialize(_with_positions(ranges, name))
     sizes = dict(placed.groupBy("_partition").count().collect())
     earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    starts = F.lit(list(itertools.accumulate(earlier, initial=1)))
-    return placed.withColumn(name, F.col(name) + F.get(starts, "_partition")).drop("_partition")
+    starts = json.dumps(list(itertools.accumulate(earlier, initial=1)))
+    start = F.get(F.from_json(F.lit(starts), "array<bigint>"), "_partition")
+    return placed.withColumn(name, F.col(name) + start).drop("_partition")
 
 
 def materialize_numbered(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
@@ -57,11 +60,12 @@ def number_within(
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The median of each key's non-null values, found by rank instead of holding them in memory."""
-    known = rows.select(*keys, value).where(F.isnotnull(value))
-    # The last sort column lets a long run of equal values spread over several ranges.
-    spread = known.withColumn("_source", F.spark_partition_id())
-    ranked = number_rows(spread, [*keys, value, "_source"], "_rank")
+    """The median of each key's non-null values, found by rank instead of holding them in memory.
+
+    Any further columns serve to spread a long run of equal values over several tasks.
+    """
+    order = [*keys, value, *other_columns(rows, [*keys, value])]
+    ranked = number_rows(rows.where(F.isnotnull(value)), order, "_rank")
     middles = (
         ranked.groupBy(*keys)
         .agg((F.min("_rank") + F.max("_rank")).alias("_ends"))
@@ -115,14 +119,18 @@ def with_totals_before(
     values = {name: value for name, (_, value) in totals.items()}
     rows = rows.withColumns({"_block": block, "_is_row": F.lit(True), **values})
     blocks = Window.partitionBy(*keys).orderBy("_block")
-    in_block = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first("_is_row"), *order_by)
-    earlier = (Window.unboundedPreceding, -1)
-    for_blocks = {name: total.over(blocks.rowsBetween(*earlier)) for name, total in aggregates.items()}
-    for_rows = {name: total.over(in_block.rowsBetween(*earlier)) for name, total in aggregates.items()}
+    all_blocks = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = (
+        Window.partitionBy(*keys, "_block")
+        .orderBy(F.asc_nulls_first("_is_row"), *order_by)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    for_blocks = {name: total.over(earlier_blocks) for name, total in aggregates.items()}
+    for_rows = {name: total.over(earlier_rows) for name, total in aggregates.items()}
     for name, total in (grand_totals or {}).items():
-        everything = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        for_blocks[name] = aggregates[total].over(everything)
-        for_rows[name] = F.first(name).over(in_block.rowsBetween(*earlier))
+        for_blocks[name] = aggregates[total].over(all_blocks)
+        for_rows[name] = F.first(name).over(earlier_rows)
 
     carried = rows.groupBy(*keys, "_block").agg(*[a.alias(name) for name, a in aggregates.items()])
     return (

@@ -105,10 +105,11 @@ def _spans(rows: DataFrame, spec: MergeSpec) -> DataFrame:
         is_border = f"bit_get(_mask & ~{neighbours}, int(n % 64)) = 1"
         return f"filter(sequence(_least, _most), n -> {is_border})"
 
+    firsts, lasts = set_without("shiftleft(_mask, 1)"), set_without("shiftrightunsigned(_mask, 1)")
     runs = f"""inline(if(bit_count(_mask) = _most - _least + 1,
         array(struct(_least AS first, _most AS last)),
-        zip_with({set_without("shiftleft(_mask, 1)")}, {set_without("shiftrightunsigned(_mask, 1)")},
-                 (a, b) -> struct(a AS first, b AS last))))"""
+        zip_with({firsts}, {lasts}, (a, b) -> struct(a AS first, b AS last))))"""
+    # Only a row that is stored and stands in every snapshot has one bit more than there are those.
     changes_somewhere = F.expr(f"bit_count(_mask) <= {COUNT}")
     null_key = F.when(any_null(spec.keys), refuse(NULL_KEY, F.struct(*spec.keys)))
     return (

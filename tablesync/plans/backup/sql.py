@@ -2,8 +2,7 @@
 
 DATABASE_SIZES = r"""
 WITH latest AS (
-    FROM catalog_scans
-    QUALIFY row_number() OVER (PARTITION BY server_name ORDER BY scanned_at DESC, scan_id DESC) = 1),
+    SELECT DISTINCT ON (server_name) * FROM catalog_scans ORDER BY scanned_at DESC, scan_id DESC),
 listed AS (
     SELECT DISTINCT server_name, unnest([d.name FOR d IN server_databases]) AS database_name
     FROM latest)

@@ -27,9 +27,13 @@ def any_table_history(
 ) -> DataFrame:
     """Each customer's order priority over time, with every order date as one load."""
     store, load = TableStore.temporary(spark), [*spec.keys, "order_date"]
-    orders = read_table(spark, data_dir, "orders").withColumn("order_date", F.to_date("o_orderdate"))
-    orders = orders.select(*load, "o_orderkey", *spec.attributes).dropna(subset=load)
-    feed = last_per_key(orders, load, ["o_orderkey"])
+    feed = (
+        read_table(spark, data_dir, "orders")
+        .withColumn("order_date", F.to_date("o_orderdate"))
+        .select(*load, "o_orderkey", *spec.attributes)
+        .dropna(subset=load)
+        .transform(last_per_key, load, ["o_orderkey"])
+    )
     merge_into_dimension(store, "history", feed, spec, F.col("order_date"))
     validity = ["row_effective_date", "row_expiration_date", "row_is_current"]
     return store.read("history").select(spec.surrogate_key, *spec.keys, *validity, *spec.attributes)

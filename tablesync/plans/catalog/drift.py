@@ -109,10 +109,11 @@ def dropped_or_retyped(catalog: RawCatalog) -> DataFrame:
     Names are in lower case, as code sees them: a column that was only respelt is still there.
     """
     change = "scanned_at AS changed_at, before.data_type AS old_type, after.data_type AS new_type"
-    last_change = f"""if(count_if(action = '{INSERT}') = count_if(action = '{DELETE}'),
+    is_gone = f"count_if(action = '{INSERT}') = count_if(action = '{DELETE}')"
+    is_retype = "before.data_type != after.data_type"
+    last_change = f"""if({is_gone},
         max(struct('dropped' AS change, {change})) FILTER (WHERE action = '{DELETE}'),
-        max(struct('retyped' AS change, {change})) FILTER (WHERE before.data_type != after.data_type)
-    )"""
+        max(struct('retyped' AS change, {change})) FILTER (WHERE {is_retype}))"""
     return (
         column_changes(catalog, ["data_type"])
         .groupBy(*[F.lower(name).alias(name) for name in COLUMN])

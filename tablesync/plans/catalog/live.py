@@ -43,8 +43,11 @@ def scan_databases(connections: DataFrame, connect: Connect, scanned_at: datetim
     ``connect`` gets ``server_name``, ``database_name`` and ``provider``, and runs on the executors.
     An aborted scan is not listed, so that no merge takes its missing rows for dropped objects.
     """
-    targets = connections.dropna(subset=DATABASE).groupBy(*DATABASE)
-    targets = targets.agg(timestamp(scanned_at).alias("scanned_at"), F.max("provider").alias("provider"))
+    targets = (
+        connections.dropna(subset=DATABASE)
+        .groupBy(*DATABASE)
+        .agg(timestamp(scanned_at).alias("scanned_at"), F.max("provider").alias("provider"))
+    )
     outcomes, read = read_views(targets, connect, SYSTEM_VIEWS)
     outcomes = outcomes.withColumn("scan_id", F.xxhash64(*SCAN))
     views = {name: rows.drop("provider") for name, rows in read.items()}
@@ -79,12 +82,12 @@ def stage_live_databases(
 
 def _completed_scans(outcomes: DataFrame, views: dict[str, DataFrame]) -> DataFrame:
     """The scans with their server's lists, which SQL Server limits to 32,767 databases."""
-    entry = F.struct("database_id", "name", "create_date")
+    entries = F.sort_array(F.collect_list(F.struct("database_id", "name", "create_date")))
     listed = views["sys.databases"].groupBy(*SCAN)
     tracked = views["sys.change_tracking_databases"].groupBy(*SCAN)
     return (
         outcomes.where("error IS NULL")
         .selectExpr("scan_id", *SCAN, "scanned_at AS received_at")
-        .join(listed.agg(F.sort_array(F.collect_list(entry)).alias("server_databases")), SCAN, "left")
+        .join(listed.agg(entries.alias("server_databases")), SCAN, "left")
         .join(tracked.agg(F.collect_set("database_id").alias("tracked_database_ids")), SCAN, "left")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.values import timestamp
 from tablesync.operators.dimension import assign_surrogate_keys, valid_on
 from tablesync.operators.keys import first_per_key, last_per_key
-from tablesync.operators.merge import delete_where, filter_scope
+from tablesync.operators.merge import action_counts, delete_where, filter_scope
 from tablesync.operators.snapshots import Snapshots, snapshot_changes
 from tablesync.plans.catalog import (
     current,
@@ -90,9 +90,9 @@ def metadata_refresh_resume(
 def refresh_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every scan, the rows that it inserts, updates and deletes in each current-state table."""
     catalog = RawCatalog.read(spark, data_dir)
-    servers = current.with_scanned_servers(empty_table(spark, current.SERVERS_SCHEMA), catalog.scans)
+    no_servers = empty_table(spark, current.SERVERS_SCHEMA)
     changes = {
-        SERVERS: current.server_changes(servers),
+        SERVERS: current.server_changes(current.with_scanned_servers(no_servers, catalog.scans)),
         DATABASES.name: snapshot_changes(_database_lists(catalog.scans), DATABASES.spec),
         TABLES.name: snapshot_changes(TABLE_HISTORY.snapshots(catalog), TABLES.spec),
         COLUMNS.name: snapshot_changes(COLUMN_HISTORY.snapshots(catalog), COLUMNS.spec),
@@ -126,7 +126,7 @@ def column_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage each database's earliest scan, then its latest, and check that only that one is left."""
+    """Stage each database's earliest scan, then its latest, and check that only that is left."""
     store, catalog = TableStore.temporary(spark), RawCatalog.read(spark, data_dir)
     earliest = first_per_key(catalog.scans, DATABASE, SCAN_ORDER)
     latest = last_per_key(catalog.scans, DATABASE, SCAN_ORDER)
@@ -171,6 +171,18 @@ def column_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def column_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many columns each changed database has gained, changed and lost since its last scan."""
+    return column_merge_preview(spark, data_dir).groupBy(*DATABASE).agg(*action_counts())
+
+
+def stale_column_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored columns that differ from their latest scan because the merge is null-blind."""
+    scanned = inventory.columns(RawCatalog.read(spark, data_dir).latest(), keep_copies=True)
+    stale = current.preview_column_merge(column_merge(spark, data_dir), scanned)
+    return stale.select(*COLUMN, "changed_columns")
+
+
 def column_merge_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each database's last two scans by folded names, and flag the names that collide."""
     catalog = RawCatalog.read(spark, data_dir)
@@ -288,6 +300,13 @@ def environment_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.environment_differences(RawCatalog.read(spark, data_dir))
 
 
+def scan_coverage(
+    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 4, 1)
+) -> DataFrame:
+    """Every database that its server lists, and whether the catalog's picture of it is recent."""
+    return reports.scan_coverage(read_table(spark, data_dir, "catalog_scans"), as_of)
+
+
 def catalog_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current catalog summed up by schema, database and server, and overall."""
     return reports.rollup(RawCatalog.read(spark, data_dir))

@@ -83,7 +83,8 @@ class RawCatalog:
         return self._by_times(latest_times, "left_anti")
 
     def _by_times(self, times: Callable[..., DataFrame], how: str) -> "RawCatalog":
-        return self.with_scans(self.scans.join(times(self.scans, DATABASE, "scanned_at"), SCAN, how))
+        chosen = times(self.scans, DATABASE, "scanned_at")
+        return self.with_scans(self.scans.join(chosen, SCAN, how))
 
 
 def lacks_a_name(rows: DataFrame) -> Column:

@@ -92,7 +92,7 @@ def stage_load(store: TableStore, catalog: RawCatalog) -> None:
 
 
 def merge_current_state(store: TableStore) -> None:
-    """Step 2: merge staging into the servers, databases, tables and columns, unless that is done."""
+    """Step 2: merge staging into the servers, databases, tables and columns, if not done yet."""
     if store.progress[_CURRENT_STATE_MERGED]:
         return
     lists = Snapshots(SERVER_SCANS, store.read(_SERVER_CALENDAR), store.read(STAGED_DATABASES))

@@ -1,14 +1,25 @@
 """Reports on the size and shape of the catalog."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.values import ordered_list
+from tablesync.functions.values import ordered_list, timestamp
+from tablesync.operators.keys import latest_times
 from tablesync.operators.similarity import similar_sets
 from tablesync.plans.catalog import inventory
 from tablesync.plans.catalog.drift import DEFINITION
 from tablesync.plans.catalog.inventory import BASE_TABLE, VIEW
-from tablesync.plans.catalog.raw import COLUMN, DATABASE, SERVER, TABLE, RawCatalog, lacks_a_name
+from tablesync.plans.catalog.raw import (
+    COLUMN,
+    DATABASE,
+    SERVER,
+    TABLE,
+    RawCatalog,
+    lacks_a_name,
+    latest_server_scans,
+)
 
 # 2^14 entries per sketch: exact below that many values, and within about 1% above.
 _SKETCH_SIZE_LOG2 = 14
@@ -49,6 +60,24 @@ def environment_differences(catalog: RawCatalog) -> DataFrame:
     )
 
 
+def scan_coverage(
+    scans: DataFrame, as_of: datetime, overdue_after: timedelta = timedelta(days=14)
+) -> DataFrame:
+    """Each listed database's last scan before ``as_of``: never_scanned, overdue or recent."""
+    known = scans.where(F.col("scanned_at") < timestamp(as_of))
+    status = (
+        F.when(F.isnull("scanned_at"), "never_scanned")
+        .when(F.col("scanned_at") < timestamp(as_of - overdue_after), "overdue")
+        .otherwise("recent")
+    )
+    return (
+        inventory.databases(latest_server_scans(known))
+        .select(*DATABASE)
+        .join(latest_times(known, DATABASE, "scanned_at"), DATABASE, "left")
+        .select(*DATABASE, F.col("scanned_at").alias("last_scanned_at"), status.alias("status"))
+    )
+
+
 def rollup(catalog: RawCatalog) -> DataFrame:
     """Table counts and widths of the latest scans per schema, database and server, and overall."""
     latest, levels = catalog.latest(), [*DATABASE, "table_schema"]

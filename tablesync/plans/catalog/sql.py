@@ -26,7 +26,8 @@ scans AS (
     FROM {scans} GROUP BY {_SCAN}),
 server_scans AS (
     SELECT *, row_number() OVER (PARTITION BY server_name ORDER BY scanned_at, scan_id) AS n,
-           row_number() OVER (PARTITION BY server_name ORDER BY scanned_at DESC, scan_id DESC) AS age
+           row_number() OVER (PARTITION BY server_name ORDER BY scanned_at DESC, scan_id DESC)
+               AS age
     FROM {scans}),
 valid_tables AS (
     SELECT DISTINCT * FROM catalog_tables JOIN scans USING ({_SCAN})
@@ -124,7 +125,8 @@ versions AS (
           FROM history_steps WHERE action <> 'expired' GROUP BY ALL)
     LEFT JOIN (SELECT {key}, if(action = 'expired', version, version - 1) AS version,
                       scanned_at::DATE AS closed_on
-               FROM history_steps WHERE action IN ('expired', 'versioned')) USING ({key}, version))"""
+               FROM history_steps WHERE action IN ('expired', 'versioned'))
+         USING ({key}, version))"""
 
 
 _WITH = f"WITH RECURSIVE {inventories()}"
@@ -275,6 +277,24 @@ FROM (SELECT {_COLUMN}, c AS older FROM listed_columns c WHERE age = 2)
 FULL JOIN (SELECT {_COLUMN}, c AS newer FROM listed_columns c WHERE age = 1) USING ({_COLUMN})
 WHERE {_any_differs("older", "newer", _COLUMN_VALUES)}"""
 
+COLUMN_CHANGE_COUNTS = f"""
+SELECT {_DATABASE}, count(*) FILTER (action = 'insert') AS inserted,
+       count(*) FILTER (action = 'update') AS updated,
+       count(*) FILTER (action = 'delete') AS deleted
+FROM ({COLUMN_MERGE_PREVIEW}) GROUP BY ALL"""
+
+STALE_COLUMN_VALUES = f"""{_WITH}, {_COLUMN_SIGHTINGS}, {_COLUMN_STEPS}
+SELECT {_COLUMN}, concat_ws(',', {_CHANGED_NAMES}) AS changed_columns
+FROM (SELECT *, held AS older, seen AS newer FROM column_steps WHERE age = 1)
+WHERE changed_columns <> ''"""
+
+SCAN_COVERAGE = f"""
+WITH {inventories("(FROM catalog_scans WHERE scanned_at < TIMESTAMP '2024-04-01')")}
+SELECT {_DATABASE}, max(scanned_at) AS last_scanned_at,
+       CASE WHEN last_scanned_at >= TIMESTAMP '2024-03-18' THEN 'recent'
+            WHEN last_scanned_at IS NULL THEN 'never_scanned' ELSE 'overdue' END AS status
+FROM (FROM listed_databases WHERE age = 1) LEFT JOIN scans USING ({_DATABASE}) GROUP BY 1, 2"""
+
 COLUMN_MERGE_IGNORING_CASE = f"""{_WITH}
 SELECT {_DATABASE}, rtrim(lower(c.table_schema), ' ') AS table_schema,
        rtrim(lower(c.table_name), ' ') AS table_name,

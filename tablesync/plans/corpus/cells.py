@@ -26,82 +26,57 @@ PATTERN_NEEDS = {
 
 _HEADING = r"(?md)^#{1,6} (.*)$"
 _HEADER_START = r"\A/\*\s*\{"
+_OUTER_SPACE = r"(?U)\A\s+|(?<!\s)\s+\z"
 _LINE_SPACE = " \t\r\n"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
-def notebook_cells(files: DataFrame, settings_key: str = SETTINGS_KEY) -> DataFrame:
-    """One row per cell of each notebook among ``files``.
+def parse_cells(files: DataFrame, settings_key: str = SETTINGS_KEY) -> DataFrame:
+    """One row per cell of each notebook, and one code cell per SQL file, in a single pass.
 
     A code cell is named by its settings, else by the last heading above it, else after its file.
     """
-    cells = F.try_variant_get("document", "$.cells", "array<variant>")
-    parse_error = (
-        F.when(F.isnull("contents"), "unreadable file")
-        .when(F.isnull("document"), "invalid JSON")
-        .when(F.isnull("cells"), "no array of cells")
-    )
     lines = F.try_variant_get("cell", "$.source", "array<string>")
+    source = F.coalesce("body", F.array_join(lines, ""), string_at("cell", "$.source"), F.lit(""))
+    metadata = F.coalesce("header", F.try_variant_get("cell", "$.metadata", "variant"))
     fields = {
-        "cell_type": string_at("cell", "$.cell_type"),
-        "source": F.coalesce(F.array_join(lines, ""), string_at("cell", "$.source"), F.lit("")),
-        "job": F.try_variant_get("cell", f"$.metadata['{settings_key}']", "variant"),
+        "cell_index": F.coalesce("cell_index", F.lit(0)),
+        "cell_type": F.when(F.isnull("body"), string_at("cell", "$.cell_type")).otherwise("code"),
+        "source": source,
+        "job": F.try_variant_get(metadata, f"$['{settings_key}']", "variant"),
     }
-    own_heading = F.try_element_at(F.regexp_extract_all("source", F.lit(_HEADING), 1), F.lit(-1))
-    heading = F.last(F.when(F.col("cell_type") == "markdown", own_heading), ignorenulls=True)
-    heading = heading.over(Window.partitionBy(*FILE).orderBy("cell_index"))
-    parsed = (
-        files.where(is_notebook())
-        .withColumn("document", parse_document(_text()))
-        .withColumn("cells", cells)
-        .withColumn("parse_error", parse_error)
-        .select(*FILE, "parse_error", F.posexplode_outer("cells").alias("cell_index", "cell"))
-        .where("cell_index IS NOT NULL OR parse_error IS NOT NULL")
+    each_cell = F.posexplode_outer("cells").alias("cell_index", "cell")
+    cells = (
+        _taken_apart(files)
+        .select(*FILE, "parse_error", "header", "body", each_cell)
+        .dropna(how="all", subset=["cell_index", "body", "parse_error"])
         .withColumns(fields)
-        .withColumn("heading", F.regexp_replace(heading, r"(?U)\A\s+|(?<!\s)\s+\z", ""))
-    )
-    return _as_cells(parsed, F.coalesce("heading", base_name("path")))
-
-
-def sql_file_cells(files: DataFrame, settings_key: str = SETTINGS_KEY) -> DataFrame:
-    """One code cell per SQL file among ``files``: its body, with the settings of its header.
-
-    Only a comment at the very start that opens with a brace is a header; any other comment may be
-    a placeholder and belongs to the body.
-    """
-    text, header_end = F.col("text"), F.col("header_end")
-    header = parse_document(F.substring(text, 3, header_end - 3))
-    parse_error = (
-        F.when(text.isNull(), "unreadable file")
-        .when(header_end == 0, "unclosed header")
-        .when(header_end.isNotNull() & F.isnull("header"), "invalid JSON")
     )
-    body = F.coalesce(F.substr(text, header_end + 2), text)
-    fields = {
-        "parse_error": parse_error,
-        "cell_index": F.lit(0),
-        "cell_type": F.lit("code"),
-        "source": F.btrim(body, F.lit(_LINE_SPACE)),
-        "job": F.try_variant_get("header", f"$['{settings_key}']", "variant"),
+    columns = {
+        "cell_index": F.col("cell_index"),
+        "cell_type": F.col("cell_type"),
+        "cell_name": F.when(is_code(), _cell_name()),
+        **{setting: string_at("job", f"$.{setting}") for setting in TEXT_SETTINGS},
+        "settings": F.try_variant_get("job", "$", "map<string, string>"),
+        "source": F.col("source"),
     }
-    parsed = (
-        files.where(~is_notebook())
-        .withColumn("text", _text())
-        .withColumn("header_end", F.when(text.rlike(_HEADER_START), F.instr(text, "*/")))
-        .withColumn("header", header)
-        .withColumns(fields)
+    is_sound = F.isnull("parse_error")
+    return cells.select(
+        *FILE,
+        *[F.when(is_sound, value).alias(name) for name, value in columns.items()],
+        (~is_sound).alias("malformed"),
+        "parse_error",
     )
-    return _as_cells(parsed, base_name("path"))
 
 
-def code_cells(notebooks: DataFrame, sql_files: DataFrame) -> DataFrame:
-    """The cells of both kinds of file that hold code."""
-    return notebooks.unionByName(sql_files).where("cell_type = 'code'")
+def is_code() -> Column:
+    """True for a cell that holds code."""
+    return F.col("cell_type") == "code"
 
 
 def current_code_cells(listings: DataFrame) -> DataFrame:
     """The code cells of each repository's latest scan, parsed without storing them."""
-    files = current_files(listings)
-    return code_cells(notebook_cells(files), sql_file_cells(files))
+    return parse_cells(current_files(listings)).where(is_code())
 
 
 def setting_problems(cells: DataFrame) -> DataFrame:
@@ -112,7 +87,8 @@ def setting_problems(cells: DataFrame) -> DataFrame:
 
     pattern = F.col("pattern")
     problems = [
-        F.when(lacks("pattern"), "no_pattern").when(~pattern.isin(*PATTERN_NEEDS), "unknown_pattern"),
+        F.when(lacks("pattern"), "no_pattern"),
+        F.when(~pattern.isin("", *PATTERN_NEEDS), "unknown_pattern"),
         F.when(F.col("namesakes") > 1, "repeated_name"),
         *[
             F.when((pattern == name) & lacks(needed), f"no_{needed}")
@@ -126,27 +102,40 @@ def setting_problems(cells: DataFrame) -> DataFrame:
     )
 
 
-def _text() -> Column:
-    """A file's contents without the byte-order mark that some editors put in front."""
-    contents = F.col("contents")
-    return F.when(contents.startswith("\ufeff"), F.substr(contents, F.lit(2))).otherwise(contents)
-
+def _taken_apart(files: DataFrame) -> DataFrame:
+    """Add a notebook's ``cells``, or a SQL file's ``header`` and ``body``, or a ``parse_error``.
 
-def _as_cells(parsed: DataFrame, default_name: Column) -> DataFrame:
-    """Give cells of either kind the same columns, all of which are null for a malformed file."""
-    own_name = F.nullif(string_at("job", "$.cell_name"), F.lit(""))
-    columns = {
-        "cell_index": F.col("cell_index"),
-        "cell_type": F.col("cell_type"),
-        "cell_name": F.when(F.col("cell_type") == "code", F.coalesce(own_name, default_name)),
-        **{setting: string_at("job", f"$.{setting}") for setting in TEXT_SETTINGS},
-        "settings": F.try_variant_get("job", "$", "map<string, string>"),
-        "source": F.col("source"),
+    Only a comment at the very start that opens with a brace is a header; any other comment may be
+    a placeholder and belongs to the body.
+    """
+    contents, text, header_end = F.col("contents"), F.col("text"), F.col("header_end")
+    after_mark = F.when(contents.startswith(_BYTE_ORDER_MARK), F.substr(contents, F.lit(2)))
+    has_header = ~is_notebook() & text.rlike(_HEADER_START)
+    json_text = F.when(is_notebook(), text).otherwise(F.substring(text, 3, header_end - 3))
+    body = F.btrim(F.coalesce(F.substr(text, header_end + 2), text), F.lit(_LINE_SPACE))
+    parts = {
+        "cells": F.when(is_notebook(), F.try_variant_get("document", "$.cells", "array<variant>")),
+        "header": F.when(~is_notebook(), F.col("document")),
+        "body": F.when(~is_notebook(), body),
     }
-    is_sound = F.isnull("parse_error")
-    return parsed.select(
-        *FILE,
-        *[F.when(is_sound, value).alias(name) for name, value in columns.items()],
-        (~is_sound).alias("malformed"),
-        "parse_error",
+    parse_error = (
+        F.when(text.isNull(), "unreadable file")
+        .when(header_end == 0, "unclosed header")
+        .when((is_notebook() | header_end.isNotNull()) & F.isnull("document"), "invalid JSON")
+        .when(is_notebook() & F.isnull("cells"), "no array of cells")
+    )
+    return (
+        files.withColumn("text", after_mark.otherwise(contents))
+        .withColumn("header_end", F.when(has_header, F.instr(text, "*/")))
+        .withColumn("document", parse_document(json_text))
+        .withColumns(parts)
+        .withColumn("parse_error", parse_error)
     )
+
+
+def _cell_name() -> Column:
+    own_heading = F.try_element_at(F.regexp_extract_all("source", F.lit(_HEADING), 1), F.lit(-1))
+    heading = F.last(F.when(F.col("cell_type") == "markdown", own_heading), ignorenulls=True)
+    heading = heading.over(Window.partitionBy(*FILE).orderBy("cell_index"))
+    own_name = F.nullif(string_at("job", "$.cell_name"), F.lit(""))
+    return F.coalesce(own_name, F.regexp_replace(heading, _OUTER_SPACE, ""), base_name("path"))

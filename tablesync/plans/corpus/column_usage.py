@@ -13,7 +13,7 @@ WILDCARD = "*"
 
 _KEYWORDS = "|".join(READ_KEYWORDS + WRITE_KEYWORDS).lower()
 # Words that can follow a table's name without being its alias.
-_NOT_AN_ALIAS = f"{_KEYWORDS}|select|where|set|on|with|values|left|right|inner|full|cross|group|order"
+_CLAUSE_WORDS = "select|where|set|on|with|values|left|right|inner|full|cross|group|order|union"
 _NAME = r"(?:\[[^\]]+\]|(?<![\p{L}\p{N}_@#$])[\p{L}_][\p{L}\p{N}_]*+)"
 # Group 1 keeps bracketed names whole, since they may hold quotes and dashes.
 _COMMENT_OR_STRING = r"(?s)(\[[^\]]+\])|--[^\n]*|/\*.*?\*/|'[^']*'"
@@ -21,7 +21,7 @@ _STATEMENT = r"(?:[^;\[]++|\[[^\]]*+\]?)++"
 # Groups: database, schema, table, alias.
 _TABLE = (
     rf"\b(?:{_KEYWORDS})\s+(?:({_NAME})\.)?({_NAME})\.({_NAME})"
-    rf"(?:\s+(?:as\s+)?(?!(?:{_NOT_AN_ALIAS})\b)({_NAME}))?"
+    rf"(?:\s+(?:as\s+)?(?!(?:{_KEYWORDS}|{_CLAUSE_WORDS})\b)({_NAME}))?"
 )
 # Groups: qualifier, column. A name before an opening parenthesis is a function.
 _COLUMN = rf"(?:({_NAME})\.)?({_NAME}(?!\()|(?<=\.)\*)"

@@ -1,7 +1,6 @@
 """Ingesting repositories: stage their files, merge them into a registry, parse what changed."""
 
 import logging
-from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -10,8 +9,8 @@ from pyspark.sql import functions as F
 from tablesync.operators.keys import latest_times, newer_than
 from tablesync.operators.merge import MergeSpec, filter_scope, replace_where
 from tablesync.operators.snapshots import Series, Snapshots, snapshot_changes
-from tablesync.plans.corpus.cells import code_cells, notebook_cells, sql_file_cells
-from tablesync.plans.corpus.files import FILE, REPO, REPO_SCAN, file_records
+from tablesync.plans.corpus.cells import is_code, parse_cells
+from tablesync.plans.corpus.files import FILE, REPO, REPO_SCAN, file_records, is_notebook
 from tablesync.sources.store import Slice, TableStore, append
 
 logger = logging.getLogger(__name__)
@@ -21,10 +20,6 @@ INGESTED_SCANS, FILES, FILE_CHANGES = "ingested_repo_scans", "files", "file_chan
 NOTEBOOK_CELLS, SQL_FILE_CELLS = "notebook_cells", "sql_file_cells"
 LAST_INGEST = "last ingest"
 
-_PARSERS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
-    NOTEBOOK_CELLS: notebook_cells,
-    SQL_FILE_CELLS: sql_file_cells,
-}
 # Only hashes go through the merge; the texts are fetched afterwards for the files that changed.
 _SPEC = MergeSpec(FILE, ["contents_sha256"])
 _REPO_SCANS = Series(REPO, ["scanned_at"])
@@ -78,22 +73,30 @@ def repo_slice(store: TableStore, repos: DataFrame) -> Slice:
 
 def replaced_cells(part: Slice, files: DataFrame, outdated: DataFrame) -> dict[str, DataFrame]:
     """Both cell tables without the cells of the ``outdated`` files and with those of ``files``."""
-    parsed = {table: parse(files) for table, parse in _PARSERS.items()}
+    parsed = {
+        NOTEBOOK_CELLS: parse_cells(files.where(is_notebook())),
+        SQL_FILE_CELLS: parse_cells(files.where(~is_notebook())),
+    }
     return {
         table: replace_where(part.read(table, cells.schema), cells, outdated)
         for table, cells in parsed.items()
     }
 
 
+def stored_cells(store: TableStore) -> DataFrame:
+    """The cells of all registered files, and one row for each malformed file."""
+    return store.read(NOTEBOOK_CELLS).unionByName(store.read(SQL_FILE_CELLS))
+
+
 def stored_code_cells(store: TableStore) -> DataFrame:
     """The code cells of all registered files."""
-    return code_cells(store.read(NOTEBOOK_CELLS), store.read(SQL_FILE_CELLS))
+    return stored_cells(store).where(is_code())
 
 
 def registered_files(store: TableStore) -> DataFrame:
     """The registry, with whether each file is ``malformed`` and how many cells it has."""
-    cells = store.read(NOTEBOOK_CELLS).unionByName(store.read(SQL_FILE_CELLS))
-    counts = cells.groupBy(*FILE).agg(
+    cells = stored_cells(store).groupBy(*FILE)
+    counts = cells.agg(
         F.bool_or("malformed").alias("malformed"),
         F.count("cell_index").alias("cell_count"),
         F.count_if(F.col("cell_type") == "code").alias("code_cell_count"),

@@ -1,5 +1,7 @@
 """The parameters that code uses, and what is wrong with their defaults."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tablesync.plans.corpus.files import FILE, REPO, code_files
 SEARCHED_FIELDS = ("source", "arguments_expr", "working_directory")
 
 
-def extract_parameters(cells: DataFrame) -> DataFrame:
+def extract_parameters(cells: DataFrame, keys: Sequence[str] = tuple(CELL)) -> DataFrame:
     """One row per placeholder in the cells' code and process settings, with secrets masked."""
     fields = ", ".join(f"'{field}', {field}" for field in SEARCHED_FIELDS)
     found = F.posexplode(placeholders.find_all("text")).alias("place", "placeholder")
@@ -19,11 +21,11 @@ def extract_parameters(cells: DataFrame) -> DataFrame:
     default = placeholders.default_of(placeholder)
     shown = F.when(default.isNotNull() & placeholders.is_secret(name), placeholders.MASK)
     return (
-        cells.selectExpr(*CELL, f"stack({len(SEARCHED_FIELDS)}, {fields}) AS (field, text)")
-        .select(*CELL, "field", found)
+        cells.selectExpr(*keys, f"stack({len(SEARCHED_FIELDS)}, {fields}) AS (field, text)")
+        .select(*keys, "field", found)
         .withColumn("name", placeholders.name_of(placeholder))
         .select(
-            *CELL,
+            *keys,
             "field",
             (F.col("place") + 1).alias("position"),
             name,

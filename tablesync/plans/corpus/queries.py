@@ -1,8 +1,6 @@
 """The jobs and reports on notebooks and SQL files, each run on a data folder."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.plans.corpus import cells, files, ingest, lineage, parameters
@@ -13,7 +11,7 @@ from tablesync.sources.tables import read_table
 
 
 def file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest all scans of all repositories, and describe each file that is registered at the end."""
+    """Ingest all scans of all repositories, and describe each file registered at the end."""
     store = TableStore.temporary(spark)
     ingest.ingest_files(store, _listings(spark, data_dir))
     kind = F.when(files.is_notebook(), "notebook").otherwise("sql").alias("kind")
@@ -34,12 +32,12 @@ def file_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notebook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every current notebook, with its type, name, main settings and source."""
-    return _stored_cells(spark, data_dir, ingest.NOTEBOOK_CELLS, cells.notebook_cells)
+    return _stored_cells(spark, data_dir, ingest.NOTEBOOK_CELLS, files.is_notebook())
 
 
 def sql_file_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current SQL file as one cell: the settings of its header, and its body."""
-    return _stored_cells(spark, data_dir, ingest.SQL_FILE_CELLS, cells.sql_file_cells)
+    return _stored_cells(spark, data_dir, ingest.SQL_FILE_CELLS, ~files.is_notebook())
 
 
 def cell_metadata_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +78,7 @@ def _code_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.current_code_cells(_listings(spark, data_dir))
 
 
-def _stored_cells(
-    spark: SparkSession, data_dir: str, table: str, parse: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    parsed = parse(files.current_files(_listings(spark, data_dir)))
+def _stored_cells(spark: SparkSession, data_dir: str, table: str, is_kind: Column) -> DataFrame:
+    parsed = cells.parse_cells(files.current_files(_listings(spark, data_dir)).where(is_kind))
     shown = ["cell_type", "cell_name", "pattern", "connection", "source", "malformed"]
     return TableStore.temporary(spark).save(table, parsed).select(*CELL, *shown)

@@ -22,8 +22,9 @@ def row_count_anomalies(
     median = "(double(recent[(size(recent) - 1) DIV 2]) + recent[size(recent) DIV 2]) / 2"
     rows, usual = F.col("row_count").cast("double"), F.col("usual_rows")
     kind = F.when(rows > factor * usual, "spike").when(factor * rows < usual, "drop")
+    order = ["logged_at", "log_id"]
     return (
-        with_preceding_values(ends, PACKAGE, ["logged_at", "log_id"], "row_count", look_back, "recent")
+        with_preceding_values(ends, PACKAGE, order, "row_count", look_back, "recent")
         .withColumn("recent", F.sort_array("recent"))
         .withColumn("usual_rows", F.when(F.size("recent") >= min_history, F.expr(median)))
         .select(*shown, "usual_rows", kind.alias("kind"))
@@ -48,12 +49,15 @@ def blocked_runs(log: DataFrame, rivals: DataFrame) -> DataFrame:
     timeline = placed.selectExpr(
         "timeline", "is_audited", "struct(ended_at, project_id, run_id) AS run", points
     )
-    totals = {
-        "open_runs": (F.sum, F.col("change")),
-        "ends_last": (F.max, F.when(F.col("kind") == "open", F.col("run"))),
-    }
     seen = with_totals_before(
-        timeline.where("applies"), ["timeline"], hour_number(F.col("moment")), ["moment", "kind", "run"], totals
+        timeline.where("applies"),
+        keys=["timeline"],
+        block=hour_number(F.col("moment")),
+        order_by=["moment", "kind", "run"],
+        totals={
+            "open_runs": (F.sum, F.col("change")),
+            "ends_last": (F.max, F.when(F.col("kind") == "open", F.col("run"))),
+        },
     )
     # A run on its own timeline does not block itself. If it is the one that ends last, the
     # runner-up is what ended last just before it opened.

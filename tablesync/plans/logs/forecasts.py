@@ -53,7 +53,8 @@ def fit_time_model(store: TableStore, timed: DataFrame) -> None:
 
 def predict_seconds(store: TableStore, loads: DataFrame) -> DataFrame:
     """Add ``predicted_seconds`` to rows of package and ``size``; an unseen package is average."""
-    overall = {name: F.lit(term).cast("double") for name, term in store.progress[TIME_MODEL].items()}
+    terms = store.progress[TIME_MODEL]
+    overall = {name: F.lit(term).cast("double") for name, term in terms.items()}
     relative_size = _log_size() - F.coalesce("mean_size", overall["mean_size"])
     usual = F.coalesce("mean_time", overall["mean_time"], F.lit(0.0))
     time = F.coalesce(

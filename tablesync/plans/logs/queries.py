@@ -16,14 +16,17 @@ TRAINING_CUTOFF = datetime(2024, 3, 11)
 
 def log_cleanup(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Purge a working copy of the log, and report the outcome per database and log type."""
-    return retention.purge_log(_working_copy(spark, data_dir), _policies(spark, data_dir), as_of)
+    store = TableStore.temporary(spark)
+    retention.store_log(store, _log(spark, data_dir), period="month")
+    return retention.purge_log(store, _policies(spark, data_dir), as_of)
 
 
 def log_cleanup_resume(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, stop_after: str = "control"
 ) -> DataFrame:
     """Restart drill: stop a purge after one database, finish it, and return the surviving rows."""
-    store, policies = _working_copy(spark, data_dir), _policies(spark, data_dir)
+    store, policies = TableStore.temporary(spark), _policies(spark, data_dir)
+    retention.store_log(store, _log(spark, data_dir), period="day")
     retention.purge_database(store, stop_after, policies, as_of)
 
     restarted = TableStore(spark, store.root)
@@ -85,9 +88,3 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _policies(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.retention_policies(read_table(spark, data_dir, "app_config"))
-
-
-def _working_copy(spark: SparkSession, data_dir: str) -> TableStore:
-    store = TableStore.temporary(spark)
-    retention.store_log(store, _log(spark, data_dir))
-    return store

@@ -1,11 +1,12 @@
 """Deleting log rows that are older than the configured thresholds.
 
-The log is stored by log database and day. A purge rewrites only the days that hold expired rows,
-one database after the other, and notes each finished database so that a restart can skip it.
+The log is stored in pieces by log database and period. A purge rewrites only the pieces that hold
+expired rows, one database after the other, and notes each finished one so that a restart skips it.
 """
 
 import logging
 from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ LOG, PURGED = "run_log", "purged_rows"
 POLICY = ["log_database", "log_type"]
 
 _PURGED_SCHEMA = "log_database string, log_type string, deleted_rows bigint"
-_PURGE = "purge in progress"
+_PURGE, _PERIOD = "purge in progress", "log period"
 
 
 def log_date() -> Column:
@@ -27,14 +28,20 @@ def log_date() -> Column:
     return F.to_date(F.coalesce("logged_at", "received_at"))
 
 
-def log_piece() -> Column:
+def log_piece(store: TableStore) -> Column:
     """The piece of the stored log that a row belongs to."""
-    return piece_name(F.col("log_database"), log_date())
+    period = store.progress.get(_PERIOD, "day")
+    start = log_date() if period == "day" else F.trunc(log_date(), period)
+    return piece_name(F.col("log_database"), start)
 
 
-def store_log(store: TableStore, log: DataFrame) -> None:
-    """Store a whole log by database and day."""
-    store.write({LOG: Write(log, log_piece())})
+def store_log(
+    store: TableStore, log: DataFrame, period: Literal["day", "week", "month"] = "day"
+) -> None:
+    """Store a whole log by database and period. Short periods suit a log that is purged often."""
+    with store.atomically():
+        store.progress[_PERIOD] = period
+        store.write({LOG: Write(log, log_piece(store))})
 
 
 def retention_policies(config: DataFrame) -> DataFrame:
@@ -77,12 +84,12 @@ def purge_database(store: TableStore, database: str, policies: DataFrame, as_of:
     """Delete one database's expired rows, and note in the same step that it is done."""
     pieces = [piece for piece in store.pieces(LOG) if piece_values(piece)[0] == database]
     expired = with_expiry(store.read(LOG, pieces=pieces), policies, as_of).where("expired")
-    days = Slice(store, log_piece(), expired)
-    judged = with_expiry(days.read(LOG), policies, as_of)
+    part = Slice(store, log_piece(store), expired)
+    judged = with_expiry(part.read(LOG), policies, as_of)
     deleted = judged.where("expired").groupBy(*POLICY).agg(F.count("*").alias("deleted_rows"))
     done = _purged_databases(store, as_of)
     with store.atomically():
-        days.write(
+        part.write(
             {
                 LOG: judged.where("NOT expired").drop("expired"),
                 PURGED: append(deleted) if done else Write(deleted),

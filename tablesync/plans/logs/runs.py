@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.values import MICROS_PER_SECOND, micros_between, timestamp
 from tablesync.operators.ordering import exact_medians
+from tablesync.sources.scratch import materialize
 
 RUN = ["project_id", "run_id"]
 PACKAGE = ["project_id", "package_name"]
@@ -96,14 +97,14 @@ def executions(log: DataFrame) -> DataFrame:
 
 def package_statistics(log: DataFrame) -> DataFrame:
     """How often each package ran and failed, the rows that it affected, and how long it takes."""
-    executed = executions(log)
+    executed = materialize(executions(log).drop("started_at", "size"))
     totals = executed.groupBy(*PACKAGE).agg(
         F.count("*").alias("executions"),
         F.count_if("failed").alias("failures"),
         F.coalesce(F.sum("rows_affected"), F.lit(0)).alias("rows_affected"),
         F.max("seconds").alias("max_seconds"),
     )
-    medians = exact_medians(executed, PACKAGE, "seconds", "median_seconds")
+    medians = exact_medians(executed.select(*EXECUTION, "seconds"), PACKAGE, "seconds", "median_seconds")
     return totals.join(medians, PACKAGE, "left").select(
         *PACKAGE, "executions", "failures", "rows_affected", "median_seconds", "max_seconds"
     )
@@ -144,4 +145,5 @@ def run_time_quantiles(log: DataFrame) -> DataFrame:
     )
     estimates = F.percentile_approx("micros", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     quantiles = [estimates[index].alias(name) for index, name in enumerate(QUANTILES)]
-    return durations.where("ended").groupBy("project_id").agg(F.count("*").alias("runs"), *quantiles)
+    projects = durations.where("ended").groupBy("project_id")
+    return projects.agg(F.count("*").alias("runs"), *quantiles)

@@ -32,7 +32,7 @@ def replace_manifests(store: TableStore, definitions: DataFrame) -> DataFrame:
     stored = part.read(MANIFESTS, definitions.schema)
     newer = newer_than(importing.current_manifests(definitions), stored, PROJECT, "defined_at")
     part.write({MANIFESTS: replace_where(stored, newer, newer.select(*PROJECT))})
-    return filter_scope(store.read(MANIFESTS), definitions.select(*PROJECT))
+    return filter_scope(part.read(MANIFESTS), definitions.select(*PROJECT))
 
 
 def resolve_manifests(manifests: DataFrame, cells: DataFrame) -> DataFrame:
@@ -49,7 +49,10 @@ def resolve_notebook_projects(store: TableStore, projects: DataFrame) -> DataFra
 def import_manifests(store: TableStore, steps: DataFrame) -> None:
     """Replace the packages, and the list of unresolved steps, of the projects among ``steps``."""
     is_resolved = F.col("status") == RESOLVED
-    rows = {MANIFEST_PACKAGES: steps.where(is_resolved), UNRESOLVED_STEPS: steps.where(~is_resolved)}
+    rows = {
+        MANIFEST_PACKAGES: steps.where(is_resolved),
+        UNRESOLVED_STEPS: steps.where(~is_resolved),
+    }
     _replace_projects(store, rows, steps.select(*PROJECT))
 
 
@@ -163,7 +166,7 @@ def set_up_exclusive_projects(
 
 
 def redeploy(store: TableStore, listings: DataFrame) -> DataFrame:
-    """Ingest newer scans, import the manifests that they affect again, and list the changed steps."""
+    """Ingest newer scans, import the affected manifests again, and list the changed steps."""
     before = imported_steps(store)
     with store.atomically():
         ingest.ingest_files(store, listings)
@@ -204,9 +207,13 @@ def _describe_exclusive(store: TableStore, members: DataFrame) -> DataFrame:
         .join(counted(NOTEBOOK_PACKAGES, "from_notebook"), "project_id", "left")
         .join(counted(DELETED_RULES, "rules_replaced"), "project_id", "left")
         .join(new_rules, "project_id")
-        .withColumns({"defined_by": defined_by.otherwise("none"), "packages": packages})
         .select(
-            "project_id", "site_id", "defined_by", "packages", "rules_replaced", "referenced_projects"
+            "project_id",
+            "site_id",
+            defined_by.otherwise("none").alias("defined_by"),
+            packages.alias("packages"),
+            "rules_replaced",
+            "referenced_projects",
         )
         .fillna(0)
     )

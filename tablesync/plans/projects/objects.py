@@ -9,7 +9,7 @@ from tablesync.functions import placeholders
 from tablesync.functions.json_values import parse_document
 from tablesync.operators.graph import connected_components
 from tablesync.operators.keys import first_per_key, last_per_key, latest_times
-from tablesync.operators.merge import insert_if_absent
+from tablesync.operators.merge import insert_if_absent, replace_where
 from tablesync.plans.catalog.raw import DATABASE, SCAN_ORDER, SERVER, latest_server_scans
 from tablesync.sources.store import Slice, TableStore
 
@@ -90,21 +90,35 @@ def check_connections(connections: DataFrame, scans: DataFrame) -> DataFrame:
         .join(scans.groupBy(*SERVER).agg(F.lit(True).alias("known")), SERVER, "left")
         .join(listed, DATABASE, "left")
         .join(latest_times(scans, DATABASE, "scanned_at"), DATABASE, "left")
-        .select(*CONNECTION_KEY, status.alias("status"), F.col("scanned_at").alias("last_scanned_at"))
+        .select(*CONNECTION_KEY, status.alias("status"), "scanned_at")
+        .withColumnRenamed("scanned_at", "last_scanned_at")
     )
 
 
-def with_rendered(code: DataFrame, keys: Sequence[str], text: str, saves: DataFrame) -> DataFrame:
-    """Add ``rendered``, the text with its site's parameter values, and the ``unresolved`` names.
+def parameter_values(saves: DataFrame) -> DataFrame:
+    """The ``name`` and ``value`` of each site's parameters that have a value."""
+    newest = newest_definitions(saves_of(saves, PARAMETER))
+    return newest.selectExpr(*SITE, "object_name AS name", "definition AS value").dropna()
 
-    ``keys`` identify a row of ``code`` and include the site. Each row is joined with the values
-    that its own text uses, never with all parameters of its site.
+
+def run_time_values(saves: DataFrame) -> DataFrame:
+    """All values that running code can use: each connection's database, and the parameters.
+
+    A connection's database goes by ``<connection>_Database``, unless a parameter has that name.
     """
-    values = (
-        newest_definitions(saves_of(saves, PARAMETER))
-        .where("definition IS NOT NULL")
-        .selectExpr(*SITE, "object_name AS name", "definition AS value")
+    databases = registered_connections(saves).selectExpr(
+        *SITE, "connection_name || '_Database' AS name", "database_name AS value"
     )
+    parameters = parameter_values(saves)
+    return replace_where(databases.dropna(), parameters, parameters.select(*SITE, "name"))
+
+
+def with_rendered(code: DataFrame, keys: Sequence[str], text: str, values: DataFrame) -> DataFrame:
+    """Add ``rendered``, the text with its site's values filled in, and the ``unresolved`` names.
+
+    ``keys`` identify a row of ``code`` and include the site. Each row is joined with the values
+    that its own text uses, never with all values of its site.
+    """
     bindings = (
         code.select(*keys, F.explode(placeholders.names_in(text)).alias("name"))
         .join(values, [*SITE, "name"])
@@ -123,7 +137,8 @@ def render_packages(saves: DataFrame) -> DataFrame:
     keys = [*SITE, "package_name"]
     packages = newest_definitions(saves_of(saves, PACKAGE))
     packages = packages.withColumnRenamed("object_name", "package_name")
-    return with_rendered(packages, keys, "definition", saves).select(*keys, "rendered", "unresolved")
+    rendered = with_rendered(packages, keys, "definition", parameter_values(saves))
+    return rendered.select(*keys, "rendered", "unresolved")
 
 
 def sharing_groups(saves: DataFrame) -> DataFrame:

@@ -149,8 +149,14 @@ def broken_code_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_change_code_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The project steps that use a column which has been dropped or has changed its type."""
-    steps, saves = _steps_with_database(spark, data_dir), read_table(spark, data_dir, "shared_objects")
-    return dependencies.changed_column_uses(steps, saves, RawCatalog.read(spark, data_dir))
+    saves, catalog = read_table(spark, data_dir, "shared_objects"), RawCatalog.read(spark, data_dir)
+    return dependencies.changed_column_uses(_steps_with_database(spark, data_dir), saves, catalog)
+
+
+def unbound_step_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The placeholders in each step's code and process settings that nothing would fill."""
+    saves = read_table(spark, data_dir, "shared_objects")
+    return dependencies.unbound_parameters(_steps(spark, data_dir), saves)
 
 
 def _with_current_files(spark: SparkSession, data_dir: str) -> TableStore:
@@ -171,7 +177,10 @@ def _connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return objects.registered_connections(read_table(spark, data_dir, "shared_objects"))
 
 
+def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    numbered = importing.numbered_steps(_manifests(spark, data_dir))
+    return importing.resolve_steps(numbered, _cells(spark, data_dir))
+
+
 def _steps_with_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    steps = importing.numbered_steps(_manifests(spark, data_dir))
-    resolved = importing.resolve_steps(steps, _cells(spark, data_dir))
-    return dependencies.steps_with_database(resolved, _connections(spark, data_dir))
+    return dependencies.steps_with_database(_steps(spark, data_dir), _connections(spark, data_dir))

@@ -1,6 +1,12 @@
 """The results on projects in plain SQL (DuckDB), for the tests to compare with."""
 
-from tablesync.plans.corpus.sql import CELLS, PLACEHOLDER, placeholders_in, tables_named_in
+from tablesync.plans.corpus.sql import (
+    CELLS,
+    EXTRACT_PARAMETERS,
+    PLACEHOLDER,
+    placeholders_in,
+    tables_named_in,
+)
 
 _PROJECT = "site_id, project_name"
 _OBJECT = "site_id, object_type, object_name"
@@ -250,3 +256,13 @@ JOIN (SELECT site_id, connection_name AS connection, lower(server_name) AS serve
              lower(database_name) AS db FROM ({CONNECTION_REGISTER})) USING (site_id, connection)
 SEMI JOIN scans USING (server, db)
 LEFT JOIN seen USING (server, db, table_schema, table_name) WHERE age IS DISTINCT FROM 1"""
+
+UNBOUND_STEP_PARAMETERS = f"""{_WITH}, {_NEWEST_SAVES},
+bound AS (
+    SELECT site_id, object_name AS name FROM newest_saves
+    WHERE object_type = 'parameter' AND definition IS NOT NULL
+    UNION SELECT site_id, connection_name || '_Database' FROM ({CONNECTION_REGISTER})
+    WHERE database_name IS NOT NULL)
+SELECT {_PROJECT}, step_number, package_name, field, name, count(*) AS uses
+FROM resolved_steps JOIN ({EXTRACT_PARAMETERS}) USING (path, cell_index)
+ANTI JOIN bound USING (site_id, name) WHERE form = 'bare' AND NOT is_system GROUP BY ALL"""

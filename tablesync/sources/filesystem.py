@@ -17,7 +17,7 @@ class Folder:
         self.url: str = self._path.toString()
 
     def for_executors(self) -> tuple[fs.FileSystem, str]:
-        """The file system and path through which Python code on the executors reaches the folder."""
+        """The file system and path by which Python code on the executors reaches the folder."""
         return fs.FileSystem.from_uri(self._path.toUri().toASCIIString().replace("s3a:", "s3:", 1))
 
     def names(self, child: str) -> list[str]:

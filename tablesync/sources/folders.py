@@ -52,7 +52,9 @@ def scan_folder(spark: SparkSession, root: str, extensions: Sequence[str]) -> Da
     wanted = wanted.where(has_extension("name", extensions))
     texts = _read(wanted.repartition(max(cores, entry_count // _FILES_PER_TASK)), files, top)
     full_name = F.translate("name", "/", "\\").alias("full_name")
-    return texts.select(full_name, "length", "contents", "last_write_time", "encoding", "read_error")
+    return texts.select(
+        full_name, "length", "contents", "last_write_time", "encoding", "read_error"
+    )
 
 
 def _list(folders: DataFrame, files: fs.FileSystem, top: str) -> DataFrame:
@@ -83,7 +85,8 @@ def _read(entries: DataFrame, files: fs.FileSystem, top: str) -> DataFrame:
                 data = file.read()
             is_utf16 = data.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE))
             encoding = "utf-16" if is_utf16 else "utf-8"
-            return entry | {"encoding": encoding, "contents": data.decode(encoding).lstrip("\ufeff")}
+            text = data.decode(encoding).lstrip("\ufeff")
+            return entry | {"encoding": encoding, "contents": text}
         except (OSError, UnicodeDecodeError) as error:
             return entry | {"read_error": str(error)}
 

@@ -256,13 +256,13 @@ class Slice:
 
     def __init__(self, store: TableStore, piece: Column, load: DataFrame):
         self.store = store
-        self._piece = piece
+        self.piece = piece
         self._load = load
 
     @functools.cached_property
     def names(self) -> list[str]:
         """The names of the pieces, of which there are at most as many as a table has folders."""
-        return [row[0] for row in self._load.select(self._piece).distinct().collect()]
+        return [row[0] for row in self._load.select(self.piece).distinct().collect()]
 
     def read(self, table: str, if_absent: StructType | str | None = None) -> DataFrame:
         """Read these pieces of a table, including the rows of keys that the load lacks."""
@@ -274,7 +274,7 @@ class Slice:
             {
                 table: rows
                 if isinstance(rows, Write)
-                else Write(rows, self._piece, self.names if table in self.store else None)
+                else Write(rows, self.piece, self.names if table in self.store else None)
                 for table, rows in tables.items()
             }
         )

@@ -14,7 +14,7 @@ from tablesync.operators.merge import filter_scope, replace_where
 from tablesync.operators.ordering import with_totals_before
 from tablesync.plans.logs.retention import LOG, log_date, log_piece
 from tablesync.plans.logs.runs import EXECUTION, combine_summaries, package_rows, row_summaries
-from tablesync.sources.store import Slice, TableStore, append
+from tablesync.sources.store import Slice, TableStore, Write, append, piece_name
 
 RUNS, FAILURE_RATES, PACKAGE_DURATIONS = "runs", "failure_rates", "package_durations"
 SEEN_IDS, PACKAGE_EVENTS = "seen_log_ids", "package_events"
@@ -29,8 +29,9 @@ _RUNS_PER_RANGE = 100_000
 
 def land_rows(store: TableStore, rows: DataFrame) -> None:
     """Append the rows that the stored log lacks, by database and day, ready for retention."""
-    stored = Slice(store, log_piece(), rows).read(LOG, rows.schema)
-    store.write({LOG: append(rows.distinct().join(stored, "log_id", "left_anti"), log_piece())})
+    piece = log_piece(store)
+    stored = Slice(store, piece, rows).read(LOG, rows.schema)
+    store.write({LOG: append(rows.distinct().join(stored, "log_id", "left_anti"), piece)})
 
 
 def landed_rows(store: TableStore) -> DataFrame:
@@ -43,36 +44,35 @@ def landed_rows(store: TableStore) -> DataFrame:
 def update_runs(store: TableStore, rows: DataFrame) -> None:
     """Fold the rows into the stored summaries of their runs."""
     part = Slice(store, _run_range(store), rows)
-    new = _unseen(store, rows.drop("package_name", "message"))
+    new, seen = _unseen(part, rows.drop("package_name", "message"))
     summaries = row_summaries(new)
     stored = part.read(RUNS, summaries.schema).select(*summaries.columns)
-    part.write(
-        {
-            RUNS: combine_summaries(stored.unionByName(summaries)),
-            SEEN_IDS: append(new.select("log_id", "run_id"), _run_range(store)),
-        }
-    )
+    part.write({RUNS: combine_summaries(stored.unionByName(summaries)), SEEN_IDS: seen})
 
 
 def update_failure_rates(store: TableStore, rows: DataFrame) -> None:
     """Count finished and failed packages into each moving period of each log database."""
-    is_finish = "log_type = 'package' AND event IN ('end', 'fail') AND logged_at IS NOT NULL"
-    finishes = rows.where(is_finish).select("log_id", "run_id", "log_database", "event", "logged_at")
-    new = _unseen(store, finishes)
-    counted = new.select(
-        "log_database",
-        F.window("logged_at", PERIOD, PERIOD_STEP)["start"].alias("period_start"),
-        F.lit(1).alias("finished"),
-        (F.col("event") == "fail").cast("int").alias("failed"),
-    )
+
+    def in_periods(finishes: DataFrame) -> DataFrame:
+        return finishes.select(
+            "log_database",
+            F.window("logged_at", PERIOD, PERIOD_STEP)["start"].alias("period_start"),
+            F.lit(1).alias("finished"),
+            (F.col("event") == "fail").cast("int").alias("failed"),
+        )
+
+    arrived = rows.where("log_type = 'package' AND event IN ('end', 'fail')")
+    arrived = arrived.select("log_id", "run_id", "log_database", "event", "logged_at")
+    new, seen = _unseen(Slice(store, _run_range(store), arrived), arrived)
+    counted = in_periods(new)
+    months = Slice(store, piece_name(F.trunc("period_start", "month")), in_periods(arrived))
     rates = (
-        counted.unionByName(store.read(FAILURE_RATES, counted.schema).select(*counted.columns))
+        counted.unionByName(months.read(FAILURE_RATES, counted.schema).select(*counted.columns))
         .groupBy("log_database", "period_start")
         .agg(F.sum("finished").alias("finished"), F.sum("failed").alias("failed"))
         .withColumn("failure_rate", F.col("failed") / F.col("finished"))
     )
-    seen = append(new.select("log_id", "run_id"), _run_range(store))
-    store.write({FAILURE_RATES: rates, SEEN_IDS: seen})
+    months.write({FAILURE_RATES: rates, SEEN_IDS: seen})
 
 
 def update_package_durations(store: TableStore, rows: DataFrame) -> None:
@@ -80,8 +80,8 @@ def update_package_durations(store: TableStore, rows: DataFrame) -> None:
     events = package_rows(rows).where("event IN ('start', 'end', 'fail') AND logged_at IS NOT NULL")
     events = events.select("log_id", *EXECUTION, "event", "logged_at").distinct()
     part, touched = Slice(store, _run_range(store), rows), events.select(*EXECUTION)
-    stored = part.read(PACKAGE_EVENTS, events.schema)
-    store.write({PACKAGE_EVENTS: append(events.join(stored, "log_id", "left_anti"), _run_range(store))})
+    new = events.join(part.read(PACKAGE_EVENTS, events.schema), "log_id", "left_anti")
+    store.write({PACKAGE_EVENTS: append(new, part.piece)})
     timed = package_durations(filter_scope(part.read(PACKAGE_EVENTS), touched))
     durations = part.read(PACKAGE_DURATIONS, timed.schema)
     part.write({PACKAGE_DURATIONS: replace_where(durations, timed, touched)})
@@ -114,6 +114,7 @@ def _run_range(store: TableStore) -> Column:
     return store.bucket(F.expr(f"run_id DIV {_RUNS_PER_RANGE}"))
 
 
-def _unseen(store: TableStore, rows: DataFrame) -> DataFrame:
-    seen = Slice(store, _run_range(store), rows).read(SEEN_IDS, "log_id bigint")
-    return rows.distinct().join(seen, "log_id", "left_anti")
+def _unseen(part: Slice, rows: DataFrame) -> tuple[DataFrame, Write]:
+    """The rows that no earlier batch had, once each, and the write that notes them as seen."""
+    new = rows.distinct().join(part.read(SEEN_IDS, "log_id bigint"), "log_id", "left_anti")
+    return new, append(new.select("log_id", "run_id"), part.piece)

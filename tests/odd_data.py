@@ -35,10 +35,15 @@ _SCAN_TIMES = [
     for hour in (2, 9, 23)
 ]
 _REPOS = ["alpha", "Alpha", "beta"]
-_FILES = ["a.ipynb", "A.IPYNB", "b.ipynb", "_x\\.c.sql", "d.v2\\e f%.SQL", "b.sql", "b.sql.bak", "g"]
+_FILES = ["a.ipynb", "A.IPYNB", "b.ipynb", "_x\\.c.sql", "d.2\\e f%.SQL", "b.sql", "b.sql.bak", "g"]
 _CELL_NAMES = ["Load", "load", "Merge ü", "b"]
 _PROJECTS = ["Metadata Refresh a", "METADATA REFRESH b", " Metadata Refresh", "Backup", "backup"]
 _CONNECTIONS = ["main", "Main", "other"]
+_OBJECT_NAMES = {
+    "package": _CELL_NAMES,
+    "parameter": ["day", "open", "empty"],
+    "connection": _CONNECTIONS,
+}
 _CODE = [
     "SELECT s.[id], t.* FROM\t[DBO].[Größe] s join [dbo].[gone] t ON 1 = 1;",
     "insert INTO [dbo].[gone] ",
@@ -49,7 +54,7 @@ _CODE = [
     "<#${db-Password}#>'made-up'<##>",
     "<#${api_token}#>' '<##>",
     "/*${open}*/1\n/**/",
-    "${sys:Run}${}${ no }",
+    "${sys:Run}${}${ no }${main_Database}",
     "/*${empty}*//**/",
 ]
 _SOURCES = [" ".join(parts) for parts in itertools.permutations(_CODE, 2)][::9]
@@ -87,7 +92,8 @@ def _catalog(random: Random) -> dict[str, list]:
                 ]
                 received = time + timedelta(days=pick([0, 0, 0, 30]))
                 tracked = pick([None, [], [1, 1], [2, None]])
-                scans.append((len(scans), *scan, received, listed + _some(random, [None], 0.2), tracked))
+                listed += _some(random, [None], 0.2)
+                scans.append((len(scans), *scan, received, listed, tracked))
             names = list(enumerate(itertools.product(_SCHEMA_NAMES, _TABLES)))
             for object_id, name in _some(random, names, pick([0, 0.7, 0.7, 0.7])):
                 table, object_id = (*scan, *name), object_id % 5
@@ -185,8 +191,16 @@ def _projects(random: Random) -> dict[str, list]:
         items = [*map(str, range(1, 13)), " 2 ", "02", "", "n/a", "999", "1" * 19, "3\n"]
         return pick([",".join(random.choices(items, k=pick([1, 2, 5])))] * 9 + [None])
 
-    names = {"package": _CELL_NAMES, "parameter": ["day", "open", "empty"], "connection": _CONNECTIONS}
+    def save(number: int, kind: str) -> tuple:
+        project = (pick(sites), pick(_PROJECTS))
+        return (number, *project, kind, pick(_OBJECT_NAMES[kind]), definition(kind), pick(times))
+
+    def rule(number: int) -> tuple:
+        project, kind = random.randint(1, 14), pick([2, 2, 3, 3, None])
+        return (f"rule-{number}", 5, None, project, kind, id_list(), 1, None)
+
     times, sites = _SCAN_TIMES[:3], [1, 2]
+    kinds = random.choices(list(_OBJECT_NAMES), k=45)
     steps = [
         (site, name, time, typed_path(), pick(_CELL_NAMES), pick([100, 20, None]), pick([None, 2]))
         for site, name, time in _some(random, itertools.product(sites, _PROJECTS, times), 0.5)
@@ -198,14 +212,8 @@ def _projects(random: Random) -> dict[str, list]:
             for number in range(1, 17)
         ],
         "project_cells": _with_copies(random, steps),
-        "shared_objects": [
-            (n, pick(sites), pick(_PROJECTS), kind, pick(names[kind]), definition(kind), pick(times))
-            for n, kind in enumerate(random.choices(list(names), k=45))
-        ],
-        "rule_constraints": [
-            (f"rule-{n}", 5, None, random.randint(1, 14), pick([2, 2, 3, 3, None]), id_list(), 1, None)
-            for n in range(30)
-        ],
+        "shared_objects": [save(number, kind) for number, kind in enumerate(kinds)],
+        "rule_constraints": [rule(number) for number in range(30)],
         "app_config": [
             (1, "rule", "Cannot Run While Any", "is running", None),
             (2, "rule", "Cannot Run While Any", "Is Running", None),
@@ -225,7 +233,7 @@ def _projects(random: Random) -> dict[str, list]:
 
 def _log(random: Random) -> dict[str, list]:
     pick, rows = random.choice, []
-    days = [datetime(2024, 1, 30), datetime(2024, 3, 10), datetime(2024, 3, 25), datetime(2024, 4, 1)]
+    days = [datetime(2024, month, day) for month, day in [(1, 30), (3, 10), (3, 25), (4, 1)]]
     for project, run in _some(random, itertools.product([1, 2, 3, 4, 99], range(16)), 0.7):
         start = pick(days) + timedelta(minutes=pick([0, 0, 15, 100]))
         for _ in range(pick([1, 4, 14])):

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results with each other and with SQL."""
 
+import dataclasses
 import functools
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablesync.plans.catalog.raw import RawCatalog
 from tablesync.sources.tables import SCHEMAS
 
 
@@ -24,6 +26,12 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
+def raw_catalog(spark: SparkSession, **rows: Iterable[Sequence]) -> RawCatalog:
+    """A catalog with the given rows; the tables that are not given are empty."""
+    names = [field.name for field in dataclasses.fields(RawCatalog)]
+    return RawCatalog(*[table(spark, f"catalog_{name}", rows.get(name, [])) for name in names])
+
+
 def bag(rows: DataFrame | pa.Table | Iterable[Sequence]) -> Counter:
     """Rows in a form that compares equal whatever their order, with repeats counted."""
     if isinstance(rows, DataFrame):

@@ -1,7 +1,6 @@
 """Checksums, verification, restoring, and repairing a second copy."""
 
 from datetime import datetime
-from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -77,10 +76,11 @@ def test_repair_rewrites_only_wrong_units(spark, store, tmp_path):
 
 
 def test_one_database_is_restored_from_one_folder_of_the_copy(spark, sample_dir, tmp_path):
-    scans, columns = (read_table(spark, sample_dir, f"catalog_{name}") for name in ("scans", "columns"))
+    scans = read_table(spark, sample_dir, "catalog_scans")
+    columns = read_table(spark, sample_dir, "catalog_columns")
     report = databases.back_up_databases(scans, columns, str(tmp_path / "a"), str(tmp_path / "b"))
     server, database, *_ = report.orderBy(report.row_count.desc()).first()
     restored = databases.restore_database(TableStore(spark, str(tmp_path / "b")), server, database)
     original = columns.where((columns.server_name == server) & (columns.database_name == database))
     assert bag(restored) == bag(original)
-    assert len({unquote(urlparse(file).path).rpartition("/")[0] for file in restored.inputFiles()}) == 1
+    assert len({file.rpartition("/")[0] for file in restored.inputFiles()}) == 1

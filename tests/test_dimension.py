@@ -47,7 +47,9 @@ def test_each_kind_of_change(tuesday):
     assert versions(tuesday.state, "moves") == bag(
         [(1, "Oslo", 1, "N", MON, TUE, MON, TUE), (2, None, 2, "Y", TUE, END_OF_TIME, TUE, TUE)]
     )
-    assert versions(tuesday.state, "calls") == bag([(1, "Oslo", None, "Y", MON, END_OF_TIME, MON, TUE)])
+    assert versions(tuesday.state, "calls") == bag(
+        [(1, "Oslo", None, "Y", MON, END_OF_TIME, MON, TUE)]
+    )
     untouched = bag([(1, "Oslo", 1, "Y", MON, END_OF_TIME, MON, MON)])
     assert versions(tuesday.state, "stays") == versions(tuesday.state, "absent") == untouched
 

@@ -43,7 +43,7 @@ def hops_from(start, edges):
 @pytest.mark.parametrize("edges", GRAPHS.values(), ids=GRAPHS)
 def test_shortest_paths(spark, edges):
     sources = {source for source, _ in edges}
-    expected = [(source, *found) for source in sources for found in hops_from(source, edges).items()]
+    expected = [(node, *found) for node in sources for found in hops_from(node, edges).items()]
     assert bag(shortest_paths(table(spark, EDGES, edges))) == bag(expected)
 
 

@@ -39,7 +39,8 @@ def source(spark):
 @pytest.mark.parametrize("scope_is_table", [False, True])
 def test_scope_limits_deletes_but_not_inserts(spark, target, source, scope_is_table):
     north = table(spark, "region string", [("north",)] * 2)
-    merge = merge_snapshot(target, source, SPEC, north if scope_is_table else F.expr("region = 'north'"))
+    scope = north if scope_is_table else F.col("region") == "north"
+    merge = merge_snapshot(target, source, SPEC, scope)
     assert bag(merge.rows.select("name", "size", "flag", "action")) == bag(
         [
             ("same", 1, "Y", "unchanged"),
@@ -101,7 +102,8 @@ def test_delete_keeps_rows_whose_condition_is_unknown(source):
 
 def test_replacing_twice_doubles_nothing(spark, target):
     rows = table(spark, TARGET, [("north", "only", 9, "N")])
-    twice = replace_where(replace_where(target, rows, rows.select("region")), rows, rows.select("region"))
+    once = replace_where(target, rows, rows.select("region"))
+    twice = replace_where(once, rows, rows.select("region"))
     assert bag(twice) == bag([("north", "only", 9, "N"), ("south", "elsewhere", 1, "Y")])
 
 

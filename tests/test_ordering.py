@@ -33,7 +33,8 @@ def test_numbering_spreads_a_hot_key_over_several_tasks(rows):
 
 def test_numbers_within_keys(rows):
     expected = rows.withColumn("number", F.row_number().over(by_key()))
-    assert bag(ordering.number_within(rows, ["key"], ["id"], "number").select(expected.columns)) == bag(expected)
+    found = ordering.number_within(rows, ["key"], ["id"], "number")
+    assert bag(found.select(expected.columns)) == bag(expected)
 
 
 def test_unordered_numbers_are_distinct_and_within_their_bound(rows):
@@ -57,7 +58,9 @@ def test_preceding_values_cross_block_borders(rows, block_rows):
 
 def test_running_totals_cross_block_borders(rows):
     totals = {"total": (F.sum, F.col("value")), "most": (F.max, F.col("value"))}
-    found = ordering.with_totals_before(rows, ["key"], F.expr("id DIV 90"), ["id"], totals, {"all": "total"})
+    found = ordering.with_totals_before(
+        rows, ["key"], F.expr("id DIV 90"), ["id"], totals, grand_totals={"all": "total"}
+    )
     earlier = by_key().rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.select(
         "*",

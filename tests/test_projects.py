@@ -5,10 +5,9 @@ from datetime import datetime
 
 import pytest
 
-from tablesync.plans.catalog.raw import RawCatalog
 from tablesync.plans.corpus.ingest import ingest_files
 from tablesync.plans.projects import dependencies, deployment, objects, queries, rules
-from tests.support import bag, table
+from tests.support import bag, raw_catalog, table
 
 JAN, FEB = datetime(2024, 1, 1), datetime(2024, 2, 1)
 
@@ -39,10 +38,12 @@ def test_stored_connection_is_never_overwritten(spark, store):
 
 def test_importing_again_replaces_one_projects_packages(spark, store):
     notebook = json.dumps({"cells": [{"cell_type": "code", "source": "x"}] * 2})
-    ingest_files(store, table(spark, "repo_files", [("r", JAN, "C:\\repos\\r\\n.ipynb", JAN, 1, None, notebook)]))
+    file = ("r", JAN, "C:\\repos\\r\\n.ipynb", JAN, 1, None, notebook)
+    ingest_files(store, table(spark, "repo_files", [file]))
 
     def import_from(*paths):
-        projects = table(spark, "projects", [(n, 1, "p", path, None) for n, path in enumerate(paths)])
+        rows = [(number, 1, "p", path, None) for number, path in enumerate(paths)]
+        projects = table(spark, "projects", rows)
         deployment.import_notebooks(store, deployment.resolve_notebook_projects(store, projects))
 
     import_from("R/N", "r\\n.ipynb")
@@ -74,8 +75,11 @@ def test_exclusion_rules(spark):
         return rules.rebuild_exclusions(rule_table, projects, config).rules.drop("is_new")
 
     shown = ["project_id", "rule_id", "referenced_projects"]
-    assert bag(rebuild(rebuild(stored, 4), 4).select(shown)) == bag([(2, 4, "2,10"), (10, 4, "2,10")])
-    assert bag(rebuild(stored).select(shown)) == bag([(2, 4, "2"), (2, None, "2,10"), (10, None, "2,10")])
+    rebuilt_twice, without_rule = rebuild(rebuild(stored, 4), 4), rebuild(stored)
+    assert bag(rebuilt_twice.select(shown)) == bag([(2, 4, "2,10"), (10, 4, "2,10")])
+    assert bag(without_rule.select(shown)) == bag(
+        [(2, 4, "2"), (2, None, "2,10"), (10, None, "2,10")]
+    )
     with pytest.raises(ValueError, match="more than once"):
         rebuild(stored, 4, 5)
 
@@ -89,7 +93,7 @@ def test_column_changes_reach_steps_through_aliases_wildcards_and_parameters(spa
         for name, kind in types.items()
     ]
     scans = [(n, "Srv", "Db", time, time, [], None) for n, time in enumerate((JAN, FEB))]
-    catalog = RawCatalog(table(spark, "catalog_scans", scans), None, table(spark, "catalog_columns", columns), None, None)
+    catalog = raw_catalog(spark, scans=scans, columns=columns)
     sources = [
         "SELECT o.[Gone], o.respelt, o.same, x.retyped FROM [dbo].[Orders] o JOIN dbo.other x",
         "SELECT * FROM dbo.orders",
@@ -98,11 +102,16 @@ def test_column_changes_reach_steps_through_aliases_wildcards_and_parameters(spa
     ]
     schema = """site_id bigint, project_name string, step_number int, package_name string,
                 server_name string, database_name string, source string"""
-    steps = table(spark, schema, [(1, "p", n, "load", "srv", "db", code) for n, code in enumerate(sources)])
-    values = [(1, "column", "retyped"), (1, "table", "[Orders]"), (2, "column", "gone")]
-    saves = [(n, site, "p", "parameter", name, value, JAN) for n, (site, name, value) in enumerate(values)]
+    steps = [(1, "p", number, "load", "srv", "db", code) for number, code in enumerate(sources)]
+    saves = [
+        (1, 1, "p", "parameter", "column", "retyped", JAN),
+        (2, 1, "p", "parameter", "table", "[Orders]", JAN),
+        (3, 2, "p", "parameter", "column", "gone", JAN),
+    ]
 
-    uses = dependencies.changed_column_uses(steps, table(spark, "shared_objects", saves), catalog)
+    uses = dependencies.changed_column_uses(
+        table(spark, schema, steps), table(spark, "shared_objects", saves), catalog
+    )
     assert bag(uses.select("step_number", "column_name", "change", "new_type", "via")) == bag(
         [
             (0, "gone", "dropped", None, "alias"),

@@ -10,7 +10,7 @@ from tablesync.plans.catalog.history import COLUMN_HISTORY
 from tablesync.plans.catalog.raw import RawCatalog, is_database
 from tablesync.plans.catalog.validation import QUARANTINE
 from tablesync.sources.store import TableStore
-from tests.support import bag, table
+from tests.support import bag, raw_catalog
 
 
 def scanned(spark, *scans):
@@ -21,9 +21,9 @@ def scanned(spark, *scans):
         scan = ("srv", database, datetime(2024, 1, day))
         scan_rows.append((2 * day + (database == "stock"), *scan, scan[2], listed, None))
         tables.append((*scan, "dbo", "t", "BASE TABLE", 1))
-        columns += [(*scan, "dbo", "t", name, 1, "NO", kind, None, 1, False) for name, kind in described]
-    rows = {"scans": scan_rows, "tables": tables, "columns": columns, "constraints": [], "key_columns": []}
-    return RawCatalog(**{name: table(spark, f"catalog_{name}", rows[name]) for name in rows})
+        for name, kind in described:
+            columns.append((*scan, "dbo", "t", name, 1, "NO", kind, None, 1, False))
+    return raw_catalog(spark, scans=scan_rows, tables=tables, columns=columns)
 
 
 FIRST = [("sales", 1, [("a", "int"), ("b", "int"), (None, "int")]), ("stock", 1, [("a", "int")])]
@@ -33,7 +33,8 @@ SECOND = ("sales", 9, [("a", "text")])
 
 def sales_versions(store):
     rows = store.read(COLUMN_HISTORY.name).where("database_name = 'sales'")
-    return bag(rows.selectExpr("column_name", "data_type", "day(row_effective_date)", "row_expiration_date"))
+    validity = ["day(row_effective_date)", "row_expiration_date"]
+    return bag(rows.selectExpr("column_name", "data_type", *validity))
 
 
 def test_loads_survive_a_stop_a_rerun_and_a_late_scan(spark, tmp_path):
@@ -59,9 +60,15 @@ def test_loads_survive_a_stop_a_rerun_and_a_late_scan(spark, tmp_path):
     assert [row.row_count for row in counts.collect()] == [0] * 6
     fifth, ninth = date(2024, 1, 5), date(2024, 1, 9)
     assert sales_versions(store) == bag(
-        [("a", "int", 1, fifth), ("a", "date", 5, ninth), ("a", "text", 9, END_OF_TIME), ("b", "int", 1, ninth)]
+        [
+            ("a", "int", 1, fifth),
+            ("a", "date", 5, ninth),
+            ("a", "text", 9, END_OF_TIME),
+            ("b", "int", 1, ninth),
+        ]
     )
-    assert bag(store.read("columns").select("database_name", "data_type")) == bag([("sales", "text"), ("stock", "int")])
+    types = store.read("columns").select("database_name", "data_type")
+    assert bag(types) == bag([("sales", "text"), ("stock", "int")])
     assert len(first_files & set(store.read(COLUMN_HISTORY.name).inputFiles())) == 1
 
 

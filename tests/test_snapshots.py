@@ -38,7 +38,8 @@ def random_series(random):
                 values[name] = (random.choice([1, 2, None]), random.choice(["x", "y", None]))
             rows = [(name, *values[name]) for name in values if name > "f" or random.random() < 0.9]
             is_emptied = region == "few" and number == 2
-            series.append((region, START + timedelta(hours=7 * number), [] if is_emptied else rows * 2))
+            time = START + timedelta(hours=7 * number)
+            series.append((region, time, [] if is_emptied else rows * 2))
     return series
 
 
@@ -53,8 +54,8 @@ def merge_one_by_one(state, series, spec):
                 state[key] = (*new, time)
                 changes.append((key, time, "insert", None, new))
                 continue
-            pairs = list(zip(state[key], new))
-            if spec.update and any(a != b and (spec.null_safe or None not in (a, b)) for a, b in pairs):
+            pairs = [pair for pair in zip(state[key], new) if spec.null_safe or None not in pair]
+            if spec.update and any(held != seen for held, seen in pairs):
                 changes.append((key, time, "update", state[key][:2], new))
                 state[key] = (*new, state[key][2])
     return changes

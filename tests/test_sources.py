@@ -32,13 +32,16 @@ def test_folder_scan_misses_no_file(spark, tmp_path):
 
     found = scan_folder(spark, str(root), ["sql", "ipynb"]).where("last_write_time IS NOT NULL")
     expected = [
-        (name.replace("/", "\\"), len(data), text, text is None) for name, (data, text) in files.items()
+        (name.replace("/", "\\"), len(data), text, text is None)
+        for name, (data, text) in files.items()
     ]
-    assert bag(found.selectExpr("full_name", "length", "contents", "isnotnull(read_error)")) == bag(expected)
+    shown = found.selectExpr("full_name", "length", "contents", "read_error IS NOT NULL")
+    assert bag(shown) == bag(expected)
 
 
 def test_exports_keep_every_value(spark, tmp_path):
-    texts = [None, "", "NULL", " a ", "a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "売"]
+    texts = [None, "", "NULL", " a ", "a,b", '"', '""', "\\", '\\"']
+    texts += ["a\nb", "a\r\nb", "\r", "#", "売"]
     schema = "first string, time timestamp_ntz, last string"
     rows = table(spark, schema, [(text, MOMENT, text) for text in texts])
     formats = {str(tmp_path / "a"): "csv", str(tmp_path / "b"): "csv", str(tmp_path / "c"): "json"}
@@ -70,7 +73,8 @@ def test_input_with_a_wrong_schema_is_refused(spark, tmp_path):
 
 
 def test_warehouse_appends(spark):
-    database, columns = warehouse.temporary_database(spark, "test"), "id int, at timestamp_ntz, note string"
+    database = warehouse.temporary_database(spark, "test")
+    columns = "id int, at timestamp_ntz, note string"
     name = warehouse.create_table(spark, database, "notes", columns)
     texts = "a string, b string, c string"
     warehouse.append_by_position(name, table(spark, texts, [("1", str(MOMENT), ""), (None,) * 3]))
@@ -98,7 +102,8 @@ def test_unreachable_database_does_not_stop_the_others(spark):
         return database
 
     hosts = table(spark, "host string", zip(["up", "down", "half"]))
-    outcomes, views = read_views(hosts, connect, {"sizes": "SIZE int, note string", "flags": "is_on boolean"})
+    wanted = {"sizes": "SIZE int, note string", "flags": "is_on boolean"}
+    outcomes, views = read_views(hosts, connect, wanted)
     assert dict(outcomes.collect()) == {
         "up": None,
         "down": "ConnectionError: no route",

@@ -1,5 +1,6 @@
 """Stored tables change together or not at all, and a small load leaves most files alone."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -69,11 +70,21 @@ def test_slice_rewrites_only_its_pieces_and_can_empty_them(spark, store):
     assert len(before & set(store.read("t").inputFiles())) == 3
 
 
-def test_superseded_folders_are_listed_but_not_removed(spark, store):
-    old = Path(urlparse(store.save("a", spark.range(1)).inputFiles()[0]).path).parent
-    store.write({"a": spark.range(2)})
-    assert [Path(urlparse(folder).path) for folder in store.superseded_paths()] == [old]
-    assert old.exists()
+def test_store_works_without_its_superseded_paths(spark, store):
+    for size in (1, 2):
+        store.write({"a": Write(spark.range(size), store.bucket("id"))})
+    folder, version_file = [Path(urlparse(path).path) for path in store.superseded_paths()]
+    shutil.rmtree(folder)
+    version_file.unlink()
+    assert TableStore(spark, store.root).published().read("a").count() == 2
+
+
+def test_piece_with_many_appends_is_rewritten_as_one_folder(spark, store, monkeypatch):
+    monkeypatch.setattr("tablesync.sources.store.MAX_FOLDERS_PER_PIECE", 2)
+    for number in range(5):
+        stored = store.save("a", append(spark.range(number, number + 1), F.lit("all")))
+    assert bag(stored) == bag(zip(range(5)))
+    assert len(stored.inputFiles()) == 1
 
 
 def test_absent_table(store):

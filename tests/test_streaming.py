@@ -28,7 +28,9 @@ JOBS = {
 
 
 @pytest.mark.parametrize(("source", "apply_batch", "results"), JOBS.values(), ids=JOBS)
-def test_overlapping_and_empty_batches_equal_one_batch(spark, odd_dir, store, source, apply_batch, results):
+def test_overlapping_and_empty_batches_equal_one_batch(
+    spark, odd_dir, store, source, apply_batch, results
+):
     if apply_batch is catalog.refresh_tables:
         apply_batch = partial(apply_batch, data_dir=odd_dir)
     rows, at_once = read_table(spark, odd_dir, source), TableStore.temporary(spark)
