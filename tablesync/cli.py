@@ -171,6 +171,12 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return queries_in(QUERY_MODULES)[arguments.name](spark, arguments.data)
 
 
+def _queries(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """List the queries and what each returns."""
+    for name, query in queries_in(QUERY_MODULES).items():
+        print(f"{name}: {query.__doc__.splitlines()[0]}")
+
+
 def _store(spark: SparkSession, arguments: argparse.Namespace) -> TableStore:
     return TableStore(spark, arguments.store, arguments.buckets)
 
@@ -220,4 +226,5 @@ def _parser() -> argparse.ArgumentParser:
     add(_read, "store").add_argument("table")
     add(_superseded, "store")
     add(_query, "data").add_argument("name", choices=queries_in(QUERY_MODULES), metavar="NAME")
+    add(_queries)
     return parser

@@ -104,7 +104,8 @@ def package_statistics(log: DataFrame) -> DataFrame:
         F.coalesce(F.sum("rows_affected"), F.lit(0)).alias("rows_affected"),
         F.max("seconds").alias("max_seconds"),
     )
-    medians = exact_medians(executed.select(*EXECUTION, "seconds"), PACKAGE, "seconds", "median_seconds")
+    durations = executed.select(*EXECUTION, "seconds")
+    medians = exact_medians(durations, PACKAGE, "seconds", "median_seconds")
     return totals.join(medians, PACKAGE, "left").select(
         *PACKAGE, "executions", "failures", "rows_affected", "median_seconds", "max_seconds"
     )
