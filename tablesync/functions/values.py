@@ -2,7 +2,7 @@
 
 import functools
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -75,6 +75,13 @@ def ordered_list(value: Column, order_by: Sequence[Column | str], separator: str
     return F.when(F.count(value) > 0, F.array_join(entries["text"], separator))
 
 
+def stacked(*rows: Mapping[str, str]) -> Column:
+    """Turn each input row into several, each given as SQL expressions by column name."""
+    names = list(rows[0])
+    values = ", ".join(row[name] for row in rows for name in names)
+    return F.expr(f"stack({len(rows)}, {values}) AS ({', '.join(names)})")
+
+
 def timestamp(moment: datetime) -> Column:
     """A zoneless timestamp literal, which means the same in every session time zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

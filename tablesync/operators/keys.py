@@ -48,9 +48,9 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
 
 def newer_than(rows: DataFrame, known: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Keep the rows whose ``time`` is after every time that ``known`` has for their key."""
-    newest = latest_times(known, keys, time).withColumnRenamed(time, "_newest")
-    is_newer = F.isnull("_newest") | (F.col(time) > F.col("_newest"))
-    return rows.join(newest, list(keys), "left").where(is_newer).drop("_newest")
+    newest = latest_times(known, keys, time).select(F.struct("*").alias("_newest"))
+    same_key = [F.col(key) == F.col("_newest")[key] for key in keys]
+    return rows.join(newest, [*same_key, F.col(time) <= F.col("_newest")[time]], "left_anti")
 
 
 def one_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

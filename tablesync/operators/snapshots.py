@@ -13,10 +13,10 @@ number of shuffles that does not depend on the number of snapshots or scopes:
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.functions.values import any_null, refuse
+from tablesync.functions.values import any_null, refuse, stacked
 from tablesync.operators.changes import KEY, packed_key, without_null_only_updates, without_updates
 from tablesync.operators.keys import CONFLICTING_ROWS, NULL_KEY
 from tablesync.operators.merge import DELETE, INSERT, UPDATE, MergeSpec
@@ -90,33 +90,34 @@ def snapshot_changes(
 
 
 def _spans(rows: DataFrame, spec: MergeSpec) -> DataFrame:
-    """Fold equal rows into spans of snapshots from ``first`` to ``last``, unless all hold them.
+    """Fold equal rows into spans of snapshots from ``first`` to ``last``.
 
-    A bit mask records which of 64 snapshots hold a row; a span is a run of set bits. A span that
-    is cut at the end of a mask does no harm, since equal neighbours cause no change.
+    A bit mask records which of 64 snapshots hold a row, and a span is a run of set bits. A span
+    that is cut at the end of a mask does no harm, since equal neighbours cause no change.
     """
     masks = rows.groupBy(*spec.keys, *spec.compare, COUNT, F.expr(f"{NUMBER} DIV 64")).agg(
         F.expr(f"bit_or(shiftleft(1L, int({NUMBER} % 64))) AS _mask"),
         F.expr(f"min({NUMBER}) AS _least"),
         F.expr(f"max({NUMBER}) AS _most"),
     )
+    stored_and_always_seen = F.bit_count("_mask") == F.col(COUNT) + 1
+    null_key = F.when(any_null(spec.keys), refuse(NULL_KEY, F.struct(*spec.keys)))
+    values = F.struct(*spec.compare).alias("_values")
+    changing = masks.where(null_key.otherwise(~stored_and_always_seen))
+    return changing.select(*packed_key(spec.keys), values, COUNT, F.inline(_runs_of_set_bits()))
 
-    def set_without(neighbours: str) -> str:
-        is_border = f"bit_get(_mask & ~{neighbours}, int(n % 64)) = 1"
-        return f"filter(sequence(_least, _most), n -> {is_border})"
 
-    firsts, lasts = set_without("shiftleft(_mask, 1)"), set_without("shiftrightunsigned(_mask, 1)")
-    runs = f"""inline(if(bit_count(_mask) = _most - _least + 1,
-        array(struct(_least AS first, _most AS last)),
-        zip_with({firsts}, {lasts}, (a, b) -> struct(a AS first, b AS last))))"""
-    # Only a row that is stored and stands in every snapshot has one bit more than there are those.
-    changes_somewhere = F.expr(f"bit_count(_mask) <= {COUNT}")
-    null_key = F.when(any_null(spec.keys), refuse(NULL_KEY, F.struct(*spec.keys)))
-    return (
-        masks.where(null_key.otherwise(changes_somewhere))
-        .select("*", *packed_key(spec.keys), F.struct(*spec.compare).alias("_values"))
-        .selectExpr(*KEY, "_values", COUNT, runs)
-    )
+def _runs_of_set_bits() -> Column:
+    """A run starts at a set bit whose lower neighbour is clear, and ends where the upper one is."""
+
+    def numbers_in(mask: str) -> str:
+        return f"filter(sequence(_least, _most), n -> bit_get({mask}, int(n % 64)) = 1)"
+
+    firsts = numbers_in("_mask & ~shiftleft(_mask, 1)")
+    lasts = numbers_in("_mask & ~shiftrightunsigned(_mask, 1)")
+    runs = f"zip_with({firsts}, {lasts}, (a, b) -> struct(a AS first, b AS last))"
+    single_run = "array(struct(_least AS first, _most AS last))"
+    return F.expr(f"if(bit_count(_mask) = _most - _least + 1, {single_run}, {runs})")
 
 
 def _span_borders(spans: DataFrame) -> DataFrame:
@@ -127,18 +128,26 @@ def _span_borders(spans: DataFrame) -> DataFrame:
         "previous_values": F.lag("_values").over(in_order),
         "next_first": F.lead("first").over(in_order),
     }
-    before = F.when(F.expr("previous_last >= first"), refuse(CONFLICTING_ROWS, "key")).when(
-        F.expr("previous_last = first - 1"), F.col("previous_values")
-    )
-    borders = f"""stack(2,
-        first > 0 AND NOT _before <=> _values,
-        first, if(_before IS NULL, '{INSERT}', '{UPDATE}'), _before, _values,
-        last < {COUNT} AND NOT next_first <=> last + 1,
-        last + 1, '{DELETE}', _values, NULL) AS (happens, {NUMBER}, action, before, after)"""
+    overlap = F.when(F.expr("previous_last >= first"), refuse(CONFLICTING_ROWS, "key"))
+    held = overlap.otherwise(F.expr("if(previous_last = first - 1, previous_values, NULL)"))
+    beginning = {
+        "happens": "first > 0 AND NOT _held <=> _values",
+        NUMBER: "first",
+        "action": f"if(_held IS NULL, '{INSERT}', '{UPDATE}')",
+        "before": "_held",
+        "after": "_values",
+    }
+    end = {
+        "happens": f"last < {COUNT} AND NOT next_first <=> last + 1",
+        NUMBER: "last + 1",
+        "action": f"'{DELETE}'",
+        "before": "_values",
+        "after": "NULL",
+    }
     return (
         spans.withColumns(neighbours)
-        .withColumn("_before", before)
-        .selectExpr(*KEY, borders)
+        .withColumn("_held", held)
+        .select(*KEY, stacked(beginning, end))
         .where("happens")
         .drop("happens")
     )

@@ -116,13 +116,15 @@ def copy_backup(source: TableStore, target: TableStore, name: str) -> DataFrame:
     held = target.read(table, complete.read(table, pieces=()).schema)
     comparison = materialize(_compare(expected, _describe(name, held, layout), layout))
     wrong, piece = comparison.where("state != 'same'"), layout.piece()
-    if table in target and wrong.isEmpty():
+    is_alike = table in target and _layout(target, name) == layout
+    if is_alike and wrong.isEmpty():
         return comparison
 
-    pieces = None if piece is None else Slice(target, piece, wrong).names
-    is_copied = F.lit(True) if piece is None else piece.isin(pieces)
+    pieces = Slice(target, piece, wrong).names if is_alike and layout.units else None
+    is_copied = F.lit(True) if pieces is None else piece.isin(pieces)
     with target.atomically():
-        target.write({table: Write(complete.read(table, pieces=pieces), piece, pieces)})
+        rows = complete.read(table, pieces=pieces)
+        target.write({table: Write(rows, piece, replaces=pieces, rebalance=False)})
         copied = _describe(name, target.read(table, pieces=pieces), layout)
         found = target.save(_manifest(name), replace_where(expected, copied, is_copied))
         _require_same(expected, found, layout)
@@ -172,7 +174,8 @@ def _is_below(file: str, folder: str) -> bool:
 
 
 def _layout(store: TableStore, name: str) -> Layout:
-    return Layout(**store.progress[_LAYOUTS][name])
+    noted = store.progress[_LAYOUTS][name]
+    return Layout(tuple(noted["units"]), noted["buckets"])
 
 
 def _data(name: str) -> str:

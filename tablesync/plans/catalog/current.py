@@ -46,7 +46,7 @@ logger = logging.getLogger(__name__)
 SERVER_TYPE = "SQL Server"
 SERVERS = "servers"
 SERVERS_SCHEMA = "server_name string, server_type string, added_by_scan bigint"
-COLLIDING_COLUMNS = "colliding_columns"
+CASELESS_COLUMNS, COLLIDING_COLUMNS = "columns_ignoring_case", "colliding_columns"
 
 
 @dataclass(frozen=True)
@@ -255,7 +255,5 @@ def merge_columns_ignoring_case(
         *[f"new.{name}" for name in COLUMN_ATTRIBUTES],
     )
     unmerged = colliding.where("old IS NOT NULL").select("old.*")
-    with store.atomically():
-        database_slice(store, matches).write({COLUMNS.name: merged.unionByName(unmerged)})
-        store.write({COLLIDING_COLUMNS: colliding})
+    store.write({CASELESS_COLUMNS: merged.unionByName(unmerged), COLLIDING_COLUMNS: colliding})
     return matches.drop("old", "new")

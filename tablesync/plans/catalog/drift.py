@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.values import fold_name
+from tablesync.functions.values import fold_name, stacked
 from tablesync.operators.merge import DELETE, INSERT, UPDATE, MergeSpec, action_counts
 from tablesync.operators.snapshots import NUMBER, snapshot_changes
 from tablesync.plans.catalog.raw import (
@@ -69,17 +69,22 @@ def breaking_changes(catalog: RawCatalog) -> DataFrame:
         .where(F.col("action") == DELETE)
         .selectExpr(*SCANNED_TABLE, "'table_dropped' AS drop_kind")
     )
-    findings = [f"if(action = '{DELETE}', coalesce(drop_kind, 'column_dropped'), NULL), NULL, NULL"]
+    drop = f"if(action = '{DELETE}', coalesce(drop_kind, 'column_dropped'), NULL)"
+    findings = [{"kind": drop, "old_value": "NULL", "new_value": "NULL"}]
     for kind, (name, test) in _BREAKING_UPDATES.items():
         old, new = f"before.{name}", f"after.{name}"
-        applies = test.format(old=old, new=new)
-        findings.append(f"if({applies}, '{kind}', NULL), string({old}), string({new})")
-    stacked = f"stack({len(findings)}, {', '.join(findings)}) AS (kind, old_value, new_value)"
+        findings.append(
+            {
+                "kind": f"if({test.format(old=old, new=new)}, '{kind}', NULL)",
+                "old_value": f"string({old})",
+                "new_value": f"string({new})",
+            }
+        )
     return (
         column_changes(catalog, DEFINITION)
         .where(F.col("action") != INSERT)
         .join(dropped_tables, SCANNED_TABLE, "left")
-        .selectExpr(*COLUMN, "scanned_at", stacked)
+        .select(*COLUMN, "scanned_at", stacked(*findings))
         .where("kind IS NOT NULL")
     )
 

@@ -37,15 +37,11 @@ _APPLIED_SCANS_SCHEMA = "server_name string, database_name string, scanned_at ti
 
 @dataclass(frozen=True)
 class History:
-    """A stored dimension and the inventory that feeds it."""
+    """A stored dimension and how to get the snapshots that feed it."""
 
     name: str
     dimension: Dimension
-    inventory: Callable[[RawCatalog], DataFrame]
-
-    def snapshots(self, catalog: RawCatalog) -> Snapshots:
-        """The scans of ``catalog`` as snapshots of this dimension's rows."""
-        return catalog.snapshots(self.inventory(catalog))
+    snapshots: Callable[[RawCatalog], Snapshots]
 
     def versions(self, catalog: RawCatalog) -> DataFrame:
         """The versions that the scans of ``catalog`` give, computed without storing them."""
@@ -56,7 +52,7 @@ class History:
 TABLE_HISTORY = History(
     "table_history",
     Dimension("table_sk", TABLE, TABLE_ATTRIBUTES, versioned=["table_type"]),
-    inventory.tables,
+    inventory.table_snapshots,
 )
 COLUMN_HISTORY = History(
     "column_history",
@@ -66,7 +62,7 @@ COLUMN_HISTORY = History(
         COLUMN_ATTRIBUTES,
         versioned=["is_nullable", "data_type", "char_max_length"],
     ),
-    partial(inventory.columns, keep_copies=True),
+    inventory.column_snapshots,
 )
 
 

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.values import yes_no
-from tablesync.plans.catalog.raw import SCAN, SCANNED_COLUMN, SCANNED_TABLE, RawCatalog
+from tablesync.operators.snapshots import Snapshots
+from tablesync.plans.catalog.raw import (
+    SCAN,
+    SCANNED_COLUMN,
+    SCANNED_TABLE,
+    SERVER_SCANS,
+    RawCatalog,
+    server_calendar,
+)
 
 # The table types that are catalogued, and the labels that say where staged rows came from.
 BASE_TABLE, VIEW = "BASE TABLE", "VIEW"
@@ -31,16 +39,18 @@ _SCANNED_CONSTRAINT = [*SCANNED_TABLE, "constraint_name"]
 
 
 def databases(scans: DataFrame) -> DataFrame:
-    """One row per scan and database on its server. Of a repeated name, the first entry counts."""
-    entries = scans.select("*", F.posexplode("server_databases").alias("place", "entry"))
-    is_first = F.expr("array_position(server_databases.name, entry.name) = place + 1")
-    is_tracked = F.array_contains("tracked_database_ids", F.col("entry.database_id"))
-    return entries.where(is_first).select(
+    """One row per scan and named database on its server; a name's first entry counts."""
+    # Sorting each list brings the entries of a name together without a shuffle.
+    by_name = "sort_array(transform(server_databases, (entry, n) -> struct(entry.name, n, entry)))"
+    firsts = "filter(by_name, (this, n) -> NOT this.name <=> get(by_name, n - 1).name).entry"
+    entries = scans.withColumn("by_name", F.expr(by_name)).selectExpr("*", f"inline({firsts})")
+    is_tracked = F.array_contains("tracked_database_ids", F.col("database_id"))
+    return entries.select(
         "scan_id",
         "scanned_at",
         "server_name",
-        F.col("entry.name").alias("database_name"),
-        F.to_date("entry.create_date").alias("database_create_date"),
+        F.col("name").alias("database_name"),
+        F.to_date("create_date").alias("database_create_date"),
         yes_no(is_tracked).alias("change_tracking_enabled"),
         F.lit(DATABASE_SOURCE).alias("row_data_source"),
     )
@@ -96,6 +106,21 @@ def columns(catalog: RawCatalog, keep_copies: bool = False) -> DataFrame:
     return rows.join(keyed, SCANNED_COLUMN, "left").withColumns(flags).drop("keyed")
 
 
+def database_snapshots(scans: DataFrame) -> Snapshots:
+    """The scans as a series of snapshots of each server's databases."""
+    return Snapshots(SERVER_SCANS, server_calendar(scans), databases(scans))
+
+
+def table_snapshots(catalog: RawCatalog) -> Snapshots:
+    """The scans as a series of snapshots of each database's tables."""
+    return catalog.snapshots(tables(catalog))
+
+
+def column_snapshots(catalog: RawCatalog) -> Snapshots:
+    """The scans as a series of snapshots of each database's columns."""
+    return catalog.snapshots(columns(catalog, keep_copies=True))
+
+
 def _identity_columns(catalog: RawCatalog) -> DataFrame:
     identities = catalog.valid(catalog.columns.where("is_identity"))
     return identities.groupBy(*_SCANNED_OBJECT).agg(F.min("column_name").alias("identity_column"))

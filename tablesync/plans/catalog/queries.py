@@ -34,12 +34,10 @@ from tablesync.plans.catalog.raw import (
     DATABASE,
     SCAN,
     SCAN_ORDER,
-    SERVER_SCANS,
     TABLE,
     RawCatalog,
     database_slice,
     is_database,
-    server_calendar,
 )
 from tablesync.sources.store import TableStore
 from tablesync.sources.tables import empty_table, read_checked_table, read_table
@@ -91,11 +89,12 @@ def refresh_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every scan, the rows that it inserts, updates and deletes in each current-state table."""
     catalog = RawCatalog.read(spark, data_dir)
     no_servers = empty_table(spark, current.SERVERS_SCHEMA)
+    database_lists = inventory.database_snapshots(catalog.scans)
     changes = {
         SERVERS: current.server_changes(current.with_scanned_servers(no_servers, catalog.scans)),
-        DATABASES.name: snapshot_changes(_database_lists(catalog.scans), DATABASES.spec),
-        TABLES.name: snapshot_changes(TABLE_HISTORY.snapshots(catalog), TABLES.spec),
-        COLUMNS.name: snapshot_changes(COLUMN_HISTORY.snapshots(catalog), COLUMNS.spec),
+        DATABASES.name: snapshot_changes(database_lists, DATABASES.spec),
+        TABLES.name: snapshot_changes(inventory.table_snapshots(catalog), TABLES.spec),
+        COLUMNS.name: snapshot_changes(inventory.column_snapshots(catalog), COLUMNS.spec),
     }
     return current.count_changes(catalog.scans, changes, current.ROW_COUNTS)
 
@@ -150,17 +149,18 @@ def server_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database table after all scans: vanished ones deleted, new ones added, none updated."""
-    return _merged(spark, DATABASES, _database_lists(read_table(spark, data_dir, "catalog_scans")))
+    scans = read_table(spark, data_dir, "catalog_scans")
+    return _merged(spark, DATABASES, inventory.database_snapshots(scans))
 
 
 def table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current tables after merging all scans, with when each was inserted and updated."""
-    return _merged(spark, TABLES, TABLE_HISTORY.snapshots(RawCatalog.read(spark, data_dir)))
+    return _merged(spark, TABLES, inventory.table_snapshots(RawCatalog.read(spark, data_dir)))
 
 
 def column_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current columns after merging all scans; changes only to or from null are not taken."""
-    return _merged(spark, COLUMNS, COLUMN_HISTORY.snapshots(RawCatalog.read(spark, data_dir)))
+    return _merged(spark, COLUMNS, inventory.column_snapshots(RawCatalog.read(spark, data_dir)))
 
 
 def column_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +193,7 @@ def column_merge_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_flag_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the database table, then correct and list its stale dates and tracking flags."""
     store, scans = TableStore.temporary(spark), read_table(spark, data_dir, "catalog_scans")
-    current.merge_current(store, DATABASES, _database_lists(scans))
+    current.merge_current(store, DATABASES, inventory.database_snapshots(scans))
     return current.correct_databases(store, scans)
 
 
@@ -335,10 +335,6 @@ def column_type_suggestion(
     return naming.train_and_suggest(TableStore.temporary(spark), catalog, cutoff)
 
 
-def _database_lists(scans: DataFrame) -> Snapshots:
-    return Snapshots(SERVER_SCANS, server_calendar(scans), inventory.databases(scans))
-
-
 def _merged(spark: SparkSession, table: CurrentTable, snapshots: Snapshots) -> DataFrame:
     store = TableStore.temporary(spark)
     current.merge_current(store, table, snapshots)

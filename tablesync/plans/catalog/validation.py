@@ -5,6 +5,7 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.functions.values import stacked
 from tablesync.plans.catalog.raw import DATABASE, SCAN, SCANNED_TABLE, RawCatalog, lacks_a_name
 from tablesync.sources.store import TableStore
 
@@ -44,9 +45,12 @@ def validate_catalog(store: TableStore, catalog: RawCatalog) -> DataFrame:
     store.write({**tables, QUARANTINE: unusable_rows(catalog)})
 
     findings = store.read(QUARANTINE).selectExpr("source_table", *DATABASE, "verdict", "1L AS rows")
+    verdicts = stacked(
+        {"verdict": "verdict", "rows": "1L"},
+        {"verdict": "'repeat'", "rows": "repeats"},
+    )
     for name in tables:
-        verdicts = "stack(2, verdict, 1L, 'repeat', repeats) AS (verdict, rows)"
-        found = store.read(name).selectExpr(f"'{name}' AS source_table", *DATABASE, verdicts)
+        found = store.read(name).select(F.lit(name).alias("source_table"), *DATABASE, verdicts)
         findings = findings.unionByName(found.where("rows > 0"))
     return findings.groupBy("source_table", *DATABASE, "verdict").agg(
         F.sum("rows").alias("row_count")

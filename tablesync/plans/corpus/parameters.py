@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions import placeholders
+from tablesync.functions.values import stacked
 from tablesync.operators.keys import latest_times
 from tablesync.plans.corpus.cells import CELL
 from tablesync.plans.corpus.files import FILE, REPO, code_files
@@ -15,13 +16,13 @@ SEARCHED_FIELDS = ("source", "arguments_expr", "working_directory")
 
 def extract_parameters(cells: DataFrame, keys: Sequence[str] = tuple(CELL)) -> DataFrame:
     """One row per placeholder in the cells' code and process settings, with secrets masked."""
-    fields = ", ".join(f"'{field}', {field}" for field in SEARCHED_FIELDS)
+    fields = stacked(*[{"field": f"'{field}'", "text": field} for field in SEARCHED_FIELDS])
     found = F.posexplode(placeholders.find_all("text")).alias("place", "placeholder")
     placeholder, name = F.col("placeholder"), F.col("name")
     default = placeholders.default_of(placeholder)
     shown = F.when(default.isNotNull() & placeholders.is_secret(name), placeholders.MASK)
     return (
-        cells.selectExpr(*keys, f"stack({len(SEARCHED_FIELDS)}, {fields}) AS (field, text)")
+        cells.select(*keys, fields)
         .select(*keys, "field", found)
         .withColumn("name", placeholders.name_of(placeholder))
         .select(

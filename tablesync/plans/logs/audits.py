@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.values import hour_number
+from tablesync.functions.values import hour_number, stacked
 from tablesync.operators.ordering import with_preceding_values, with_totals_before
 from tablesync.plans.logs.runs import PACKAGE, RUN, package_rows, run_spans
 from tablesync.sources.scratch import materialize
@@ -41,14 +41,14 @@ def blocked_runs(log: DataFrame, rivals: DataFrame) -> DataFrame:
     """
     placed = run_spans(log).join(_timeline_roles(rivals), "project_id")
     placed = materialize(placed.withColumn("blocks", F.expr("blocks AND started_at < ended_at")))
-    # A run's question comes after all starts and ends of the same moment.
-    points = """stack(3,
-        blocks, ended_at, 'end', -1,
-        blocks, started_at, 'open', 1,
-        is_audited, started_at, 'question', 0) AS (applies, moment, kind, change)"""
-    timeline = placed.selectExpr(
-        "timeline", "is_audited", "struct(ended_at, project_id, run_id) AS run", points
+    # The kinds sort in this order, so a question sees all starts and ends of its own moment.
+    points = stacked(
+        {"kind": "'end'", "applies": "blocks", "moment": "ended_at", "change": "-1"},
+        {"kind": "'open'", "applies": "blocks", "moment": "started_at", "change": "1"},
+        {"kind": "'question'", "applies": "is_audited", "moment": "started_at", "change": "0"},
     )
+    run = F.struct("ended_at", *RUN).alias("run")
+    timeline = placed.select("timeline", "is_audited", run, points)
     seen = with_totals_before(
         timeline.where("applies"),
         keys=["timeline"],
@@ -73,13 +73,19 @@ def blocked_runs(log: DataFrame, rivals: DataFrame) -> DataFrame:
 
 
 def _timeline_roles(rivals: DataFrame) -> DataFrame:
-    """For each distinct set of rivals: the projects that it ``blocks`` with, or audits."""
+    """The projects on each timeline: a rival ``blocks``, and one that has these rivals is audited.
+
+    A timeline is identified by a 128-bit fingerprint of its set of rivals.
+    """
     fingerprint = "struct(bit_xor(xxhash64(listed_id)), bit_xor(xxhash64(listed_id, listed_id)))"
     timelines = rivals.groupBy("project_id").agg(F.expr(fingerprint).alias("timeline"))
-    roles = "stack(2, project_id, false, listed_id, true) AS (project_id, blocks)"
+    roles = stacked(
+        {"project_id": "project_id", "blocks": "false"},
+        {"project_id": "listed_id", "blocks": "true"},
+    )
     return (
         rivals.join(timelines, "project_id")
-        .selectExpr("timeline", roles)
+        .select("timeline", roles)
         .groupBy("timeline", "project_id")
         .agg(F.bool_or("blocks").alias("blocks"), (~F.bool_and("blocks")).alias("is_audited"))
     )

@@ -88,13 +88,12 @@ def purge_database(store: TableStore, database: str, policies: DataFrame, as_of:
     judged = with_expiry(part.read(LOG), policies, as_of)
     deleted = judged.where("expired").groupBy(*POLICY).agg(F.count("*").alias("deleted_rows"))
     done = _purged_databases(store, as_of)
+    tables = {
+        LOG: judged.where("NOT expired").drop("expired"),
+        PURGED: append(deleted) if done else Write(deleted),
+    }
     with store.atomically():
-        part.write(
-            {
-                LOG: judged.where("NOT expired").drop("expired"),
-                PURGED: append(deleted) if done else Write(deleted),
-            }
-        )
+        part.write(tables, rebalance=False)
         store.progress[_PURGE] = {"as of": as_of.isoformat(), "done": [*done, database]}
     logger.info("Purged log database %s", database)
 

@@ -18,12 +18,9 @@ SETTINGS = {
     # One database, repository or project can hold a large share of all rows, so splitting a hot
     # join partition is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Catalog rows shrink about fifty times in Parquet, so file sizes say little. Splits are kept
-    # small, and all but tiny tables are broadcast only after their real size has been measured.
+    # Catalog rows shrink about fifty times in Parquet, so a small split is already a large task.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "1m",
-    "spark.sql.autoBroadcastJoinThreshold": "2m",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh generates more classes than the default cache of 100 holds for the next load.

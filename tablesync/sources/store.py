@@ -37,13 +37,16 @@ _WHOLE_TABLE = ""
 class Write:
     """Rows for a stored table.
 
-    ``piece`` splits the table into folders that can be read and replaced on their own. The rows
-    take the place of the pieces in ``replaces``: of all if it is ``None``, of none if it is empty.
+    Attributes:
+        piece: Splits the table into folders that can be read and replaced on their own.
+        replaces: The pieces whose place the rows take; all of them if it is ``None``.
+        rebalance: Gather each piece's rows first. Rows read from the same pieces do not need it.
     """
 
     rows: DataFrame
     piece: Column | None = None
     replaces: Collection[str] | None = None
+    rebalance: bool = True
 
 
 def append(rows: DataFrame, piece: Column | None = None) -> Write:
@@ -238,8 +241,10 @@ class TableStore:
         if write.piece is None:
             write.rows.write.parquet(f"{self.root}/{path}")
             return {_WHOLE_TABLE: path}
-        # Rebalancing gives a small piece one file and spreads a large one over many tasks.
-        rows = write.rows.withColumn(_PIECE, write.piece).hint("rebalance", _PIECE)
+        rows = write.rows.withColumn(_PIECE, write.piece)
+        if write.rebalance:
+            # This gives a small piece one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", _PIECE)
         rows.write.partitionBy(_PIECE).parquet(f"{self.root}/{path}")
         return {
             unquote(name.removeprefix(f"{_PIECE}=")): f"{path}/{name}"
@@ -266,18 +271,19 @@ class Slice:
 
     def read(self, table: str, if_absent: StructType | str | None = None) -> DataFrame:
         """Read these pieces of a table, including the rows of keys that the load lacks."""
-        return self.store.read(table, if_absent, self.names if table in self.store else ())
+        return self.store.read(table, if_absent, self._names_in(table))
 
-    def write(self, tables: Mapping[str, DataFrame | Write]) -> None:
+    def write(self, tables: Mapping[str, DataFrame | Write], rebalance: bool = True) -> None:
         """Like ``TableStore.write``, but a DataFrame replaces only these pieces of its table."""
-        self.store.write(
-            {
-                table: rows
-                if isinstance(rows, Write)
-                else Write(rows, self.piece, self.names if table in self.store else None)
-                for table, rows in tables.items()
-            }
-        )
+        writes = dict(tables)
+        for table, rows in tables.items():
+            if isinstance(rows, DataFrame):
+                writes[table] = Write(rows, self.piece, self._names_in(table), rebalance)
+        self.store.write(writes)
+
+    def _names_in(self, table: str) -> list[str]:
+        # The first load of a table can save the job that finds the names.
+        return self.names if table in self.store else []
 
 
 def _version_file(version: int) -> str:

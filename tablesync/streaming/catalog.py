@@ -21,6 +21,7 @@ from tablesync.sources.store import TableStore, append
 
 CURRENT_TABLES, LATEST_SCANS, KNOWN_COLUMNS = "current_tables", "latest_scans", "known_columns"
 
+_BATCH_SCANS = "batch_scans"
 _DEFINITION = ["ordinal_position", "is_nullable", "data_type", "character_maximum_length"]
 
 
@@ -30,13 +31,12 @@ def refresh_tables(store: TableStore, scans: DataFrame, data_dir: str) -> None:
     The scans' rows lie in ``data_dir``. It is listed anew for every batch, and only rows within
     the batch's time range are read.
     """
-    arrived = latest_times(scans, DATABASE, "scanned_at")
-    bounds = scans.agg(F.min("scanned_at"), F.max("scanned_at")).first()
+    part, arrived = database_slice(store, scans), latest_times(scans, DATABASE, "scanned_at")
+    applied = part.read(LATEST_SCANS, arrived.schema)
+    newer = store.save(_BATCH_SCANS, newer_than(arrived, applied, DATABASE, "scanned_at"))
+    bounds = newer.agg(F.min("scanned_at"), F.max("scanned_at")).first()
     in_range = F.col("scanned_at").between(*map(timestamp, bounds)) if all(bounds) else F.lit(False)
 
-    part = database_slice(store, scans)
-    applied = part.read(LATEST_SCANS, arrived.schema)
-    newer = newer_than(arrived, applied, DATABASE, "scanned_at")
     catalog = RawCatalog.read(store.spark, data_dir).where(in_range).with_scans(newer)
     tables = inventory.tables(catalog).select(*TABLE, *TABLE_ATTRIBUTES, "scanned_at")
     stored, refreshed = part.read(CURRENT_TABLES, tables.schema), newer.select(*DATABASE)

@@ -46,7 +46,7 @@ def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
     return str(folder)
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Runs a test once on the smallest sample tables and once on the odd ones."""
     return request.getfixturevalue(request.param)

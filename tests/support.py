@@ -46,9 +46,10 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     return _database(data_dir).sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
+    result = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(data_dir, sql)
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     found, wanted = bag(result), bag(expected)
     assert found == wanted, f"extra: {list(found - wanted)[:3]}, lacks: {list(wanted - found)[:3]}"
 

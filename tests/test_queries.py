@@ -1,6 +1,7 @@
 """Every query whose result SQL can state, compared with that SQL."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,10 +39,25 @@ STATED_IN_SQL = [
 UNWANTED_NODES = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "ExistingRDD")
 
 
+@pytest.fixture(scope="module")
+def query_results(request, spark, data_dir):
+    """The selected queries' results. They run side by side, since small jobs mostly wait."""
+    selected = [item for item in request.session.items if "query_results" in item.fixturenames]
+    queries = dict.fromkeys(item.callspec.params["query"] for item in selected)
+
+    def run(query):
+        result = query(spark, data_dir)
+        return result, result.toArrow()
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {query: pool.submit(run, query) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), STATED_IN_SQL)
-def test_query_matches_its_sql(spark, data_dir, query, sql, capsys):
-    result = query(spark, data_dir)
-    assert_matches_sql(result, data_dir, sql)
+def test_query_matches_its_sql(query_results, data_dir, query, sql, capsys):
+    result, rows = query_results[query].result()
+    assert_matches_sql(rows, data_dir, sql)
     result.explain()
     plan = capsys.readouterr().out
     assert not [node for node in UNWANTED_NODES if node in plan]
