@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.checksum import checksum
+from tablesync.operators.joins import look_up
 from tablesync.operators.keys import last_per_key
 from tablesync.sources.scratch import materialize_measured
 
@@ -69,13 +70,13 @@ def count_members(
     nearly everybody chose and belongs to does not turn into all pairs of them.
     """
     keys, group = list(keys), list(group)
-    sized = choices.join(members.groupBy(*group).agg(F.count("*").alias("_size")), group)
+    sized = look_up(choices, members.groupBy(*group).agg(F.count("*").alias("_size")), group)
     sized = sized.select(*keys, F.struct(*group).alias("_group"), "_size")
     listed = members.select(F.struct(*group).alias("_group"), "member")
     largest = last_per_key(sized, keys, ["_size", "_group"]).withColumnRenamed("_group", "_largest")
     further = (
         sized.drop("_size")
-        .join(largest, keys)
+        .transform(look_up, largest, keys)
         .where("_group != _largest")
         .join(listed, "_group")
         .join(listed.withColumnRenamed("_group", "_largest"), ["_largest", "member"], "left_anti")
@@ -91,7 +92,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     least = links.groupBy(F.col("node").alias("centre")).agg(F.min("other").alias("least"))
     return (
         links.withColumnRenamed("other", "centre")
-        .join(least, "centre", "left")
+        .transform(look_up, least, ["centre"], "left")
         .selectExpr("node", "coalesce(least, centre) AS other")
         .distinct()
     )
@@ -101,7 +102,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("other").alias("least"))
     return (
-        links.join(least, "node")
+        look_up(links, least, ["node"])
         .selectExpr("if(other = least, node, other) AS node", "least AS other")
         .distinct()
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.values import any_null, refuse
+from tablesync.operators.joins import look_up
 
 NULL_KEY = "The source has a null key"
 CONFLICTING_ROWS = "The source has different rows for one key"
@@ -43,14 +44,15 @@ def previous_times(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Keep all rows that share their key's greatest ``time``, such as a whole newest snapshot."""
-    return rows.join(latest_times(rows, keys, time), [*keys, time], "left_semi")
+    return look_up(rows, latest_times(rows, keys, time), [*keys, time], "left_semi")
 
 
 def newer_than(rows: DataFrame, known: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Keep the rows whose ``time`` is after every time that ``known`` has for their key."""
-    newest = latest_times(known, keys, time).select(F.struct("*").alias("_newest"))
-    same_key = [F.col(key) == F.col("_newest")[key] for key in keys]
-    return rows.join(newest, [*same_key, F.col(time) <= F.col("_newest")[time]], "left_anti")
+    newest = latest_times(known, keys, time)
+    newest = newest.select(F.struct(*keys).alias("_key"), F.col(time).alias("_newest"))
+    is_known = (F.struct(*keys) == F.col("_key")) & (F.col(time) <= F.col("_newest"))
+    return rows.join(newest, is_known, "left_anti")
 
 
 def one_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

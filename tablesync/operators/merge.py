@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.values import differs, is_true
+from tablesync.operators.joins import look_up
 from tablesync.operators.keys import first_per_key, one_row_per_key, other_columns
 
 Scope = Column | DataFrame
@@ -115,14 +116,14 @@ def insert_if_absent(
 def filter_scope(rows: DataFrame, scope: Scope) -> DataFrame:
     """Keep the rows within a scope."""
     if isinstance(scope, DataFrame):
-        return rows.join(scope.distinct(), scope.columns, "left_semi").select(*rows.columns)
+        return look_up(rows, scope.distinct(), scope.columns, "left_semi")
     return rows.where(scope)
 
 
 def delete_where(target: DataFrame, scope: Scope) -> DataFrame:
     """Remove the rows within a scope. As in SQL, a row stays if the condition is unknown."""
     if isinstance(scope, DataFrame):
-        return target.join(scope.distinct(), scope.columns, "left_anti").select(*target.columns)
+        return look_up(target, scope.distinct(), scope.columns, "left_anti")
     return target.where(~is_true(scope))
 
 
@@ -140,5 +141,5 @@ def action_counts() -> list[Column]:
 def _with_scope_flag(rows: DataFrame, scope: Scope | None) -> DataFrame:
     if isinstance(scope, DataFrame):
         listed = scope.distinct().withColumn("_in_scope", F.lit(True))
-        return rows.join(listed, scope.columns, "left")
+        return look_up(rows, listed, scope.columns, "left")
     return rows.withColumn("_in_scope", F.lit(False) if scope is None else scope)

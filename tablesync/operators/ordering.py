@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesync.operators.joins import look_up
 from tablesync.operators.keys import other_columns
 from tablesync.sources.scratch import materialize, materialize_measured
 
@@ -56,7 +57,7 @@ def number_within(
     numbered = number_rows(rows, [*keys, *order_by], name)
     starts = numbered.groupBy(*keys).agg(F.min(name).alias("_start"))
     within = F.col(name) - F.col("_start") + 1
-    return numbered.join(starts, list(keys)).withColumn(name, within).drop("_start")
+    return look_up(numbered, starts, keys).withColumn(name, within).drop("_start")
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.operators.joins import look_up
 from tablesync.sources.scratch import materialize
 
 
@@ -30,8 +31,8 @@ def similar_sets(sets: DataFrame, scope: Sequence[str], threshold: float) -> Dat
 
     similar = (
         _candidates(distinct, scope, exact_threshold)
-        .join(side(distinct, "items", "a"), "set_a")
-        .join(side(distinct, "items", "b"), "set_b")
+        .transform(look_up, side(distinct, "items", "a"), ["set_a"])
+        .transform(look_up, side(distinct, "items", "b"), ["set_b"])
         .withColumn("shared", F.size(F.array_intersect("items_a", "items_b")))
         .withColumn("combined", F.size("items_a") + F.size("items_b") - F.col("shared"))
         .where(F.col("shared") >= F.col("combined") * exact_threshold)
@@ -62,7 +63,7 @@ def _candidates(sets: DataFrame, scope: Sequence[str], threshold: Decimal) -> Da
     # ``remaining`` counts an item and all commoner ones: the most that a pair can share if this
     # is the first item that it has in common.
     ranked = (
-        items.join(uses, [*scope, "item"])
+        look_up(items, uses, [*scope, "item"])
         .groupBy(*scope, "set_id")
         .agg(F.sort_array(F.collect_list(F.struct("uses", "item"))).alias("ranked"))
         .selectExpr(*scope, "set_id", "size(ranked) AS size", "posexplode(ranked) AS (rank, entry)")

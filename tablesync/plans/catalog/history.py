@@ -18,6 +18,7 @@ from tablesync.operators.dimension import (
     load_changes,
     versions_of,
 )
+from tablesync.operators.joins import look_up
 from tablesync.operators.keys import latest_times
 from tablesync.operators.merge import delete_where, filter_scope
 from tablesync.operators.ordering import with_totals_before
@@ -144,7 +145,7 @@ def overtaken_scans(store: TableStore, scans: DataFrame) -> DataFrame:
     """The unseen scans that are older than one that was applied to their database."""
     applied = latest_times(store.read(APPLIED_SCANS, _APPLIED_SCANS_SCHEMA), DATABASE, "scanned_at")
     applied = applied.withColumnRenamed("scanned_at", "applied_until")
-    overtaken = unapplied_scans(store, scans).join(applied, DATABASE)
+    overtaken = look_up(unapplied_scans(store, scans), applied, DATABASE)
     return overtaken.where("scanned_at < applied_until").drop("applied_until")
 
 

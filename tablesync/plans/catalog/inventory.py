@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.values import yes_no
+from tablesync.operators.joins import look_up
 from tablesync.operators.snapshots import Snapshots
 from tablesync.plans.catalog.raw import (
     SCAN,
@@ -59,15 +60,14 @@ def databases(scans: DataFrame) -> DataFrame:
 def identity_tables(catalog: RawCatalog) -> DataFrame:
     """The tables that have an identity column, and its name (the least, if there are several)."""
     named = catalog.valid(catalog.tables).select(*SCANNED_TABLE, "object_id").distinct()
-    found = named.join(_identity_columns(catalog), _SCANNED_OBJECT)
-    return found.select(*SCANNED_TABLE, "object_id", "identity_column")
+    return look_up(named, _identity_columns(catalog), _SCANNED_OBJECT)
 
 
 def primary_key_columns(catalog: RawCatalog) -> DataFrame:
     """One row per column of each primary key, with the key's number of columns."""
     members = _primary_key_members(catalog)
     widths = members.groupBy(*_SCANNED_CONSTRAINT).agg(F.count("*").alias("key_width"))
-    return members.join(widths, _SCANNED_CONSTRAINT)
+    return look_up(members, widths, _SCANNED_CONSTRAINT)
 
 
 def tables(catalog: RawCatalog) -> DataFrame:
@@ -76,7 +76,7 @@ def tables(catalog: RawCatalog) -> DataFrame:
     keyed = _primary_keys(catalog).groupBy(*SCANNED_TABLE).agg(F.lit(True).alias("keyed"))
     return (
         listed.distinct()
-        .join(_identity_columns(catalog), _SCANNED_OBJECT, "left")
+        .transform(look_up, _identity_columns(catalog), _SCANNED_OBJECT, "left")
         .join(keyed, SCANNED_TABLE, "left")
         .select(
             *SCANNED_TABLE,
@@ -103,7 +103,7 @@ def columns(catalog: RawCatalog, keep_copies: bool = False) -> DataFrame:
     keyed = _primary_key_members(catalog).groupBy(*SCANNED_COLUMN).agg(F.lit(True).alias("keyed"))
     flags = {"primary_key": yes_no(F.col("keyed")), "row_data_source": F.lit(OBJECT_SOURCE)}
     rows = described if keep_copies else described.distinct()
-    return rows.join(keyed, SCANNED_COLUMN, "left").withColumns(flags).drop("keyed")
+    return look_up(rows, keyed, SCANNED_COLUMN, "left").withColumns(flags).drop("keyed")
 
 
 def database_snapshots(scans: DataFrame) -> Snapshots:
@@ -133,4 +133,4 @@ def _primary_keys(catalog: RawCatalog) -> DataFrame:
 def _primary_key_members(catalog: RawCatalog) -> DataFrame:
     keys = _primary_keys(catalog).drop("constraint_type").distinct()
     members = catalog.valid(catalog.key_columns).distinct()
-    return members.join(keys, _SCANNED_CONSTRAINT, "left_semi")
+    return look_up(members, keys, _SCANNED_CONSTRAINT, "left_semi")

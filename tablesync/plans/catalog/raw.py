@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.values import any_null
+from tablesync.operators.joins import look_up
 from tablesync.operators.keys import last_per_key, latest_times, previous_times
 from tablesync.operators.snapshots import Series, Snapshots
 from tablesync.sources.store import Slice, TableStore
@@ -56,7 +57,7 @@ class RawCatalog:
 
     def valid(self, rows: DataFrame) -> DataFrame:
         """Keep the rows that belong to a listed scan and have all their names. Copies stay."""
-        return rows.where(~lacks_a_name(rows)).join(self.scans.select(*SCAN), SCAN, "left_semi")
+        return look_up(rows.where(~lacks_a_name(rows)), self.scans, SCAN, "left_semi")
 
     def snapshots(self, rows: DataFrame) -> Snapshots:
         """Table or column rows as the snapshots of their databases that the scans took."""

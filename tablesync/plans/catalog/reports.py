@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.values import ordered_list, timestamp
+from tablesync.operators.joins import look_up
 from tablesync.operators.keys import latest_times
 from tablesync.operators.similarity import similar_sets
 from tablesync.plans.catalog import inventory
@@ -39,7 +40,7 @@ def environment_differences(catalog: RawCatalog) -> DataFrame:
     copies = (
         catalog.latest()
         .valid(catalog.columns)
-        .join(shared, "database_name")
+        .transform(look_up, shared, ["database_name"])
         .select(*COLUMN, *DEFINITION, "servers")
         .distinct()
     )
@@ -53,7 +54,7 @@ def environment_differences(catalog: RawCatalog) -> DataFrame:
     # Server lists are gathered last, and so only for the columns that the report shows.
     return (
         copies.select(*COLUMN)
-        .join(disputed, place)
+        .transform(look_up, disputed, place)
         .groupBy(*place, "servers", "definitions")
         .agg(F.sort_array(F.collect_list("server_name")).alias("present_on"))
         .select(*place, "servers", "present_on", "definitions")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.values import stacked
+from tablesync.operators.joins import look_up
 from tablesync.plans.catalog.raw import DATABASE, SCAN, SCANNED_TABLE, RawCatalog, lacks_a_name
 from tablesync.sources.store import TableStore
 
@@ -19,7 +20,7 @@ def unusable_rows(catalog: RawCatalog) -> DataFrame:
     def unusable(name: str, rows: DataFrame) -> DataFrame:
         verdict = F.when(F.isnull("listed"), "unlisted_scan").when(lacks_a_name(rows), "null_name")
         return (
-            rows.join(listed, SCAN, "left")
+            look_up(rows, listed, SCAN, "left")
             .withColumns({"source_table": F.lit(name), "verdict": verdict})
             .where("verdict IS NOT NULL")
             .drop("listed")
@@ -39,7 +40,7 @@ def validate_catalog(store: TableStore, catalog: RawCatalog) -> DataFrame:
 
     def accepted(rows: DataFrame) -> DataFrame:
         once = catalog.valid(rows).groupBy(*rows.columns).agg((F.count("*") - 1).alias("repeats"))
-        return once.join(known, SCANNED_TABLE, "left").fillna({"verdict": "no_table"})
+        return look_up(once, known, SCANNED_TABLE, "left").fillna({"verdict": "no_table"})
 
     tables = {name: accepted(rows) for name, rows in catalog.row_tables.items()}
     store.write({**tables, QUARANTINE: unusable_rows(catalog)})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions import paths
 from tablesync.functions.values import timestamp
+from tablesync.operators.joins import look_up
 from tablesync.operators.keys import latest_times
 from tablesync.sources.folders import scan_folder
 
@@ -45,9 +46,8 @@ def code_files(listings: DataFrame) -> DataFrame:
 
 def current_files(listings: DataFrame) -> DataFrame:
     """The notebooks and SQL files of each repository's latest scan, once each."""
-    latest = code_files(listings).join(
-        latest_times(listings, REPO, "scanned_at"), REPO_SCAN, "left_semi"
-    )
+    scans = latest_times(listings, REPO, "scanned_at")
+    latest = look_up(code_files(listings), scans, REPO_SCAN, "left_semi")
     return latest.select(*FILE, "contents").dropDuplicates(FILE)
 
 

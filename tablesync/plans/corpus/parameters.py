@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions import placeholders
 from tablesync.functions.values import stacked
+from tablesync.operators.joins import look_up
 from tablesync.operators.keys import latest_times
 from tablesync.plans.corpus.cells import CELL
 from tablesync.plans.corpus.files import FILE, REPO, code_files
@@ -80,7 +81,7 @@ def secret_defaults(listings: DataFrame) -> DataFrame:
         .agg(F.min("scanned_at").alias("first_seen"), F.max("scanned_at").alias("last_seen"))
     )
     return (
-        findings.join(latest_times(listings, REPO, "scanned_at"), REPO)
+        look_up(findings, latest_times(listings, REPO, "scanned_at"), REPO)
         .withColumn("still_present", F.col("last_seen") == F.col("scanned_at"))
         .drop("scanned_at")
     )

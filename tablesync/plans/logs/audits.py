@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.values import hour_number, stacked
+from tablesync.operators.joins import look_up
 from tablesync.operators.ordering import with_preceding_values, with_totals_before
 from tablesync.plans.logs.runs import PACKAGE, RUN, package_rows, run_spans
 from tablesync.sources.scratch import materialize
@@ -84,7 +85,7 @@ def _timeline_roles(rivals: DataFrame) -> DataFrame:
         {"project_id": "listed_id", "blocks": "true"},
     )
     return (
-        rivals.join(timelines, "project_id")
+        look_up(rivals, timelines, ["project_id"])
         .select("timeline", roles)
         .groupBy("timeline", "project_id")
         .agg(F.bool_or("blocks").alias("blocks"), (~F.bool_and("blocks")).alias("is_audited"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.values import is_true, timestamp, whole_number
+from tablesync.operators.joins import look_up
 from tablesync.sources.store import Slice, TableStore, Write, append, piece_name, piece_values
 
 logger = logging.getLogger(__name__)
@@ -62,7 +63,7 @@ def with_expiry(log: DataFrame, policies: DataFrame, as_of: datetime) -> DataFra
     """Add ``expired``: the row has a policy and a time, and is strictly older than it allows."""
     cutoff = timestamp(as_of) - F.make_dt_interval(F.col("keep_days"))
     expired = is_true(F.col("logged_at") < cutoff).alias("expired")
-    return log.join(policies, POLICY, "left").select(*log.columns, expired)
+    return look_up(log, policies, POLICY, "left").select(*log.columns, expired)
 
 
 def purge_log(store: TableStore, policies: DataFrame, as_of: datetime) -> DataFrame:

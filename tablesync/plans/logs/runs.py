@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.values import MICROS_PER_SECOND, micros_between, timestamp
+from tablesync.operators.joins import look_up
 from tablesync.operators.ordering import exact_medians
 from tablesync.sources.scratch import materialize
 
@@ -120,7 +121,7 @@ def project_statuses(
     successes = runs.where(status == SUCCEEDED).groupBy("project_id")
     failed_since = (status == FAILED) & (F.isnull("success") | (place > F.col("success")))
     statuses = (
-        runs.join(successes.agg(F.max(place).alias("success")), "project_id", "left")
+        look_up(runs, successes.agg(F.max(place).alias("success")), ["project_id"], "left")
         .groupBy("project_id")
         .agg(
             F.count("*").alias("runs"),

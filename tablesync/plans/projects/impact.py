@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tablesync.functions import placeholders
 from tablesync.operators.graph import count_members
+from tablesync.operators.joins import look_up
+from tablesync.operators.merge import filter_scope
 from tablesync.plans.projects.objects import (
     CONNECTION,
     OBJECT,
@@ -47,7 +49,7 @@ def incoming_objects(packages: DataFrame, saves: DataFrame) -> DataFrame:
         .where("object_name IS NOT NULL")
         .groupBy(*_USE)
         .agg(F.min("source").alias("least_source"), F.max("source").alias("greatest_source"))
-        .join(registered.withColumn("registered", F.lit(True)), OBJECT, "left")
+        .transform(look_up, registered.withColumn("registered", F.lit(True)), OBJECT, "left")
         .select(*_USE, status.alias("status"))
     )
 
@@ -59,13 +61,12 @@ def with_other_projects(objects: DataFrame, saves: DataFrame) -> DataFrame:
     too large for such lists, ``impact_counts`` gives their sizes instead.
     """
     users = (
-        _users(saves)
-        .join(objects.select(*OBJECT).distinct(), OBJECT, "left_semi")
+        filter_scope(_users(saves), objects.select(*OBJECT))
         .groupBy(*OBJECT)
         .agg(F.sort_array(F.collect_list("project_name")).alias("users"))
     )
     others = "coalesce(array_remove(users, project_name), array()) AS other_projects"
-    return objects.join(users, OBJECT, "left").selectExpr(*objects.columns, others)
+    return look_up(objects, users, OBJECT, "left").selectExpr(*objects.columns, others)
 
 
 def impact_counts(objects: DataFrame, saves: DataFrame) -> DataFrame:

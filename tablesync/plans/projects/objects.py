@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablesync.functions import placeholders
 from tablesync.functions.json_values import parse_document
 from tablesync.operators.graph import connected_components
+from tablesync.operators.joins import look_up
 from tablesync.operators.keys import first_per_key, last_per_key, latest_times
 from tablesync.operators.merge import insert_if_absent, replace_where
 from tablesync.plans.catalog.raw import DATABASE, SCAN_ORDER, SERVER, latest_server_scans
@@ -87,9 +88,9 @@ def check_connections(connections: DataFrame, scans: DataFrame) -> DataFrame:
     )
     return (
         with_lower_case_database(connections)
-        .join(scans.groupBy(*SERVER).agg(F.lit(True).alias("known")), SERVER, "left")
-        .join(listed, DATABASE, "left")
-        .join(latest_times(scans, DATABASE, "scanned_at"), DATABASE, "left")
+        .transform(look_up, servers.selectExpr(*SERVER, "true AS known"), SERVER, "left")
+        .transform(look_up, listed, DATABASE, "left")
+        .transform(look_up, latest_times(scans, DATABASE, "scanned_at"), DATABASE, "left")
         .select(*CONNECTION_KEY, status.alias("status"), "scanned_at")
         .withColumnRenamed("scanned_at", "last_scanned_at")
     )
@@ -121,7 +122,7 @@ def with_rendered(code: DataFrame, keys: Sequence[str], text: str, values: DataF
     """
     bindings = (
         code.select(*keys, F.explode(placeholders.names_in(text)).alias("name"))
-        .join(values, [*SITE, "name"])
+        .transform(look_up, values, [*SITE, "name"])
         .groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("_values"))
     )
@@ -148,7 +149,7 @@ def sharing_groups(saves: DataFrame) -> DataFrame:
     least user only, which connects the same projects as all pairs of users would.
     """
     uses = saves_of(saves, PACKAGE).select(*OBJECT, F.struct(*PROJECT).alias("source")).distinct()
-    links = uses.join(uses.groupBy(*OBJECT).agg(F.min("source").alias("target")), OBJECT)
+    links = look_up(uses, uses.groupBy(*OBJECT).agg(F.min("source").alias("target")), OBJECT)
     named = connected_components(links).selectExpr("node.*", "component.project_name AS group_name")
     grouped = (
         saves.select(*PROJECT)
@@ -157,6 +158,6 @@ def sharing_groups(saves: DataFrame) -> DataFrame:
         .withColumn("group_name", F.coalesce("group_name", "project_name"))
     )
     others = named.groupBy(*SITE, "group_name").count()
-    return grouped.join(others, [*SITE, "group_name"], "left").selectExpr(
+    return look_up(grouped, others, [*SITE, "group_name"], "left").selectExpr(
         *PROJECT, "group_name", "coalesce(count, 0) + 1 AS group_size"
     )
