@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.values import any_null, refuse, stacked
 from tablesync.operators.changes import KEY, packed_key, without_null_only_updates, without_updates
+from tablesync.operators.joins import look_up
 from tablesync.operators.keys import CONFLICTING_ROWS, NULL_KEY
 from tablesync.operators.merge import DELETE, INSERT, UPDATE, MergeSpec
 from tablesync.operators.ordering import with_totals_before
@@ -26,41 +27,38 @@ NUMBER, COUNT = "snapshot_number", "snapshot_count"
 
 
 @dataclass(frozen=True)
-class Series:
-    """How snapshots are told apart.
+class Snapshots:
+    """Full snapshots of some scopes of a table, such as scans of databases.
 
     Attributes:
         scope: The key columns that say which part of the table a snapshot speaks for.
-        order_by: The columns that identify and order a scope's snapshots, starting with a time.
+        calendar: One row per snapshot, also for an empty one, with its ``snapshot_number`` within
+            its scope and that scope's ``snapshot_count``.
+        rows: The rows of all snapshots, with the same two columns. Copies count once.
     """
 
     scope: Sequence[str]
-    order_by: Sequence[str]
+    calendar: DataFrame
+    rows: DataFrame
 
-    def calendar(self, taken: DataFrame) -> DataFrame:
-        """Give each snapshot, one per row, its number within its scope and that scope's count."""
-        numbered = with_totals_before(
-            taken,
-            self.scope,
-            block=F.to_date(self.order_by[0]),
-            order_by=self.order_by,
-            totals={NUMBER: (F.sum, F.lit(1))},
-            grand_totals={COUNT: NUMBER},
-        )
-        return numbered.withColumn(NUMBER, F.coalesce(NUMBER, F.lit(0)) + 1)
 
+def number_snapshots(
+    taken: DataFrame, rows: DataFrame, scope: Sequence[str], order_by: Sequence[str]
+) -> Snapshots:
+    """Put the snapshots that ``taken`` lists, once each, in order; drop the rows of all others.
 
-@dataclass(frozen=True)
-class Snapshots:
-    """Full snapshots of some scopes of a table, such as scans of databases.
-
-    The ``calendar`` lists every snapshot, also one without rows. Among the ``rows``, copies count
-    once and rows of unlisted snapshots are ignored.
+    ``order_by`` are the columns that identify and order a scope's snapshots, starting with a time.
     """
-
-    series: Series
-    calendar: DataFrame
-    rows: DataFrame
+    calendar = with_totals_before(
+        taken,
+        scope,
+        block=F.to_date(order_by[0]),
+        order_by=order_by,
+        totals={NUMBER: (F.sum, F.lit(1))},
+        grand_totals={COUNT: NUMBER},
+    ).withColumn(NUMBER, F.coalesce(NUMBER, F.lit(0)) + 1)
+    numbers = calendar.select(*scope, *order_by, NUMBER, COUNT)
+    return Snapshots(scope, calendar, look_up(rows, numbers, [*scope, *order_by]))
 
 
 def snapshot_changes(
@@ -72,13 +70,11 @@ def snapshot_changes(
     most once per snapshot. A null key, or different rows for one key in one snapshot, fail the job
     at the latest when the changes are applied.
     """
-    calendar, scope = snapshots.calendar, list(snapshots.series.scope)
-    identity, columns = [*scope, *snapshots.series.order_by], [*spec.keys, *spec.compare]
-    rows = snapshots.rows.join(calendar.selectExpr(*identity, NUMBER, COUNT), identity)
-    rows = rows.select(*columns, NUMBER, COUNT)
+    calendar, scope, columns = snapshots.calendar, snapshots.scope, [*spec.keys, *spec.compare]
+    rows = snapshots.rows.select(*columns, NUMBER, COUNT)
     if stored is not None:
         scopes = calendar.where(f"{NUMBER} = 1").selectExpr(*scope, f"0L AS {NUMBER}", COUNT)
-        rows = rows.unionByName(stored.select(*columns).join(scopes, scope))
+        rows = rows.unionByName(look_up(stored.select(*columns), scopes, scope))
 
     changes = _span_borders(_spans(rows, spec))
     if not spec.update:
@@ -86,7 +82,7 @@ def snapshot_changes(
     elif not spec.null_safe:
         changes = without_null_only_updates(changes, spec.compare, NUMBER)
     in_scope = changes.withColumns({column: F.col("key")[column] for column in scope})
-    return in_scope.join(calendar, [*scope, NUMBER]).drop(*scope)
+    return look_up(in_scope, calendar, [*scope, NUMBER]).drop(*scope)
 
 
 def _spans(rows: DataFrame, spec: MergeSpec) -> DataFrame:

@@ -130,7 +130,7 @@ def register_servers(store: TableStore, scans: DataFrame) -> None:
 
 def merge_current(store: TableStore, table: CurrentTable, snapshots: Snapshots) -> None:
     """Merge snapshots into a stored table, store the list of changes beside it, and log counts."""
-    part = Slice(store, store.bucket(*snapshots.series.scope), snapshots.calendar)
+    part = Slice(store, store.bucket(*snapshots.scope), snapshots.calendar)
     stored = part.read(table.name, table.schema)
     counts = Observation()
     with store.atomically():

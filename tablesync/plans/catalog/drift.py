@@ -16,7 +16,6 @@ from tablesync.plans.catalog.raw import (
     SERVER,
     TABLE,
     RawCatalog,
-    lacks_a_name,
 )
 from tablesync.sources.scratch import materialize
 
@@ -35,8 +34,8 @@ def column_changes(
     catalog: RawCatalog, compare: Sequence[str], keys: Sequence[str] = tuple(COLUMN)
 ) -> DataFrame:
     """The change feed of the raw columns over all scans, with the key in separate columns."""
-    named = catalog.columns.where(~lacks_a_name(catalog.columns))
-    return snapshot_changes(catalog.snapshots(named), MergeSpec(keys, compare)).select("key.*", "*")
+    changes = snapshot_changes(catalog.snapshots(catalog.columns), MergeSpec(keys, compare))
+    return changes.select("key.*", "*")
 
 
 def weekly_drift(catalog: RawCatalog) -> DataFrame:

@@ -4,19 +4,21 @@ Object ids and constraint names mean something only within one scan of one datab
 join here carries the whole scan key.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.values import yes_no
 from tablesync.operators.joins import look_up
-from tablesync.operators.snapshots import Snapshots
+from tablesync.operators.snapshots import Snapshots, number_snapshots
 from tablesync.plans.catalog.raw import (
     SCAN,
+    SCAN_ORDER,
     SCANNED_COLUMN,
     SCANNED_TABLE,
-    SERVER_SCANS,
+    SERVER,
     RawCatalog,
-    server_calendar,
 )
 
 # The table types that are catalogued, and the labels that say where staged rows came from.
@@ -88,37 +90,42 @@ def tables(catalog: RawCatalog) -> DataFrame:
     )
 
 
-def columns(catalog: RawCatalog, keep_copies: bool = False) -> DataFrame:
-    """One row per scan and column, with its definition and primary-key flag.
-
-    ``keep_copies`` saves a shuffle of the largest table when the next step folds copies anyway.
-    """
-    described = catalog.valid(catalog.columns).selectExpr(
-        *SCANNED_COLUMN,
-        "ordinal_position",
-        f"left(is_nullable, {NULLABLE_WIDTH}) AS is_nullable",
-        "data_type",
-        "character_maximum_length AS char_max_length",
-    )
-    keyed = _primary_key_members(catalog).groupBy(*SCANNED_COLUMN).agg(F.lit(True).alias("keyed"))
-    flags = {"primary_key": yes_no(F.col("keyed")), "row_data_source": F.lit(OBJECT_SOURCE)}
-    rows = described if keep_copies else described.distinct()
-    return look_up(rows, keyed, SCANNED_COLUMN, "left").withColumns(flags).drop("keyed")
+def columns(catalog: RawCatalog) -> DataFrame:
+    """One row per scan and column, with its definition and primary-key flag."""
+    return _with_key_flags(_definitions(catalog.valid(catalog.columns)).distinct(), catalog)
 
 
 def database_snapshots(scans: DataFrame) -> Snapshots:
-    """The scans as a series of snapshots of each server's databases."""
-    return Snapshots(SERVER_SCANS, server_calendar(scans), databases(scans))
+    """The scans as snapshots of their servers, since each lists all databases of its server."""
+    taken = scans.select(*SERVER, *SCAN_ORDER)
+    return number_snapshots(taken, databases(scans), SERVER, SCAN_ORDER)
 
 
 def table_snapshots(catalog: RawCatalog) -> Snapshots:
-    """The scans as a series of snapshots of each database's tables."""
+    """The rows of ``tables`` as snapshots of their databases."""
     return catalog.snapshots(tables(catalog))
 
 
 def column_snapshots(catalog: RawCatalog) -> Snapshots:
-    """The scans as a series of snapshots of each database's columns."""
-    return catalog.snapshots(columns(catalog, keep_copies=True))
+    """The rows of ``columns`` as snapshots, copies included: a merge folds them at no cost."""
+    scanned = catalog.snapshots(_definitions(catalog.columns))
+    return replace(scanned, rows=_with_key_flags(scanned.rows, catalog))
+
+
+def _definitions(raw_columns: DataFrame) -> DataFrame:
+    return raw_columns.selectExpr(
+        *SCANNED_COLUMN,
+        "ordinal_position",
+        f"left(is_nullable, {NULLABLE_WIDTH}) AS is_nullable",
+        "data_type",
+        "character_maximum_length AS char_max_length",
+    )
+
+
+def _with_key_flags(definitions: DataFrame, catalog: RawCatalog) -> DataFrame:
+    keyed = _primary_key_members(catalog).groupBy(*SCANNED_COLUMN).agg(F.lit(True).alias("keyed"))
+    flags = {"primary_key": yes_no(F.col("keyed")), "row_data_source": F.lit(OBJECT_SOURCE)}
+    return look_up(definitions, keyed, SCANNED_COLUMN, "left").withColumns(flags).drop("keyed")
 
 
 def _identity_columns(catalog: RawCatalog) -> DataFrame:

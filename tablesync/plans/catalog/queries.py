@@ -166,9 +166,8 @@ def column_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run: the columns added, changed or dropped since each database's previous scan."""
     catalog = RawCatalog.read(spark, data_dir)
-    return current.preview_column_merge(
-        inventory.columns(catalog.previous()), inventory.columns(catalog.latest(), keep_copies=True)
-    )
+    stored, scanned = inventory.columns(catalog.previous()), inventory.columns(catalog.latest())
+    return current.preview_column_merge(stored, scanned)
 
 
 def column_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +177,7 @@ def column_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_column_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored columns that differ from their latest scan because the merge is null-blind."""
-    scanned = inventory.columns(RawCatalog.read(spark, data_dir).latest(), keep_copies=True)
+    scanned = inventory.columns(RawCatalog.read(spark, data_dir).latest())
     stale = current.preview_column_merge(column_merge(spark, data_dir), scanned)
     return stale.select(*COLUMN, "changed_columns")
 

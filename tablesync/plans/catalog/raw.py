@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.values import any_null
 from tablesync.operators.joins import look_up
 from tablesync.operators.keys import last_per_key, latest_times, previous_times
-from tablesync.operators.snapshots import Series, Snapshots
+from tablesync.operators.snapshots import Snapshots, number_snapshots
 from tablesync.sources.store import Slice, TableStore
 from tablesync.sources.tables import read_table
 
@@ -26,9 +26,6 @@ SCANNED_TABLE = [*SCAN, "table_schema", "table_name"]
 SCANNED_COLUMN = [*SCANNED_TABLE, "column_name"]
 SCAN_ORDER = ["scanned_at", "scan_id"]
 
-DATABASE_SCANS = Series(DATABASE, ["scanned_at"])
-SERVER_SCANS = Series(SERVER, SCAN_ORDER)
-
 
 @dataclass(frozen=True)
 class RawCatalog:
@@ -60,8 +57,9 @@ class RawCatalog:
         return look_up(rows.where(~lacks_a_name(rows)), self.scans, SCAN, "left_semi")
 
     def snapshots(self, rows: DataFrame) -> Snapshots:
-        """Table or column rows as the snapshots of their databases that the scans took."""
-        return Snapshots(DATABASE_SCANS, database_calendar(self.scans), rows)
+        """The valid rows as snapshots of their databases. A scan listed twice counts once."""
+        taken = self.scans.groupBy(*SCAN).agg(F.min("scan_id").alias("scan_id"))
+        return number_snapshots(taken, rows.where(~lacks_a_name(rows)), DATABASE, ["scanned_at"])
 
     def where(self, condition: Column) -> "RawCatalog":
         """Filter all five tables by server, database or scan time; the filter reaches the files."""
@@ -103,16 +101,6 @@ def latest_server_scans(scans: DataFrame) -> DataFrame:
     return last_per_key(scans, SERVER, SCAN_ORDER)
 
 
-def database_calendar(scans: DataFrame) -> DataFrame:
-    """The scans as snapshots of their databases. A scan that is listed twice counts once."""
-    return DATABASE_SCANS.calendar(scans.groupBy(*SCAN).agg(F.min("scan_id").alias("scan_id")))
-
-
-def server_calendar(scans: DataFrame) -> DataFrame:
-    """The scans as snapshots of their servers, since each lists all databases of its server."""
-    return SERVER_SCANS.calendar(scans.select(*SERVER, *SCAN_ORDER))
-
-
 def database_slice(store: TableStore, databases: DataFrame) -> Slice:
     """The pieces of the stored tables and columns that hold the given databases."""
     return Slice(store, store.bucket(*DATABASE), databases)

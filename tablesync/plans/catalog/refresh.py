@@ -13,20 +13,10 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.values import is_refusal
 from tablesync.operators.dimension import EXPIRED, is_open
-from tablesync.operators.snapshots import Snapshots
 from tablesync.plans.catalog import current, history, staging
 from tablesync.plans.catalog.current import COLUMNS, DATABASES, SERVERS, TABLES
 from tablesync.plans.catalog.history import COLUMN_HISTORY, TABLE_HISTORY
-from tablesync.plans.catalog.raw import (
-    COLUMN,
-    DATABASE,
-    DATABASE_SCANS,
-    SERVER_SCANS,
-    RawCatalog,
-    database_calendar,
-    is_database,
-    server_calendar,
-)
+from tablesync.plans.catalog.raw import COLUMN, DATABASE, RawCatalog, is_database
 from tablesync.plans.catalog.staging import STAGED_COLUMNS, STAGED_DATABASES, STAGED_TABLES
 from tablesync.plans.catalog.validation import QUARANTINE, unusable_rows
 from tablesync.session import run_together
@@ -37,7 +27,6 @@ logger = logging.getLogger(__name__)
 STAGED_SCANS = "staged_scans"
 AUDIT_TRAIL = "row_counts"
 
-_DATABASE_CALENDAR, _SERVER_CALENDAR = "staged_database_calendar", "staged_server_calendar"
 _CURRENT_STATE_MERGED = "current state merged"
 _AUDITED_COUNTS = {
     **current.ROW_COUNTS,
@@ -85,8 +74,6 @@ def stage_load(store: TableStore, catalog: RawCatalog) -> None:
             store.spark,
             lambda: staging.load_staging(store, catalog.with_scans(scans), keep_copies=True),
             lambda: store.write({QUARANTINE: unusable_rows(catalog)}),
-            lambda: store.write({_DATABASE_CALENDAR: database_calendar(scans)}),
-            lambda: store.write({_SERVER_CALENDAR: server_calendar(scans)}),
         )
         store.progress[_CURRENT_STATE_MERGED] = False
 
@@ -95,13 +82,13 @@ def merge_current_state(store: TableStore) -> None:
     """Step 2: merge staging into the servers, databases, tables and columns, if not done yet."""
     if store.progress[_CURRENT_STATE_MERGED]:
         return
-    lists = Snapshots(SERVER_SCANS, store.read(_SERVER_CALENDAR), store.read(STAGED_DATABASES))
+    staged = functools.partial(staging.staged_snapshots, store)
     with store.atomically(complete=False):
         run_together(
             store.spark,
-            lambda: current.merge_current(store, COLUMNS, _staged(store, STAGED_COLUMNS)),
-            lambda: current.merge_current(store, TABLES, _staged(store, STAGED_TABLES)),
-            lambda: current.merge_current(store, DATABASES, lists),
+            lambda: current.merge_current(store, COLUMNS, staged(STAGED_COLUMNS)),
+            lambda: current.merge_current(store, TABLES, staged(STAGED_TABLES)),
+            lambda: current.merge_current(store, DATABASES, staged(STAGED_DATABASES)),
             lambda: current.register_servers(store, store.read(STAGED_SCANS)),
         )
         store.progress[_CURRENT_STATE_MERGED] = True
@@ -181,18 +168,15 @@ def reconcile_columns(store: TableStore) -> DataFrame:
 
 def _publish_load(store: TableStore) -> None:
     scans, changes = store.read(STAGED_SCANS), {}
+    staged = functools.partial(staging.staged_snapshots, store)
     with store.atomically():
         changes[COLUMN_HISTORY.name], changes[TABLE_HISTORY.name], *_ = run_together(
             store.spark,
-            lambda: history.merge_history(store, COLUMN_HISTORY, _staged(store, STAGED_COLUMNS)),
-            lambda: history.merge_history(store, TABLE_HISTORY, _staged(store, STAGED_TABLES)),
+            lambda: history.merge_history(store, COLUMN_HISTORY, staged(STAGED_COLUMNS)),
+            lambda: history.merge_history(store, TABLE_HISTORY, staged(STAGED_TABLES)),
             lambda: merge_current_state(store),
             lambda: history.record_applied(store, scans),
         )
         changes |= {table.name: store.read(table.changes) for table in (DATABASES, TABLES, COLUMNS)}
         changes[SERVERS] = current.server_changes(store.read(SERVERS))
         store.write({AUDIT_TRAIL: append(current.count_changes(scans, changes, _AUDITED_COUNTS))})
-
-
-def _staged(store: TableStore, table: str) -> Snapshots:
-    return Snapshots(DATABASE_SCANS, store.read(_DATABASE_CALENDAR), store.read(table))

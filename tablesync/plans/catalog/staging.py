@@ -4,25 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablesync.operators.snapshots import COUNT, NUMBER, Snapshots
 from tablesync.plans.catalog import inventory
-from tablesync.plans.catalog.raw import DATABASE, SCAN, RawCatalog
+from tablesync.plans.catalog.raw import DATABASE, SCAN, SERVER, RawCatalog
 from tablesync.sources.store import TableStore
 
 STAGED_DATABASES, STAGED_TABLES, STAGED_COLUMNS = "dim_database", "dim_table", "dim_column"
 
+_SNAPSHOT = f"row_data_source string, {NUMBER} bigint, {COUNT} bigint"
 SCHEMAS = {
-    STAGED_DATABASES: """
+    STAGED_DATABASES: f"""
         scan_id bigint, scanned_at timestamp_ntz, server_name string, database_name string,
-        database_create_date date, change_tracking_enabled string, row_data_source string""",
-    STAGED_TABLES: """
+        database_create_date date, change_tracking_enabled string, {_SNAPSHOT}""",
+    STAGED_TABLES: f"""
         server_name string, database_name string, scanned_at timestamp_ntz, table_schema string,
         table_name string, table_type string, has_identity string, has_primary_key string,
-        row_data_source string""",
-    STAGED_COLUMNS: """
+        {_SNAPSHOT}""",
+    STAGED_COLUMNS: f"""
         server_name string, database_name string, scanned_at timestamp_ntz, table_schema string,
         table_name string, column_name string, ordinal_position int, is_nullable string,
-        data_type string, char_max_length int, primary_key string, row_data_source string""",
+        data_type string, char_max_length int, primary_key string, {_SNAPSHOT}""",
 }
+_SERVER_CALENDAR, _DATABASE_CALENDAR = "staged_server_calendar", "staged_database_calendar"
 
 
 def empty_staging(store: TableStore) -> None:
@@ -33,18 +36,27 @@ def empty_staging(store: TableStore) -> None:
 def load_staging(store: TableStore, catalog: RawCatalog, keep_copies: bool = False) -> None:
     """Empty the staging tables and fill them with the scans of ``catalog``, as one step.
 
-    ``keep_copies`` leaves repeated column rows to the merges, which fold them at no extra cost.
+    ``keep_copies`` leaves repeated column rows to the merges, which saves a shuffle.
     """
-    inventories = {
-        STAGED_DATABASES: inventory.databases(catalog.scans),
-        STAGED_TABLES: inventory.tables(catalog),
-        STAGED_COLUMNS: inventory.columns(catalog, keep_copies),
+    databases = inventory.database_snapshots(catalog.scans)
+    columns = inventory.column_snapshots(catalog)
+    contents = {
+        STAGED_COLUMNS: columns.rows if keep_copies else columns.rows.distinct(),
+        STAGED_TABLES: inventory.table_snapshots(catalog).rows,
+        STAGED_DATABASES: databases.rows,
     }
+    typed = {name: rows.to(StructType.fromDDL(SCHEMAS[name])) for name, rows in contents.items()}
+    calendars = {_SERVER_CALENDAR: databases.calendar, _DATABASE_CALENDAR: columns.calendar}
     with store.atomically():
         empty_staging(store)
-        store.write(
-            {name: rows.to(StructType.fromDDL(SCHEMAS[name])) for name, rows in inventories.items()}
-        )
+        store.write(typed | calendars)
+
+
+def staged_snapshots(store: TableStore, table: str) -> Snapshots:
+    """A staging table as the snapshots that a merge takes."""
+    if table == STAGED_DATABASES:
+        return Snapshots(SERVER, store.read(_SERVER_CALENDAR), store.read(table))
+    return Snapshots(DATABASE, store.read(_DATABASE_CALENDAR), store.read(table))
 
 
 def audit_staging(store: TableStore, expected: DataFrame, all_scans: DataFrame) -> DataFrame:

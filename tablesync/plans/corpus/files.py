@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablesync.functions import paths
 from tablesync.functions.values import timestamp
 from tablesync.operators.joins import look_up
-from tablesync.operators.keys import latest_times
+from tablesync.operators.keys import latest_times, other_columns
 from tablesync.sources.folders import scan_folder
 
 REPOS_FOLDER = "C:\\repos\\"
@@ -53,16 +53,11 @@ def current_files(listings: DataFrame) -> DataFrame:
 
 def file_records(listings: DataFrame, repos_folder: str = REPOS_FOLDER) -> DataFrame:
     """One staging record per scan and code file; ``full_name`` is the path below the folder."""
-    return (
-        code_files(listings)
-        .dropDuplicates(SCANNED_FILE)
-        .select(
-            *SCANNED_FILE,
-            F.replace("path", F.lit(repos_folder)).alias("full_name"),
-            paths.base_name("path").alias("base_name"),
-            paths.extension("path").alias("extension"),
-            "last_write_time",
-            "length",
-            "contents",
-        )
-    )
+    names = {
+        "full_name": F.replace("path", F.lit(repos_folder)),
+        "base_name": paths.base_name("path"),
+        "extension": paths.extension("path"),
+    }
+    passed_on = other_columns(listings, [*SCANNED_FILE, "encoding"])
+    once = code_files(listings).dropDuplicates(SCANNED_FILE)
+    return once.withColumns(names).select(*SCANNED_FILE, *names, *passed_on)

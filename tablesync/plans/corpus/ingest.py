@@ -6,9 +6,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.operators.keys import latest_times, newer_than
+from tablesync.operators.keys import newer_than
 from tablesync.operators.merge import MergeSpec, filter_scope, replace_where
-from tablesync.operators.snapshots import Series, Snapshots, snapshot_changes
+from tablesync.operators.snapshots import (
+    COUNT,
+    NUMBER,
+    Snapshots,
+    number_snapshots,
+    snapshot_changes,
+)
 from tablesync.plans.corpus.cells import is_code, parse_cells
 from tablesync.plans.corpus.files import FILE, REPO, REPO_SCAN, file_records, is_notebook
 from tablesync.sources.store import Slice, TableStore, append
@@ -20,9 +26,9 @@ INGESTED_SCANS, FILES, FILE_CHANGES = "ingested_repo_scans", "files", "file_chan
 NOTEBOOK_CELLS, SQL_FILE_CELLS = "notebook_cells", "sql_file_cells"
 LAST_INGEST = "last ingest"
 
+_STAGED_CALENDAR = "staged_repo_calendar"
 # Only hashes go through the merge; the texts are fetched afterwards for the files that changed.
 _SPEC = MergeSpec(FILE, ["contents_sha256"])
-_REPO_SCANS = Series(REPO, ["scanned_at"])
 
 
 def ingest_files(store: TableStore, listings: DataFrame, parse: bool = True) -> DataFrame:
@@ -32,30 +38,9 @@ def ingest_files(store: TableStore, listings: DataFrame, parse: bool = True) ->
     that it lacks. With ``parse=False`` the store keeps the registry alone, without cells.
     """
     started = datetime.now(UTC)
-    scans = listings.select(*REPO_SCAN).distinct()
-    scans = newer_than(scans, store.read(INGESTED_SCANS, scans.schema), REPO, "scanned_at")
     with store.atomically():
-        store.write(
-            {
-                STAGED_FILES: with_hashes(file_records(filter_scope(listings, scans))),
-                STAGED_SCANS: _REPO_SCANS.calendar(scans),
-                INGESTED_SCANS: append(scans),
-            }
-        )
-        calendar, staged = store.read(STAGED_SCANS), store.read(STAGED_FILES)
-
-        part = repo_slice(store, calendar)
-        registry = part.read(FILES, staged.withColumnRenamed("scanned_at", "changed_at").schema)
-        changes = snapshot_changes(Snapshots(_REPO_SCANS, calendar, staged), _SPEC, registry)
-        changes = changes.select("key.repo_name", "scanned_at", "key.path", "action")
-        changes = store.save(FILE_CHANGES, changes)
-
-        # A file whose last change is a delete is not in that scan, and so is not among these.
-        written = filter_scope(staged, latest_times(changes, FILE, "scanned_at"))
-        written = written.withColumnRenamed("scanned_at", "changed_at")
-        changed = changes.select(*FILE)
-        cells = replaced_cells(part, written, changed) if parse else {}
-        part.write({FILES: replace_where(registry, written, changed), **cells})
+        staged = _stage(store, listings)
+        changes = _merge_staged(store, staged, parse)
         store.progress[LAST_INGEST] = _timing(started, datetime.now(UTC))
     logger.info("Ingested files into %s: %s", store.root, store.progress[LAST_INGEST])
     return changes
@@ -105,6 +90,38 @@ def registered_files(store: TableStore) -> DataFrame:
     return store.read(FILES).join(counts, FILE, "left").fillna(without_cells)
 
 
+def _stage(store: TableStore, listings: DataFrame) -> Snapshots:
+    """Replace whatever staging holds with the notebooks and SQL files of the new scans."""
+    scans = listings.select(*REPO_SCAN).distinct()
+    scans = newer_than(scans, store.read(INGESTED_SCANS, scans.schema), REPO, "scanned_at")
+    scans = store.save(STAGED_SCANS, scans)
+    new = number_snapshots(scans, listings, REPO, ["scanned_at"])
+    store.write(
+        {
+            STAGED_FILES: with_hashes(file_records(new.rows)),
+            _STAGED_CALENDAR: new.calendar,
+            INGESTED_SCANS: append(scans),
+        }
+    )
+    return Snapshots(REPO, store.read(_STAGED_CALENDAR), store.read(STAGED_FILES))
+
+
+def _merge_staged(store: TableStore, staged: Snapshots, parse: bool) -> DataFrame:
+    part = repo_slice(store, staged.calendar)
+    versions = staged.rows.drop(NUMBER, COUNT).withColumnRenamed("scanned_at", "changed_at")
+    registry = part.read(FILES, versions.schema)
+    changes = snapshot_changes(staged, _SPEC, registry)
+    changes = changes.select("key.repo_name", "scanned_at", "key.path", "action")
+    changes = store.save(FILE_CHANGES, changes)
+
+    # A file whose last change is a delete is not in that scan, and so is not written.
+    last_changes = changes.groupBy(*FILE).agg(F.max("scanned_at").alias("changed_at"))
+    written, outdated = filter_scope(versions, last_changes), changes.select(*FILE)
+    cells = replaced_cells(part, written, outdated) if parse else {}
+    part.write({FILES: replace_where(registry, written, outdated), **cells})
+    return changes
+
+
 def _timing(started: datetime, ended: datetime) -> dict:
     return {
         "started": started.isoformat(),

@@ -72,8 +72,8 @@ def test_query_matches_its_sql(query_results, data_dir, query, sql, capsys):
     ],
     ids=["tables", "columns", "customers"],
 )
-def test_history_has_the_right_versions_under_unique_keys(spark, data_dir, query, key, sql):
-    history = query(spark, data_dir)
+def test_history_has_the_right_versions_under_unique_keys(query_results, data_dir, query, key, sql):
+    history, _ = query_results[query].result()
     assert_matches_sql(history.drop(key), data_dir, sql)
     keys, rows = history.agg(F.count_distinct(key), F.count("*")).first()
     assert keys == rows
@@ -87,8 +87,8 @@ def test_history_has_the_right_versions_under_unique_keys(spark, data_dir, query
     ],
     ids=["databases", "tables"],
 )
-def test_backup_manifest_has_the_sizes_of_the_source(spark, data_dir, query, sql):
-    manifest = query(spark, data_dir)
+def test_backup_manifest_has_the_sizes_of_the_source(query_results, data_dir, query, sql):
+    manifest, _ = query_results[query].result()
     assert_matches_sql(manifest.where("checksum IS NOT NULL").drop("checksum"), data_dir, sql)
 
 

@@ -7,11 +7,10 @@ import pytest
 
 from tablesync.operators.changes import apply_changes
 from tablesync.operators.merge import MergeSpec
-from tablesync.operators.snapshots import NUMBER, Series, Snapshots, snapshot_changes
+from tablesync.operators.snapshots import NUMBER, number_snapshots, snapshot_changes
 from tablesync.sources.scratch import materialize
 from tests.support import bag, table
 
-SERIES = Series(["region"], ["taken_at"])
 STATE = "region string, name string, size int, kind string, since timestamp_ntz"
 START = datetime(2024, 1, 1)
 
@@ -25,7 +24,7 @@ def as_snapshots(spark, series):
     taken = table(spark, "region string, taken_at timestamp_ntz", [entry[:2] for entry in series])
     rows = [(region, time, *row) for region, time, rows in series for row in rows]
     schema = "region string, taken_at timestamp_ntz, name string, size int, kind string"
-    return Snapshots(SERIES, SERIES.calendar(taken), table(spark, schema, rows))
+    return number_snapshots(taken, table(spark, schema, rows), ["region"], ["taken_at"])
 
 
 def random_series(random):
