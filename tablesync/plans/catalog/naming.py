@@ -23,6 +23,8 @@ ACCURACY = "held-out accuracy"
 
 # A whole name overrules its ending only on the evidence of this many columns of one type.
 _MIN_SUPPORT_FOR_NAME = 5
+# An ending such as _2 or _v2 says nothing about the type; the word before it does.
+_VERSION_SUFFIX = r"_v?[0-9]+\z"
 
 
 def typed_columns(catalog: RawCatalog) -> DataFrame:
@@ -75,4 +77,5 @@ def train_and_suggest(store: TableStore, catalog: RawCatalog, cutoff: datetime)
 
 def _clues() -> dict[str, Column]:
     name = F.lower("column_name")
-    return {"name": name, "ending": F.substring_index(name, "_", -1), "any": F.lit("")}
+    stem = F.regexp_replace(name, _VERSION_SUFFIX, "")
+    return {"name": name, "ending": F.substring_index(stem, "_", -1), "any": F.lit("")}

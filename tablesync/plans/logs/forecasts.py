@@ -23,6 +23,7 @@ HELD_OUT_ERROR = "held-out error"
 
 # How many runs' worth of weight the overall failure share may get in a project's own.
 _PRIOR_WEIGHTS = (0.5, 1, 2, 3, 5, 8, 13, 20, 50, 100)
+_ERROR_TOLERANCE = 0.01
 
 
 def fit_time_model(store: TableStore, timed: DataFrame) -> None:
@@ -86,7 +87,8 @@ def evaluate_time_model(store: TableStore, log: DataFrame, cutoff: datetime) ->
 def fit_risk_model(store: TableStore, runs: DataFrame) -> None:
     """Store each project's failure share, drawn towards the overall share the fewer runs it has.
 
-    The strength of that pull is the one with the least leave-one-out error on the training runs.
+    The pull is the strongest whose leave-one-out error on the training runs is close to the least.
+    The very least error would follow the noise in those runs.
     """
     counts = runs.groupBy("project_id").agg(
         F.count("*").alias("runs"), F.count_if("failed").alias("failures")
@@ -101,8 +103,9 @@ def fit_risk_model(store: TableStore, runs: DataFrame) -> None:
             if_not = _risk(failures, others, overall["share"], weight)
             return F.sum(failures * (1 - if_failed) ** 2 + (F.col("runs") - failures) * if_not**2)
 
-        errors = counts.agg(*[error(weight) for weight in _PRIOR_WEIGHTS]).first()
-        _, weight = min(zip([total or 0.0 for total in errors], _PRIOR_WEIGHTS))
+        errors = [total or 0 for total in counts.agg(*map(error, _PRIOR_WEIGHTS)).first()]
+        good_enough = min(errors) * (1 + _ERROR_TOLERANCE)
+        weight = max(w for w, total in zip(_PRIOR_WEIGHTS, errors) if total <= good_enough)
         store.progress[RISK_MODEL] = {**overall, "weight": weight}
 
 
