@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.values import any_null, refuse
+from tablesync.functions.values import any_null, refuse, timestamp
 from tablesync.operators.joins import look_up
 
 NULL_KEY = "The source has a null key"
@@ -55,6 +55,16 @@ def newer_than(rows: DataFrame, known: DataFrame, keys: Sequence[str], time: str
     return rows.join(newest, is_known, "left_anti")
 
 
+def since_earliest(rows: DataFrame, time: str) -> Column:
+    """A filter for times from the earliest in ``rows`` on; if there is none, nothing passes.
+
+    Unlike a join with ``rows``, it drops the rows of earlier loads before they are shuffled, and
+    skips their folders if a table is partitioned by that time.
+    """
+    earliest = rows.agg(F.min(time)).first()[0]
+    return F.lit(False) if earliest is None else F.col(time) >= timestamp(earliest)
+
+
 def one_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fold copies of a row into one, and fail on a null key or on different rows for one key."""
     key, values = F.struct(*keys), F.struct(*other_columns(rows, keys))

@@ -121,13 +121,13 @@ def copy_backup(source: TableStore, target: TableStore, name: str) -> DataFrame:
         return comparison
 
     pieces = Slice(target, piece, wrong).names if is_alike and layout.units else None
-    is_copied = F.lit(True) if pieces is None else piece.isin(pieces)
     with target.atomically():
         rows = complete.read(table, pieces=pieces)
         target.write({table: Write(rows, piece, replaces=pieces, rebalance=False)})
-        copied = _describe(name, target.read(table, pieces=pieces), layout)
-        found = target.save(_manifest(name), replace_where(expected, copied, is_copied))
-        _require_same(expected, found, layout)
+        found = _describe(name, target.read(table, pieces=pieces), layout)
+        if pieces is not None:
+            found = replace_where(expected, found, piece.isin(pieces))
+        _require_same(expected, target.save(_manifest(name), found), layout)
         target.progress.setdefault(_LAYOUTS, {})[name] = asdict(layout)
     return comparison
 

@@ -19,7 +19,7 @@ from tablesync.operators.dimension import (
     versions_of,
 )
 from tablesync.operators.joins import look_up
-from tablesync.operators.keys import latest_times
+from tablesync.operators.keys import latest_times, since_earliest
 from tablesync.operators.merge import delete_where, filter_scope
 from tablesync.operators.ordering import with_totals_before
 from tablesync.operators.snapshots import Snapshots, snapshot_changes
@@ -100,10 +100,11 @@ def load_history(store: TableStore, history: History, catalog: RawCatalog) -> Da
     overtaken = overtaken_scans(store, scans).first()
     if overtaken:
         raise ValueError(f"A newer scan of this database was applied already: {overtaken}")
+    snapshots = history.snapshots(unread_part(store, catalog, scans).with_scans(scans))
     with store.atomically():
         changes, _ = run_together(
             store.spark,
-            lambda: merge_history(store, history, history.snapshots(catalog.with_scans(scans))),
+            lambda: merge_history(store, history, snapshots),
             lambda: record_applied(store, scans),
         )
     return changes
@@ -141,6 +142,15 @@ def unapplied_scans(store: TableStore, scans: DataFrame) -> DataFrame:
     return scans.join(store.read(APPLIED_SCANS, _APPLIED_SCANS_SCHEMA), SCAN, "left_anti")
 
 
+def unread_part(store: TableStore, catalog: RawCatalog, new_scans: DataFrame) -> RawCatalog:
+    """Leave out the rows that are older than both the new scans and the last applied scan."""
+    if APPLIED_SCANS not in store:
+        return catalog
+    last_applied = latest_times(store.read(APPLIED_SCANS), [], "scanned_at")
+    times = last_applied.union(new_scans.select("scanned_at"))
+    return catalog.where(since_earliest(times, "scanned_at"))
+
+
 def overtaken_scans(store: TableStore, scans: DataFrame) -> DataFrame:
     """The unseen scans that are older than one that was applied to their database."""
     applied = latest_times(store.read(APPLIED_SCANS, _APPLIED_SCANS_SCHEMA), DATABASE, "scanned_at")

@@ -62,7 +62,7 @@ class RawCatalog:
         return number_snapshots(taken, rows.where(~lacks_a_name(rows)), DATABASE, ["scanned_at"])
 
     def where(self, condition: Column) -> "RawCatalog":
-        """Filter all five tables by server, database or scan time; the filter reaches the files."""
+        """Filter all five tables by server, database or scan time, before any join."""
         return RawCatalog(*[getattr(self, field.name).where(condition) for field in fields(self)])
 
     def with_scans(self, scans: DataFrame) -> "RawCatalog":

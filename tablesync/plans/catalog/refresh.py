@@ -70,10 +70,11 @@ def stage_load(store: TableStore, catalog: RawCatalog) -> None:
         raise RuntimeError("The previous load must be finished before another is staged")
     with store.atomically(complete=False):
         scans = store.save(STAGED_SCANS, history.unapplied_scans(store, catalog.scans))
+        unread = history.unread_part(store, catalog, scans)
         run_together(
             store.spark,
-            lambda: staging.load_staging(store, catalog.with_scans(scans), keep_copies=True),
-            lambda: store.write({QUARANTINE: unusable_rows(catalog)}),
+            lambda: staging.load_staging(store, unread.with_scans(scans), keep_copies=True),
+            lambda: store.write({QUARANTINE: unusable_rows(unread)}),
         )
         store.progress[_CURRENT_STATE_MERGED] = False
 

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.operators.keys import newer_than
+from tablesync.operators.keys import newer_than, since_earliest
 from tablesync.operators.merge import MergeSpec, filter_scope, replace_where
 from tablesync.operators.snapshots import (
     COUNT,
@@ -95,7 +95,8 @@ def _stage(store: TableStore, listings: DataFrame) -> Snapshots:
     scans = listings.select(*REPO_SCAN).distinct()
     scans = newer_than(scans, store.read(INGESTED_SCANS, scans.schema), REPO, "scanned_at")
     scans = store.save(STAGED_SCANS, scans)
-    new = number_snapshots(scans, listings, REPO, ["scanned_at"])
+    recent = listings.where(since_earliest(scans, "scanned_at"))
+    new = number_snapshots(scans, recent, REPO, ["scanned_at"])
     store.write(
         {
             STAGED_FILES: with_hashes(file_records(new.rows)),

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.values import timestamp
-from tablesync.operators.keys import latest_times, newer_than
+from tablesync.operators.keys import latest_times, newer_than, since_earliest
 from tablesync.operators.merge import replace_where
 from tablesync.plans.catalog import inventory
 from tablesync.plans.catalog.inventory import TABLE_ATTRIBUTES
@@ -28,16 +27,13 @@ _DEFINITION = ["ordinal_position", "is_nullable", "data_type", "character_maximu
 def refresh_tables(store: TableStore, scans: DataFrame, data_dir: str) -> None:
     """Replace the stored tables of each database for which the batch has a newer scan.
 
-    The scans' rows lie in ``data_dir``. It is listed anew for every batch, and only rows within
-    the batch's time range are read.
+    The scans' rows lie in ``data_dir``, which is listed anew for every batch.
     """
     part, arrived = database_slice(store, scans), latest_times(scans, DATABASE, "scanned_at")
     applied = part.read(LATEST_SCANS, arrived.schema)
     newer = store.save(_BATCH_SCANS, newer_than(arrived, applied, DATABASE, "scanned_at"))
-    bounds = newer.agg(F.min("scanned_at"), F.max("scanned_at")).first()
-    in_range = F.col("scanned_at").between(*map(timestamp, bounds)) if all(bounds) else F.lit(False)
-
-    catalog = RawCatalog.read(store.spark, data_dir).where(in_range).with_scans(newer)
+    catalog = RawCatalog.read(store.spark, data_dir).with_scans(newer)
+    catalog = catalog.where(since_earliest(newer, "scanned_at"))
     tables = inventory.tables(catalog).select(*TABLE, *TABLE_ATTRIBUTES, "scanned_at")
     stored, refreshed = part.read(CURRENT_TABLES, tables.schema), newer.select(*DATABASE)
     part.write(

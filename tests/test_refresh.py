@@ -97,3 +97,10 @@ def test_database_filter_and_projection_reach_the_files(spark, sample_dir, capsy
     scans = [node for node in capsys.readouterr().out.split("\n\n") if "PushedFilters" in node]
     assert scans
     assert all("EqualTo(database_name,sales)" in scan and "data_type" not in scan for scan in scans)
+
+
+def test_later_load_leaves_out_the_rows_of_earlier_ones(spark, store):
+    catalog = scanned(spark, *FIRST, LATE, SECOND)
+    history.record_applied(store, catalog.scans.where("day(scanned_at) < 9"))
+    unread = history.unread_part(store, catalog, history.unapplied_scans(store, catalog.scans))
+    assert {row.scanned_at.day for row in unread.columns.collect()} == {5, 9}
