@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tablesync.functions.values import quoted
 
 _KEY = "_lookup_key"
 
@@ -18,6 +19,7 @@ def look_up(
     aggregation before or after the join shares its partitioning. Joining on a packed copy of the
     keys rules that out. As in a plain join, a null key matches nothing.
     """
-    key = F.struct(*keys)
-    packed = lookup.dropna(subset=list(keys)).withColumn(_KEY, key).drop(*keys)
-    return rows.withColumn(_KEY, key).join(packed, _KEY, how).drop(_KEY)
+    names = ", ".join(map(quoted, keys))
+    key = f"struct({names}) AS {_KEY}"
+    packed = lookup.dropna(subset=list(keys)).selectExpr(key, f"* EXCEPT ({names})")
+    return rows.selectExpr("*", key).join(packed, _KEY, how).drop(_KEY)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.json_values import parse_document, string_at
 from tablesync.functions.paths import base_name
+from tablesync.functions.values import quoted
 from tablesync.plans.corpus.files import FILE, current_files, is_notebook
 
 CELL = [*FILE, "cell_index"]
@@ -36,18 +37,17 @@ def parse_cells(files: DataFrame, settings_key: str = SETTINGS_KEY) -> DataFrame
 
     A code cell is named by its settings, else by the last heading above it, else after its file.
     """
-    lines = F.try_variant_get("cell", "$.source", "array<string>")
-    source = F.coalesce("body", F.array_join(lines, ""), string_at("cell", "$.source"), F.lit(""))
-    metadata = F.coalesce("header", F.try_variant_get("cell", "$.metadata", "variant"))
+    lines = F.array_join(F.try_variant_get("cell.source", "$", "array<string>"), "")
+    text = F.try_variant_get("cell.source", "$", "string")
     fields = {
         "cell_index": F.coalesce("cell_index", F.lit(0)),
-        "cell_type": F.when(F.isnull("body"), string_at("cell", "$.cell_type")).otherwise("code"),
-        "source": source,
-        "job": F.try_variant_get(metadata, f"$['{settings_key}']", "variant"),
+        "cell_type": F.when(F.isnull("body"), F.col("cell.cell_type")).otherwise("code"),
+        "source": F.coalesce("body", lines, text, F.lit("")),
+        "job": F.coalesce("header", "cell.metadata")[settings_key],
     }
     each_cell = F.posexplode_outer("cells").alias("cell_index", "cell")
     cells = (
-        _taken_apart(files)
+        _taken_apart(files, settings_key)
         .select(*FILE, "parse_error", "header", "body", each_cell)
         .dropna(how="all", subset=["cell_index", "body", "parse_error"])
         .withColumns(fields)
@@ -102,7 +102,7 @@ def setting_problems(cells: DataFrame) -> DataFrame:
     )
 
 
-def _taken_apart(files: DataFrame) -> DataFrame:
+def _taken_apart(files: DataFrame, settings_key: str) -> DataFrame:
     """Add a notebook's ``cells``, or a SQL file's ``header`` and ``body``, or a ``parse_error``.
 
     Only a comment at the very start that opens with a brace is a header; any other comment may be
@@ -113,9 +113,12 @@ def _taken_apart(files: DataFrame) -> DataFrame:
     has_header = ~is_notebook() & text.rlike(_HEADER_START)
     json_text = F.when(is_notebook(), text).otherwise(F.substring(text, 3, header_end - 3))
     body = F.btrim(F.coalesce(F.substr(text, header_end + 2), text), F.lit(_LINE_SPACE))
+    # Only the needed fields are taken, which leaves a notebook's bulky outputs behind.
+    metadata_type = f"struct<{quoted(settings_key)}: variant>"
+    cells_type = f"array<struct<cell_type: string, source: variant, metadata: {metadata_type}>>"
     parts = {
-        "cells": F.when(is_notebook(), F.try_variant_get("document", "$.cells", "array<variant>")),
-        "header": F.when(~is_notebook(), F.col("document")),
+        "cells": F.when(is_notebook(), F.try_variant_get("document", "$.cells", cells_type)),
+        "header": F.when(~is_notebook(), F.try_variant_get("document", "$", metadata_type)),
         "body": F.when(~is_notebook(), body),
     }
     parse_error = (

@@ -59,7 +59,8 @@ def test_cells_are_named_and_keep_unknown_settings(spark):
     notebook = [
         {"cell_type": "code"},
         {"cell_type": "markdown", "source": ["# First\n", "##  Second \r\n", "#no"]},
-        {"cell_type": "raw", "source": "# not a heading"},
+        {"cell_type": "raw", "source": "# not a heading", "metadata": "not an object"},
+        "not a cell",
         {"cell_type": "code", "source": "# comment", "metadata": {"jobmeta": {"retries": [1, 2]}}},
         {"cell_type": "code", "source": ["a", "b"], "metadata": {"jobmeta": {"cell_name": "Own"}}},
     ]
