@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.checksum import checksum
-from tablesync.operators.joins import look_up
+from tablesync.operators.joins import fan_out, look_up
 from tablesync.operators.keys import last_per_key
 from tablesync.sources.scratch import materialize_measured
 
@@ -49,7 +49,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         extensions, stride = (paths, depth) if measured["deepest"] <= edge_count else (steps, 1)
         frontier = found.where(F.col("hops") == depth).selectExpr("source", "target AS via")
         longer = (
-            frontier.join(extensions.withColumnRenamed("source", "via"), "via")
+            fan_out(frontier, extensions.withColumnRenamed("source", "via"), ["via"])
             .groupBy("source", "target")
             .agg((F.min("hops") + depth).alias("hops"))
             .join(paths, ["source", "target"], "left_anti")

@@ -1,8 +1,9 @@
-"""A join for tables in which one key may hold a large share of the rows."""
+"""Joins for tables in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablesync.functions.values import quoted
 
@@ -23,3 +24,26 @@ def look_up(
     key = f"struct({names}) AS {_KEY}"
     packed = lookup.dropna(subset=list(keys)).selectExpr(key, f"* EXCEPT ({names})")
     return rows.selectExpr("*", key).join(packed, _KEY, how).drop(_KEY)
+
+
+def fan_out(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_share: int = 100,
+) -> DataFrame:
+    """An inner or left join whose result, for a hot key, is far larger than its inputs.
+
+    Adaptive execution goes by input size and would leave such a key to one task. Here each key's
+    ``rows`` are salted into as many shares as their number calls for, and its rows in ``other``
+    are copied to each share. A key with few rows has one share, and nothing of it is copied.
+    """
+    shares = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_share).alias("_share"))
+    own_share = F.pmod(F.xxhash64(*rows.columns), "_share")
+    salted = look_up(rows, shares, keys, "left").withColumn("_share", own_share)
+    every_share = F.explode(F.sequence(F.lit(0), F.col("_share") - 1))
+    copied = look_up(other, shares, keys).withColumn("_share", every_share)
+    # Coalescing partitions or broadcasting a side, both by input size, would undo the spreading.
+    spread = salted.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys, "_share")
+    return spread.join(copied.hint("merge"), [*keys, "_share"], how).drop("_share")

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.operators.joins import look_up
+from tablesync.operators.joins import fan_out, look_up
 from tablesync.sources.scratch import materialize
 
 
@@ -44,10 +44,9 @@ def similar_sets(sets: DataFrame, scope: Sequence[str], threshold: float) -> Dat
         .where("count > 1")
         .selectExpr(*scope, "set_id AS set_a", "set_id AS set_b", "1D AS similarity")
     )
+    half_pairs = materialize(similar.unionByName(equal).join(side(owned, "owner", "a"), "set_a"))
     return (
-        similar.unionByName(equal)
-        .join(side(owned, "owner", "a"), "set_a")
-        .join(side(owned, "owner", "b"), "set_b")
+        fan_out(half_pairs, side(owned, "owner", "b"), ["set_b"])
         .where("set_a != set_b OR owner_a < owner_b")
         .withColumns(
             {"owner_a": F.least("owner_a", "owner_b"), "owner_b": F.greatest("owner_a", "owner_b")}
@@ -66,10 +65,12 @@ def _candidates(sets: DataFrame, scope: Sequence[str], threshold: Decimal) -> Da
         look_up(items, uses, [*scope, "item"])
         .groupBy(*scope, "set_id")
         .agg(F.sort_array(F.collect_list(F.struct("uses", "item"))).alias("ranked"))
-        .selectExpr(*scope, "set_id", "size(ranked) AS size", "posexplode(ranked) AS (rank, entry)")
+        .withColumn("size", F.size("ranked"))
+        .selectExpr(*scope, "set_id", "size", "posexplode(ranked) AS (rank, entry)")
         .where("entry.uses > 1")
         .selectExpr(*scope, "entry.item", "set_id", "size", "size - rank AS remaining")
         .where(f"remaining >= {threshold} * size")
+        .transform(materialize)
     )
 
     def side(suffix: str) -> DataFrame:
@@ -79,7 +80,7 @@ def _candidates(sets: DataFrame, scope: Sequence[str], threshold: Decimal) -> Da
     return (
         side("a")
         .where(f"remaining_a * {1 + threshold} >= {2 * threshold} * size_a")
-        .join(side("b"), [*scope, "item"])
+        .transform(fan_out, side("b"), [*scope, "item"])
         .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
         .where(
             f"least(remaining_a, remaining_b) * {1 + threshold} >= {threshold} * (size_a + size_b)"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.values import fold_name, stacked
+from tablesync.operators.joins import fan_out
 from tablesync.operators.merge import DELETE, INSERT, UPDATE, MergeSpec, action_counts
 from tablesync.operators.snapshots import NUMBER, snapshot_changes
 from tablesync.plans.catalog.raw import (
@@ -100,7 +101,7 @@ def rename_candidates(catalog: RawCatalog) -> DataFrame:
         return moves.where(F.col("action") == action).withColumnRenamed("column_name", name)
 
     # Structs compare their null fields as equal, which is what the lengths need.
-    pairs = side(DELETE, "old_name").join(side(INSERT, "new_name"), [*SCANNED_TABLE, "shape"])
+    pairs = fan_out(side(DELETE, "old_name"), side(INSERT, "new_name"), [*SCANNED_TABLE, "shape"])
     respelt = (fold_name("old_name") == fold_name("new_name")).alias("respelt")
     return pairs.select(
         *TABLE, "scanned_at", "old_name", "new_name", "shape.ordinal_position", respelt

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions import placeholders
 from tablesync.operators.graph import count_members
-from tablesync.operators.joins import look_up
+from tablesync.operators.joins import fan_out, look_up
 from tablesync.operators.merge import filter_scope
 from tablesync.plans.projects.objects import (
     CONNECTION,
@@ -66,7 +66,7 @@ def with_other_projects(objects: DataFrame, saves: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("project_name")).alias("users"))
     )
     others = "coalesce(array_remove(users, project_name), array()) AS other_projects"
-    return look_up(objects, users, OBJECT, "left").selectExpr(*objects.columns, others)
+    return fan_out(objects, users, OBJECT, "left").selectExpr(*objects.columns, others)
 
 
 def impact_counts(objects: DataFrame, saves: DataFrame) -> DataFrame:

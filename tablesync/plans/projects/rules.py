@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.values import ordered_list, whole_number
 from tablesync.operators.graph import shortest_paths
-from tablesync.operators.joins import look_up
+from tablesync.operators.joins import fan_out
 from tablesync.operators.merge import filter_scope, replace_where
 
 
@@ -78,7 +78,7 @@ def rebuild_exclusions(
         "is_new": F.lit(True),
     }
     stored = rules.withColumn("is_new", F.lit(False))
-    new = look_up(members, lists, ["site_id"]).withColumns(values).select(*stored.columns)
+    new = fan_out(members, lists, ["site_id"]).withColumns(values).select(*stored.columns)
     outdated = members.select("project_id", "rule_id")
     return RuleRebuild(replace_where(stored, new, outdated), filter_scope(rules, outdated))
 

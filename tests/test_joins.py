@@ -1,9 +1,9 @@
-"""A lookup equals a plain join, and its hot key is split when nothing can be broadcast."""
+"""The joins for hot keys equal plain joins, and do spread a hot key over several tasks."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablesync.operators.joins import look_up
+from tablesync.operators.joins import fan_out, look_up
 from tests.support import bag, table
 
 
@@ -27,3 +27,13 @@ def test_hot_key_is_split_between_two_aggregations(spark, capsys):
     assert result.toArrow().num_rows == 50_000
     result.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_fan_out_spreads_a_small_key_with_a_large_result(spark, how):
+    rows = spark.range(300).selectExpr("if(id < 200, 0, nullif(id % 50, 7)) AS key", "id")
+    other = rows.where("id % 10 = 7").withColumnRenamed("id", "partner")
+    result = fan_out(rows, other, ["key"], how, rows_per_share=10)
+    assert bag(result) == bag(rows.join(other, "key", how))
+    tasks = result.withColumn("task", F.spark_partition_id()).where("key = 0").select("task")
+    assert tasks.distinct().count() >= min(4, spark.sparkContext.defaultParallelism)
