@@ -63,16 +63,23 @@ class DimensionLoad:
     """The outcome of a load.
 
     Attributes:
-        state: The dimension afterwards.
+        settled: The versions that were closed before. No load changes them or need write them.
+        rewritten: All other versions: the open ones, and those that this load closed.
         changes: The change feed, with each ``change_date``, the ``version`` that was written or
             closed, and as ``action`` one of inserted, versioned, overwritten and expired.
         last_key: No surrogate key given out so far is greater than this.
     """
 
-    state: DataFrame
+    settled: DataFrame
+    rewritten: DataFrame
     changes: DataFrame
     last_key: int
 
+    @property
+    def state(self) -> DataFrame:
+        """The whole dimension afterwards."""
+        return self.rewritten.unionByName(self.settled)
+
 
 def is_open() -> Column:
     """True for the version of a key that holds now."""
@@ -122,10 +129,14 @@ def load_changes(
     steps, numbers = materialize_numbered(_version_steps(dimension, changes, spec, time), "_step")
     key = F.coalesce(spec.surrogate_key, F.col("_step") + last_key)
     versions = _as_versions(steps.withColumn(spec.surrogate_key, key), spec)
-    untouched = dimension.join(steps.select("key.*"), list(spec.keys), "left_anti")
+    untouched = dimension.where(is_open()).join(steps.select("key.*"), list(spec.keys), "left_anti")
     applied = steps.where(F.col("action") != _STORED)
-    applied = applied.select(*changes.columns, "change_date", "version")
-    return DimensionLoad(versions.unionByName(untouched), applied, last_key + numbers)
+    return DimensionLoad(
+        settled=dimension.where(~is_open()),
+        rewritten=versions.unionByName(untouched),
+        changes=applied.select(*changes.columns, "change_date", "version"),
+        last_key=last_key + numbers,
+    )
 
 
 def versions_of(changes: DataFrame, spec: Dimension, time: str) -> DataFrame:
@@ -160,11 +171,12 @@ def _version_steps(
 ) -> DataFrame:
     """Line up each changed key's stored versions and changes, and work out what each step does.
 
-    The last step that writes a version is marked ``_is_version`` and holds its final values.
+    The last step that writes a version is marked ``_is_version`` and holds its final values. A
+    version that is closed already takes part without values, for its number and dates alone.
     """
     stored = dimension.select(
         *packed_key(spec.keys),
-        F.struct(*spec.attributes).alias("after"),
+        F.when(is_open(), F.struct(*spec.attributes)).alias("after"),
         F.lit(_STORED).alias("action"),
         F.col("row_update_date").alias("change_date"),
         spec.surrogate_key,
@@ -212,7 +224,7 @@ def _with_versions(steps: DataFrame, spec: Dimension, in_order: WindowSpec) -> D
 
     return steps.withColumns(
         {
-            "_is_version": (action != EXPIRED) & ~next_action.eqNullSafe(OVERWRITTEN),
+            "_is_version": F.isnotnull("after") & ~next_action.eqNullSafe(OVERWRITTEN),
             spec.surrogate_key: as_stored(spec.surrogate_key),
             "version": (F.coalesce(F.max("version").over(so_far), F.lit(0)) + opened).cast("int"),
             "row_expiration_date": F.coalesce(closed_on, "row_expiration_date", F.lit(END_OF_TIME)),

@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablesync.operators.dimension import (
     END_OF_TIME,
     EXPIRED,
     Dimension,
+    DimensionLoad,
     expire_missing,
     is_open,
     load_changes,
@@ -20,7 +21,7 @@ from tablesync.operators.dimension import (
 )
 from tablesync.operators.joins import look_up
 from tablesync.operators.keys import latest_times, since_earliest
-from tablesync.operators.merge import delete_where, filter_scope
+from tablesync.operators.merge import filter_scope, replace_where
 from tablesync.operators.ordering import with_totals_before
 from tablesync.operators.snapshots import Snapshots, snapshot_changes
 from tablesync.plans.catalog import inventory
@@ -28,12 +29,13 @@ from tablesync.plans.catalog.inventory import COLUMN_ATTRIBUTES, TABLE_ATTRIBUTE
 from tablesync.plans.catalog.raw import COLUMN, DATABASE, SCAN, TABLE, RawCatalog, database_slice
 from tablesync.session import run_together
 from tablesync.sources.scratch import materialize
-from tablesync.sources.store import TableStore, append
+from tablesync.sources.store import TableStore, Write, append
 
 logger = logging.getLogger(__name__)
 
 APPLIED_SCANS = "applied_scans"
 _APPLIED_SCANS_SCHEMA = "server_name string, database_name string, scanned_at timestamp_ntz"
+_CLOSED = "-closed"
 
 
 @dataclass(frozen=True)
@@ -67,29 +69,31 @@ COLUMN_HISTORY = History(
 )
 
 
-def merge_history(
-    store: TableStore, history: History, snapshots: Snapshots, from_scratch: bool = False
-) -> DataFrame:
+def merge_history(store: TableStore, history: History, snapshots: Snapshots) -> DataFrame:
     """Merge snapshots into a stored dimension, expire what they lack, and return the changes.
 
-    With ``from_scratch`` the snapshots replace the whole history of their databases.
+    Closed versions are appended to pieces of their own, so that a load's writes do not grow with
+    the length of the history.
     """
-    part = database_slice(store, snapshots.calendar)
-    stored = part.read(history.name, history.dimension.empty(snapshots.rows).schema)
-    if from_scratch:
-        stored = delete_where(stored, snapshots.calendar.select(*DATABASE))
-    changes = snapshot_changes(snapshots, history.dimension.merge_spec, stored.where(is_open()))
-    # Noting the greatest key saves searching the pieces that this load does not touch.
-    last_key = f"last {history.dimension.surrogate_key}"
-    load = load_changes(
-        stored, changes, history.dimension, "scanned_at", store.progress.get(last_key, 0)
-    )
+    open_pieces = database_slice(store, snapshots.calendar).names_in(history.name)
+    stored = _read_versions(store, history, snapshots, open_pieces)
     with store.atomically():
-        part.write({history.name: load.state})
-        store.progress[last_key] = load.last_key
+        load = _load(store, history.dimension, stored, snapshots)
+        store.write({history.name: Write(load.rewritten, _piece(store), replaces=open_pieces)})
     return load.changes
 
 
+def rebuild_history(store: TableStore, history: History, catalog: RawCatalog) -> None:
+    """Replace the whole stored history of the catalog's databases with that of their scans."""
+    snapshots = history.snapshots(catalog)
+    open_pieces = database_slice(store, catalog.scans).names_in(history.name)
+    stored = _read_versions(store, history, snapshots, open_pieces)
+    with store.atomically():
+        rebuilt = _load(store, history.dimension, stored.limit(0), snapshots).state
+        versions = replace_where(stored, rebuilt, catalog.scans.select(*DATABASE))
+        store.write({history.name: Write(versions, _piece(store), _with_closed(open_pieces))})
+
+
 def load_history(store: TableStore, history: History, catalog: RawCatalog) -> DataFrame:
     """Keep a store that holds one history up to date, and return the changes.
 
@@ -127,13 +131,10 @@ def backfill_late_scans(
     if lost:
         raise ValueError(f"A history cannot be rebuilt without its applied scan {lost}")
     scans = materialize(filter_scope(catalog.scans.select("scan_id", *SCAN), applied.union(late)))
-
-    def rebuild(history: History) -> None:
-        snapshots = history.snapshots(catalog.with_scans(scans))
-        merge_history(store, history, snapshots, from_scratch=True)
-
+    affected = catalog.with_scans(scans)
+    rebuilds = [partial(rebuild_history, store, history, affected) for history in histories]
     with store.atomically():
-        run_together(store.spark, *[partial(rebuild, history) for history in histories])
+        run_together(store.spark, *rebuilds)
         record_applied(store, late)
 
 
@@ -204,3 +205,29 @@ def store_expired(
     store.write({table: rows.observe(counts, F.count_if(EXPIRED).alias(EXPIRED)).drop(EXPIRED)})
     logger.info("Expired %d rows of %s", counts.get[EXPIRED], table)
     return counts.get[EXPIRED]
+
+
+def _piece(store: TableStore) -> Column:
+    return F.concat(store.bucket(*DATABASE), F.when(is_open(), "").otherwise(_CLOSED))
+
+
+def _with_closed(open_pieces: Sequence[str]) -> list[str]:
+    return [*open_pieces, *[piece + _CLOSED for piece in open_pieces]]
+
+
+def _read_versions(
+    store: TableStore, history: History, snapshots: Snapshots, open_pieces: Sequence[str]
+) -> DataFrame:
+    schema = history.dimension.empty(snapshots.rows).schema
+    return store.read(history.name, schema, _with_closed(open_pieces))
+
+
+def _load(
+    store: TableStore, dimension: Dimension, stored: DataFrame, snapshots: Snapshots
+) -> DimensionLoad:
+    # Noting the greatest key saves searching the pieces that this load does not touch.
+    last_key = f"last {dimension.surrogate_key}"
+    changes = snapshot_changes(snapshots, dimension.merge_spec, stored.where(is_open()))
+    load = load_changes(stored, changes, dimension, "scanned_at", store.progress.get(last_key, 0))
+    store.progress[last_key] = load.last_key
+    return load

@@ -269,22 +269,22 @@ class Slice:
         """The names of the pieces, of which there are at most as many as a table has folders."""
         return [row[0] for row in self._load.select(self.piece).distinct().collect()]
 
+    def names_in(self, table: str) -> list[str]:
+        """The pieces to read and replace in a table; none, and no job, on its first load."""
+        return self.names if table in self.store else []
+
     def read(self, table: str, if_absent: StructType | str | None = None) -> DataFrame:
         """Read these pieces of a table, including the rows of keys that the load lacks."""
-        return self.store.read(table, if_absent, self._names_in(table))
+        return self.store.read(table, if_absent, self.names_in(table))
 
     def write(self, tables: Mapping[str, DataFrame | Write], rebalance: bool = True) -> None:
         """Like ``TableStore.write``, but a DataFrame replaces only these pieces of its table."""
         writes = dict(tables)
         for table, rows in tables.items():
             if isinstance(rows, DataFrame):
-                writes[table] = Write(rows, self.piece, self._names_in(table), rebalance)
+                writes[table] = Write(rows, self.piece, self.names_in(table), rebalance)
         self.store.write(writes)
 
-    def _names_in(self, table: str) -> list[str]:
-        # The first load of a table can save the job that finds the names.
-        return self.names if table in self.store else []
-
 
 def _version_file(version: int) -> str:
     return f"{_VERSIONS}/{version:012d}.json"

@@ -104,3 +104,16 @@ def test_later_load_leaves_out_the_rows_of_earlier_ones(spark, store):
     history.record_applied(store, catalog.scans.where("day(scanned_at) < 9"))
     unread = history.unread_part(store, catalog, history.unapplied_scans(store, catalog.scans))
     assert {row.scanned_at.day for row in unread.columns.collect()} == {5, 9}
+
+
+def test_versions_that_were_closed_before_are_not_written_again(spark, store):
+    def closed_versions():
+        rows = store.read(COLUMN_HISTORY.name).where("row_is_current = 'N'")
+        return bag(rows.selectExpr("*", "input_file_name()"))
+
+    history.load_history(store, COLUMN_HISTORY, scanned(spark, *FIRST, LATE))
+    before = closed_versions()
+    history.load_history(store, COLUMN_HISTORY, scanned(spark, SECOND))
+    after = closed_versions()
+    assert before < after
+    assert (before.total(), after.total()) == (1, 3)
