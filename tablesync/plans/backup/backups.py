@@ -113,7 +113,7 @@ def copy_backup(source: TableStore, target: TableStore, name: str) -> DataFrame:
     """
     complete, table = source.published(), _data(name)
     layout, expected = _layout(complete, name), manifest(source, name)
-    held = target.read(table, complete.read(table, pieces=()).schema)
+    held = target.salvage(table, complete.read(table, pieces=()).schema)
     comparison = materialize(_compare(expected, _describe(name, held, layout), layout))
     wrong, piece = comparison.where("state != 'same'"), layout.piece()
     is_alike = table in target and _layout(target, name) == layout

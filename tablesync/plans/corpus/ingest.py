@@ -84,7 +84,7 @@ def registered_files(store: TableStore) -> DataFrame:
     counts = cells.agg(
         F.bool_or("malformed").alias("malformed"),
         F.count("cell_index").alias("cell_count"),
-        F.count_if(F.col("cell_type") == "code").alias("code_cell_count"),
+        F.count_if(is_code()).alias("code_cell_count"),
     )
     without_cells = {"malformed": False, "cell_count": 0, "code_cell_count": 0}
     return store.read(FILES).join(counts, FILE, "left").fillna(without_cells)

@@ -20,12 +20,16 @@ class Folder:
         """The file system and path by which Python code on the executors reaches the folder."""
         return fs.FileSystem.from_uri(self._path.toUri().toASCIIString().replace("s3a:", "s3:", 1))
 
+    def has(self, child: str) -> bool:
+        """True if the folder holds a file or subfolder at this relative path."""
+        return self._files.exists(self._to_path(self._path, child))
+
     def names(self, child: str) -> list[str]:
         """List the entries of a subfolder in name order; a missing subfolder has none."""
-        path = self._to_path(self._path, child)
-        if not self._files.exists(path):
+        if not self.has(child):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(path))
+        entries = self._files.listStatus(self._to_path(self._path, child))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, child: str) -> str:
         """Return the contents of a small UTF-8 file."""
@@ -44,7 +48,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.has(child) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.url}/{child} was written by someone else")
 
     def make_temporary(self, prefix: str) -> str:

@@ -146,6 +146,14 @@ class TableStore:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def salvage(self, table: str, schema: StructType) -> DataFrame:
+        """Read what is left of a table that may be absent, or have lost or corrupt files."""
+        noted = itertools.chain.from_iterable(self._folders(table).values())
+        paths = [f"{self.root}/{path}" for path in noted if self._folder.has(path)]
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(*paths)
+
     def write(self, tables: Mapping[str, DataFrame | Write]) -> None:
         """Write tables side by side and switch to them together. A DataFrame replaces its table."""
         jobs = [

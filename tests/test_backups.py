@@ -1,5 +1,6 @@
 """Checksums, verification, restoring, and repairing a second copy."""
 
+import shutil
 from datetime import datetime
 
 import pytest
@@ -75,6 +76,20 @@ def test_repair_rewrites_only_wrong_units(spark, store, tmp_path):
     assert {row.state for row in backups.copy_backup(store, copy, "notes").collect()} == {"same"}
 
 
+def test_repair_replaces_lost_and_corrupt_files(spark, store, tmp_path):
+    rows = [("lost", "a"), ("corrupt", "a"), ("sound", "a")]
+    copy = TableStore(spark, str(tmp_path / "copy"))
+    backups.back_up(store, {"notes": table(spark, ROWS, rows)}, Layout(["day"]))
+    backups.copy_backup(store, copy, "notes")
+    # This damage is made up for the test.
+    shutil.rmtree(next(tmp_path.glob("copy/**/*=lost~")))
+    next(tmp_path.glob("copy/**/*=corrupt~/*.parquet")).write_bytes(b"no longer a Parquet file")
+
+    states = backups.copy_backup(store, copy, "notes").select("day", "state")
+    assert dict(states.collect()) == {"lost": "missing", "corrupt": "missing", "sound": "same"}
+    assert bag(backups.restore(copy, "notes")) == bag(rows)
+
+
 def test_one_database_is_restored_from_one_folder_of_the_copy(spark, sample_dir, tmp_path):
     scans = read_table(spark, sample_dir, "catalog_scans")
     columns = read_table(spark, sample_dir, "catalog_columns")
