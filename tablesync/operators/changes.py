@@ -59,12 +59,11 @@ def without_null_only_updates(changes: DataFrame, compare: Sequence[str], order:
     in_order = F.col("_changes")
 
     def apply_next(applied: Column, change: Column) -> Column:
-        held = F.coalesce(F.try_element_at(applied, F.lit(-1))["after"], in_order[0]["before"])
+        last_applied = F.try_element_at(applied, F.lit(-1))
+        held = F.when(F.size(applied) > 0, last_applied["after"]).otherwise(in_order[0]["before"])
         noticed = differs(held, change["after"], compare, null_safe=False)
-        effect = F.when(change["action"] == INSERT, change).when(
-            noticed | (change["action"] == DELETE), change.withField("before", held)
-        )
-        return F.array_compact(F.array_append(applied, effect))
+        with_change = F.array_append(applied, change.withField("before", held))
+        return F.when(noticed | (change["action"] != UPDATE), with_change).otherwise(applied)
 
     change = F.struct(order, "action", "before", "after")
     grouped = changes.groupBy(*KEY).agg(F.sort_array(F.collect_list(change)).alias("_changes"))
