@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.values import quoted
 
-_KEY = "_lookup_key"
+_HASH, _KEY = "_lookup_hash", "_lookup_key"
 
 
 def look_up(
@@ -21,9 +21,13 @@ def look_up(
     keys rules that out. As in a plain join, a null key matches nothing.
     """
     names = ", ".join(map(quoted, keys))
-    key = f"struct({names}) AS {_KEY}"
-    packed = lookup.dropna(subset=list(keys)).selectExpr(key, f"* EXCEPT ({names})")
-    return rows.selectExpr("*", key).join(packed, _KEY, how).drop(_KEY)
+    # A leading hash spares a sort most comparisons of texts. Equal values hash alike only within
+    # one type, so it covers just the keys that are plain strings on both sides.
+    common_columns = set(rows.dtypes) & set(lookup.dtypes)
+    texts = [quoted(key) for key in keys if (key, "string") in common_columns]
+    key = [f"xxhash64({', '.join(texts) or 'NULL'}) AS {_HASH}", f"struct({names}) AS {_KEY}"]
+    packed = lookup.dropna(subset=list(keys)).selectExpr(*key, f"* EXCEPT ({names})")
+    return rows.selectExpr("*", *key).join(packed, [_HASH, _KEY], how).drop(_HASH, _KEY)
 
 
 def fan_out(
