@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.llm.arrays import mix
+from tablesync.llm.arrays import bounds_of, mix
 from tablesync.llm.batches import Columns, as_lists, from_lists, map_chunks
 from tablesync.llm.documents import document_texts, packed, unpacked
 from tablesync.llm.forest import Forest, candidate_pairs
@@ -85,10 +85,8 @@ def _signatures(texts: DataFrame, similarity: Similarity, forest: Forest) -> Dat
 
     def sign(chunk: pa.RecordBatch) -> Columns:
         shingles, bounds = similarity.sets(chunk["text"])
-        sums = [
-            np.diff(np.insert(values.view(np.int64).cumsum(), 0, 0)[bounds])
-            for values in (shingles, mix(shingles))
-        ]
+        mixed = mix(shingles.view(np.uint64)).view(np.int64)
+        sums = [np.diff(bounds_of(values)[bounds]) for values in (shingles, mixed)]
         per_text = np.arange(len(bounds)) * trees
         paths = [as_lists(part.ravel(), per_text) for part in forest.paths(shingles, bounds, trees)]
         return chunk["doc_id"], np.diff(bounds), *sums, *paths
@@ -103,7 +101,7 @@ def _sets_of(texts: DataFrame, pairs: DataFrame, similarity: Similarity) -> Data
 
     def shingle(chunk: pa.RecordBatch) -> Columns:
         shingles, bounds = similarity.sets(chunk["text"])
-        return chunk["doc_id"], as_lists(shingles.view(np.int64), bounds)
+        return chunk["doc_id"], as_lists(shingles, bounds)
 
     wanted = pairs.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct()
     chosen = look_up(texts, wanted, ["doc_id"], "left_semi").distinct()

@@ -27,7 +27,7 @@ class Similarity:
         A text with fewer words than a shingle has them all as its only one.
         """
         words = folded_words(texts)
-        windows = window_hashes(words.hashes(), words.bounds, self.shingle_words)
+        windows = window_hashes(words.hashes(), words.bounds, self.shingle_words).view(np.int64)
         counts = np.maximum(words.counts - self.shingle_words + 1, words.counts > 0)
         sets = []
         for start, count in zip(words.bounds.tolist(), counts.tolist()):
