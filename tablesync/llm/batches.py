@@ -1,6 +1,7 @@
 """Running numpy code over a DataFrame in chunks of bounded size."""
 
 import itertools
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -66,6 +67,27 @@ def map_column(
     return F.arrow_udf(apply, data_type)(*columns.values())
 
 
+def map_groups(
+    rows: DataFrame, key: str, function: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Like ``map_chunks`` for the rows of each ``key``. The groups must be of bounded size."""
+    fields = arrow_schema(schema)
+
+    def apply(group: pa.Table) -> pa.Table:
+        return pa.table(record_batch(function(group), fields))
+
+    return rows.groupBy(key).applyInArrow(apply, schema)
+
+
+def with_chunk_ids(rows: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Add ``chunk``, a random id for the rows of each chunk. Write the result before using it."""
+
+    def name(chunk: pa.RecordBatch) -> Columns:
+        return *chunk.columns, [uuid.uuid4().hex] * chunk.num_rows
+
+    return map_chunks(rows, name, f"{rows.schema.toDDL()}, chunk string", chunk_bytes)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a list of Spark columns."""
     return to_arrow_schema(StructType.fromDDL(schema))

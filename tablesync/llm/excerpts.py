@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tablesync.llm.batches import map_column
 from tablesync.llm.words import spaced_words
@@ -12,9 +13,29 @@ def excerpt(text: Column, spans: Column) -> Column:
     return map_column(_cut, "array<string>", text=text, spans=spans)
 
 
+def without(text: Column, spans: Column) -> Column:
+    """The text outside the spans, one remaining part to a line; null if there are no spans."""
+    return map_column(_cut_out, "string", text=F.when(F.size(spans) > 0, text), spans=spans)
+
+
 def _cut(chunk: pa.RecordBatch) -> list[list[str]]:
     words = spaced_words(chunk["text"])
     return [
         [words.passage(text, span["start_word"], span["end_word"]) for span in spans or ()]
         for text, spans in enumerate(chunk["spans"].to_pylist())
     ]
+
+
+def _cut_out(chunk: pa.RecordBatch) -> list[str | None]:
+    words = spaced_words(chunk["text"])
+
+    def remainder(text: int, spans: list[dict]) -> str:
+        parts, kept_from = [], 0
+        for start, end in sorted((span["start_word"], span["end_word"]) for span in spans):
+            parts.append(words.passage(text, kept_from, start))
+            kept_from = max(kept_from, end)
+        parts.append(words.passage(text, kept_from, len(words.starts)))
+        return "\n".join(filter(None, parts))
+
+    by_text = enumerate(chunk["spans"].to_pylist())
+    return [remainder(text, spans) if spans else None for text, spans in by_text]
