@@ -1,26 +1,55 @@
 """Each operator applied to the tables of a data folder: documents, labels and benchmark."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.llm.decontamination import find_contamination
+from tablesync.llm.language_model import score_texts, train_language_model
 from tablesync.llm.mixing import mix_sources, repeating_weights
 from tablesync.llm.near_duplicates import near_duplicate_groups
+from tablesync.llm.personal_data import find_personal_data
 from tablesync.llm.quality import judge_quality
+from tablesync.llm.repeated_passages import find_repeated_passages
 from tablesync.llm.sharding import assign_shards
 from tablesync.llm.shingles import Similarity
+from tablesync.llm.toxicity import Calibration, detect_toxicity
 from tablesync.sources.tables import read_table
 
 SHARDS = 16
 SOURCE_WEIGHTS = repeating_weights(5, 2, 1)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a third are held out, to measure the model by.
+
+    ``predicted`` applies the default threshold, and ``flagged`` that of the document's language.
+    """
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _fold(3) == 1
+    return detect_toxicity(docs, labels.where(~held_out)).select(
+        *["doc_id", held_out.alias("held_out"), "score"],
+        (F.col("score") >= Calibration().default).cast("int").alias("predicted"),
+        *["lang", "threshold", "flagged"],
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where texts that share 85% of their three-word shingles are linked."""
     docs = read_table(spark, data_dir, "documents")
     return near_duplicate_groups(docs, Similarity(shingle_words=3, percent=85))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of the nine tenths that are not held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(10) == 0
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        *["doc_id", held_out.alias("held_out"), "n_tokens", "n_known"],
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        *["base_score", "score"],
+    )
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with the size and checksum by which a reader can verify it.
 
@@ -36,6 +65,25 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(digests, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``; the certain spans counted and hashed."""
+
+    def listed(spans: str) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        own = F.filter("certain", lambda span: span["kind"] == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    found = find_personal_data(read_table(spark, data_dir, "documents")).documents
+    return found.withColumn("certain", F.filter("spans", lambda span: span["certain"])).select(
+        *["doc_id", *map(count, ["email", "ip", "card", "phone"])],
+        F.sha2(listed("certain"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document holds with at most a fifth of its words edited."""
     docs = read_table(spark, data_dir, "documents")
@@ -51,7 +99,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of fifty words or more that repeat, perhaps edited, an earlier document's."""
+    return find_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the corpus's own size takes of each document."""
     usage = mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).usage()
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, by a checksum of its id that any other tool can compute as well."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
