@@ -2,22 +2,23 @@
 
 Equal sets collapse first. The forest then proposes pairs, each is confirmed on the full sets, and
 the links are joined into components. Where that leaves a crowded region in several components, an
-exact filter finds the links between them. So two similar documents that share a region always end
+exact search finds the links between them. So two similar documents that share a region always end
 in one component, however many others are there, and no step lists the pairs of a crowd.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.llm.arrays import bounds_of, mix
 from tablesync.llm.batches import Columns, as_lists, from_lists, map_chunks
+from tablesync.llm.bridges import find_bridges
 from tablesync.llm.documents import document_texts, packed, unpacked
 from tablesync.llm.forest import Forest, candidate_pairs
 from tablesync.llm.shingles import Similarity
 from tablesync.operators.graph import connected_components
-from tablesync.operators.joins import fan_out, look_up
+from tablesync.operators.joins import look_up
 from tablesync.sources.scratch import materialize
 
 _FINGERPRINT = ["sum", "mixed_sum"]
@@ -51,7 +52,7 @@ def near_duplicate_groups(
     components = connected_components(materialize(links))
 
     unsettled = look_up(sets, _in_divided_regions(open_regions, components), ["doc_id"])
-    bridges = materialize(_confirmed(_possible_bridges(unsettled, similarity), sets, similarity))
+    bridges = materialize(find_bridges(unsettled, similarity))
     if not bridges.isEmpty():
         components = connected_components(bridges.union(components))
 
@@ -141,49 +142,3 @@ def _in_divided_regions(regions: DataFrame, components: DataFrame) -> DataFrame:
     divided = members.groupBy("region").agg(F.expr("min(component) < max(component) AS divided"))
     chosen = look_up(members, divided.where("divided"), ["region"])
     return chosen.select("doc_id", "component").distinct()
-
-
-def _possible_bridges(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of sets in different components, among them all that are similar enough.
-
-    This is the prefix and position filter of Xiao et al. ("Efficient Similarity Joins for Near
-    Duplicate Detection", 2008). Rank the shingles of a set that other components have as well,
-    most frequent first. Two sets then share no more shingles than the ``rank``, in either, of the
-    rarest one that they share. The largest component at a shingle is only looked up, never paired
-    with itself.
-    """
-    sets = materialize(sets.withColumn("set", F.monotonically_increasing_id()))
-    size, rank = F.col("size"), F.col("rank")
-    entries = sets.withColumn("size", F.size("shingles").cast("long")).select(
-        "set", "doc_id", "component", "size", F.explode("shingles").alias("shingle")
-    )
-    crossing = (
-        entries.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.expr("min(component) < max(component) AS crosses"))
-        .where("crosses")
-    )
-    frequent_first = Window.partitionBy("set").orderBy(F.desc("holders"), "shingle")
-    rare = materialize(
-        look_up(entries, crossing, ["shingle"])
-        .withColumn("rank", F.row_number().over(frequent_first))
-        .where(similarity.reached(rank, size, rank))
-        .select("shingle", "doc_id", "component", "size", "rank")
-    )
-    holders = (
-        rare.groupBy("shingle", "component")
-        .agg(F.count("*").alias("sets"), F.min("size").alias("size"))
-        .groupBy("shingle")
-        .agg(F.expr("max(struct(sets, component)).component AS main"), F.expr("min(size) AS least"))
-    )
-    viable = look_up(rare, holders, ["shingle"])
-    viable = materialize(viable.where(similarity.reached(rank, size, F.col("least"))))
-    strays = viable.where("component != main").select(
-        "shingle", F.struct("doc_id", "component", "size", "rank").alias("stray")
-    )
-    return (
-        fan_out(viable, strays, ["shingle"])
-        .where("component = main OR component < stray.component")
-        .where(similarity.reached(F.least(rank, "stray.rank"), size, F.col("stray.size")))
-        .select("doc_id", F.col("stray.doc_id").alias("other"))
-        .distinct()
-    )

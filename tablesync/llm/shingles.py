@@ -1,6 +1,7 @@
 """Texts as sets of word shingles, and the exact test of their similarity."""
 
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,8 @@ from pyspark.sql import Column
 from tablesync.llm.arrays import bounds_of, window_hashes
 from tablesync.llm.words import folded_words
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -35,6 +38,6 @@ class Similarity:
             sets.append(np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]]))
         return np.concatenate(sets), bounds_of(np.array([len(own) for own in sets]))
 
-    def reached(self, shared: Column, size: Column, other_size: Column) -> Column:
+    def reached(self, shared: Counts, size: Counts, other_size: Counts) -> Counts:
         """True if sets of these sizes are linked when they have ``shared`` shingles in common."""
-        return shared.cast("long") * (100 + self.percent) >= (size + other_size) * self.percent
+        return shared * (100 + self.percent) >= (size + other_size) * self.percent
