@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -16,6 +17,34 @@ def quoted(identifier: str) -> str:
     return f"`{identifier.replace('`', '``')}`"
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, with as many underscores before it as it needs to differ from all ``taken``."""
+    folded = {other.lower() for other in taken}
+    while name in folded:
+        name = f"_{name}"
+    return name
+
+
+def struct_of(columns: Iterable[str]) -> Column:
+    """A struct of the columns with exactly these names."""
+    return F.struct(*map(quoted, columns))
+
+
+def comparable(value: Column, kind: DataType) -> Column:
+    """A value in a form that Spark can compare: maps as sorted entries, and variants as JSON."""
+    if isinstance(kind, VariantType):
+        return F.to_json(value)
+    if "map<" not in kind.simpleString() and "variant" not in kind.simpleString():
+        return value
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return F.sort_array(comparable(F.map_entries(value), ArrayType(entry)))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda element: comparable(element, kind.elementType))
+    fields = [comparable(value[field.name], field.dataType).alias(field.name) for field in kind]
+    return F.when(value.isNotNull(), F.struct(*fields))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Join conditions with OR; no condition at all gives false."""
     return functools.reduce(operator.or_, conditions, F.lit(False))
@@ -23,7 +52,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def any_null(columns: Sequence[str]) -> Column:
     """True if one of the columns is null."""
-    return any_of(F.isnull(column) for column in columns)
+    return any_of(F.isnull(quoted(column)) for column in columns)
 
 
 def is_true(condition: Column) -> Column:

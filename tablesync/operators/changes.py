@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.functions.values import differs, refuse
+from tablesync.functions.values import comparable, differs, quoted, refuse, struct_of
 from tablesync.operators.keys import CONFLICTING_ROWS, one_row_per_key, other_columns
 from tablesync.operators.merge import DELETE, INSERT, UPDATE, MergeSpec
 
@@ -20,23 +20,30 @@ KEY = ["key_hash", "key"]
 
 def packed_key(keys: Sequence[str]) -> list[Column]:
     """The ``key_hash`` and ``key`` of a row that has its key in separate columns."""
-    key = F.struct(*keys)
+    key = struct_of(keys)
     return [F.xxhash64(key).alias("key_hash"), key.alias("key")]
 
 
+def compared_sides(changes: DataFrame) -> list[Column]:
+    """``before`` and ``after`` in a form that can be compared, whatever their types."""
+    kind = changes.schema["after"].dataType
+    return [comparable(F.col(side), kind) for side in ("before", "after")]
+
+
 def upsert_changes(stored: DataFrame, rows: DataFrame, spec: MergeSpec, order: str) -> DataFrame:
     """The inserts and null-safe updates that applying ``rows`` in ``order`` makes to ``stored``."""
 
     def packed(table: DataFrame, *more: str) -> DataFrame:
-        return table.select(*packed_key(spec.keys), F.struct(*spec.compare).alias("after"), *more)
+        return table.select(*packed_key(spec.keys), struct_of(spec.compare).alias("after"), *more)
 
-    sound = one_row_per_key(rows.select(*spec.keys, order, *spec.compare), [*spec.keys, order])
+    loads = [*spec.keys, order]
+    sound = one_row_per_key(rows.select(*map(quoted, [*loads, *spec.compare])), loads)
+    values = packed(sound, order).unionByName(packed(stored), allowMissingColumns=True)
+    before, after = compared_sides(values)
     in_order = Window.partitionBy(*KEY).orderBy(F.asc_nulls_first(order))
     return (
-        packed(sound, order)
-        .unionByName(packed(stored), allowMissingColumns=True)
-        .withColumn("before", F.lag("after").over(in_order))
-        .where(F.isnotnull(order) & F.expr("NOT before <=> after"))
+        values.withColumn("before", F.lag("after").over(in_order))
+        .where(F.isnotnull(order) & ~before.eqNullSafe(after))
         .withColumn("action", F.when(F.isnull("before"), INSERT).otherwise(UPDATE))
     )
 
@@ -54,23 +61,33 @@ def without_null_only_updates(changes: DataFrame, compare: Sequence[str], order:
     """Drop the updates that a null-blind comparison misses.
 
     A missed update leaves older values stored, and the next change is compared with those. So a
-    key's changes have to be folded one by one; ``order`` is unique among them.
+    key's changes, at most one for each ``order``, have to be gone through one by one.
     """
-    in_order = F.col("_changes")
+    in_order, applied = F.col("_changes"), F.col("_applied")
+    first_held = in_order[0]["before"]
 
-    def apply_next(applied: Column, change: Column) -> Column:
-        last_applied = F.try_element_at(applied, F.lit(-1))
-        held = F.when(F.size(applied) > 0, last_applied["after"]).otherwise(in_order[0]["before"])
-        noticed = differs(held, change["after"], compare, null_safe=False)
-        with_change = F.array_append(applied, change.withField("before", held))
-        return F.when(noticed | (change["action"] != UPDATE), with_change).otherwise(applied)
+    def note_missed(state: Column, change: Column) -> Column:
+        noticed = differs(state["held"], change["after"], compare, null_safe=False)
+        missed = state.withField("missed", F.array_append(state["missed"], change[order]))
+        taken = state.withField("held", change["after"])
+        return F.when(noticed | (change["action"] != UPDATE), taken).otherwise(missed)
 
-    change = F.struct(order, "action", "before", "after")
-    grouped = changes.groupBy(*KEY).agg(F.sort_array(F.collect_list(change)).alias("_changes"))
-    nothing = F.array().cast(grouped.schema["_changes"].dataType.simpleString())
+    def after_previous(change: Column, place: Column) -> Column:
+        held = F.when(place == 0, first_held).otherwise(F.get(applied, place - 1)["after"])
+        return change.withField("before", held)
+
+    start = F.struct(first_held.alias("held"), F.slice(in_order[order], 1, 0).alias("missed"))
     has_update = F.array_contains(in_order["action"], UPDATE)
-    applied = F.when(has_update, F.aggregate(in_order, nothing, apply_next)).otherwise(in_order)
-    return grouped.select(*KEY, F.inline(applied))
+    missed = F.when(has_update, F.aggregate(in_order, start, note_missed)["missed"])
+    others = F.filter(in_order, lambda change: ~F.array_contains("_missed", change[order]))
+    change = F.struct(order, "action", "before", "after")
+    return (
+        changes.groupBy(*KEY)
+        .agg(F.sort_array(F.collect_list(change)).alias("_changes"))
+        .withColumn("_missed", missed)
+        .withColumn("_applied", F.when(F.size("_missed") > 0, others))
+        .select(*KEY, F.inline(F.coalesce(F.transform(applied, after_previous), in_order)))
+    )
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, spec: MergeSpec, order: str) -> DataFrame:

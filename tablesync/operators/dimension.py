@@ -11,8 +11,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablesync.functions.values import differs, is_true, refuse, yes_no
-from tablesync.operators.changes import KEY, packed_key, upsert_changes
+from tablesync.functions.values import (
+    differs,
+    is_true,
+    quoted,
+    refuse,
+    struct_of,
+    unused_name,
+    yes_no,
+)
+from tablesync.operators.changes import KEY, compared_sides, packed_key, upsert_changes
 from tablesync.operators.keys import CONFLICTING_ROWS
 from tablesync.operators.merge import DELETE, INSERT, MergeSpec
 from tablesync.operators.ordering import materialize_numbered, number_rows
@@ -23,7 +31,7 @@ AUDIT_DATES = ("row_effective_date", "row_expiration_date", "row_insert_date", "
 
 INSERTED, VERSIONED, OVERWRITTEN, EXPIRED = "inserted", "versioned", "overwritten", "expired"
 BACKDATED = "The load is older than the last change of"
-_STORED = "stored"
+_STORED, _SURROGATE = "stored", "_surrogate_key"
 
 
 @dataclass(frozen=True)
@@ -32,6 +40,7 @@ class Dimension:
 
     A change in a ``versioned`` attribute closes the open version and opens another (type 2),
     unless the open one took effect on the same day. Any other change overwrites it (type 1).
+    Columns may have any name but those that the dimension adds itself.
     """
 
     surrogate_key: str
@@ -39,6 +48,11 @@ class Dimension:
     attributes: Sequence[str]
     versioned: Sequence[str]
 
+    def __post_init__(self) -> None:
+        names = [name.lower() for name in self.columns]
+        if clashes := sorted({name for name in names if names.count(name) > 1}):
+            raise ValueError(f"The dimension would have two columns named {', '.join(clashes)}")
+
     @property
     def columns(self) -> list[str]:
         """All columns of the stored dimension."""
@@ -55,7 +69,7 @@ class Dimension:
         types = {self.surrogate_key: "bigint", "version": "int", "row_is_current": "string"}
         types |= dict.fromkeys(AUDIT_DATES, "date")
         nulls = {column: F.lit(None).cast(kind) for column, kind in types.items()}
-        return like.withColumns(nulls).select(*self.columns).limit(0)
+        return like.withColumns(nulls).select(*map(quoted, self.columns)).limit(0)
 
 
 @dataclass(frozen=True)
@@ -101,7 +115,7 @@ def assign_surrogate_keys(
 
 def greatest_key(dimension: DataFrame, name: str) -> int:
     """The greatest surrogate key in a table; 0 if it is empty."""
-    return int(dimension.agg(F.max(name)).first()[0] or 0)
+    return int(dimension.agg(F.max(quoted(name))).first()[0] or 0)
 
 
 def merge_dimension(
@@ -112,10 +126,11 @@ def merge_dimension(
     ``as_of`` is the date of the load. If it is a column, the source holds one load for each of
     its dates, and all of them are applied in one pass.
     """
-    dated = source.withColumn("load_date", F.lit(as_of))
-    changes = upsert_changes(dimension.where(is_open()), dated, spec.merge_spec, "load_date")
+    load_date = unused_name("load_date", spec.columns)
+    dated = source.withColumn(load_date, F.lit(as_of))
+    changes = upsert_changes(dimension.where(is_open()), dated, spec.merge_spec, load_date)
     last_key = greatest_key(dimension, spec.surrogate_key)
-    return load_changes(dimension, changes, spec, "load_date", last_key)
+    return load_changes(dimension, changes, spec, load_date, last_key)
 
 
 def load_changes(
@@ -127,8 +142,8 @@ def load_changes(
     surrogate keys above ``last_key``. A change before a key's last change fails the job.
     """
     steps, numbers = materialize_numbered(_version_steps(dimension, changes, spec, time), "_step")
-    key = F.coalesce(spec.surrogate_key, F.col("_step") + last_key)
-    versions = _as_versions(steps.withColumn(spec.surrogate_key, key), spec)
+    key = F.coalesce(_SURROGATE, F.col("_step") + last_key)
+    versions = _as_versions(steps.withColumn(_SURROGATE, key), spec)
     untouched = dimension.where(is_open()).join(steps.select("key.*"), list(spec.keys), "left_anti")
     applied = steps.where(F.col("action") != _STORED)
     return DimensionLoad(
@@ -152,9 +167,12 @@ def expire_missing(
 
     ``current`` must be the whole current state: given one snapshot, all other scopes would expire.
     """
-    present = current.select(*keys).distinct().withColumn("_present", F.lit(True))
+    if EXPIRED in map(str.lower, dimension.columns):
+        raise ValueError(f"The dimension would have two columns named {EXPIRED}")
+    present = current.select(*map(quoted, keys)).distinct().withColumn("_present", F.lit(True))
+    expired = is_true(is_open() & F.isnull("_present")).alias(EXPIRED)
     flagged = dimension.join(present, list(keys), "left").select(
-        *dimension.columns, is_true(is_open() & F.isnull("_present")).alias(EXPIRED)
+        *map(quoted, dimension.columns), expired
     )
     closed = {"row_expiration_date": as_of, "row_update_date": as_of, "row_is_current": "N"}
     return flagged.withColumns(
@@ -176,24 +194,24 @@ def _version_steps(
     """
     stored = dimension.select(
         *packed_key(spec.keys),
-        F.when(is_open(), F.struct(*spec.attributes)).alias("after"),
+        F.when(is_open(), struct_of(spec.attributes)).alias("after"),
         F.lit(_STORED).alias("action"),
         F.col("row_update_date").alias("change_date"),
-        spec.surrogate_key,
+        F.col(quoted(spec.surrogate_key)).alias(_SURROGATE),
         "version",
         *AUDIT_DATES,
     )
     effect = (
         F.when(F.col("action") == INSERT, INSERTED)
         .when(F.col("action") == DELETE, EXPIRED)
-        .when(differs(F.col("before"), F.col("after"), spec.versioned), VERSIONED)
+        .when(differs(*compared_sides(changes), spec.versioned), VERSIONED)
         .otherwise(OVERWRITTEN)
     )
     steps = changes.withColumns({"action": effect, "change_date": F.to_date(time)}).unionByName(
         stored.join(changes.select(*KEY), KEY, "left_semi"), allowMissingColumns=True
     )
     in_order = Window.partitionBy(*KEY).orderBy(F.asc_nulls_last("version"), time)
-    return _with_versions(_with_effective_dates(steps, in_order), spec, in_order)
+    return _with_versions(_with_effective_dates(steps, in_order), in_order)
 
 
 def _with_effective_dates(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
@@ -212,7 +230,7 @@ def _with_effective_dates(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     return steps.withColumns({"action": checked, "row_effective_date": effective})
 
 
-def _with_versions(steps: DataFrame, spec: Dimension, in_order: WindowSpec) -> DataFrame:
+def _with_versions(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Give each step the number, stored key and audit dates of the version that it belongs to."""
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     action, next_action = F.col("action"), F.lead("action").over(in_order)
@@ -225,7 +243,7 @@ def _with_versions(steps: DataFrame, spec: Dimension, in_order: WindowSpec) -> D
     return steps.withColumns(
         {
             "_is_version": F.isnotnull("after") & ~next_action.eqNullSafe(OVERWRITTEN),
-            spec.surrogate_key: as_stored(spec.surrogate_key),
+            _SURROGATE: as_stored(_SURROGATE),
             "version": (F.coalesce(F.max("version").over(so_far), F.lit(0)) + opened).cast("int"),
             "row_expiration_date": F.coalesce(closed_on, "row_expiration_date", F.lit(END_OF_TIME)),
             "row_insert_date": F.coalesce(as_stored("row_insert_date"), "row_effective_date"),
@@ -236,7 +254,7 @@ def _with_versions(steps: DataFrame, spec: Dimension, in_order: WindowSpec) -> D
 
 def _as_versions(steps: DataFrame, spec: Dimension) -> DataFrame:
     return steps.where("_is_version").select(
-        spec.surrogate_key,
+        F.col(_SURROGATE).alias(spec.surrogate_key),
         "key.*",
         "version",
         "after.*",

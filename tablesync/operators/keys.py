@@ -8,7 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.values import any_null, refuse, timestamp
+from tablesync.functions.values import (
+    any_null,
+    comparable,
+    quoted,
+    refuse,
+    struct_of,
+    timestamp,
+)
 from tablesync.operators.joins import look_up
 
 NULL_KEY = "The source has a null key"
@@ -67,15 +74,22 @@ def since_earliest(rows: DataFrame, time: str) -> Column:
 
 def one_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fold copies of a row into one, and fail on a null key or on different rows for one key."""
-    key, values = F.struct(*keys), F.struct(*other_columns(rows, keys))
-    bounds = rows.groupBy(*keys).agg(F.min(values).alias("_least"), F.max(values).alias("_most"))
+    packed = rows.select(
+        struct_of(keys).alias("key"),
+        any_null(keys).alias("is_null"),
+        struct_of(other_columns(rows, keys)).alias("values"),
+    )
+    values = comparable(F.col("values"), packed.schema["values"].dataType)
+    folded = packed.groupBy("key", "is_null").agg(
+        F.first("values").alias("values"), (F.min(values) != F.max(values)).alias("differ")
+    )
     # As a filter the check cannot be pruned away together with unused columns.
     is_sound = (
-        F.when(any_null(keys), refuse(NULL_KEY, key))
-        .when(F.col("_least") != F.col("_most"), refuse(CONFLICTING_ROWS, key))
+        F.when(F.col("is_null"), refuse(NULL_KEY, "key"))
+        .when(F.col("differ"), refuse(CONFLICTING_ROWS, "key"))
         .otherwise(True)
     )
-    return bounds.where(is_sound).select(*keys, "_least.*")
+    return folded.where(is_sound).select("key.*", "values.*")
 
 
 def key_problems(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -83,8 +97,9 @@ def key_problems(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``problem`` is ``null_key``, ``conflict`` (different rows) or ``repeat`` (copies of one row).
     """
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    counts = copies.groupBy(*keys).agg(
+    whole_row = comparable(struct_of(rows.columns), rows.schema)
+    copies = rows.groupBy(*map(quoted, keys), whole_row).agg(F.count("*").alias("_copies"))
+    counts = copies.groupBy(*map(quoted, keys)).agg(
         F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows")
     )
     problem = (
@@ -101,5 +116,6 @@ def _pick(
     order_by: Sequence[str],
     pick: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    picked = pick(F.struct(*other_columns(rows, keys)), F.struct(*order_by))
+    picked = pick(struct_of(other_columns(rows, keys)), struct_of(order_by))
+    keys = [quoted(key) for key in keys]
     return rows.groupBy(*keys).agg(picked.alias("_picked")).select(*keys, "_picked.*")

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.values import differs, is_true
+from tablesync.functions.values import comparable, differs, is_true, quoted, struct_of, unused_name
 from tablesync.operators.joins import look_up
 from tablesync.operators.keys import first_per_key, one_row_per_key, other_columns
 
@@ -46,20 +46,23 @@ class Merge:
     """The outcome of a merge. Reading it without writing ``state`` is a dry run.
 
     ``rows`` has one row per key of either side: the target's columns after the merge (their last
-    values if deleted), the stored values in the struct ``before``, and the ``action``.
+    values if deleted), the stored values in the struct ``before``, and the ``action``. Where a
+    table has columns of these two names itself, they get leading underscores.
     """
 
     rows: DataFrame
+    before: str = "before"
+    action: str = "action"
 
     @property
     def state(self) -> DataFrame:
         """The table after the merge."""
-        return self.rows.where(F.col("action") != DELETE).drop("before", "action")
+        return self.rows.where(F.col(self.action) != DELETE).drop(self.before, self.action)
 
     @property
     def changes(self) -> DataFrame:
         """The inserted, updated and deleted rows."""
-        return self.rows.where(F.col("action").isin(INSERT, UPDATE, DELETE))
+        return self.rows.where(F.col(self.action).isin(INSERT, UPDATE, DELETE))
 
 
 def merge_snapshot(
@@ -73,36 +76,41 @@ def merge_snapshot(
     A null source key, or different source rows for one key, fail the job.
     """
     keys = list(spec.keys)
-    stored = _with_scope_flag(target, scope).select(
-        *keys, F.struct(*other_columns(target, keys)).alias("before"), "_in_scope"
+    before, action, in_scope, in_source = (
+        unused_name(name, [*target.columns, *source.columns])
+        for name in ("before", "action", "in_scope", "in_source")
     )
-    incoming = one_row_per_key(source, keys).withColumn("_in_source", F.lit(True))
-    before = F.col("before")
-    changed = differs(before, F.struct(*spec.compare), spec.compare, spec.null_safe)
-    action = (
-        F.when(before.isNull(), INSERT)
-        .when(F.isnull("_in_source"), F.when(F.col("_in_scope"), DELETE).otherwise(KEPT))
-        .when(changed & spec.update, UPDATE)
+    stored = _with_scope_flag(target, scope, in_scope).select(
+        *map(quoted, keys), struct_of(other_columns(target, keys)).alias(before), in_scope
+    )
+    incoming = one_row_per_key(source, keys).withColumn(in_source, F.lit(True))
+    old = comparable(F.col(before), stored.schema[before].dataType)
+    new = comparable(struct_of(spec.compare), source.select(*map(quoted, spec.compare)).schema)
+    chosen = (
+        F.when(F.isnull(before), INSERT)
+        .when(F.isnull(in_source), F.when(F.col(in_scope), DELETE).otherwise(KEPT))
+        .when(differs(old, new, spec.compare, spec.null_safe) & spec.update, UPDATE)
         .otherwise(UNCHANGED)
     )
 
     def merged(column: str) -> Column:
-        inserted = F.col(column) if column in source.columns else F.lit(None)
-        updated = F.col(column) if column in spec.compare else before[column]
+        held = F.col(before)[column]
+        inserted = F.col(quoted(column)) if column in source.columns else F.lit(None)
+        updated = F.col(quoted(column)) if column in spec.compare else held
         if column in spec.on_insert:
             inserted = F.expr(spec.on_insert[column])
         if column in spec.on_update:
             updated = F.expr(spec.on_update[column])
         return (
-            F.when(F.col("action") == INSERT, inserted)
-            .when(F.col("action") == UPDATE, updated)
-            .otherwise(before[column])
+            F.when(F.col(action) == INSERT, inserted)
+            .when(F.col(action) == UPDATE, updated)
+            .otherwise(held)
             .alias(column)
         )
 
-    matched = stored.join(incoming, keys, "full_outer").withColumn("action", action)
-    columns = [column if column in keys else merged(column) for column in target.columns]
-    return Merge(matched.select(*columns, "before", "action"))
+    matched = stored.join(incoming, keys, "full_outer").withColumn(action, chosen)
+    columns = [quoted(column) if column in keys else merged(column) for column in target.columns]
+    return Merge(matched.select(*columns, before, action), before, action)
 
 
 def insert_if_absent(
@@ -110,7 +118,7 @@ def insert_if_absent(
 ) -> DataFrame:
     """Add the first request for each key that the target lacks. Stored rows never change."""
     new = first_per_key(requests, keys, order_by).join(target, list(keys), "left_anti")
-    return target.unionByName(new.select(*target.columns))
+    return target.unionByName(new.select(*map(quoted, target.columns)))
 
 
 def filter_scope(rows: DataFrame, scope: Scope) -> DataFrame:
@@ -138,8 +146,8 @@ def action_counts() -> list[Column]:
     return [F.count_if(F.col("action") == action).alias(name) for name, action in counted.items()]
 
 
-def _with_scope_flag(rows: DataFrame, scope: Scope | None) -> DataFrame:
+def _with_scope_flag(rows: DataFrame, scope: Scope | None, name: str) -> DataFrame:
     if isinstance(scope, DataFrame):
-        listed = scope.distinct().withColumn("_in_scope", F.lit(True))
+        listed = scope.distinct().withColumn(name, F.lit(True))
         return look_up(rows, listed, scope.columns, "left")
-    return rows.withColumn("_in_scope", F.lit(False) if scope is None else scope)
+    return rows.withColumn(name, F.lit(False) if scope is None else scope)
