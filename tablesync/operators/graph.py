@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.checksum import checksum
 from tablesync.operators.joins import fan_out, look_up
-from tablesync.operators.keys import last_per_key
-from tablesync.sources.scratch import materialize_measured
+from tablesync.session import run_together
+from tablesync.sources.scratch import materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -61,30 +61,45 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 
 def count_members(
-    choices: DataFrame, members: DataFrame, keys: Sequence[str], group: Sequence[str], name: str
+    choices: DataFrame,
+    members: DataFrame,
+    keys: Sequence[str],
+    group: Sequence[str],
+    name: str,
+    small_group: int = 64,
 ) -> DataFrame:
     """For each key, count the distinct members of all the groups that it chose.
 
     ``choices`` has distinct rows of key and group, and ``members`` distinct rows of group and
-    ``member``. A key's largest group is counted by its size and never listed, so a group that
-    nearly everybody chose and belongs to does not turn into all pairs of them.
+    ``member``. Only the members of small groups are listed for each key. Keys that chose the same
+    large groups form one class, as do members of the same large groups, and only classes meet. So
+    groups that nearly everybody chose and belongs to do not turn into all pairs of them.
     """
-    keys, group = list(keys), list(group)
-    sized = look_up(choices, members.groupBy(*group).agg(F.count("*").alias("_size")), group)
-    sized = sized.select(*keys, F.struct(*group).alias("_group"), "_size")
-    listed = members.select(F.struct(*group).alias("_group"), "member")
-    largest = last_per_key(sized, keys, ["_size", "_group"]).withColumnRenamed("_group", "_largest")
-    further = (
-        sized.drop("_size")
-        .transform(look_up, largest, keys)
-        .where("_group != _largest")
-        .join(listed, "_group")
-        .join(listed.withColumnRenamed("_group", "_largest"), ["_largest", "member"], "left_anti")
-        .groupBy(*keys)
-        .agg(F.count_distinct("member").alias("_further"))
-    )
-    total = F.col("_size") + F.coalesce("_further", F.lit(0))
-    return largest.join(further, keys, "left").select(*keys, total.alias(name))
+    choices = choices.select(F.struct(*keys).alias("key"), F.struct(*group).alias("group"))
+    members = members.select("member", F.struct(*group).alias("group"))
+    both = choices.unionByName(members, allowMissingColumns=True)
+    sizes = both.groupBy("group").agg(F.count("key").alias("keys"), F.count("member").alias("size"))
+    sizes = sizes.where("keys > 0").select("group", (F.col("size") > small_group).alias("is_large"))
+    both = materialize(look_up(both, sizes, ["group"]))
+
+    def classified(side: str) -> DataFrame:
+        rows = both.where(F.isnotnull(side)).select(side, "group", "is_large")
+        fingerprint = F.expr("struct(bit_xor(xxhash64(group)), bit_xor(xxhash64(1, group)))")
+        classes = rows.where("is_large").groupBy(side).agg(fingerprint.alias(f"{side}_class"))
+        return materialize(look_up(rows, classes, [side], "left"))
+
+    sides = run_together(both.sparkSession, lambda: classified("key"), lambda: classified("member"))
+    large = [rows.where("is_large").drop("is_large", "key", "member").distinct() for rows in sides]
+    small = [rows.where("NOT is_large").drop("is_large") for rows in sides]
+    reached = materialize(fan_out(*large, ["group"]).drop("group").distinct())
+    listed = fan_out(*small, ["group"]).drop("group").distinct()
+    further = look_up(listed, reached, reached.columns, "left_anti").groupBy("key").count()
+
+    class_sizes = sides[1].groupBy("member_class").agg(F.count_distinct("member").alias("count"))
+    by_class = look_up(reached, class_sizes, ["member_class"]).groupBy("key_class").sum("count")
+    in_large = look_up(sides[0].select("key", "key_class").distinct(), by_class, ["key_class"])
+    totals = further.union(in_large.drop("key_class")).groupBy("key")
+    return totals.agg(F.sum("count").alias(name)).select("key.*", name)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.values import quoted
 
 _HASH, _KEY = "_lookup_hash", "_lookup_key"
+_RESULT_ROWS_PER_TASK = 2_000_000
 
 
 def look_up(
@@ -26,7 +27,7 @@ def look_up(
     common_columns = set(rows.dtypes) & set(lookup.dtypes)
     texts = [quoted(key) for key in keys if (key, "string") in common_columns]
     key = [f"xxhash64({', '.join(texts) or 'NULL'}) AS {_HASH}", f"struct({names}) AS {_KEY}"]
-    packed = lookup.dropna(subset=list(keys)).selectExpr(*key, f"* EXCEPT ({names})")
+    packed = lookup.dropna(subset=[quoted(key) for key in keys]).selectExpr(*key, f"* EXCEPT ({names})")
     return rows.selectExpr("*", *key).join(packed, [_HASH, _KEY], how).drop(_HASH, _KEY)
 
 
@@ -41,13 +42,20 @@ def fan_out(
 
     Adaptive execution goes by input size and would leave such a key to one task. Here each key's
     ``rows`` are salted into as many shares as their number calls for, and its rows in ``other``
-    are copied to each share. A key with few rows has one share, and nothing of it is copied.
+    are copied to each share. A key with few rows has one share, and nothing of it is copied. The
+    size of the result is counted first and sets the number of tasks, so write costly inputs out.
     """
-    shares = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_share).alias("_share"))
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    partners = counts.join(other.groupBy(*keys).agg(F.count("*").alias("_partners")), list(keys))
+    result_rows = partners.agg(F.expr("coalesce(sum(_rows * _partners), 0)")).first()[0]
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, result_rows // _RESULT_ROWS_PER_TASK)
+
+    shares = counts.select(*keys, F.ceil(F.col("_rows") / rows_per_share).alias("_share"))
     own_share = F.pmod(F.xxhash64(*rows.columns), "_share")
     salted = look_up(rows, shares, keys, "left").withColumn("_share", own_share)
     every_share = F.explode(F.sequence(F.lit(0), F.col("_share") - 1))
     copied = look_up(other, shares, keys).withColumn("_share", every_share)
     # Coalescing partitions or broadcasting a side, both by input size, would undo the spreading.
-    spread = salted.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys, "_share")
+    spread = salted.repartition(tasks, *keys, "_share")
     return spread.join(copied.hint("merge"), [*keys, "_share"], how).drop("_share")

@@ -44,7 +44,8 @@ def similar_sets(sets: DataFrame, scope: Sequence[str], threshold: float) -> Dat
         .where("count > 1")
         .selectExpr(*scope, "set_id AS set_a", "set_id AS set_b", "1D AS similarity")
     )
-    half_pairs = materialize(similar.unionByName(equal).join(side(owned, "owner", "a"), "set_a"))
+    set_pairs = materialize(similar.unionByName(equal))
+    half_pairs = materialize(fan_out(set_pairs, side(owned, "owner", "a"), ["set_a"]))
     return (
         fan_out(half_pairs, side(owned, "owner", "b"), ["set_b"])
         .where("set_a != set_b OR owner_a < owner_b")

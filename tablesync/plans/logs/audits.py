@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.values import hour_number, stacked
-from tablesync.operators.joins import look_up
+from tablesync.operators.joins import fan_out, look_up
 from tablesync.operators.ordering import with_preceding_values, with_totals_before
 from tablesync.plans.logs.runs import PACKAGE, RUN, package_rows, run_spans
 from tablesync.sources.scratch import materialize
@@ -40,7 +40,8 @@ def blocked_runs(log: DataFrame, rivals: DataFrame) -> DataFrame:
     Projects with the same rivals share one timeline, on which running totals over the rivals'
     starts and ends tell how many runs are open at any moment, and which of them ends last.
     """
-    placed = run_spans(log).join(_timeline_roles(rivals), "project_id")
+    spans, roles = materialize(run_spans(log)), materialize(_timeline_roles(rivals))
+    placed = fan_out(spans, roles, ["project_id"])
     placed = materialize(placed.withColumn("blocks", F.expr("blocks AND started_at < ended_at")))
     # The kinds sort in this order, so a question sees all starts and ends of its own moment.
     points = stacked(

@@ -55,7 +55,8 @@ def test_connected_components(spark, edges):
     assert bag(connected_components(table(spark, EDGES, edges))) == bag(expected)
 
 
-def test_count_members_counts_overlapping_groups_once(spark):
+@pytest.mark.parametrize("small_group", [3, 64])
+def test_count_members_counts_overlapping_groups_once(spark, small_group):
     members = set(random_edges(3, range(12), 50)) | {(0, member) for member in range(3, 200)}
     choices = set(random_edges(4, range(12), 40))
     reached = defaultdict(set)
@@ -67,5 +68,12 @@ def test_count_members_counts_overlapping_groups_once(spark):
         keys=["key"],
         group=["club"],
         name="reached",
+        small_group=small_group,
     )
     assert bag(counts) == bag([(key, len(found)) for key, found in reached.items() if found])
+
+
+def test_count_members_lists_no_pairs_where_all_share_two_groups_and_have_one_of_their_own(spark):
+    clubs = spark.range(100_000).selectExpr("id", "explode(array(-1, -2, id)) AS club")
+    counts = count_members(clubs, clubs.toDF("member", "club"), ["id"], ["club"], "reached")
+    assert counts.groupBy("reached").count().collect() == [(100_000, 100_000)]
