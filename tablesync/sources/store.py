@@ -11,7 +11,7 @@ import functools
 import itertools
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote, unquote_plus
@@ -25,8 +25,7 @@ from tablesync.sources.filesystem import Folder
 from tablesync.sources.scratch import observed, scratch_folder
 from tablesync.sources.tables import empty_table
 
-# Each append adds a folder to a piece; at this many the next one rewrites the piece as one.
-MAX_FOLDERS_PER_PIECE = 100
+DEFAULT_BUCKETS = 64
 
 _VERSIONS = "_versions"
 _PIECE = "_piece"
@@ -41,12 +40,14 @@ class Write:
         piece: Splits the table into folders that can be read and replaced on their own.
         replaces: The pieces whose place the rows take; all of them if it is ``None``.
         rebalance: Gather each piece's rows first. Rows read from the same pieces do not need it.
+        order: Columns to sort each file by, so that a filter on them can skip most of it.
     """
 
     rows: DataFrame
     piece: Column | None = None
     replaces: Collection[str] | None = None
     rebalance: bool = True
+    order: Sequence[str] = ()
 
 
 def append(rows: DataFrame, piece: Column | None = None) -> Write:
@@ -74,7 +75,7 @@ def bucket_name(buckets: int, *columns: Column | str) -> Column:
 class TableStore:
     """The tables that one job keeps below ``root``.
 
-    ``buckets`` is fixed when the store is first written, and defaults to the cluster's cores.
+    ``buckets`` is fixed when the store is first written.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
@@ -83,12 +84,12 @@ class TableStore:
         self._in_update = False
         saved = [name for name in self._folder.names(_VERSIONS) if name.endswith(".json")]
         self._state = self._load(int(saved[-1].removesuffix(".json")) if saved else 0)
-        self._state.setdefault("buckets", buckets or spark.sparkContext.defaultParallelism)
+        self._state.setdefault("buckets", buckets or DEFAULT_BUCKETS)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "TableStore":
-        """Open an empty store that lasts until the session ends."""
-        return cls(spark, scratch_folder(spark, "store"))
+        """Open an empty store that lasts until the session ends, with a bucket for each core."""
+        return cls(spark, scratch_folder(spark, "store"), spark.sparkContext.defaultParallelism)
 
     @property
     def root(self) -> str:
@@ -237,10 +238,7 @@ class TableStore:
         kept = stored.keys() - set(stored if write.replaces is None else write.replaces)
         if kept and (write.piece is None) != (_WHOLE_TABLE in kept):
             raise ValueError(f"{table} is split into pieces in another way than these rows")
-        crowded = {piece for piece in kept if len(stored[piece]) >= MAX_FOLDERS_PER_PIECE}
-        if crowded:
-            write = Write(write.rows.unionByName(self.read(table, pieces=crowded)), write.piece)
-        folders = {piece: list(stored[piece]) for piece in sorted(kept - crowded)}
+        folders = {piece: list(stored[piece]) for piece in sorted(kept)}
         for piece, path in self._write_files(f"{table}/{uuid.uuid4().hex}", write).items():
             folders.setdefault(piece, []).append(path)
         return {"schema": write.rows.schema.jsonValue(), "folders": folders}
@@ -253,6 +251,8 @@ class TableStore:
         if write.rebalance:
             # This gives a small piece one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", _PIECE)
+        if write.order:
+            rows = rows.sortWithinPartitions(_PIECE, *write.order)
         rows.write.partitionBy(_PIECE).parquet(f"{self.root}/{path}")
         return {
             unquote(name.removeprefix(f"{_PIECE}=")): f"{path}/{name}"

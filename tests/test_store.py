@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from tablesync.sources.housekeeping import compact
 from tablesync.sources.scratch import materialize, scratch_folder
 from tablesync.sources.store import Slice, TableStore, Write, append, piece_name, piece_values
 from tests.support import bag, table
@@ -79,12 +80,15 @@ def test_store_works_without_its_superseded_paths(spark, store):
     assert TableStore(spark, store.root).published().read("a").count() == 2
 
 
-def test_piece_with_many_appends_is_rewritten_as_one_folder(spark, store, monkeypatch):
-    monkeypatch.setattr("tablesync.sources.store.MAX_FOLDERS_PER_PIECE", 2)
-    for number in range(5):
-        stored = store.save("a", append(spark.range(number, number + 1), F.lit("all")))
-    assert bag(stored) == bag(zip(range(5)))
-    assert len(stored.inputFiles()) == 1
+@pytest.mark.parametrize("name", ["all", None])
+def test_appends_rewrite_nothing_until_a_piece_is_compacted(spark, store, name):
+    files = set()
+    for number in range(3):
+        stored = store.save("a", append(spark.range(number, number + 1), name and F.lit(name)))
+        assert files < (files := set(stored.inputFiles()))
+    compact(store, "a", most_folders=2)
+    assert bag(store.read("a")) == bag(zip(range(3)))
+    assert len({Path(file).parent for file in store.read("a").inputFiles()}) == 1
 
 
 def test_absent_table(store):
