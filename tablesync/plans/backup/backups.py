@@ -4,6 +4,7 @@ A backup replaces the last one only after it has been read back and found equal
 whatever stops a backup, the last complete one can be restored.
 """
 
+import operator
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
@@ -64,14 +65,21 @@ def start_backup(
     store: TableStore, tables: Mapping[str, DataFrame], layout: Layout = Layout()
 ) -> None:
     """Write the tables and their sources' manifests; ``restore`` does not see them yet."""
-    writes = {}
     for name, rows in tables.items():
         if any(_is_below(unquote(file), store.root) for file in rows.inputFiles()):
             raise ValueError(f"{store.root} holds the source of {name}, so it cannot back it up")
-        writes[_data(name)] = Write(rows, layout.piece())
-        writes[_source_manifest(name)] = _describe(name, rows, layout)
+
+    def write(name: str, rows: DataFrame) -> None:
+        if layout.units:
+            data = Write(rows, layout.piece(), order=layout.units)
+            store.write({_data(name): data, _source_manifest(name): _describe(name, rows, layout)})
+        else:
+            # A manifest of one line is measured on the way, without reading the source again.
+            _, line = store.save_measured(_data(name), rows, **_measures(rows))
+            store.progress[_source_manifest(name)] = line
+
     with store.atomically(complete=False):
-        store.write(writes)
+        run_together(store.spark, *[partial(write, *table) for table in tables.items()])
         store.progress.setdefault(_LAYOUTS, {}).update(dict.fromkeys(tables, asdict(layout)))
         store.progress[_UNVERIFIED] = sorted({*store.progress.get(_UNVERIFIED, ()), *tables})
 
@@ -82,7 +90,10 @@ def finish_backup(store: TableStore) -> None:
     def verify(name: str) -> None:
         layout = _layout(store, name)
         found = store.save(_manifest(name), _describe(name, store.read(_data(name)), layout))
-        _require_same(store.read(_source_manifest(name)), found, layout)
+        if layout.units:
+            _require_same(store.read(_source_manifest(name)), found, layout)
+        elif not store.progress[_source_manifest(name)].items() <= found.first().asDict().items():
+            raise VerificationError(f"The rows read back are not the rows written: {name}")
 
     with store.atomically():
         names = store.progress.pop(_UNVERIFIED, ())
@@ -90,11 +101,14 @@ def finish_backup(store: TableStore) -> None:
 
 
 def restore(store: TableStore, name: str, unit: Mapping[str, object] | None = None) -> DataFrame:
-    """Read the last complete backup of a table, or of one unit without touching other folders."""
+    """Read the last complete backup of a table, or of one unit from its own folder.
+
+    The files are sorted by unit, so the filter skips most of them.
+    """
     complete = store.published()
     if unit is None:
         return complete.read(_data(name))
-    is_unit = F.struct(*unit) == F.struct(*[F.lit(value).alias(key) for key, value in unit.items()])
+    is_unit = reduce(operator.and_, [F.col(key).eqNullSafe(value) for key, value in unit.items()])
     lines = manifest(store, name).where(is_unit)
     return Slice(complete, _layout(complete, name).piece(), lines).read(_data(name)).where(is_unit)
 
@@ -132,16 +146,19 @@ def copy_backup(source: TableStore, target: TableStore, name: str) -> DataFrame:
     return comparison
 
 
-def _describe(name: str, rows: DataFrame, layout: Layout) -> DataFrame:
+def _measures(rows: DataFrame) -> dict[str, Column]:
     values = sum(F.count(quoted(column)) for column in rows.columns)
-    return rows.groupBy(*layout.units).agg(
-        F.lit(name).alias("table_name"),
-        F.lit(_data(name)).alias("backup_name"),
-        F.count("*").alias("row_count"),
-        F.lit(",".join(rows.columns)).alias("column_names"),
-        (F.count("*") * len(rows.columns) - values).alias("null_values"),
-        checksum(rows.schema).alias("checksum"),
-    )
+    return {
+        "row_count": F.count("*"),
+        "column_names": F.lit(",".join(rows.columns)),
+        "null_values": F.count("*") * len(rows.columns) - values,
+        "checksum": checksum(rows.schema),
+    }
+
+
+def _describe(name: str, rows: DataFrame, layout: Layout) -> DataFrame:
+    line = {"table_name": F.lit(name), "backup_name": F.lit(_data(name)), **_measures(rows)}
+    return rows.groupBy(*layout.units).agg(*[value.alias(key) for key, value in line.items()])
 
 
 def _compare(expected: DataFrame, found: DataFrame, layout: Layout) -> DataFrame:

@@ -1,11 +1,12 @@
 """Deleting log rows that are older than the configured thresholds.
 
-The log is stored in pieces by log database and period. A purge rewrites only the pieces that hold
-expired rows, one database after the other, and notes each finished one so that a restart skips it.
+The log is stored in pieces by log database and period. A purge opens no piece that is newer than all
+thresholds, and rewrites only those that hold expired rows. It takes one database after the other,
+and notes each finished one so that a restart skips it.
 """
 
 import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.values import is_true, timestamp, whole_number
 from tablesync.operators.joins import look_up
-from tablesync.sources.store import Slice, TableStore, Write, append, piece_name, piece_values
+from tablesync.sources.scratch import materialize_measured
+from tablesync.sources.store import TableStore, Write, append, piece_name, piece_values
 
 logger = logging.getLogger(__name__)
 
@@ -83,22 +85,37 @@ def purge_log(store: TableStore, policies: DataFrame, as_of: datetime) -> DataFr
 
 def purge_database(store: TableStore, database: str, policies: DataFrame, as_of: datetime) -> None:
     """Delete one database's expired rows, and note in the same step that it is done."""
-    pieces = [piece for piece in store.pieces(LOG) if piece_values(piece)[0] == database]
-    expired = with_expiry(store.read(LOG, pieces=pieces), policies, as_of).where("expired")
-    part = Slice(store, log_piece(store), expired)
-    judged = with_expiry(part.read(LOG), policies, as_of)
-    deleted = judged.where("expired").groupBy(*POLICY).agg(F.count("*").alias("deleted_rows"))
+    old = store.read(LOG, pieces=_old_pieces(store, database, policies, as_of))
+    expired = with_expiry(old, policies, as_of).where("expired")
+    counts, found = materialize_measured(
+        expired.groupBy(*POLICY, log_piece(store).alias("piece")).count(),
+        pieces=F.collect_set("piece"),
+    )
+    deleted = counts.select(*POLICY, F.col("count").alias("deleted_rows"))
+    kept = with_expiry(store.read(LOG, pieces=found["pieces"]), policies, as_of).where("NOT expired")
     done = _purged_databases(store, as_of)
     tables = {
-        LOG: judged.where("NOT expired").drop("expired"),
+        LOG: Write(kept.drop("expired"), log_piece(store), found["pieces"], rebalance=False),
         PURGED: append(deleted) if done else Write(deleted),
     }
     with store.atomically():
-        part.write(tables, rebalance=False)
+        store.write(tables)
         store.progress[_PURGE] = {"as of": as_of.isoformat(), "done": [*done, database]}
     logger.info("Purged log database %s", database)
 
 
+def _old_pieces(
+    store: TableStore, database: str, policies: DataFrame, as_of: datetime
+) -> list[str]:
+    """The pieces of a database that, by their names, start no later than its latest cutoff."""
+    shortest = policies.where(F.col("log_database") == database).agg(F.min("keep_days")).first()[0]
+    if shortest is None:
+        return []
+    last_day = (as_of - timedelta(days=shortest)).date().isoformat()
+    named = {piece: piece_values(piece) for piece in store.pieces(LOG)}
+    return [piece for piece, (owner, day) in named.items() if owner == database and day <= last_day]
+
+
 def _purged_databases(store: TableStore, as_of: datetime) -> list[str]:
     purge = store.progress.get(_PURGE)
     return purge["done"] if purge and purge["as of"] == as_of.isoformat() else []

@@ -24,7 +24,8 @@ PERIOD, PERIOD_STEP = "1 hour", "15 minutes"
 # A finish is not paired with a start that lies further back than this.
 LONGEST_PACKAGE = timedelta(hours=6)
 
-_RUNS_PER_RANGE = 100_000
+# A store keeps the number of runs per piece that this note has when its first batch arrives.
+RUNS_PER_PIECE, DEFAULT_RUNS_PER_PIECE = "runs per piece", 1000
 
 
 def land_rows(store: TableStore, rows: DataFrame) -> None:
@@ -65,14 +66,14 @@ def update_failure_rates(store: TableStore, rows: DataFrame) -> None:
     arrived = arrived.select("log_id", "run_id", "log_database", "event", "logged_at")
     new, seen = _unseen(Slice(store, _run_range(store), arrived), arrived)
     counted = in_periods(new)
-    months = Slice(store, piece_name(F.trunc("period_start", "month")), in_periods(arrived))
+    weeks = Slice(store, piece_name(F.trunc("period_start", "week")), in_periods(arrived))
     rates = (
-        counted.unionByName(months.read(FAILURE_RATES, counted.schema).select(*counted.columns))
+        counted.unionByName(weeks.read(FAILURE_RATES, counted.schema).select(*counted.columns))
         .groupBy("log_database", "period_start")
         .agg(F.sum("finished").alias("finished"), F.sum("failed").alias("failed"))
         .withColumn("failure_rate", F.col("failed") / F.col("finished"))
     )
-    months.write({FAILURE_RATES: rates, SEEN_IDS: seen})
+    weeks.write({FAILURE_RATES: rates, SEEN_IDS: seen})
 
 
 def update_package_durations(store: TableStore, rows: DataFrame) -> None:
@@ -111,7 +112,8 @@ def package_durations(events: DataFrame) -> DataFrame:
 
 def _run_range(store: TableStore) -> Column:
     """Run ids grow with time, so ranges of them keep a batch's runs within a few pieces."""
-    return store.bucket(F.expr(f"run_id DIV {_RUNS_PER_RANGE}"))
+    runs = store.progress.setdefault(RUNS_PER_PIECE, DEFAULT_RUNS_PER_PIECE)
+    return piece_name(F.expr(f"run_id DIV {runs}"))
 
 
 def _unseen(part: Slice, rows: DataFrame) -> tuple[DataFrame, Write]:

@@ -41,6 +41,11 @@ def bag(rows: DataFrame | pa.Table | Iterable[Sequence]) -> Counter:
     return Counter(_comparable(row) for row in rows)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as it stands before adaptive execution."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with the tables of a data folder as views."""
     return _database(data_dir).sql(sql).to_arrow_table()

@@ -3,6 +3,7 @@
 import shutil
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tablesync.functions.checksum import checksum
@@ -10,7 +11,7 @@ from tablesync.plans.backup import backups, databases
 from tablesync.plans.backup.backups import Layout, VerificationError
 from tablesync.sources.store import TableStore
 from tablesync.sources.tables import read_table
-from tests.support import bag, table
+from tests.support import bag, plan_of, table
 
 ROWS = "day string, note string"
 
@@ -99,3 +100,15 @@ def test_one_database_is_restored_from_one_folder_of_the_copy(spark, sample_dir,
     original = columns.where((columns.server_name == server) & (columns.database_name == database))
     assert bag(restored) == bag(original)
     assert len({file.rpartition("/")[0] for file in restored.inputFiles()}) == 1
+
+
+def test_restoring_a_unit_filters_sorted_files(spark, store):
+    rows = spark.range(1000).selectExpr("id % 7 AS server", "id * 13 % 10 AS db", "id")
+    backups.back_up(store, {"t": rows}, Layout(["server", "db"], buckets=2))
+    restored = backups.restore(store, "t", {"server": 3, "db": 4})
+    assert bag(restored) == bag(rows.where("server = 3 AND db = 4"))
+    pushed = plan_of(restored).partition("PushedFilters")[2]
+    assert "(server,3)" in pushed and "(db,4)" in pushed
+    for file in restored.inputFiles():
+        units = pq.ParquetFile(file.removeprefix("file://")).read(["server", "db"])
+        assert units == units.sort_by([("server", "ascending"), ("db", "ascending")])

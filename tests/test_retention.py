@@ -32,3 +32,14 @@ def test_purge(spark, store):
     assert purge(restarted) == bag([(2, 4, CUTOFF)] * 2)
     assert set(restarted.read(retention.LOG).inputFiles()) < files
     assert purge(restarted) == bag([(0, 4, CUTOFF)] * 2)
+
+
+def test_recent_pieces_are_not_opened(spark, store, tmp_path):
+    times = [CUTOFF - timedelta(days=1), CUTOFF + timedelta(days=1)]
+    rows = [(1, "control", 1, 1, "trace", None, None, time, time, None, None) for time in times]
+    retention.store_log(store, table(spark, "run_log", rows))
+    (recent,) = tmp_path.rglob(f"*{times[1].date()}*/*.parquet")
+    recent.write_text("Made up for the test: reading this would fail.")
+    config = table(spark, "app_config", [(1, "retention", "control", "trace", "10")])
+    retention.purge_database(store, "control", retention.retention_policies(config), AS_OF)
+    assert store.pieces(retention.LOG) == [f"control~{times[1].date()}~"]

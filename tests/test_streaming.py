@@ -89,3 +89,14 @@ def test_finish_is_timed_from_the_last_start_within_six_hours(spark):
     rows = table(spark, schema, [(n, 1, 1, "load", *event) for n, event in enumerate(events)])
     timed = logs.package_durations(rows).select("log_id", "elapsed_micros")
     assert dict(timed.collect()) == {2: 0, 3: 21_600_000_000, 4: None}
+
+
+@pytest.mark.parametrize("job", ["runs", "durations", "columns", "files"])
+def test_a_small_batch_leaves_most_stored_files_alone(spark, data_root, tmp_path, job):
+    source, apply_batch, (result, *_) = JOBS[job]
+    rows, store = read_table(spark, str(data_root / "sf0.01"), source), TableStore(spark, str(tmp_path))
+    store.progress[logs.RUNS_PER_PIECE] = 100
+    apply_batch(store, rows)
+    before = set(store.read(result).inputFiles())
+    apply_batch(store, spark.createDataFrame(rows.limit(1).toArrow(), rows.schema))
+    assert len(before - set(store.read(result).inputFiles())) <= len(before) / 3
