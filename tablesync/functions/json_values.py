@@ -1,23 +1,51 @@
-"""Strict reading of hand-edited JSON, in which any field may be absent or of the wrong type."""
+"""Strict reading of hand-edited JSON, in which any field may be absent or of the wrong type.
+
+Texts may be of any size, and of a repeated key the last value counts.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _END_MARK = "end of document"
+_NO_LIMIT = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+    "maxNestingDepth": _NO_LIMIT,
+}
 
 
-def parse_document(text: Column | str) -> Column:
-    """Parse a text as one JSON value; null if it is anything else.
+def is_json(text: Column | str) -> Column:
+    """True if a text is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores what follows it. Reading the text as
     the first element of a two-element array makes it account for every character.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    whole = F.filter(F.array(pair), lambda p: F.try_variant_get(p, "$[1]", "string") == _END_MARK)
-    return F.try_variant_get(F.get(whole, 0), "$[0]", "variant")
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')), "array<string>", _STRICT)
+    return F.get(pair, 1).eqNullSafe(_END_MARK)
+
+
+def read_fields(text: Column | str, fields: str) -> Column:
+    """The given fields of a JSON object, each null if it does not fit; all others are skipped.
+
+    A ``string`` field takes any value, in JSON if need be.
+    """
+    return F.from_json(text, fields, _STRICT)
+
+
+def only_string(value: Column) -> Column:
+    """A ``variant`` field's text if it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def without_repeated_keys(pairs: Column) -> Column:
+    """A map read from JSON, with only the last entry of each key."""
+    keys = F.map_keys(pairs)
 
+    def is_last(entry: Column, place: Column) -> Column:
+        return F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - place
 
-def string_at(document: Column | str, path: str) -> Column:
-    """The JSON string at ``path``; null if it is absent or of another type."""
-    is_string = F.schema_of_variant(F.try_variant_get(document, path, "variant")) == "STRING"
-    return F.when(is_string, F.try_variant_get(document, path, "string"))
+    lasts = F.map_from_entries(F.filter(F.map_entries(pairs), is_last))
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), lasts).otherwise(pairs)

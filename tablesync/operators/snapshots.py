@@ -5,13 +5,14 @@ Merging snapshots one after another costs a join with the stored table for each
 number of shuffles that does not depend on the number of snapshots or scopes:
 
 1. Number the snapshots of each scope; the stored table is number 0.
-2. Fold equal rows of consecutive snapshots into one *span*. This is an aggregation, so copies and
-   unchanged rows collapse before the shuffle, and keys that never change drop out after it.
-3. Compare each remaining span with its neighbours to see where it begins and ends.
+2. Fold equal rows into one with a bit mask of the snapshots that hold it. This is an aggregation,
+   so copies and unchanged rows collapse before its shuffle, and keys that never change drop out
+   after it.
+3. Compare each remaining run of set bits, a *span*, with its neighbours.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +23,11 @@ from tablesync.operators.joins import look_up
 from tablesync.operators.keys import CONFLICTING_ROWS, NULL_KEY
 from tablesync.operators.merge import DELETE, INSERT, UPDATE, MergeSpec
 from tablesync.operators.ordering import with_totals_before
+from tablesync.sources.scratch import materialize
 
 NUMBER, COUNT = "snapshot_number", "snapshot_count"
+BLOCK, MASK = "snapshot_block", "snapshot_mask"
+PRESENCE = (COUNT, BLOCK, MASK)
 
 
 @dataclass(frozen=True)
@@ -34,20 +38,25 @@ class Snapshots:
         scope: The key columns that say which part of the table a snapshot speaks for.
         calendar: One row per snapshot, also for an empty one, with its ``snapshot_number`` within
             its scope and that scope's ``snapshot_count``.
-        rows: The rows of all snapshots, with the same two columns. Copies count once.
+        rows: The rows of all snapshots, with the columns ``PRESENCE``: bit i of the mask says that
+            snapshot 64 * block + i holds the row. Copies count once.
     """
 
     scope: Sequence[str]
     calendar: DataFrame
     rows: DataFrame
 
+    def folded(self, columns: Sequence[str]) -> "Snapshots":
+        """The same snapshots with only these columns, and each row once in a block."""
+        masks = self.rows.groupBy(*columns, COUNT, BLOCK).agg(F.bit_or(MASK).alias(MASK))
+        return replace(self, rows=masks)
 
-def number_snapshots(
-    taken: DataFrame, rows: DataFrame, scope: Sequence[str], order_by: Sequence[str]
-) -> Snapshots:
-    """Put the snapshots that ``taken`` lists, once each, in order; drop the rows of all others.
+
+def make_calendar(taken: DataFrame, scope: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Number the snapshots that ``taken`` lists, once each.
 
     ``order_by`` are the columns that identify and order a scope's snapshots, starting with a time.
+    The calendar is written out, so Spark knows its size and broadcasts it while that is small.
     """
     calendar = with_totals_before(
         taken,
@@ -56,9 +65,30 @@ def number_snapshots(
         order_by=order_by,
         totals={NUMBER: (F.sum, F.lit(1))},
         grand_totals={COUNT: NUMBER},
-    ).withColumn(NUMBER, F.coalesce(NUMBER, F.lit(0)) + 1)
-    numbers = calendar.select(*scope, *order_by, NUMBER, COUNT)
-    return Snapshots(scope, calendar, look_up(rows, numbers, [*scope, *order_by]))
+    )
+    return materialize(calendar.withColumn(NUMBER, F.coalesce(NUMBER, F.lit(0)) + 1))
+
+
+def last_two(calendar: DataFrame) -> DataFrame:
+    """A calendar of each scope's latest snapshot, with the one before it as the stored table."""
+    renumbered = {NUMBER: F.col(NUMBER) - F.col(COUNT) + 1, COUNT: F.lit(1).cast("long")}
+    return calendar.withColumns(renumbered).where(F.col(NUMBER) >= 0)
+
+
+def place_rows(
+    calendar: DataFrame, rows: DataFrame, scope: Sequence[str], order_by: Sequence[str]
+) -> Snapshots:
+    """Mark each row with its snapshot in the calendar; drop the rows of all others."""
+    place = [f"{NUMBER} DIV 64 AS {BLOCK}", f"shiftleft(1L, int({NUMBER} % 64)) AS {MASK}"]
+    places = calendar.selectExpr(*scope, *order_by, COUNT, *place)
+    return Snapshots(scope, calendar, look_up(rows, places, [*scope, *order_by]))
+
+
+def number_snapshots(
+    taken: DataFrame, rows: DataFrame, scope: Sequence[str], order_by: Sequence[str]
+) -> Snapshots:
+    """Make the calendar of the snapshots that ``taken`` lists, and place the rows in it."""
+    return place_rows(make_calendar(taken, scope, order_by), rows, scope, order_by)
 
 
 def snapshot_changes(
@@ -71,12 +101,13 @@ def snapshot_changes(
     at the latest when the changes are applied.
     """
     calendar, scope, columns = snapshots.calendar, snapshots.scope, [*spec.keys, *spec.compare]
-    rows = snapshots.rows.select(*columns, NUMBER, COUNT)
+    rows = snapshots.rows.select(*columns, *PRESENCE)
     if stored is not None:
-        scopes = calendar.where(f"{NUMBER} = 1").selectExpr(*scope, f"0L AS {NUMBER}", COUNT)
+        scopes = calendar.where(f"{NUMBER} = 1")
+        scopes = scopes.selectExpr(*scope, COUNT, f"0L AS {BLOCK}", f"1L AS {MASK}")
         rows = rows.unionByName(look_up(stored.select(*columns), scopes, scope))
 
-    changes = _span_borders(_spans(rows, spec))
+    changes = _span_borders(_spans(replace(snapshots, rows=rows).folded(columns).rows, spec))
     if not spec.update:
         changes = without_updates(changes, NUMBER)
     elif not spec.null_safe:
@@ -85,17 +116,15 @@ def snapshot_changes(
     return look_up(in_scope, calendar, [*scope, NUMBER]).drop(*scope)
 
 
-def _spans(rows: DataFrame, spec: MergeSpec) -> DataFrame:
-    """Fold equal rows into spans of snapshots from ``first`` to ``last``.
+def _spans(folded: DataFrame, spec: MergeSpec) -> DataFrame:
+    """Turn each mask into its spans of snapshots from ``first`` to ``last``.
 
-    A bit mask records which of 64 snapshots hold a row, and a span is a run of set bits. A span
-    that is cut at the end of a mask does no harm, since equal neighbours cause no change.
+    A span that is cut at the end of a mask does no harm, since equal neighbours cause no change.
     """
-    masks = rows.groupBy(*spec.keys, *spec.compare, COUNT, F.expr(f"{NUMBER} DIV 64")).agg(
-        F.expr(f"bit_or(shiftleft(1L, int({NUMBER} % 64))) AS _mask"),
-        F.expr(f"min({NUMBER}) AS _least"),
-        F.expr(f"max({NUMBER}) AS _most"),
-    )
+    # ``bin`` leaves out the zeros above the highest set bit, and the trim those below the lowest.
+    highest = f"{BLOCK} * 64 + length(bin({MASK})) - 1"
+    lowest = f"{highest} - length(trim(TRAILING '0' FROM bin({MASK}))) + 1"
+    masks = folded.selectExpr("*", f"{MASK} AS _mask", f"{lowest} AS _least", f"{highest} AS _most")
     stored_and_always_seen = F.bit_count("_mask") == F.col(COUNT) + 1
     null_key = F.when(any_null(spec.keys), refuse(NULL_KEY, F.struct(*spec.keys)))
     values = F.struct(*spec.compare).alias("_values")

@@ -8,13 +8,12 @@ of a SQL file. A file that cannot be read gives one row that is ``malformed`` an
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.functions.json_values import parse_document, string_at
+from tablesync.functions.json_values import is_json, only_string, read_fields, without_repeated_keys
 from tablesync.functions.paths import base_name
 from tablesync.functions.values import quoted
-from tablesync.plans.corpus.files import FILE, current_files, is_notebook
+from tablesync.plans.corpus.files import FILE, SETTINGS_KEY, current_files, is_notebook
 
 CELL = [*FILE, "cell_index"]
-SETTINGS_KEY = "jobmeta"
 # The settings that get a column of their own. All settings are also kept in the map ``settings``.
 TEXT_SETTINGS = ("pattern", "connection", "executable", "arguments_expr", "working_directory")
 # The ways in which a cell can be run, each with the setting that it cannot do without.
@@ -37,28 +36,37 @@ def parse_cells(files: DataFrame, settings_key: str = SETTINGS_KEY) -> DataFrame
 
     A code cell is named by its settings, else by the last heading above it, else after its file.
     """
-    lines = F.array_join(F.try_variant_get("cell.source", "$", "array<string>"), "")
-    text = F.try_variant_get("cell.source", "$", "string")
+
+    def job_settings(kind: str) -> str:
+        return f"metadata struct<{quoted(settings_key)}: {kind}>"
+
+    # A cell is read twice, because a field that is read as text no longer shows its type.
+    typed = ", ".join(f"{setting}: variant" for setting in ("cell_name", *TEXT_SETTINGS))
+    readings = {
+        "texts": f"cell_type string, source string, {job_settings('map<string, string>')}",
+        "typed": f"source array<string>, {job_settings(f'struct<{typed}>')}",
+    }
     fields = {
-        "cell_index": F.coalesce("cell_index", F.lit(0)),
-        "cell_type": F.when(F.isnull("body"), F.col("cell.cell_type")).otherwise("code"),
-        "source": F.coalesce("body", lines, text, F.lit("")),
-        "job": F.coalesce("header", "cell.metadata")[settings_key],
+        "cell_type": F.when(F.isnull("body"), F.col("texts.cell_type")).otherwise("code"),
+        "source": F.coalesce("body", F.array_join("typed.source", ""), "texts.source", F.lit("")),
+        "settings": without_repeated_keys(F.col("texts.metadata")[settings_key]),
+        **{
+            setting: only_string(F.col("typed.metadata")[settings_key][setting])
+            for setting in ("cell_name", *TEXT_SETTINGS)
+        },
     }
-    each_cell = F.posexplode_outer("cells").alias("cell_index", "cell")
     cells = (
-        _taken_apart(files, settings_key)
-        .select(*FILE, "parse_error", "header", "body", each_cell)
-        .dropna(how="all", subset=["cell_index", "body", "parse_error"])
+        _taken_apart(files)
+        .select(*FILE, "parse_error", "body", F.posexplode_outer("cells").alias("cell_index", "cell"))
+        .dropna(how="all", subset=["cell_index", "parse_error"])
+        .withColumns({name: read_fields("cell", schema) for name, schema in readings.items()})
         .withColumns(fields)
     )
     columns = {
         "cell_index": F.col("cell_index"),
         "cell_type": F.col("cell_type"),
         "cell_name": F.when(is_code(), _cell_name()),
-        **{setting: string_at("job", f"$.{setting}") for setting in TEXT_SETTINGS},
-        "settings": F.try_variant_get("job", "$", "map<string, string>"),
-        "source": F.col("source"),
+        **{name: F.col(name) for name in (*TEXT_SETTINGS, "settings", "source")},
     }
     is_sound = F.isnull("parse_error")
     return cells.select(
@@ -74,9 +82,9 @@ def is_code() -> Column:
     return F.col("cell_type") == "code"
 
 
-def current_code_cells(listings: DataFrame) -> DataFrame:
+def current_code_cells(listings: DataFrame, settings_key: str = SETTINGS_KEY) -> DataFrame:
     """The code cells of each repository's latest scan, parsed without storing them."""
-    return parse_cells(current_files(listings)).where(is_code())
+    return parse_cells(current_files(listings), settings_key).where(is_code())
 
 
 def setting_problems(cells: DataFrame) -> DataFrame:
@@ -102,8 +110,8 @@ def setting_problems(cells: DataFrame) -> DataFrame:
     )
 
 
-def _taken_apart(files: DataFrame, settings_key: str) -> DataFrame:
-    """Add a notebook's ``cells``, or a SQL file's ``header`` and ``body``, or a ``parse_error``.
+def _taken_apart(files: DataFrame) -> DataFrame:
+    """Add the JSON of a file's ``cells`` and a SQL file's ``body``, or a ``parse_error``.
 
     Only a comment at the very start that opens with a brace is a header; any other comment may be
     a placeholder and belongs to the body.
@@ -113,26 +121,21 @@ def _taken_apart(files: DataFrame, settings_key: str) -> DataFrame:
     has_header = ~is_notebook() & text.rlike(_HEADER_START)
     json_text = F.when(is_notebook(), text).otherwise(F.substring(text, 3, header_end - 3))
     body = F.btrim(F.coalesce(F.substr(text, header_end + 2), text), F.lit(_LINE_SPACE))
-    # Only the needed fields are taken, which leaves a notebook's bulky outputs behind.
-    metadata_type = f"struct<{quoted(settings_key)}: variant>"
-    cells_type = f"array<struct<cell_type: string, source: variant, metadata: {metadata_type}>>"
-    parts = {
-        "cells": F.when(is_notebook(), F.try_variant_get("document", "$.cells", cells_type)),
-        "header": F.when(~is_notebook(), F.try_variant_get("document", "$", metadata_type)),
-        "body": F.when(~is_notebook(), body),
-    }
-    parse_error = (
+    as_cell = F.concat(F.lit('{"metadata":'), json_text, F.lit("}"))
+    notebook_cells = read_fields(text, "cells array<string>")["cells"]
+    cells = F.when(is_notebook(), notebook_cells).otherwise(F.array(as_cell))
+    syntax_error = (
         F.when(text.isNull(), "unreadable file")
         .when(header_end == 0, "unclosed header")
-        .when((is_notebook() | header_end.isNotNull()) & F.isnull("document"), "invalid JSON")
-        .when(is_notebook() & F.isnull("cells"), "no array of cells")
+        .when(json_text.isNotNull() & ~is_json(json_text), "invalid JSON")
     )
+    parse_error = F.coalesce("syntax_error", F.when(F.isnull("cells"), "no array of cells"))
     return (
         files.withColumn("text", after_mark.otherwise(contents))
         .withColumn("header_end", F.when(has_header, F.instr(text, "*/")))
-        .withColumn("document", parse_document(json_text))
-        .withColumns(parts)
-        .withColumn("parse_error", parse_error)
+        .withColumn("syntax_error", syntax_error)
+        .withColumn("cells", F.when(F.isnull("syntax_error"), cells))
+        .withColumns({"body": F.when(~is_notebook(), body), "parse_error": parse_error})
     )
 
 
@@ -140,5 +143,5 @@ def _cell_name() -> Column:
     own_heading = F.try_element_at(F.regexp_extract_all("source", F.lit(_HEADING), 1), F.lit(-1))
     heading = F.last(F.when(F.col("cell_type") == "markdown", own_heading), ignorenulls=True)
     heading = heading.over(Window.partitionBy(*FILE).orderBy("cell_index"))
-    own_name = F.nullif(string_at("job", "$.cell_name"), F.lit(""))
+    own_name = F.nullif("cell_name", F.lit(""))
     return F.coalesce(own_name, F.regexp_replace(heading, _OUTER_SPACE, ""), base_name("path"))

@@ -1,17 +1,18 @@
 """File listings of repositories. Each scan of a repository lists all of its files."""
 
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions import paths
 from tablesync.functions.values import timestamp
 from tablesync.operators.joins import look_up
 from tablesync.operators.keys import latest_times, other_columns
-from tablesync.sources.folders import scan_folder
 
 REPOS_FOLDER = "C:\\repos\\"
+SETTINGS_KEY = "jobmeta"
 NOTEBOOK_EXTENSION, SQL_EXTENSION = "ipynb", "sql"
 CODE_EXTENSIONS = (NOTEBOOK_EXTENSION, SQL_EXTENSION)
 
@@ -21,12 +22,19 @@ REPO_SCAN = [*REPO, "scanned_at"]
 SCANNED_FILE = [*REPO_SCAN, "path"]
 
 
-def scan_repositories(spark: SparkSession, root: str, scanned_at: datetime) -> DataFrame:
-    """List the code files of the repositories in ``root``, as if they lay in ``REPOS_FOLDER``."""
-    return scan_folder(spark, root, CODE_EXTENSIONS).select(
+class Conventions(NamedTuple):
+    """The folder that typed paths are relative to, and the key under which job settings stand."""
+
+    repos_folder: str = REPOS_FOLDER
+    settings_key: str = SETTINGS_KEY
+
+
+def as_listings(scanned: DataFrame, scanned_at: datetime, repos_folder: str) -> DataFrame:
+    """The scan of a folder of repositories as their listings, as if they lay in ``repos_folder``."""
+    return scanned.select(
         F.substring_index("full_name", "\\", 1).alias("repo_name"),
         timestamp(scanned_at).alias("scanned_at"),
-        F.concat(F.lit(REPOS_FOLDER), "full_name").alias("path"),
+        F.concat(F.lit(repos_folder), "full_name").alias("path"),
         "last_write_time",
         "length",
         "encoding",

@@ -6,17 +6,23 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.functions.values import timestamp
 from tablesync.operators.keys import newer_than, since_earliest
 from tablesync.operators.merge import MergeSpec, filter_scope, replace_where
-from tablesync.operators.snapshots import (
-    COUNT,
-    NUMBER,
-    Snapshots,
-    number_snapshots,
-    snapshot_changes,
-)
+from tablesync.operators.snapshots import PRESENCE, Snapshots, number_snapshots, snapshot_changes
 from tablesync.plans.corpus.cells import is_code, parse_cells
-from tablesync.plans.corpus.files import FILE, REPO, REPO_SCAN, file_records, is_notebook
+from tablesync.plans.corpus.files import (
+    CODE_EXTENSIONS,
+    FILE,
+    REPO,
+    REPO_SCAN,
+    Conventions,
+    as_listings,
+    file_records,
+    is_notebook,
+)
+from tablesync.sources.folders import scan_folder
+from tablesync.sources.scratch import materialize_measured
 from tablesync.sources.store import Slice, TableStore, append
 
 logger = logging.getLogger(__name__)
@@ -24,18 +30,36 @@ logger = logging.getLogger(__name__)
 STAGED_SCANS, STAGED_FILES = "staged_repo_scans", "staged_files"
 INGESTED_SCANS, FILES, FILE_CHANGES = "ingested_repo_scans", "files", "file_changes"
 NOTEBOOK_CELLS, SQL_FILE_CELLS = "notebook_cells", "sql_file_cells"
+SKIPPED_SCANS, UNREADABLE_FILES = "skipped_repo_scans", "unreadable_files"
 LAST_INGEST = "last ingest"
 
-_STAGED_CALENDAR = "staged_repo_calendar"
+_FOLDER_REPOS = "folder_repos"
+_CONVENTIONS = "conventions"
 # Only hashes go through the merge; the texts are fetched afterwards for the files that changed.
 _SPEC = MergeSpec(FILE, ["contents_sha256"])
 
 
+def conventions(store: TableStore) -> Conventions:
+    """The conventions by which the store's files are ingested and found."""
+    return Conventions(*store.progress.get(_CONVENTIONS, ()))
+
+
+def adopt_conventions(store: TableStore, wanted: Conventions) -> None:
+    """Set the conventions of a store. Once it holds files, they cannot change."""
+    if wanted == conventions(store):
+        return
+    if FILES in store:
+        raise ValueError(f"The files in {store.root} were ingested with {conventions(store)}")
+    with store.atomically():
+        store.progress[_CONVENTIONS] = list(wanted)
+
+
 def ingest_files(store: TableStore, listings: DataFrame, parse: bool = True) -> DataFrame:
     """Apply the scans that are newer than their repository's last one, and list the changes.
 
     A file has changed only if its contents have. A scan deletes the files of its own repository
-    that it lacks. With ``parse=False`` the store keeps the registry alone, without cells.
+    that it lacks. Scans that come too late are not applied, and are listed in ``SKIPPED_SCANS``.
+    With ``parse=False`` the store keeps the registry alone, without cells.
     """
     started = datetime.now(UTC)
     with store.atomically():
@@ -46,6 +70,23 @@ def ingest_files(store: TableStore, listings: DataFrame, parse: bool = True) ->
     return changes
 
 
+def ingest_folder(store: TableStore, root: str, scanned_at: datetime) -> DataFrame:
+    """Scan a folder of repositories and ingest it; ``UNREADABLE_FILES`` lists what failed.
+
+    A repository that this folder held before, and that has no code file now, loses all its files.
+    """
+    scanned = scan_folder(store.spark, root, CODE_EXTENSIONS)
+    listings = as_listings(scanned, scanned_at, conventions(store).repos_folder)
+    repos, is_here = listings.select(F.lit(root).alias("root"), *REPO), F.col("root") == root
+    known = store.read(_FOLDER_REPOS, repos.schema)
+    scanned_anyway = known.where(is_here).select(*REPO, timestamp(scanned_at).alias("scanned_at"))
+    unreadable = scanned.where("read_error IS NOT NULL").select("full_name", "read_error")
+    with store.atomically():
+        repos = replace_where(known, repos.distinct(), is_here)
+        store.write({UNREADABLE_FILES: unreadable, _FOLDER_REPOS: repos})
+        return ingest_files(store, listings.unionByName(scanned_anyway, allowMissingColumns=True))
+
+
 def with_hashes(files: DataFrame) -> DataFrame:
     """Add ``contents_sha256``, by which versions of a file are compared."""
     return files.withColumn("contents_sha256", F.sha2("contents", 256))
@@ -58,9 +99,10 @@ def repo_slice(store: TableStore, repos: DataFrame) -> Slice:
 
 def replaced_cells(part: Slice, files: DataFrame, outdated: DataFrame) -> dict[str, DataFrame]:
     """Both cell tables without the cells of the ``outdated`` files and with those of ``files``."""
+    settings_key = conventions(part.store).settings_key
     parsed = {
-        NOTEBOOK_CELLS: parse_cells(files.where(is_notebook())),
-        SQL_FILE_CELLS: parse_cells(files.where(~is_notebook())),
+        NOTEBOOK_CELLS: parse_cells(files.where(is_notebook()), settings_key),
+        SQL_FILE_CELLS: parse_cells(files.where(~is_notebook()), settings_key),
     }
     return {
         table: replace_where(part.read(table, cells.schema), cells, outdated)
@@ -92,24 +134,30 @@ def registered_files(store: TableStore) -> DataFrame:
 
 def _stage(store: TableStore, listings: DataFrame) -> Snapshots:
     """Replace whatever staging holds with the notebooks and SQL files of the new scans."""
-    scans = listings.select(*REPO_SCAN).distinct()
-    scans = newer_than(scans, store.read(INGESTED_SCANS, scans.schema), REPO, "scanned_at")
-    scans = store.save(STAGED_SCANS, scans)
+    listed = listings.select(*REPO_SCAN)
+    ingested = store.read(INGESTED_SCANS, listed.schema)
+    unseen, arrived = materialize_measured(listed.distinct().subtract(ingested), count=F.count("*"))
+    timely = newer_than(unseen, ingested, REPO, "scanned_at")
+    scans, staged = store.save_measured(STAGED_SCANS, timely, count=F.count("*"))
+    if late := arrived["count"] - staged["count"]:
+        logger.warning("Skipped %d scans that newer ones have overtaken; see %s", late, SKIPPED_SCANS)
+        skipped = store.read(SKIPPED_SCANS, listed.schema).union(unseen).subtract(scans)
+        store.write({SKIPPED_SCANS: skipped})
+
     recent = listings.where(since_earliest(scans, "scanned_at"))
     new = number_snapshots(scans, recent, REPO, ["scanned_at"])
     store.write(
         {
-            STAGED_FILES: with_hashes(file_records(new.rows)),
-            _STAGED_CALENDAR: new.calendar,
+            STAGED_FILES: with_hashes(file_records(new.rows, conventions(store).repos_folder)),
             INGESTED_SCANS: append(scans),
         }
     )
-    return Snapshots(REPO, store.read(_STAGED_CALENDAR), store.read(STAGED_FILES))
+    return Snapshots(REPO, new.calendar, store.read(STAGED_FILES))
 
 
 def _merge_staged(store: TableStore, staged: Snapshots, parse: bool) -> DataFrame:
     part = repo_slice(store, staged.calendar)
-    versions = staged.rows.drop(NUMBER, COUNT).withColumnRenamed("scanned_at", "changed_at")
+    versions = staged.rows.drop(*PRESENCE).withColumnRenamed("scanned_at", "changed_at")
     registry = part.read(FILES, versions.schema)
     changes = snapshot_changes(staged, _SPEC, registry)
     changes = changes.select("key.repo_name", "scanned_at", "key.path", "action")

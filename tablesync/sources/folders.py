@@ -8,6 +8,7 @@ executors list the tree themselves, one level at a time, and then share out the
 import codecs
 import functools
 import itertools
+import logging
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ from tablesync.functions.paths import has_extension
 from tablesync.sources.filesystem import Folder
 from tablesync.sources.scratch import materialize_measured
 
+logger = logging.getLogger(__name__)
+
 _ENTRY_SCHEMA = "name string, is_folder boolean, length bigint, last_write_time timestamp_ntz"
 _FILE_SCHEMA = f"{_ENTRY_SCHEMA}, encoding string, contents string, read_error string"
 _FILES_PER_BATCH = 64
@@ -32,7 +35,7 @@ def scan_folder(spark: SparkSession, root: str, extensions: Sequence[str]) -> Da
 
     ``full_name`` is the path below the root, with backslashes. A file is UTF-16 if it starts with
     that byte-order mark, else UTF-8. One that cannot be read or decoded has null ``contents`` and
-    a ``read_error``. A folder that cannot be listed fails the job.
+    a ``read_error``, and a warning counts them. A folder that cannot be listed fails the job.
     """
     files, top = Folder(spark, root).for_executors()
     cores = spark.sparkContext.defaultParallelism
@@ -51,6 +54,11 @@ def scan_folder(spark: SparkSession, root: str, extensions: Sequence[str]) -> Da
     wanted = functools.reduce(DataFrame.union, levels).where("NOT is_folder")
     wanted = wanted.where(has_extension("name", extensions))
     texts = _read(wanted.repartition(max(cores, entry_count // _FILES_PER_TASK)), files, top)
+    texts, failed = materialize_measured(
+        texts, count=F.count("read_error"), first=F.expr("min(name || ': ' || read_error)")
+    )
+    if failed["count"]:
+        logger.warning("Cannot read %d files in %s, such as %s", failed["count"], root, failed["first"])
     full_name = F.translate("name", "/", "\\").alias("full_name")
     return texts.select(
         full_name, "length", "contents", "last_write_time", "encoding", "read_error"
