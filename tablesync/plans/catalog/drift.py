@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.values import fold_name, stacked
@@ -111,16 +111,27 @@ def rename_candidates(catalog: RawCatalog) -> DataFrame:
 def dropped_or_retyped(catalog: RawCatalog) -> DataFrame:
     """The columns that are gone or have changed their type, with the last such change.
 
-    Names are in lower case, as code sees them: a column that was only respelt is still there.
+    Names are in lower case, as code sees them: a column that was only respelt is still there. A
+    type is compared with the last known one, also across scans that lacked it or the column.
     """
-    change = "scanned_at AS changed_at, before.data_type AS old_type, after.data_type AS new_type"
+    earlier_changes = (
+        Window.partitionBy(*map(F.lower, COLUMN))
+        .orderBy("scanned_at", F.desc("action"), *COLUMN)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    shown = F.coalesce("after.data_type", "before.data_type").alias("data_type")
+    known = F.last(F.when(shown.isNotNull(), F.struct(shown, "scanned_at")), ignorenulls=True)
+    old_type = "coalesce(before.data_type, if(known.scanned_at < scanned_at, known.data_type, NULL))"
+    change = "scanned_at AS changed_at, old_type, after.data_type AS new_type"
     is_gone = f"count_if(action = '{INSERT}') = count_if(action = '{DELETE}')"
-    is_retype = "before.data_type != after.data_type"
+    is_retype = "old_type != after.data_type"
     last_change = f"""if({is_gone},
         max(struct('dropped' AS change, {change})) FILTER (WHERE action = '{DELETE}'),
         max(struct('retyped' AS change, {change})) FILTER (WHERE {is_retype}))"""
     return (
         column_changes(catalog, ["data_type"])
+        .withColumn("known", known.over(earlier_changes))
+        .withColumn("old_type", F.expr(old_type))
         .groupBy(*[F.lower(name).alias(name) for name in COLUMN])
         .agg(F.expr(last_change).alias("last_change"))
         .where("last_change IS NOT NULL")

@@ -7,44 +7,59 @@ an unqualified name counts for every table of its statement.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.plans.corpus.lineage import READ_KEYWORDS, WRITE_KEYWORDS
-
 WILDCARD = "*"
 
-_KEYWORDS = "|".join(READ_KEYWORDS + WRITE_KEYWORDS).lower()
-# Words that can follow a table's name without being its alias.
-_CLAUSE_WORDS = "select|where|set|on|with|values|left|right|inner|full|cross|group|order|union"
-_NAME = r"(?:\[[^\]]+\]|(?<![\p{L}\p{N}_@#$])[\p{L}_][\p{L}\p{N}_]*+)"
-# Group 1 keeps bracketed names whole, since they may hold quotes and dashes.
-_COMMENT_OR_STRING = r"(?s)(\[[^\]]+\])|--[^\n]*|/\*.*?\*/|'[^']*'"
-_STATEMENT = r"(?:[^;\[]++|\[[^\]]*+\]?)++"
-# Groups: database, schema, table, alias.
+_KEYWORDS = "from|join|using|into|update|merge|insert|delete"
+# Further words that can stand where a table's name or alias could.
+_CLAUSE_WORDS = (
+    "select|where|set|on|with|values|left|right|inner|full|cross|outer|group|order|union|except"
+    "|intersect|when|output|option|having|top|as|default"
+)
+_QUOTED = r'\[(?:[^\]]++|\]\])++\]|"(?:[^"]++|"")++"'
+_NAME = rf"(?:{_QUOTED}|(?<![\p{{L}}\p{{N}}_@#$])[\p{{L}}_][\p{{L}}\p{{N}}_]*+)"
+_NOT_RESERVED = rf"(?!(?:{_KEYWORDS}|{_CLAUSE_WORDS})\b)"
+_TOP = r"(?:\s+top\s*\(?\d+\)?)?"
+# Group 1 keeps quoted names whole, since they may hold quotes and dashes.
+_COMMENT_OR_STRING = rf"(?s)({_QUOTED})|--[^\n]*|/\*.*?\*/|(?:\bn)?'[^']*'"
+_STATEMENT = rf'(?:{_QUOTED}|[^;\["]++|[\["])++'
+# A table follows a keyword, or a comma after the last. Groups: database, schema, table, alias.
 _TABLE = (
-    rf"\b(?:{_KEYWORDS})\s+(?:({_NAME})\.)?({_NAME})\.({_NAME})"
-    rf"(?:\s+(?:as\s+)?(?!(?:{_KEYWORDS}|{_CLAUSE_WORDS})\b)({_NAME}))?"
+    rf"(?:\b(?:insert\s+into|{_KEYWORDS})\b{_TOP}|\G\s*,)\s*{_NOT_RESERVED}"
+    rf"(?:(?:({_NAME})\.)?({_NAME})?\.)?({_NAME})"
+    rf"(?:\s+(?:as\s+)?{_NOT_RESERVED}({_NAME}))?(?:\s+with\s*\([^()]*\))?(?:\s*\()?"
 )
+# An insert without a list of columns fills them all by position.
+_FILLS_ALL = r"(?s)\Ainsert\b.*[^(]\z"
+_COMMON_TABLE = rf"(?:\bwith\b|\)\s*,)\s*({_NAME})\s*(?:\([^()]*\)\s*)?as\s*\("
+_LABEL = rf"({_QUOTED})|\bas\s+{_NAME}"
 # Groups: qualifier, column. A name before an opening parenthesis is a function.
-_COLUMN = rf"(?:({_NAME})\.)?({_NAME}(?!\()|(?<=\.)\*)"
-_BARE_WILDCARD = r"(?:\bselect(?:\s+distinct)?(?:\s+top\s*\(?\d+\)?)?|,)\s*\*"
+_COLUMN = rf"(?:({_NAME})\.){{0,3}}({_NAME}(?!\()|(?<=\.)\*)"
+_BARE_WILDCARD = rf"(?:\bselect(?:\s+distinct)?{_TOP}|,)\s*\*"
+_TABLE_PARTS = ("named_database", "table_schema", "table_name", "alias")
 
 
 def column_mentions(code: DataFrame, text: str) -> DataFrame:
     """Put one row per table and column that the SQL in ``text`` may use in that column's place.
 
-    The new columns are in lower case: ``named_database`` (null unless the table is given with
-    one), ``table_schema``, ``table_name``, ``column_name`` (``*`` for all), and ``via``, which is
-    alias, name or wildcard.
+    The new columns are in lower case: ``named_database`` and ``table_schema`` (null unless the
+    table is given with them), ``table_name``, ``column_name`` (``*`` for all), and ``via``, which
+    is alias, name or wildcard.
     """
     plain = F.regexp_replace(F.lower(text), _COMMENT_OR_STRING, "$1")
     statements = F.explode(F.regexp_extract_all(plain, F.lit(_STATEMENT), 0))
-    named = F.regexp_extract_all(F.regexp_replace("statement", _TABLE, " "), F.lit(_COLUMN), 0)
+    expressions = F.regexp_replace(F.regexp_replace("statement", _TABLE, " "), _LABEL, "$1")
+    named = F.regexp_extract_all(expressions, F.lit(_COLUMN), 0)
     selects_all = F.when(F.col("statement").rlike(_BARE_WILDCARD), F.array(F.lit(WILDCARD)))
     found = {
         "tables": F.array_distinct(F.regexp_extract_all("statement", F.lit(_TABLE), 0)),
+        "aliases": F.transform(F.regexp_extract_all("statement", F.lit(_TABLE), 4), _unquoted),
+        "own": F.transform(F.regexp_extract_all("statement", F.lit(_COMMON_TABLE), 1), _unquoted),
         "columns": F.array_union(named, selects_all.otherwise(F.array())),
     }
-    table_parts = ("named_database", "table_schema", "table_name", "alias")
-    table = {part: _group("table", _TABLE, n) for n, part in enumerate(table_parts, start=1)}
+    table = {part: _group("table", _TABLE, n) for n, part in enumerate(_TABLE_PARTS, start=1)}
+    is_local = """table_schema IS NULL AND (array_contains(own, table_name)
+        OR alias IS NULL AND array_contains(aliases, table_name))"""
+    filled = F.when(F.col("table").rlike(_FILLS_ALL), F.array_append("columns", WILDCARD))
     column = {
         "qualifier": _group("column", _COLUMN, 1),
         "column_name": F.coalesce(_group("column", _COLUMN, 2), F.lit(WILDCARD)),
@@ -56,14 +71,23 @@ def column_mentions(code: DataFrame, text: str) -> DataFrame:
         .withColumns(found)
         .withColumn("table", F.explode("tables"))
         .withColumns(table)
-        .withColumn("column", F.explode("columns"))
+        .where(~F.expr(is_local))
+        .withColumn("column", F.explode(F.coalesce(filled, "columns")))
         .withColumns(column)
         .where("qualifier IS NULL OR qualifier = coalesce(alias, table_name)")
-        .select(*kept, *table_parts[:3], "column_name", via.otherwise("alias").alias("via"))
+        .select(*kept, *_TABLE_PARTS[:3], "column_name", via.otherwise("alias").alias("via"))
     )
 
 
 def _group(column: str, pattern: str, number: int) -> Column:
-    """A name that the pattern captures, without its brackets; null if it captures none."""
-    name = F.regexp_replace(F.regexp_extract(column, pattern, number), r"\A\[|\]\z", "")
-    return F.nullif(name, F.lit(""))
+    """A name that the pattern captures, unquoted; null if it captures none."""
+    return F.nullif(_unquoted(F.regexp_extract(column, pattern, number)), F.lit(""))
+
+
+def _unquoted(name: Column) -> Column:
+    inner = F.substr(name, F.lit(2), F.length(name) - 2)
+    return (
+        F.when(name.startswith("["), F.replace(inner, F.lit("]]"), F.lit("]")))
+        .when(name.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
+        .otherwise(name)
+    )

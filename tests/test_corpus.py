@@ -3,11 +3,13 @@
 import json
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablesync.functions import placeholders
 from tablesync.plans.corpus import cells, ingest, parameters
 from tablesync.plans.corpus.column_usage import column_mentions
+from tablesync.plans.corpus.files import Conventions
 from tests.support import bag, table
 
 FILES = "repo_name string, path string, contents string"
@@ -98,6 +100,13 @@ def test_columns_are_found_through_aliases_names_and_wildcards(spark):
         "SELECT count(*), 2 * x, 'y' /* y */ FROM s.one -- y": {"one x name"},
         "SELECT one.x, @y, y(1) FROM db.s.one WHERE 1 = 1": {"one x alias"},
         "SELECT [it's; --] FROM s.one": {"one it's; -- name"},
+        "SELECT x AS y FROM one": {"one x name"},
+        'SELECT "s"."one"."x" FROM "s"."one"': {"one x alias"},
+        "INSERT [s].[one] (x) VALUES (1); DELETE two WHERE y = 1": {"one x name", "two y name"},
+        "INSERT [s].[o]]ne] VALUES (1)": {"o]ne * wildcard"},
+        "SELECT a.x, b.y FROM db..one a WITH (NOLOCK), two b": {"one x alias", "two y alias"},
+        "UPDATE a SET x = 1 FROM one a": {"one x name"},
+        "WITH two AS (SELECT a.x FROM one a) SELECT two.y FROM two": {"one x alias"},
     }
     code = table(spark, "text string, code string", [(text, text) for text in uses])
     found = {text: set() for text in uses}
@@ -128,3 +137,41 @@ def test_ingest_applies_only_what_changed(spark, store):
         ]
     )
     assert store.progress[ingest.LAST_INGEST]["elapsed seconds"] > 0
+
+
+def test_huge_outputs_and_repeated_keys_are_valid(spark):
+    output = json.dumps([{"data": {"image/png": "A" * 25_000_000}}])
+    job = '{"jobmeta": {"connection": "first", "pattern": "p", "connection": "last"}}'
+    contents = {
+        "huge.ipynb": f'{{"cells": [{{"outputs": {output}, "source": "[1]", "metadata": {job}}}]}}',
+        "twice.ipynb": f'{{"a": 1, "a": 2, "cells": [{{"source": ["[", "1]"], "metadata": {job}}}]}}',
+        "twice.sql": f"/* {job} */ [1]",
+    }
+    parsed = cells.parse_cells(table(spark, FILES, [("r", *file) for file in contents.items()]))
+    expected = ("[1]", "last", {"pattern": "p", "connection": "last"})
+    assert parsed.select("source", "connection", "settings").collect() == [expected] * 3
+
+
+def test_a_late_scan_is_listed_as_skipped(spark, store):
+    for time in (FEB, JAN, JAN):
+        ingest.ingest_files(store, listing(spark, ("a", time, "x.sql", str(time))), parse=False)
+    assert bag(store.read(ingest.SKIPPED_SCANS)) == bag([("a", JAN)])
+    assert store.read(ingest.FILES).first().contents == str(FEB)
+
+
+def test_folder_ingest_reports_undecodable_files_and_empties_a_repository(spark, store, tmp_path):
+    # The second file is deliberately corrupt; it is made up for the test.
+    contents = {"a/ok.sql": b'/* {"own": {"pattern": "p"}} */', "b/bad.sql": b"\xc3("}
+    for name, data in contents.items():
+        (tmp_path / "repos" / name).parent.mkdir(parents=True)
+        (tmp_path / "repos" / name).write_bytes(data)
+    ingest.adopt_conventions(store, Conventions("D:\\code\\", "own"))
+    ingest.ingest_folder(store, str(tmp_path / "repos"), JAN)
+    assert store.read(ingest.UNREADABLE_FILES).first().full_name == "b\\bad.sql"
+    assert ingest.stored_code_cells(store).first().pattern == "p"
+
+    (tmp_path / "repos" / "a" / "ok.sql").unlink()
+    changes = ingest.ingest_folder(store, str(tmp_path / "repos"), FEB)
+    assert bag(changes.select("path", "action")) == bag([("D:\\code\\a\\ok.sql", "delete")])
+    with pytest.raises(ValueError, match="were ingested with"):
+        ingest.adopt_conventions(store, Conventions())
