@@ -4,9 +4,10 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 from types import ModuleType
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,13 +17,16 @@ from tablesync.plans.business import queries as business_queries
 from tablesync.plans.catalog import queries as catalog_queries
 from tablesync.plans.catalog import refresh
 from tablesync.plans.catalog.raw import RawCatalog
-from tablesync.plans.corpus import files, ingest
+from tablesync.plans.corpus import ingest
 from tablesync.plans.corpus import queries as corpus_queries
+from tablesync.plans.corpus.files import Conventions
 from tablesync.plans.logs import queries as log_queries
 from tablesync.plans.logs import retention
-from tablesync.plans.projects import deployment
+from tablesync.plans.projects import deployment, objects, processes, publishing
 from tablesync.plans.projects import queries as project_queries
+from tablesync.plans.projects.importing import Selection
 from tablesync.session import build_session
+from tablesync.sources.housekeeping import compact
 from tablesync.sources.store import TableStore
 from tablesync.sources.tables import read_checked_table, read_table, stream_table
 from tablesync.streaming import catalog as catalog_streams
@@ -50,6 +54,8 @@ STREAMS = {
     "failure-rates": ("run_log", log_streams.update_failure_rates),
     "package-durations": ("run_log", log_streams.update_package_durations),
 }
+# How the text of a query parameter becomes a value of each type that can be given.
+_PARSERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -86,20 +92,32 @@ def _refresh_catalog(spark: SparkSession, arguments: argparse.Namespace) -> Data
 def _ingest_files(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Ingest new repository scans from the table repo_files."""
     listings = read_checked_table(spark, arguments.data, "repo_files")
-    return ingest.ingest_files(_store(spark, arguments), listings)
+    return ingest.ingest_files(_file_store(spark, arguments), listings)
 
 
 def _ingest_folder(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Scan a folder whose subfolders are repositories, and ingest it."""
-    listings = files.scan_repositories(spark, arguments.folder, _now())
-    return ingest.ingest_files(_store(spark, arguments), listings)
+    return ingest.ingest_folder(_file_store(spark, arguments), arguments.folder, _now())
 
 
-def _import_notebooks(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Import the projects that one ingested notebook defines, and list those that fail."""
-    store, projects = _store(spark, arguments), read_table(spark, arguments.data, "projects")
-    deployment.import_notebooks(store, deployment.resolve_notebook_projects(store, projects))
-    return store.read(deployment.UNIMPORTED_NOTEBOOKS)
+def _preview(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Show what deploying projects would do to the shared objects, and change nothing."""
+    return deployment.preview(*_deployment_inputs(spark, arguments))
+
+
+def _deploy(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Import projects from the ingested files, publish their objects, and list what fails."""
+    return deployment.deploy(*_deployment_inputs(spark, arguments))
+
+
+def _render(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Fill the parameters into the published packages, or into the imported process steps."""
+    store, saves = _store(spark, arguments), read_table(spark, arguments.data, "shared_objects")
+    registry = publishing.current_registry(store, saves)
+    if arguments.what == "packages":
+        return objects.render_packages(registry)
+    imported = map(store.read, (deployment.MANIFEST_PACKAGES, deployment.NOTEBOOK_PACKAGES))
+    return processes.render_processes(*imported, registry)
 
 
 def _set_up_projects(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -152,7 +170,9 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
         if not arguments.data:
             raise SystemExit("The stream 'tables' needs --data, where the scans' rows lie")
         apply_batch = partial(apply_batch, data_dir=arguments.data)
-    stream, store = stream_table(spark, arguments.inbox, table), _store(spark, arguments)
+    store = _file_store(spark, arguments)
+    store.progress.setdefault(log_streams.RUNS_PER_PIECE, arguments.runs_per_piece)
+    stream = stream_table(spark, arguments.inbox, table, arguments.files_per_batch)
     start_stream(stream, store, apply_batch, arguments.every).awaitTermination()
 
 
@@ -166,9 +186,15 @@ def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(*_store(spark, arguments).superseded_paths(), sep="\n")
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Rewrite the pieces of a stored table that many appends have scattered over folders."""
+    compact(_store(spark, arguments), arguments.table)
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run one of the reports, or a job from an empty store, on the data folder."""
-    return queries_in(QUERY_MODULES)[arguments.name](spark, arguments.data)
+    query = queries_in(QUERY_MODULES)[arguments.name]
+    return query(spark, arguments.data, **dict(_parameter(query, *pair) for pair in arguments.set))
 
 
 def _queries(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -181,6 +207,30 @@ def _store(spark: SparkSession, arguments: argparse.Namespace) -> TableStore:
     return TableStore(spark, arguments.store, arguments.buckets)
 
 
+def _file_store(spark: SparkSession, arguments: argparse.Namespace) -> TableStore:
+    store = _store(spark, arguments)
+    given = {name: value for name in Conventions._fields if (value := getattr(arguments, name))}
+    ingest.adopt_conventions(store, ingest.conventions(store)._replace(**given))
+    return store
+
+
+def _deployment_inputs(spark: SparkSession, arguments: argparse.Namespace) -> tuple:
+    names = ("projects", "project_cells", "shared_objects")
+    tables = [read_table(spark, arguments.data, name) for name in names]
+    selection = Selection(arguments.site, arguments.project, arguments.notebook)
+    return _store(spark, arguments), *tables, selection
+
+
+def _parameter(query: Query, name: str, text: str) -> tuple[str, object]:
+    kind = query.__annotations__.get(name)
+    for plain, parse in _PARSERS.items():
+        if kind in (plain, plain | None):
+            return name, parse(text)
+        if get_args(kind) == (plain,):
+            return name, [parse(item) for item in text.split(",")]
+    raise SystemExit(f"{query.__name__} has no parameter {name} that can be set here")
+
+
 def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
@@ -206,11 +256,20 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--output", help="new folder for the whole report, as Parquet")
         return options
 
+    def with_conventions(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options.add_argument("--repos-folder", help="what project paths are relative to")
+        options.add_argument("--settings-key", help="metadata key of the job settings")
+        return options
+
     options = add(_refresh_catalog, "data", "store")
     options.add_argument("--only", nargs=2, metavar=("SERVER", "DATABASE"))
-    add(_ingest_files, "data", "store")
-    add(_ingest_folder, "folder", "store")
-    add(_import_notebooks, "data", "store")
+    with_conventions(add(_ingest_files, "data", "store"))
+    with_conventions(add(_ingest_folder, "folder", "store"))
+    for options in (add(_preview, "data", "store"), add(_deploy, "data", "store")):
+        options.add_argument("--site", type=int, help="only this site's projects")
+        options.add_argument("--project", help="only the project of this name")
+        options.add_argument("--notebook", help="take that project from this notebook")
+    add(_render, "data", "store").add_argument("what", choices=("packages", "processes"))
     add(_set_up_projects, "data", "store")
     add(_set_up_refresh, "data", "store")
     add(_redeploy, "data", "store")
@@ -219,12 +278,17 @@ def _parser() -> argparse.ArgumentParser:
     options = add(_back_up_databases, "data", "store", "copy")
     options.add_argument("--exclude", nargs="*", default=databases.NOT_BACKED_UP)
     add(_back_up_tables, "data", "store").add_argument("tables", nargs="+")
-    options = add(_stream, "inbox", "store")
+    options = with_conventions(add(_stream, "inbox", "store"))
     options.add_argument("name", choices=STREAMS)
     options.add_argument("--data", help=folders["data"])
     options.add_argument("--every", help="pause between batches; without it, catch up and end")
+    options.add_argument("--files-per-batch", type=int, default=1000)
+    options.add_argument("--runs-per-piece", type=int, default=log_streams.DEFAULT_RUNS_PER_PIECE)
     add(_read, "store").add_argument("table")
     add(_superseded, "store")
-    add(_query, "data").add_argument("name", choices=queries_in(QUERY_MODULES), metavar="NAME")
+    add(_compact, "store").add_argument("table")
+    options = add(_query, "data")
+    options.add_argument("name", choices=queries_in(QUERY_MODULES), metavar="NAME")
+    options.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     add(_queries)
     return parser

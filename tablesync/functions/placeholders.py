@@ -9,8 +9,6 @@ Spark substitutes ``${...}`` in SQL text, so these patterns must only be passed
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablesync.functions.values import quoted
-
 _BARE = r"\$\{[A-Za-z0-9_:-]+\}"
 _SQL = rf"/\*{_BARE}\*/[^\r\n]*?/\*\*/"
 _SHELL = rf"<#{_BARE}#>[^\r\n]*?<##>"
@@ -63,11 +61,12 @@ def is_secret(name: Column) -> Column:
     return F.lower(name).rlike("|".join(SECRET_WORDS))
 
 
-def render(text: Column | str, values: Column) -> Column:
+def render(text: Column | str, values: Column, mask: bool = False) -> Column:
     """Fill a text's placeholders from a map of values, falling back on their defaults.
 
     A value that takes the place of a quoted default is quoted too. A bare placeholder without a
     value stays. The text is cut up once, so a value is never searched for further placeholders.
+    With ``mask``, the values and defaults of secrets are hidden.
     """
 
     def filled(placeholder: Column) -> Column:
@@ -75,7 +74,10 @@ def render(text: Column | str, values: Column) -> Column:
         default = default_of(placeholder)
         quoted = F.concat(F.lit("'"), F.replace(value, F.lit("'"), F.lit("''")), F.lit("'"))
         bound = F.when(default.startswith("'"), quoted).otherwise(value)
-        return F.coalesce(bound, default, placeholder)
+        shown = F.coalesce(bound, default)
+        if mask:
+            shown = F.when(shown.isNotNull() & is_secret(name_of(placeholder)), MASK).otherwise(shown)
+        return F.coalesce(shown, placeholder)
 
     parts = F.zip_with(
         F.split(text, _PLACEHOLDER),
@@ -92,5 +94,11 @@ def unresolved_names(text: Column | str, values: Column) -> Column:
     return F.sort_array(F.array_distinct(unbound))
 
 
+def overridden(values: Column, overrides: Column) -> Column:
+    """A map of values, which may be null, with ``overrides`` taking precedence."""
+    others = F.map_filter(values, lambda name, _: ~F.map_contains_key(overrides, name))
+    return F.coalesce(F.map_concat(overrides, others), overrides)
+
+
 def _is_bare(placeholder: Column) -> Column:
     return placeholder.startswith("$")

@@ -11,12 +11,13 @@ from tablesync.operators.dimension import assign_surrogate_keys, greatest_key
 from tablesync.operators.keys import latest_times, newer_than
 from tablesync.operators.merge import delete_where, filter_scope, replace_where
 from tablesync.plans.corpus import ingest
-from tablesync.plans.projects import impact, importing, objects, rules
-from tablesync.plans.projects.importing import IMPORTED, RESOLVED
+from tablesync.plans.projects import impact, importing, objects, publishing, rules
+from tablesync.plans.projects.importing import IMPORTED, RESOLVED, Selection
 from tablesync.plans.projects.objects import PROJECT, SITE, site_slice
 from tablesync.session import run_together
 from tablesync.sources.scratch import materialize
 from tablesync.sources.store import TableStore
+from tablesync.sources.tables import SCHEMAS, empty_table
 
 PROJECTS, MANIFESTS, IMPACT_REPORT = "projects", "manifests", "impact_report"
 MANIFEST_PACKAGES, UNRESOLVED_STEPS = "manifest_packages", "unresolved_steps"
@@ -35,15 +36,65 @@ def replace_manifests(store: TableStore, definitions: DataFrame) -> DataFrame:
     return filter_scope(part.read(MANIFESTS), definitions.select(*PROJECT))
 
 
-def resolve_manifests(manifests: DataFrame, cells: DataFrame) -> DataFrame:
+def resolve_manifests(store: TableStore, manifests: DataFrame) -> DataFrame:
     """Number and resolve the rows of manifests once, for the preview and the import to share."""
-    return materialize(importing.resolve_steps(importing.numbered_steps(manifests), cells))
+    return _resolve_steps(store, importing.numbered_steps(manifests))
 
 
 def resolve_notebook_projects(store: TableStore, projects: DataFrame) -> DataFrame:
     """Resolve the projects that one notebook defines against the ingested files, once."""
-    cells = ingest.stored_code_cells(store)
-    return materialize(importing.resolve_notebooks(projects, store.read(ingest.FILES), cells))
+    cells, root = ingest.stored_code_cells(store), ingest.conventions(store).repos_folder
+    return materialize(importing.resolve_notebooks(projects, store.read(ingest.FILES), cells, root))
+
+
+def preview(
+    store: TableStore,
+    projects: DataFrame,
+    definitions: DataFrame,
+    saves: DataFrame,
+    selection: Selection = Selection(),
+) -> DataFrame:
+    """What ``deploy`` would do to the shared objects, and who else uses them. Nothing is stored."""
+    manifests = importing.current_manifests(selection.definitions(definitions))
+    steps = _resolve_steps(store, manifests).where(F.col("status") == RESOLVED)
+    packages = resolve_notebook_projects(store, selection.projects(projects))
+    registry = publishing.current_registry(store, saves)
+    incoming = materialize(impact.incoming_objects(steps, registry))
+    return impact.preview_notebooks(packages, registry).unionByName(
+        impact.with_other_projects(incoming, registry), allowMissingColumns=True
+    )
+
+
+def deploy(
+    store: TableStore,
+    projects: DataFrame,
+    definitions: DataFrame,
+    saves: DataFrame,
+    selection: Selection = Selection(),
+) -> DataFrame:
+    """Report the impact of the selected projects, import them, and publish their objects.
+
+    Returns the manifest steps and the notebook projects that could not be imported.
+    """
+    projects, definitions = selection.projects(projects), selection.definitions(definitions)
+    with store.atomically():
+        steps, packages = run_together(
+            store.spark,
+            lambda: resolve_manifests(store, replace_manifests(store, definitions)),
+            lambda: resolve_notebook_projects(store, projects),
+        )
+        brought = steps.select(*_PACKAGE).union(packages.select(*_PACKAGE))
+        _report_impact(store, brought, saves)
+        run_together(
+            store.spark,
+            lambda: import_manifests(store, steps),
+            lambda: import_notebooks(store, packages),
+            lambda: _publish(store, brought, saves),
+        )
+    failed = steps.where(F.col("status") != RESOLVED).unionByName(
+        packages.where(F.col("status") != IMPORTED), allowMissingColumns=True
+    )
+    return failed.select(*PROJECT, "project_id", "step_number", "full_name", "cell_name", "status")
 
 
 def import_manifests(store: TableStore, steps: DataFrame) -> None:
@@ -95,14 +146,17 @@ def set_up_manifest_projects(
 ) -> DataFrame:
     """Register connections and projects, replace manifests, store the impact report, and import.
 
-    Returns one row per defined project with what its import brought and whom it affects.
+    The imported objects are published. Returns one row per defined project with what its import
+    brought and whom it affects.
     """
+    saved_before = publishing.current_registry(store, saves)
 
     def preview_and_import() -> None:
-        manifests = replace_manifests(store, definitions)
-        steps = resolve_manifests(manifests, ingest.stored_code_cells(store))
-        _report_impact(store, steps.select(*_PACKAGE), saves)
-        import_manifests(store, steps)
+        steps = resolve_manifests(store, replace_manifests(store, definitions))
+        _report_impact(store, steps, saves)
+        run_together(
+            store.spark, lambda: import_manifests(store, steps), lambda: _publish(store, steps, saves)
+        )
 
     with store.atomically():
         *_, new = run_together(
@@ -124,7 +178,7 @@ def set_up_manifest_projects(
     return (
         new.selectExpr(*PROJECT, "true AS is_new")
         .join(counts, PROJECT, "right")
-        .join(impact.impact_counts(store.read(IMPACT_REPORT), saves), PROJECT, "left")
+        .join(impact.impact_counts(store.read(IMPACT_REPORT), saved_before), PROJECT, "left")
         .fillna({"is_new": False})
         .fillna(0)
     )
@@ -147,19 +201,11 @@ def set_up_exclusive_projects(
     rebuild = rules.rebuild_exclusions(rule_table, projects, config, name_pattern)
     members = projects.where(rules.name_matches(name_pattern))
     definitions = filter_scope(definitions, members.where("notebook_path IS NULL").select(*PROJECT))
-    cells = ingest.stored_code_cells(store)
     with store.atomically():
-        steps, packages, _ = run_together(
-            store.spark,
-            lambda: resolve_manifests(replace_manifests(store, definitions), cells),
-            lambda: resolve_notebook_projects(store, members),
-            lambda: objects.register_connections(store, saves),
-        )
-        _report_impact(store, steps.select(*_PACKAGE).union(packages.select(*_PACKAGE)), saves)
         run_together(
             store.spark,
-            lambda: import_manifests(store, steps),
-            lambda: import_notebooks(store, packages),
+            lambda: deploy(store, members, definitions, saves),
+            lambda: objects.register_connections(store, saves),
             lambda: store.write({RULES: rebuild.rules, DELETED_RULES: rebuild.deleted}),
         )
     return _describe_exclusive(store, members)
@@ -171,16 +217,29 @@ def redeploy(store: TableStore, listings: DataFrame) -> DataFrame:
     with store.atomically():
         ingest.ingest_files(store, listings)
         steps = before.select(*store.read(MANIFESTS).columns, "step_number")
-        after = materialize(importing.resolve_steps(steps, ingest.stored_code_cells(store)))
+        after = _resolve_steps(store, steps)
         # A step can keep its source and still need a new package, as when its connection changes.
         affected = after.subtract(before.select(*after.columns)).select(*PROJECT)
-        import_manifests(store, materialize(filter_scope(after, affected)))
+        imported = materialize(filter_scope(after, affected))
+        import_manifests(store, imported)
+        if publishing.REGISTRY in store:
+            _publish(store, imported, empty_table(store.spark, SCHEMAS["shared_objects"]))
     return importing.changed_steps(before, after)
 
 
+def _resolve_steps(store: TableStore, steps: DataFrame) -> DataFrame:
+    cells, root = ingest.stored_code_cells(store), ingest.conventions(store).repos_folder
+    return materialize(importing.resolve_steps(steps, cells, root))
+
+
 def _report_impact(store: TableStore, packages: DataFrame, saves: DataFrame) -> None:
     found = packages.where("source IS NOT NULL")
-    store.write({IMPACT_REPORT: impact.incoming_objects(found, saves)})
+    report = impact.incoming_objects(found, publishing.current_registry(store, saves))
+    _replace_projects(store, {IMPACT_REPORT: report}, packages.select(*PROJECT))
+
+
+def _publish(store: TableStore, packages: DataFrame, saves: DataFrame) -> None:
+    publishing.publish(store, packages.where("source IS NOT NULL"), saves)
 
 
 def _replace_projects(store: TableStore, tables: dict[str, DataFrame], projects: DataFrame) -> None:

@@ -1,5 +1,7 @@
 """What importing packages would do to the shared objects, and to the projects that use them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,25 +9,23 @@ from tablesync.functions import placeholders
 from tablesync.operators.graph import count_members
 from tablesync.operators.joins import fan_out, look_up
 from tablesync.operators.merge import filter_scope
+from tablesync.plans.projects.importing import IMPORTED
 from tablesync.plans.projects.objects import (
     CONNECTION,
     OBJECT,
     PACKAGE,
     PARAMETER,
     PROJECT,
+    USE,
     newest_definitions,
 )
+from tablesync.sources.scratch import materialize
 
 NEW, CHANGED, UNCHANGED = "new", "changed", "unchanged"
-_USE = [*PROJECT, "object_type", "object_name"]
-
 
-def incoming_objects(packages: DataFrame, saves: DataFrame) -> DataFrame:
-    """Each object that a project's packages bring, and whether it is new, changed or unchanged.
 
-    A package brings itself, its connection, and the parameters in its source. Only a package
-    carries a definition, so only a package can be changed. Sources are compared by their hashes.
-    """
+def brought_objects(packages: DataFrame, project: Sequence[str] = tuple(PROJECT)) -> DataFrame:
+    """What each package brings: itself with its ``source``, its connection, and its parameters."""
 
     def entry(object_type: str, name: Column, source: Column | None = None) -> Column:
         fields = {"object_type": object_type, "object_name": name, "source": source}
@@ -33,10 +33,22 @@ def incoming_objects(packages: DataFrame, saves: DataFrame) -> DataFrame:
 
     parameters = F.filter(placeholders.names_in("source"), lambda n: ~placeholders.is_system(n))
     objects = F.concat(
-        F.array(entry(PACKAGE, F.col("package_name"), F.sha2("source", 256))),
+        F.array(entry(PACKAGE, F.col("package_name"), F.col("source"))),
         F.array(entry(CONNECTION, F.nullif("connection", F.lit("")))),
         F.transform(parameters, lambda name: entry(PARAMETER, name)),
     )
+    return packages.select(*project, F.inline(objects)).where("object_name IS NOT NULL")
+
+
+def incoming_objects(
+    packages: DataFrame, saves: DataFrame, project: Sequence[str] = tuple(PROJECT)
+) -> DataFrame:
+    """Each object that a project's packages bring, and whether it is new, changed or unchanged.
+
+    Only a package carries a definition, so only a package can be changed. Sources are compared by
+    their hashes.
+    """
+    use, digest = [*project, "object_type", "object_name"], F.sha2("source", 256)
     registered = newest_definitions(saves.withColumn("definition", F.sha2("definition", 256)))
     as_registered = F.expr("least_source <=> definition AND greatest_source <=> definition")
     status = (
@@ -45,12 +57,12 @@ def incoming_objects(packages: DataFrame, saves: DataFrame) -> DataFrame:
         .otherwise(UNCHANGED)
     )
     return (
-        packages.select(*PROJECT, F.inline(objects))
-        .where("object_name IS NOT NULL")
-        .groupBy(*_USE)
+        brought_objects(packages, project)
+        .withColumn("source", digest)
+        .groupBy(*use)
         .agg(F.min("source").alias("least_source"), F.max("source").alias("greatest_source"))
         .transform(look_up, registered.withColumn("registered", F.lit(True)), OBJECT, "left")
-        .select(*_USE, status.alias("status"))
+        .select(*use, status.alias("status"))
     )
 
 
@@ -66,7 +78,16 @@ def with_other_projects(objects: DataFrame, saves: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("project_name")).alias("users"))
     )
     others = "coalesce(array_remove(users, project_name), array()) AS other_projects"
-    return fan_out(objects, users, OBJECT, "left").selectExpr(*objects.columns, others)
+    return fan_out(objects, materialize(users), OBJECT, "left").selectExpr(*objects.columns, others)
+
+
+def preview_notebooks(packages: DataFrame, saves: DataFrame) -> DataFrame:
+    """The impact of resolved notebook projects; one that has no packages gets a row that says why."""
+    project, is_imported = ["project_id", *PROJECT], F.col("status") == IMPORTED
+    incoming = incoming_objects(packages.where(is_imported), saves, project)
+    failed = packages.where(~is_imported).select(*project, "status")
+    rows = materialize(incoming.unionByName(failed, allowMissingColumns=True))
+    return with_other_projects(rows, saves)
 
 
 def impact_counts(objects: DataFrame, saves: DataFrame) -> DataFrame:
@@ -76,7 +97,7 @@ def impact_counts(objects: DataFrame, saves: DataFrame) -> DataFrame:
     members = users.withColumnRenamed("project_name", "member")
     reached = count_members(changed, members, PROJECT, OBJECT, "reached")
     counts = (
-        objects.join(users.withColumn("in_use", F.lit(True)), _USE, "left")
+        objects.join(users.withColumn("in_use", F.lit(True)), USE, "left")
         .groupBy(*PROJECT)
         .agg(
             F.count_if(status == NEW).alias("new_objects"),
@@ -91,4 +112,4 @@ def impact_counts(objects: DataFrame, saves: DataFrame) -> DataFrame:
 
 
 def _users(saves: DataFrame) -> DataFrame:
-    return saves.select(*_USE).distinct()
+    return saves.select(*USE).distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions import placeholders
-from tablesync.functions.json_values import parse_document
+from tablesync.functions.json_values import is_json, read_fields
 from tablesync.operators.graph import connected_components
 from tablesync.operators.joins import look_up
 from tablesync.operators.keys import first_per_key, last_per_key, latest_times
@@ -17,6 +17,7 @@ from tablesync.sources.store import Slice, TableStore
 SITE = ["site_id"]
 PROJECT = [*SITE, "project_name"]
 OBJECT = [*SITE, "object_type", "object_name"]
+USE = [*PROJECT, "object_type", "object_name"]
 CONNECTION_KEY = [*SITE, "connection_name"]
 SAVE_ORDER = ["saved_at", "save_id"]
 
@@ -43,15 +44,12 @@ def newest_definitions(saves: DataFrame) -> DataFrame:
 
 def connection_requests(saves: DataFrame) -> DataFrame:
     """Every request to register a connection. An unreadable definition gives null fields."""
-    fields = [
-        F.try_variant_get("document", f"$.{field}", "string").alias(field)
-        for field in CONNECTION_FIELDS
-    ]
+    fields = ", ".join(f"{field} string" for field in CONNECTION_FIELDS)
     return (
         saves_of(saves, CONNECTION)
-        .withColumn("document", parse_document("definition"))
+        .withColumn("document", F.when(is_json("definition"), read_fields("definition", fields)))
         .withColumnsRenamed({"object_name": "connection_name", "project_name": "added_by"})
-        .select(*CONNECTION_KEY, *fields, "added_by", *SAVE_ORDER)
+        .select(*CONNECTION_KEY, "document.*", "added_by", *SAVE_ORDER)
     )
 
 
@@ -114,23 +112,22 @@ def run_time_values(saves: DataFrame) -> DataFrame:
     return replace_where(databases.dropna(), parameters, parameters.select(*SITE, "name"))
 
 
-def with_rendered(code: DataFrame, keys: Sequence[str], text: str, values: DataFrame) -> DataFrame:
-    """Add ``rendered``, the text with its site's values filled in, and the ``unresolved`` names.
+def with_bindings(
+    code: DataFrame, keys: Sequence[str], texts: Sequence[str], values: DataFrame
+) -> DataFrame:
+    """Add ``bindings``, a map of the site's values that the texts use; null if there are none.
 
     ``keys`` identify a row of ``code`` and include the site. Each row is joined with the values
-    that its own text uses, never with all values of its site.
+    that its own texts use, never with all values of its site.
     """
+    names = F.array_distinct(F.flatten(F.array_compact(F.array(*map(placeholders.names_in, texts)))))
     bindings = (
-        code.select(*keys, F.explode(placeholders.names_in(text)).alias("name"))
+        code.select(*keys, F.explode(names).alias("name"))
         .transform(look_up, values, [*SITE, "name"])
         .groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("_values"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("bindings"))
     )
-    results = {
-        "rendered": placeholders.render(text, F.col("_values")),
-        "unresolved": placeholders.unresolved_names(text, F.col("_values")),
-    }
-    return code.join(bindings, list(keys), "left").withColumns(results).drop("_values")
+    return code.join(bindings, list(keys), "left")
 
 
 def render_packages(saves: DataFrame) -> DataFrame:
@@ -138,8 +135,11 @@ def render_packages(saves: DataFrame) -> DataFrame:
     keys = [*SITE, "package_name"]
     packages = newest_definitions(saves_of(saves, PACKAGE))
     packages = packages.withColumnRenamed("object_name", "package_name")
-    rendered = with_rendered(packages, keys, "definition", parameter_values(saves))
-    return rendered.select(*keys, "rendered", "unresolved")
+    return with_bindings(packages, keys, ["definition"], parameter_values(saves)).select(
+        *keys,
+        placeholders.render("definition", F.col("bindings")).alias("rendered"),
+        placeholders.unresolved_names("definition", F.col("bindings")).alias("unresolved"),
+    )
 
 
 def sharing_groups(saves: DataFrame) -> DataFrame:

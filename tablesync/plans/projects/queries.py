@@ -9,11 +9,21 @@ from tablesync.operators.keys import latest_rows, previous_times
 from tablesync.operators.merge import filter_scope
 from tablesync.plans.catalog.raw import RawCatalog
 from tablesync.plans.corpus.cells import current_code_cells
-from tablesync.plans.corpus.files import REPO
-from tablesync.plans.corpus.ingest import ingest_files, stored_code_cells
-from tablesync.plans.projects import dependencies, deployment, impact, importing, objects, rules
-from tablesync.plans.projects.importing import RESOLVED, STEP
-from tablesync.plans.projects.objects import CONNECTION_KEY
+from tablesync.plans.corpus.files import REPO, REPOS_FOLDER, SETTINGS_KEY, Conventions
+from tablesync.plans.corpus.ingest import adopt_conventions, ingest_files
+from tablesync.plans.projects import (
+    dependencies,
+    deployment,
+    impact,
+    importing,
+    objects,
+    processes,
+    publishing,
+    rules,
+)
+from tablesync.plans.projects.importing import RESOLVED, STEP, Selection
+from tablesync.plans.projects.objects import CONNECTION_KEY, PROJECT
+from tablesync.session import run_together
 from tablesync.sources.scratch import materialize
 from tablesync.sources.store import TableStore
 from tablesync.sources.tables import read_table
@@ -28,6 +38,56 @@ def notebook_project_import(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def notebook_project_preview(
+    spark: SparkSession,
+    data_dir: str,
+    site_id: int | None = None,
+    project_name: str | None = None,
+    notebook_path: str | None = None,
+    repos_folder: str = REPOS_FOLDER,
+    settings_key: str = SETTINGS_KEY,
+) -> DataFrame:
+    """The objects that importing each notebook project would add or change, and who else uses them."""
+    store = _with_current_files(spark, data_dir, Conventions(repos_folder, settings_key))
+    selection = Selection(site_id, project_name, notebook_path)
+    projects = selection.projects(read_table(spark, data_dir, "projects"))
+    packages = deployment.resolve_notebook_projects(store, projects)
+    saves = read_table(spark, data_dir, "shared_objects")
+    return impact.preview_notebooks(packages, saves).drop("project_name")
+
+
+def project_publish(
+    spark: SparkSession,
+    data_dir: str,
+    site_id: int | None = None,
+    project_name: str | None = None,
+    notebook_path: str | None = None,
+    repos_folder: str = REPOS_FOLDER,
+    settings_key: str = SETTINGS_KEY,
+) -> DataFrame:
+    """Import the projects and publish their objects; every shared object afterwards."""
+    store = _with_current_files(spark, data_dir, Conventions(repos_folder, settings_key))
+    tables = ("projects", "project_cells", "shared_objects")
+    projects, definitions, saves = (read_table(spark, data_dir, name) for name in tables)
+    selection = Selection(site_id, project_name, notebook_path)
+    deployment.deploy(store, projects, definitions, saves, selection)
+    return publishing.published_changes(store, saves)
+
+
+def render_process_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The executable, folder, arguments and code of every imported step that launches a process."""
+    store, read = _with_current_files(spark, data_dir), partial(read_table, spark, data_dir)
+    steps, packages = run_together(
+        spark,
+        lambda: deployment.resolve_manifests(store, _manifests(spark, data_dir)),
+        lambda: deployment.resolve_notebook_projects(store, read("projects")),
+    )
+    deployment.import_manifests(store, steps)
+    deployment.import_notebooks(store, packages)
+    stored = map(store.read, (deployment.MANIFEST_PACKAGES, deployment.NOTEBOOK_PACKAGES))
+    return processes.render_processes(*stored, read("shared_objects"))
+
+
 def manifest_project_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up all projects that have a manifest, and sum up what each import brought."""
     store, read = _with_current_files(spark, data_dir), partial(read_table, spark, data_dir)
@@ -54,8 +114,7 @@ def repo_redeploy(spark: SparkSession, data_dir: str) -> DataFrame:
     store, listings = TableStore.temporary(spark), read_table(spark, data_dir, "repo_files")
     ingest_files(store, filter_scope(listings, previous_times(listings, REPO, "scanned_at")))
     manifests = deployment.replace_manifests(store, read_table(spark, data_dir, "project_cells"))
-    steps = deployment.resolve_manifests(manifests, stored_code_cells(store))
-    deployment.import_manifests(store, steps)
+    deployment.import_manifests(store, deployment.resolve_manifests(store, manifests))
     return deployment.redeploy(store, listings)
 
 
@@ -84,8 +143,7 @@ def manifest_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import every manifest: its rows in order, each with the cell that it names or why not."""
     store = TableStore.temporary(spark)
-    steps = deployment.resolve_manifests(_manifests(spark, data_dir), _cells(spark, data_dir))
-    deployment.import_manifests(store, steps)
+    deployment.import_manifests(store, materialize(_steps(spark, data_dir)))
     typed = ["full_name", "cell_name", "sequence_number", "parallel_executions"]
     found = ["path", "cell_index", "pattern", "connection", "source"]
     return deployment.imported_steps(store).select(*STEP, *typed, "status", *found)
@@ -153,14 +211,25 @@ def column_change_code_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.changed_column_uses(_steps_with_database(spark, data_dir), saves, catalog)
 
 
+def inline_step_column_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-written steps that use a column which has been dropped or has changed its type."""
+    saves, catalog = read_table(spark, data_dir, "shared_objects"), RawCatalog.read(spark, data_dir)
+    steps = read_table(spark, data_dir, "inline_steps")
+    steps = dependencies.steps_with_database(steps, _connections(spark, data_dir))
+    return dependencies.changed_column_uses(steps, saves, catalog, [*PROJECT, "step_id"])
+
+
 def unbound_step_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The placeholders in each step's code and process settings that nothing would fill."""
     saves = read_table(spark, data_dir, "shared_objects")
     return dependencies.unbound_parameters(_steps(spark, data_dir), saves)
 
 
-def _with_current_files(spark: SparkSession, data_dir: str) -> TableStore:
+def _with_current_files(
+    spark: SparkSession, data_dir: str, conventions: Conventions = Conventions()
+) -> TableStore:
     store, listings = TableStore.temporary(spark), read_table(spark, data_dir, "repo_files")
+    adopt_conventions(store, conventions)
     ingest_files(store, latest_rows(listings, REPO, "scanned_at"))
     return store
 
@@ -183,4 +252,5 @@ def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _steps_with_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dependencies.steps_with_database(_steps(spark, data_dir), _connections(spark, data_dir))
+    resolved = _steps(spark, data_dir).where(F.col("status") == RESOLVED)
+    return dependencies.steps_with_database(resolved, _connections(spark, data_dir))

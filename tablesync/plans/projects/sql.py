@@ -10,6 +10,8 @@ from tablesync.plans.corpus.sql import (
 
 _PROJECT = "site_id, project_name"
 _OBJECT = "site_id, object_type, object_name"
+_PROCESS_SETTINGS = ("executable", "working_directory", "arguments_expr")
+_SETTINGS = ", ".join(_PROCESS_SETTINGS)
 
 
 def _path_matches(path: str, typed: str) -> str:
@@ -21,7 +23,7 @@ def _resolved(age: int) -> str:
     """Each manifest row with its match among the code cells of the scans of the given age."""
     fields = ", ".join(
         f"if(status = 'resolved', any_value(c.{name}), NULL) AS {name}"
-        for name in ("path", "cell_index", "pattern", "connection", "source")
+        for name in ("path", "cell_index", "pattern", "connection", "source", *_PROCESS_SETTINGS)
     )
     return f"""(
     SELECT m.*, CASE count(c.path) WHEN 0 THEN 'missing' WHEN 1 THEN 'resolved' ELSE 'ambiguous' END
@@ -71,24 +73,52 @@ steps AS (
     FROM ({MANIFEST_REPLACE})),
 resolved_steps AS MATERIALIZED {_resolved(1)}"""
 
-MANIFEST_IMPORT = f"{_WITH} SELECT * EXCLUDE (package_name) FROM resolved_steps"
+MANIFEST_IMPORT = f"{_WITH} SELECT * EXCLUDE (package_name, {_SETTINGS}) FROM resolved_steps"
 
-NOTEBOOK_PROJECT_IMPORT = f"""WITH {CELLS},
+_NOTEBOOK_PACKAGES = f"""
 matches AS (
-    SELECT project_id, count(path) AS files, min(repo_name) AS repo_name, min(path) AS path
+    SELECT project_id, {_PROJECT}, count(path) AS files, min(repo_name) AS repo_name,
+           min(path) AS path
     FROM projects
     LEFT JOIN (FROM code_files JOIN repo_scans USING (repo_name, scanned_at)
                WHERE age = 1 AND is_notebook) ON {_path_matches("path", "notebook_path")}
-    WHERE notebook_path IS NOT NULL GROUP BY ALL)
-SELECT project_id,
-       if(cell_index IS NULL, NULL,
-          100 * row_number() OVER (PARTITION BY project_id ORDER BY cell_index))::INT
-           AS sequence_number,
-       CASE WHEN files = 0 THEN 'missing' WHEN files > 1 THEN 'ambiguous'
-            WHEN cell_index IS NULL THEN 'empty' ELSE 'imported' END AS status,
-       cell_name AS package_name, pattern, connection, source
-FROM matches m LEFT JOIN code_cells c ON files = 1 AND (c.repo_name, c.path) = (m.repo_name, m.path)
-"""
+    WHERE notebook_path IS NOT NULL GROUP BY ALL),
+notebook_packages AS MATERIALIZED (
+    SELECT project_id,
+           if(cell_index IS NULL, NULL,
+              100 * row_number() OVER (PARTITION BY project_id ORDER BY cell_index))::INT
+               AS sequence_number,
+           CASE WHEN files = 0 THEN 'missing' WHEN files > 1 THEN 'ambiguous'
+                WHEN cell_index IS NULL THEN 'empty' ELSE 'imported' END AS status,
+           cell_name AS package_name, pattern, connection, source, {_PROJECT}, {_SETTINGS}
+    FROM matches m
+    LEFT JOIN code_cells c ON files = 1 AND (c.repo_name, c.path) = (m.repo_name, m.path))"""
+
+NOTEBOOK_PROJECT_IMPORT = f"""WITH {CELLS}, {_NOTEBOOK_PACKAGES}
+SELECT * EXCLUDE ({_PROJECT}, {_SETTINGS}) FROM notebook_packages"""
+
+# The packages of both kinds of project; those of manifests have no project_id.
+_IMPORTS = f"""{_WITH}, {_NOTEBOOK_PACKAGES}, {_NEWEST_SAVES},
+imported AS MATERIALIZED (
+    SELECT *, step_number AS step FROM resolved_steps WHERE status = 'resolved'
+    UNION ALL BY NAME
+    SELECT *, sequence_number AS step FROM notebook_packages WHERE status = 'imported'),
+brought AS MATERIALIZED (
+    SELECT project_id, {_PROJECT}, 'package' AS object_type, package_name AS object_name, source
+    FROM imported
+    UNION SELECT project_id, {_PROJECT}, 'connection', connection, NULL
+    FROM imported WHERE connection <> ''
+    UNION SELECT project_id, {_PROJECT}, 'parameter', name, NULL
+    FROM {placeholders_in("imported", "source")} WHERE NOT starts_with(name, 'sys:')),
+impacts AS (
+    SELECT project_id, site_id, b.project_name, object_type, object_name,
+           CASE WHEN count(n.save_id) = 0 THEN 'new'
+                WHEN object_type = 'package' AND bool_or(source IS DISTINCT FROM n.definition)
+                THEN 'changed' ELSE 'unchanged' END AS status,
+           coalesce(list(DISTINCT s.project_name ORDER BY s.project_name)
+                        FILTER (s.project_name <> b.project_name), []) AS other_projects
+    FROM brought b LEFT JOIN newest_saves n USING ({_OBJECT})
+    LEFT JOIN shared_objects s USING ({_OBJECT}) GROUP BY 1, 2, 3, 4, 5)"""
 
 REPO_REDEPLOY = f"""{_WITH}
 SELECT DISTINCT {_PROJECT}, n.full_name, n.cell_name, o.status AS old_status,
@@ -99,22 +129,13 @@ SELECT DISTINCT {_PROJECT}, n.full_name, n.cell_name, o.status AS old_status,
 FROM {_resolved(2)} o JOIN resolved_steps n USING ({_PROJECT}, step_number)
 WHERE change IS NOT NULL"""
 
-IMPACT_CHECK = f"""{_WITH}, {_NEWEST_SAVES},
-brought AS (
-    SELECT {_PROJECT}, 'package' AS object_type, package_name AS object_name, source
-    FROM resolved_steps WHERE status = 'resolved'
-    UNION SELECT {_PROJECT}, 'connection', connection, NULL
-    FROM resolved_steps WHERE connection <> ''
-    UNION SELECT {_PROJECT}, 'parameter', name, NULL
-    FROM {placeholders_in("resolved_steps", "source")} WHERE NOT starts_with(name, 'sys:'))
-SELECT site_id, b.project_name, object_type, object_name,
-       CASE WHEN count(n.save_id) = 0 THEN 'new'
-            WHEN object_type = 'package' AND bool_or(source IS DISTINCT FROM n.definition)
-            THEN 'changed' ELSE 'unchanged' END AS status,
-       coalesce(list(DISTINCT s.project_name ORDER BY s.project_name)
-                    FILTER (s.project_name <> b.project_name), []) AS other_projects
-FROM brought b LEFT JOIN newest_saves n USING ({_OBJECT})
-LEFT JOIN shared_objects s USING ({_OBJECT}) GROUP BY 1, 2, 3, 4"""
+IMPACT_CHECK = f"{_IMPORTS} SELECT * EXCLUDE (project_id) FROM impacts WHERE project_id IS NULL"
+
+NOTEBOOK_PROJECT_PREVIEW = f"""{_IMPORTS}
+SELECT * EXCLUDE (project_name) FROM impacts WHERE project_id IS NOT NULL
+UNION ALL
+SELECT project_id, site_id, NULL, NULL, status, [] FROM notebook_packages WHERE status <> 'imported'
+"""
 
 MANIFEST_PROJECT_SETUP = f"""
 WITH impact AS MATERIALIZED ({IMPACT_CHECK})
@@ -158,26 +179,68 @@ LEFT JOIN (SELECT {_PROJECT}, count(path) AS resolved FROM ({MANIFEST_IMPORT}) G
 LEFT JOIN (SELECT project_id, rule_id, count(*) AS replaced FROM rule_constraints GROUP BY ALL)
      USING (project_id, rule_id)"""
 
+
+def _rendered(texts: str, keys: str, value: str = "definition", is_masked: str = "false") -> str:
+    """A subquery with each row's text filled from newest_saves, and its unresolved names."""
+    return f"""(
+    SELECT {keys},
+           array_to_string(list_transform(string_split_regex(text, '{PLACEHOLDER}'),
+                                          lambda plain, i: concat(plain, fills[i])), '') AS rendered,
+           coalesce(unresolved, []) AS unresolved
+    FROM {texts} LEFT JOIN (
+        SELECT ({keys})::VARCHAR AS row_key,
+               list(CASE WHEN {is_masked} AND (value IS NOT NULL OR form <> 'bare') THEN '***'
+                         WHEN value IS NULL THEN coalesce(default_text, placeholder)
+                         WHEN starts_with(default_text, '''')
+                         THEN '''' || replace(value, '''', '''''') || '''' ELSE value END
+                    ORDER BY position) AS fills,
+               list(DISTINCT name ORDER BY name) FILTER (value IS NULL AND form = 'bare')
+                   AS unresolved
+        FROM (SELECT *, {value} AS value
+              FROM {placeholders_in(texts, "text")}
+              LEFT JOIN (SELECT site_id, object_name AS name, definition FROM newest_saves
+                         WHERE object_type = 'parameter') USING (site_id, name))
+        GROUP BY ALL) ON row_key = ({keys})::VARCHAR)"""
+
+
 RENDER_PARAMETERS = f"""WITH {_NEWEST_SAVES},
 packages AS (
     SELECT site_id, object_name AS package_name, definition AS text
-    FROM newest_saves WHERE object_type = 'package'),
-fills AS (
-    SELECT site_id, package_name,
-           list(CASE WHEN value IS NULL THEN coalesce(default_text, placeholder)
-                     WHEN starts_with(default_text, '''')
-                     THEN '''' || replace(value, '''', '''''') || '''' ELSE value END
-                ORDER BY position) AS fills,
-           list(DISTINCT name ORDER BY name) FILTER (value IS NULL AND form = 'bare') AS unresolved
-    FROM {placeholders_in("packages", "text")}
-    LEFT JOIN (SELECT site_id, object_name AS name, definition AS value
-               FROM newest_saves WHERE object_type = 'parameter') USING (site_id, name)
-    GROUP BY ALL)
-SELECT site_id, package_name,
-       array_to_string(list_transform(string_split_regex(text, '{PLACEHOLDER}'),
-                                      lambda plain, i: concat(plain, fills[i])), '') AS rendered,
-       coalesce(unresolved, []) AS unresolved
-FROM packages LEFT JOIN fills USING (site_id, package_name)"""
+    FROM newest_saves WHERE object_type = 'package')
+FROM {_rendered("packages", "site_id, package_name")}"""
+
+PROJECT_PUBLISH = f"""{_IMPORTS},
+published AS MATERIALIZED (
+    SELECT {_OBJECT},
+           CASE WHEN save_id IS NULL THEN 'inserted' WHEN NOT is_brought THEN 'kept'
+                WHEN coalesce(source, n.definition) IS DISTINCT FROM n.definition THEN 'updated'
+                ELSE 'unchanged' END AS action,
+           coalesce(source, n.definition) AS definition, projects
+    FROM (SELECT {_OBJECT}, count(DISTINCT project_name) AS projects, bool_or(b) AS is_brought,
+                 last(source ORDER BY project_name, source) FILTER (b) AS source
+          FROM (SELECT *, true AS b FROM brought
+                UNION ALL BY NAME SELECT *, false AS b FROM shared_objects) GROUP BY ALL)
+    LEFT JOIN newest_saves n USING ({_OBJECT})),
+packages AS (SELECT {_OBJECT}, definition AS text FROM published WHERE object_type = 'package')
+SELECT published.*, rendered
+FROM published LEFT JOIN {_rendered("packages", _OBJECT)} USING ({_OBJECT})"""
+
+_PROCESS_STEP = f"{_PROJECT}, project_id, step, package_name"
+_PROCESS_TEXTS = ", ".join(
+    f"max(rendered) FILTER (field = '{name}') AS {name}" for name in (*_PROCESS_SETTINGS, "source")
+)
+_PROCESS_VALUE = """CASE WHEN name IN ('sys:ProjectName', 'sys:JobName') THEN project_name
+    WHEN name = 'sys:PackageName' THEN package_name ELSE definition END"""
+_IS_SECRET = "regexp_matches(lower(name), 'password|pwd|secret|token')"
+
+RENDER_PROCESS_SETTINGS = f"""{_IMPORTS},
+texts AS MATERIALIZED (
+    FROM (SELECT {_PROCESS_STEP}, {_SETTINGS}, source
+          FROM imported WHERE pattern = 'Execute Process')
+    UNPIVOT (text FOR field IN ({_SETTINGS}, source)))
+SELECT {_PROCESS_STEP}, {_PROCESS_TEXTS},
+       list_sort(list_distinct(flatten(list(unresolved)))) AS unresolved
+FROM {_rendered("texts", f"{_PROCESS_STEP}, field", _PROCESS_VALUE, _IS_SECRET)} GROUP BY ALL"""
 
 CONNECTION_CHECK = f"""
 SELECT site_id, connection_name,

@@ -42,6 +42,26 @@ SCHEMAS = {
         log_id bigint, log_database string, project_id bigint, run_id bigint, log_type string,
         event string, package_name string, logged_at timestamp_ntz, received_at timestamp_ntz,
         row_count bigint, message string""",
+    "inline_steps": """
+        step_id bigint, site_id bigint, project_name string, connection string, source string,
+        parameters array<struct<name: string, value: string>>""",
+    "live_servers": """
+        host_name string, friendly_name string, state string,
+        databases array<struct<
+            database_id: bigint, database_name: string, create_date: timestamp_ntz>>,
+        tracked_database_ids array<bigint>,
+        schemas array<struct<database_name: string, schema_id: bigint, schema_name: string>>""",
+    "live_objects": """
+        host_name string, database_name string, object_id bigint, schema_id bigint,
+        object_name string, object_type string,
+        object_columns array<struct<column_name: string, is_identity: boolean>>""",
+    "live_tables": """
+        host_name string, database_name string, table_schema string, table_name string,
+        table_type string,
+        table_columns array<struct<column_name: string, ordinal_position: int, is_nullable: string,
+            data_type: string, character_maximum_length: int>>,
+        constraints array<struct<constraint_name: string, constraint_type: string>>,
+        constraint_columns array<struct<constraint_name: string, column_name: string>>""",
 }
 
 

@@ -37,3 +37,12 @@ def test_landed_log_can_be_cleaned(spark, run, odd_dir, tmp_path):
     report = spark.read.parquet(str(tmp_path / "out"))
     totals = report.selectExpr("sum(deleted_rows) > 0", "sum(deleted_rows + kept_rows)")
     assert bag(totals) == bag([(True, log.distinct().count())])
+
+
+def test_query_takes_parameters(spark, run, sample_dir, tmp_path):
+    query = ["query", "scan_coverage", "--data", sample_dir, "--output", tmp_path / "out"]
+    run(*query, "--set", "as_of", "2030-01-01")
+    statuses = {row.status for row in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert "overdue" in statuses and "recent" not in statuses
+    with pytest.raises(SystemExit, match="no parameter colour"):
+        run(*query, "--set", "colour", "red")

@@ -5,8 +5,13 @@ from datetime import datetime
 
 import pytest
 
-from tablesync.plans.corpus.ingest import ingest_files
-from tablesync.plans.projects import dependencies, deployment, objects, queries, rules
+from tablesync.plans.catalog.drift import dropped_or_retyped
+from tablesync.plans.catalog.raw import RawCatalog
+from tablesync.plans.corpus.files import Conventions
+from tablesync.plans.corpus.ingest import adopt_conventions, ingest_files
+from tablesync.plans.projects import dependencies, deployment, objects, publishing, queries, rules
+from tablesync.plans.projects.importing import Selection
+from tablesync.sources.tables import read_table
 from tests.support import bag, raw_catalog, table
 
 JAN, FEB = datetime(2024, 1, 1), datetime(2024, 2, 1)
@@ -121,6 +126,12 @@ def test_column_changes_reach_steps_through_aliases_wildcards_and_parameters(spa
         ]
     )
 
+    own = "array(('column', 'same'), ('column', 'gone'), ('table', NULL), NULL)"
+    own = f"cast({own} AS array<struct<name: string, value: string>>) AS parameters"
+    step = table(spark, schema, steps[2:3]).selectExpr("*", own)
+    uses = dependencies.changed_column_uses(step, table(spark, "shared_objects", saves), catalog)
+    assert [use.column_name for use in uses.collect()] == ["gone"]
+
 
 def test_every_reported_column_use_stands_in_its_steps_code(spark, sample_dir):
     uses = queries.column_change_code_impact(spark, sample_dir)
@@ -128,3 +139,71 @@ def test_every_reported_column_use_stands_in_its_steps_code(spark, sample_dir):
     found = uses.join(steps, ["site_id", "project_name", "step_number"]).collect()
     assert len(found) == uses.count() > 0
     assert all(use.column_name in use.source.lower() or use.via == "wildcard" for use in found)
+
+
+def test_no_plain_use_of_a_changed_column_is_missed(spark, sample_dir):
+    changed = dropped_or_retyped(RawCatalog.read(spark, sample_dir)).collect()
+    connections = objects.registered_connections(read_table(spark, sample_dir, "shared_objects"))
+    steps = dependencies.steps_with_database(queries.manifest_import(spark, sample_dir), connections)
+    expected = {
+        (step.site_id, step.project_name, step.step_number, column.column_name)
+        for step in steps.where("source IS NOT NULL").collect()
+        for column in changed
+        if (step.server_name, step.database_name) == (column.server_name, column.database_name)
+        and f"from [{column.table_schema}].[{column.table_name}] s" in step.source.lower().replace(" as ", " ")
+        and f" s.[{column.column_name}]" in step.source.lower()
+    }
+    uses = queries.column_change_code_impact(spark, sample_dir)
+    found = bag(uses.select("site_id", "project_name", "step_number", "column_name"))
+    assert expected and expected <= set(found)
+
+
+def test_hand_written_steps_use_changed_columns_in_every_way(spark, data_root):
+    uses = queries.inline_step_column_impact(spark, str(data_root / "sf0.01"))
+    assert {use.via for use in uses.collect()} == {"alias", "name", "wildcard"}
+
+
+def test_a_type_change_is_seen_across_scans_that_lack_the_type_or_the_column(spark):
+    histories = {
+        "unread": ["int", None, "text"],
+        "returned": ["int", "absent", "text"],
+        "same": ["int", None, "int"],
+        "new": ["absent", None, "int"],
+    }
+    times = [datetime(2024, month, 1) for month in (1, 2, 3)]
+    columns = [
+        ("srv", "db", time, "dbo", "t", name, 1, "NO", kind, None, 1, False)
+        for name, kinds in histories.items()
+        for time, kind in zip(times, kinds)
+        if kind != "absent"
+    ]
+    scans = [(n, "srv", "db", time, time, [], None) for n, time in enumerate(times)]
+    found = dropped_or_retyped(raw_catalog(spark, scans=scans, columns=columns))
+    expected = [(name, "int", "text") for name in ("unread", "returned")]
+    assert bag(found.select("column_name", "old_type", "new_type")) == bag(expected)
+
+
+def test_one_project_is_previewed_and_published_and_others_keep_their_reports(spark, store):
+    cell = {"cell_type": "code", "source": "${day} ${new}", "metadata": {"own": {"cell_name": "c"}}}
+    file = ("r", JAN, "D:\\r\\n.ipynb", JAN, 1, None, json.dumps({"cells": [cell]}))
+    adopt_conventions(store, Conventions("D:\\", "own"))
+    ingest_files(store, table(spark, "repo_files", [file]))
+    saves = [(1, 1, "b", "package", "c", "old", JAN), (2, 1, "b", "parameter", "day", "7", JAN)]
+    saves = table(spark, "shared_objects", saves)
+    projects = table(spark, "projects", [(1, 1, "a", None, None)])
+    manifests = table(spark, "project_cells", [(1, "b", JAN, "r/n", "C", 1, None)])
+    inputs, only_a = (store, projects, manifests, saves), Selection(1, "a", "r/n")
+
+    def preview():
+        return dict(deployment.preview(*inputs, only_a).select("object_name", "status").collect())
+
+    assert preview() == {"c": "changed", "day": "unchanged", "new": "new"}
+    assert publishing.REGISTRY not in store and deployment.NOTEBOOK_PACKAGES not in store
+    assert deployment.deploy(*inputs, only_a).isEmpty()
+    assert set(preview().values()) == {"unchanged"}
+    assert objects.render_packages(store.read(publishing.REGISTRY)).first().rendered == "7 ${new}"
+
+    for _ in range(2):
+        deployment.deploy(*inputs, Selection(project_name="b"))
+    assert bag(store.read(deployment.IMPACT_REPORT).select("project_name")) == bag(zip("aaabbb"))
+    assert store.read(publishing.REGISTRY).count() == 2 + 6
