@@ -20,6 +20,7 @@ from tablesync.operators.merge import (
     filter_scope,
     insert_if_absent,
     merge_snapshot,
+    replace_where,
 )
 from tablesync.operators.snapshots import NUMBER, Snapshots, snapshot_changes
 from tablesync.plans.catalog import inventory
@@ -39,13 +40,14 @@ from tablesync.plans.catalog.raw import (
     server_slice,
 )
 from tablesync.sources.scratch import materialize
-from tablesync.sources.store import Slice, TableStore
+from tablesync.sources.store import Slice, TableStore, append
 
 logger = logging.getLogger(__name__)
 
 SERVER_TYPE = "SQL Server"
 SERVERS = "servers"
 SERVERS_SCHEMA = "server_name string, server_type string, added_by_scan bigint"
+DATABASE_LISTS = "database_lists"
 CASELESS_COLUMNS, COLLIDING_COLUMNS = "columns_ignoring_case", "colliding_columns"
 
 
@@ -140,6 +142,34 @@ def merge_current(store: TableStore, table: CurrentTable, snapshots: Snapshots)
     logger.info("Merged %s: %s", table.name, counts.get)
 
 
+def keep_database_lists(store: TableStore, scans: DataFrame) -> None:
+    """Store the lists of new scans, and sync again the servers for which one came out of turn.
+
+    A list belongs to the server, so any of its databases can deliver an outdated one. Going through
+    all of that server's lists in order makes the result independent of their arrival.
+    """
+    lists = scans.select(*SERVER, *SCAN_ORDER, "server_databases", "tracked_database_ids")
+    part, order = server_slice(store, lists), F.struct(*SCAN_ORDER)
+    earlier = part.read(DATABASE_LISTS, lists.schema)
+    store.write({DATABASE_LISTS: append(lists, part.piece)})
+    unordered = (
+        earlier.groupBy(*SERVER)
+        .agg(F.max(order).alias("applied"))
+        .join(lists.groupBy(*SERVER).agg(F.min(order).alias("arrived")), SERVER)
+        .where("arrived < applied")
+        .select(*SERVER)
+    )
+    if unordered.isEmpty():
+        return
+    unordered = materialize(unordered)
+    part = server_slice(store, unordered)
+    stored = part.read(DATABASES.name)
+    replay = inventory.database_snapshots(filter_scope(part.read(DATABASE_LISTS), unordered))
+    changes = materialize(snapshot_changes(replay, DATABASES.spec))
+    synced = apply_changes(stored.limit(0), changes, DATABASES.spec, NUMBER)
+    part.write({DATABASES.name: replace_where(stored, synced, unordered)})
+
+
 def count_changes(
     scans: DataFrame, changes: Mapping[str, DataFrame], counts: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
@@ -199,20 +229,19 @@ def purge_dropped_databases(store: TableStore, table: str, scans: DataFrame) ->
     )
 
 
-def preview_column_merge(stored: DataFrame, scanned: DataFrame) -> DataFrame:
-    """List what a null-safe merge of two column snapshots of the same databases would change.
+def preview_column_merge(snapshots: Snapshots, stored: DataFrame | None = None) -> DataFrame:
+    """List what a null-safe merge of column snapshots would change.
 
     For an update, ``changed_columns`` names the differences, and ``null_only`` is true if the
     null-blind merge of the refresh would let it pass.
     """
-    stored, scanned = (rows.select(*COLUMN, *COLUMN_ATTRIBUTES) for rows in (stored, scanned))
-    merge = merge_snapshot(stored, scanned, replace(COLUMNS.spec, null_safe=True), F.lit(True))
-    old, new = F.col("before"), F.struct(*COLUMN_ATTRIBUTES)
+    changes = snapshot_changes(snapshots, replace(COLUMNS.spec, null_safe=True), stored)
+    old, new = F.col("before"), F.col("after")
     changed = [F.when(differs(old, new, [name]), name) for name in COLUMN_ATTRIBUTES]
     null_only = ~differs(old, new, COLUMN_ATTRIBUTES, null_safe=False)
     is_update = F.col("action") == UPDATE
-    return merge.changes.select(
-        *COLUMN,
+    return changes.select(
+        "key.*",
         "action",
         F.when(is_update, F.concat_ws(",", *changed)).alias("changed_columns"),
         F.when(is_update, null_only).alias("null_only"),

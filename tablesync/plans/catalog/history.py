@@ -144,12 +144,10 @@ def unapplied_scans(store: TableStore, scans: DataFrame) -> DataFrame:
 
 
 def unread_part(store: TableStore, catalog: RawCatalog, new_scans: DataFrame) -> RawCatalog:
-    """Leave out the rows that are older than both the new scans and the last applied scan."""
+    """Leave out the rows that are older than all new scans, so that staging skips them early."""
     if APPLIED_SCANS not in store:
         return catalog
-    last_applied = latest_times(store.read(APPLIED_SCANS), [], "scanned_at")
-    times = last_applied.union(new_scans.select("scanned_at"))
-    return catalog.where(since_earliest(times, "scanned_at"))
+    return catalog.where(since_earliest(new_scans, "scanned_at"))
 
 
 def overtaken_scans(store: TableStore, scans: DataFrame) -> DataFrame:

@@ -9,15 +9,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.values import yes_no
+from tablesync.functions.values import stacked, yes_no
 from tablesync.operators.joins import look_up
-from tablesync.operators.snapshots import Snapshots, number_snapshots
+from tablesync.operators.snapshots import BLOCK, MASK, Snapshots, number_snapshots
 from tablesync.plans.catalog.raw import (
+    COLUMN,
     SCAN,
     SCAN_ORDER,
     SCANNED_COLUMN,
     SCANNED_TABLE,
     SERVER,
+    TABLE,
     RawCatalog,
 )
 
@@ -37,6 +39,7 @@ COLUMN_ATTRIBUTES = [
     "primary_key",
 ]
 
+_IS_PRIMARY_KEY = "upper(constraint_type) = 'PRIMARY KEY'"
 _SCANNED_OBJECT = [*SCAN, "object_id"]
 _SCANNED_CONSTRAINT = [*SCANNED_TABLE, "constraint_name"]
 
@@ -103,13 +106,28 @@ def database_snapshots(scans: DataFrame) -> Snapshots:
 
 def table_snapshots(catalog: RawCatalog) -> Snapshots:
     """The rows of ``tables`` as snapshots of their databases."""
-    return catalog.snapshots(tables(catalog))
-
-
-def column_snapshots(catalog: RawCatalog) -> Snapshots:
-    """The rows of ``columns`` as snapshots, copies included: a merge folds them at no cost."""
-    scanned = catalog.snapshots(_definitions(catalog.columns))
-    return replace(scanned, rows=_with_key_flags(scanned.rows, catalog))
+    return catalog.snapshots(tables(catalog)).folded([*TABLE, *TABLE_ATTRIBUTES])
+
+
+def column_snapshots(catalog: RawCatalog, calendar: DataFrame | None = None) -> Snapshots:
+    """The rows of ``columns`` as snapshots, in all scans or those of ``calendar``.
+
+    Definitions and key membership are folded apart and only then joined. The join so takes a row
+    for each version of a column, not for each scan of it.
+    """
+    defined = catalog.snapshots(_definitions(catalog.columns), calendar)
+    defined = defined.folded([*COLUMN, *COLUMN_ATTRIBUTES[:-1]])
+    keys = catalog.constraints.where(_IS_PRIMARY_KEY)
+    members = look_up(catalog.key_columns, keys, _SCANNED_CONSTRAINT, "left_semi")
+    keyed = catalog.snapshots(members, calendar).folded(COLUMN).rows
+    keyed = keyed.select(*COLUMN, BLOCK, F.col(MASK).alias("keyed"))
+    parts = stacked(
+        {"primary_key": "'Y'", MASK: "present & keyed"},
+        {"primary_key": "'N'", MASK: "present & ~coalesce(keyed, 0)"},
+    )
+    both = look_up(defined.rows.withColumnRenamed(MASK, "present"), keyed, [*COLUMN, BLOCK], "left")
+    flagged = both.select("*", parts).where(F.col(MASK) != 0)
+    return replace(defined, rows=flagged.drop("present", "keyed"))
 
 
 def _definitions(raw_columns: DataFrame) -> DataFrame:
@@ -134,7 +152,7 @@ def _identity_columns(catalog: RawCatalog) -> DataFrame:
 
 
 def _primary_keys(catalog: RawCatalog) -> DataFrame:
-    return catalog.valid(catalog.constraints.where("upper(constraint_type) = 'PRIMARY KEY'"))
+    return catalog.valid(catalog.constraints.where(_IS_PRIMARY_KEY))
 
 
 def _primary_key_members(catalog: RawCatalog) -> DataFrame:

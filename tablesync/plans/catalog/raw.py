@@ -4,6 +4,7 @@ A *scan* is one full reading of one database. Only completed scans are listed in
 aborted one leaves rows behind that no listed scan owns. Rows may be delivered more than once.
 """
 
+import functools
 from collections.abc import Callable
 from dataclasses import dataclass, fields, replace
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.values import any_null
 from tablesync.operators.joins import look_up
 from tablesync.operators.keys import last_per_key, latest_times, previous_times
-from tablesync.operators.snapshots import Snapshots, number_snapshots
+from tablesync.operators.snapshots import Snapshots, make_calendar, place_rows
 from tablesync.sources.store import Slice, TableStore
 from tablesync.sources.tables import read_table
 
@@ -56,10 +57,16 @@ class RawCatalog:
         """Keep the rows that belong to a listed scan and have all their names. Copies stay."""
         return look_up(rows.where(~lacks_a_name(rows)), self.scans, SCAN, "left_semi")
 
-    def snapshots(self, rows: DataFrame) -> Snapshots:
-        """The valid rows as snapshots of their databases. A scan listed twice counts once."""
+    @functools.cached_property
+    def calendar(self) -> DataFrame:
+        """The scans, numbered within their databases. A scan listed twice counts once."""
         taken = self.scans.groupBy(*SCAN).agg(F.min("scan_id").alias("scan_id"))
-        return number_snapshots(taken, rows.where(~lacks_a_name(rows)), DATABASE, ["scanned_at"])
+        return make_calendar(taken, DATABASE, ["scanned_at"])
+
+    def snapshots(self, rows: DataFrame, calendar: DataFrame | None = None) -> Snapshots:
+        """The valid rows as snapshots of their databases, in all scans or those of ``calendar``."""
+        calendar = self.calendar if calendar is None else calendar
+        return place_rows(calendar, rows.where(~lacks_a_name(rows)), DATABASE, ["scanned_at"])
 
     def where(self, condition: Column) -> "RawCatalog":
         """Filter all five tables by server, database or scan time, before any join."""

@@ -16,9 +16,9 @@ from tablesync.operators.dimension import EXPIRED, is_open
 from tablesync.plans.catalog import current, history, staging
 from tablesync.plans.catalog.current import COLUMNS, DATABASES, SERVERS, TABLES
 from tablesync.plans.catalog.history import COLUMN_HISTORY, TABLE_HISTORY
-from tablesync.plans.catalog.raw import COLUMN, DATABASE, RawCatalog, is_database
+from tablesync.plans.catalog.raw import COLUMN, DATABASE, SCAN, RawCatalog, is_database
 from tablesync.plans.catalog.staging import STAGED_COLUMNS, STAGED_DATABASES, STAGED_TABLES
-from tablesync.plans.catalog.validation import QUARANTINE, unusable_rows
+from tablesync.plans.catalog.validation import QUARANTINE, unusable_rows, with_quarantined
 from tablesync.session import run_together
 from tablesync.sources.store import TableStore, append
 
@@ -48,10 +48,15 @@ def refresh_catalog(store: TableStore, catalog: RawCatalog) -> DataFrame:
     """Apply the scans that the store has not seen, and return the rows that each step affected.
 
     A load that was stopped is finished first. A scan that a newer one has overtaken is too old for
-    the current state, and only repairs the histories of its database.
+    the current tables and columns; it repairs its database's histories and its server's databases.
     """
     finish_load(store)
-    history.backfill_late_scans(store, [TABLE_HISTORY, COLUMN_HISTORY], catalog)
+    late = history.overtaken_scans(store, catalog.scans)
+    if not late.isEmpty():
+        with store.atomically():
+            histories = [TABLE_HISTORY, COLUMN_HISTORY]
+            history.backfill_late_scans(store, histories, with_quarantined(catalog, store))
+            current.keep_database_lists(store, late)
     stage_load(store, catalog)
     finish_load(store)
     return step_counts(store)
@@ -65,16 +70,22 @@ def refresh_database(
 
 
 def stage_load(store: TableStore, catalog: RawCatalog) -> None:
-    """Step 1: refill staging with the unseen scans, and the quarantine with the unusable rows."""
+    """Step 1: refill staging with the unseen scans, and bring the quarantine up to date.
+
+    The quarantine holds each unusable row once, whichever load brought it. When a scan is listed
+    after its rows arrived, they leave the quarantine and are staged.
+    """
     if not store.is_complete:
         raise RuntimeError("The previous load must be finished before another is staged")
     with store.atomically(complete=False):
         scans = store.save(STAGED_SCANS, history.unapplied_scans(store, catalog.scans))
+        catalog, new = with_quarantined(catalog, store), scans.select(*SCAN)
+        listed = catalog.with_scans(store.read(history.APPLIED_SCANS, new.schema).union(new))
         unread = history.unread_part(store, catalog, scans)
         run_together(
             store.spark,
-            lambda: staging.load_staging(store, unread.with_scans(scans), keep_copies=True),
-            lambda: store.write({QUARANTINE: unusable_rows(unread)}),
+            lambda: staging.stage_snapshots(store, unread.with_scans(scans)),
+            lambda: store.write({QUARANTINE: unusable_rows(listed).distinct()}),
         )
         store.progress[_CURRENT_STATE_MERGED] = False
 
@@ -84,12 +95,17 @@ def merge_current_state(store: TableStore) -> None:
     if store.progress[_CURRENT_STATE_MERGED]:
         return
     staged = functools.partial(staging.staged_snapshots, store)
+
+    def sync_databases() -> None:
+        current.merge_current(store, DATABASES, staged(STAGED_DATABASES))
+        current.keep_database_lists(store, store.read(STAGED_SCANS))
+
     with store.atomically(complete=False):
         run_together(
             store.spark,
             lambda: current.merge_current(store, COLUMNS, staged(STAGED_COLUMNS)),
             lambda: current.merge_current(store, TABLES, staged(STAGED_TABLES)),
-            lambda: current.merge_current(store, DATABASES, staged(STAGED_DATABASES)),
+            sync_databases,
             lambda: current.register_servers(store, store.read(STAGED_SCANS)),
         )
         store.progress[_CURRENT_STATE_MERGED] = True

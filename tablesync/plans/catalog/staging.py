@@ -4,26 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablesync.operators.snapshots import COUNT, NUMBER, Snapshots
+from tablesync.operators.snapshots import Snapshots
 from tablesync.plans.catalog import inventory
 from tablesync.plans.catalog.raw import DATABASE, SCAN, SERVER, RawCatalog
+from tablesync.session import run_together
 from tablesync.sources.store import TableStore
 
 STAGED_DATABASES, STAGED_TABLES, STAGED_COLUMNS = "dim_database", "dim_table", "dim_column"
 
-_SNAPSHOT = f"row_data_source string, {NUMBER} bigint, {COUNT} bigint"
 SCHEMAS = {
-    STAGED_DATABASES: f"""
+    STAGED_DATABASES: """
         scan_id bigint, scanned_at timestamp_ntz, server_name string, database_name string,
-        database_create_date date, change_tracking_enabled string, {_SNAPSHOT}""",
-    STAGED_TABLES: f"""
+        database_create_date date, change_tracking_enabled string, row_data_source string""",
+    STAGED_TABLES: """
         server_name string, database_name string, scanned_at timestamp_ntz, table_schema string,
         table_name string, table_type string, has_identity string, has_primary_key string,
-        {_SNAPSHOT}""",
-    STAGED_COLUMNS: f"""
+        row_data_source string""",
+    STAGED_COLUMNS: """
         server_name string, database_name string, scanned_at timestamp_ntz, table_schema string,
         table_name string, column_name string, ordinal_position int, is_nullable string,
-        data_type string, char_max_length int, primary_key string, {_SNAPSHOT}""",
+        data_type string, char_max_length int, primary_key string, row_data_source string""",
 }
 _SERVER_CALENDAR, _DATABASE_CALENDAR = "staged_server_calendar", "staged_database_calendar"
 
@@ -33,23 +33,36 @@ def empty_staging(store: TableStore) -> None:
     store.truncate(SCHEMAS)
 
 
-def load_staging(store: TableStore, catalog: RawCatalog, keep_copies: bool = False) -> None:
-    """Empty the staging tables and fill them with the scans of ``catalog``, as one step.
-
-    ``keep_copies`` leaves repeated column rows to the merges, which saves a shuffle.
-    """
-    databases = inventory.database_snapshots(catalog.scans)
-    columns = inventory.column_snapshots(catalog)
+def load_staging(store: TableStore, catalog: RawCatalog) -> None:
+    """Empty the staging tables and fill them with the inventories of ``catalog``, as one step."""
     contents = {
-        STAGED_COLUMNS: columns.rows if keep_copies else columns.rows.distinct(),
-        STAGED_TABLES: inventory.table_snapshots(catalog).rows,
-        STAGED_DATABASES: databases.rows,
+        STAGED_COLUMNS: inventory.columns(catalog),
+        STAGED_TABLES: inventory.tables(catalog),
+        STAGED_DATABASES: inventory.databases(catalog.scans),
     }
     typed = {name: rows.to(StructType.fromDDL(SCHEMAS[name])) for name, rows in contents.items()}
-    calendars = {_SERVER_CALENDAR: databases.calendar, _DATABASE_CALENDAR: columns.calendar}
     with store.atomically():
         empty_staging(store)
-        store.write(typed | calendars)
+        store.write(typed)
+
+
+def stage_snapshots(store: TableStore, catalog: RawCatalog) -> None:
+    """Like ``load_staging``, but with each row once and a mask of its scans, as merges take it."""
+
+    def stage_databases() -> None:
+        databases = inventory.database_snapshots(catalog.scans)
+        store.write({STAGED_DATABASES: databases.rows, _SERVER_CALENDAR: databases.calendar})
+
+    def stage_objects() -> None:
+        objects = {
+            STAGED_COLUMNS: inventory.column_snapshots(catalog).rows,
+            STAGED_TABLES: inventory.table_snapshots(catalog).rows,
+        }
+        store.write({**objects, _DATABASE_CALENDAR: catalog.calendar})
+
+    with store.atomically():
+        empty_staging(store)
+        run_together(store.spark, stage_objects, stage_databases)
 
 
 def staged_snapshots(store: TableStore, table: str) -> Snapshots:

@@ -30,6 +30,18 @@ def unusable_rows(catalog: RawCatalog) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def with_quarantined(catalog: RawCatalog, store: TableStore) -> RawCatalog:
+    """The catalog with the quarantined rows back in their tables, to be judged again."""
+    if QUARANTINE not in store:
+        return catalog
+    held = store.read(QUARANTINE)
+    tables = [
+        rows.unionByName(held.where(F.col("source_table") == name).select(*rows.columns))
+        for name, rows in catalog.row_tables.items()
+    ]
+    return RawCatalog(catalog.scans, *tables)
+
+
 def validate_catalog(store: TableStore, catalog: RawCatalog) -> DataFrame:
     """Store each usable row once and the others in quarantine; count the verdicts per database.
 

@@ -1,16 +1,18 @@
 """The catalog refresh over several loads: reruns, restarts, late scans and refusals."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 
 from tablesync.operators.dimension import END_OF_TIME
-from tablesync.plans.catalog import history, inventory, refresh
+from tablesync.plans.catalog import history, inventory, queries, refresh, sql
 from tablesync.plans.catalog.history import COLUMN_HISTORY
 from tablesync.plans.catalog.raw import RawCatalog, is_database
+from tablesync.plans.catalog.staging import STAGED_COLUMNS
 from tablesync.plans.catalog.validation import QUARANTINE
 from tablesync.sources.store import TableStore
-from tests.support import bag, raw_catalog
+from tests.support import assert_matches_sql, bag, plan_of, raw_catalog
 
 
 def scanned(spark, *scans):
@@ -103,7 +105,7 @@ def test_later_load_leaves_out_the_rows_of_earlier_ones(spark, store):
     catalog = scanned(spark, *FIRST, LATE, SECOND)
     history.record_applied(store, catalog.scans.where("day(scanned_at) < 9"))
     unread = history.unread_part(store, catalog, history.unapplied_scans(store, catalog.scans))
-    assert {row.scanned_at.day for row in unread.columns.collect()} == {5, 9}
+    assert {row.scanned_at.day for row in unread.columns.collect()} == {9}
 
 
 def test_versions_that_were_closed_before_are_not_written_again(spark, store):
@@ -117,3 +119,52 @@ def test_versions_that_were_closed_before_are_not_written_again(spark, store):
     after = closed_versions()
     assert before < after
     assert (before.total(), after.total()) == (1, 3)
+
+
+def test_databases_and_quarantine_do_not_depend_on_the_order_of_arrival(spark, store, odd_dir):
+    catalog, at_once = RawCatalog.read(spark, odd_dir), TableStore.temporary(spark)
+    for arrived in ("received_at < TIMESTAMP_NTZ '2024-02-21' AND scan_id % 3 > 0", "true"):
+        refresh.refresh_catalog(store, catalog.with_scans(catalog.scans.where(arrived)))
+    assert_matches_sql(store.read("databases"), odd_dir, sql.DATABASE_SYNC)
+    refresh.stage_load(at_once, catalog)
+    assert bag(store.read(QUARANTINE)) == bag(at_once.read(QUARANTINE))
+
+
+def test_an_older_list_from_another_database_rolls_nothing_back(spark, store):
+    for database, day, names in (("a", 10, ["a", "b", "new"]), ("b", 5, ["a", "b", "dropped"])):
+        time, listed = datetime(2024, 1, day), [(1, name, None) for name in names]
+        scans = [(day, "srv", database, time, time, listed, None)]
+        refresh.refresh_catalog(store, raw_catalog(spark, scans=scans))
+    databases = store.read("databases").select("database_name", "inserted_by_scan")
+    assert dict(databases.collect()) == {"a": 5, "b": 5, "new": 10}
+
+
+def test_quarantine_keeps_earlier_findings_and_releases_rows_of_a_scan_listed_later(spark, store):
+    early = scanned(spark, *FIRST, ("stock", 5, [("early", "int")]))
+    refresh.refresh_catalog(store, early.with_scans(early.scans.where("day(scanned_at) = 1")))
+    assert store.read(QUARANTINE).count() == 3
+
+    aborted = scanned(spark, ("stock", 2, [("aborted", "int")]))
+    refresh.refresh_database(store, replace(aborted, scans=early.scans), "srv", "stock")
+    assert bag(store.read(QUARANTINE).select("database_name", "column_name", "verdict")) == bag(
+        [
+            ("sales", None, "null_name"),
+            ("stock", None, "unlisted_scan"),
+            ("stock", "aborted", "unlisted_scan"),
+        ]
+    )
+    assert store.read("columns").where("database_name = 'stock'").first().column_name == "early"
+
+
+def test_columns_are_staged_folded(spark, store):
+    unchanged = [("sales", day, [("a", "int")]) for day in range(1, 20)]
+    refresh.stage_load(store, scanned(spark, *unchanged))
+    assert store.read(STAGED_COLUMNS).count() == 1
+
+
+def test_without_broadcasts_raw_columns_are_read_and_shuffled_once(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(queries.column_merge_preview(session, sample_dir))
+    above_the_scan, _ = plan.split("catalog_columns.parquet")
+    assert above_the_scan.rpartition("partial_bit_or")[2].count("Exchange") == 1
