@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.values import timestamp
+from tablesync.operators.joins import look_up
+from tablesync.operators.keys import first_per_key
 from tablesync.plans.catalog import staging
 from tablesync.plans.catalog.raw import DATABASE, SCAN, SCANNED_TABLE, RawCatalog
 from tablesync.sources.databases import Connect, read_views
 from tablesync.sources.store import TableStore
 
+HOST = ["host_name"]
 # The system views that a scan reads, and the columns that it takes from them.
 SYSTEM_VIEWS = {
-    "sys.databases": "database_id int, name string, create_date timestamp_ntz",
-    "sys.change_tracking_databases": "database_id int",
-    "sys.schemas": "schema_id int, name string",
-    "sys.objects": "object_id bigint, schema_id int, name string",
+    "sys.databases": "database_id bigint, name string, create_date timestamp_ntz",
+    "sys.change_tracking_databases": "database_id bigint",
+    "sys.schemas": "schema_id bigint, name string",
+    "sys.objects": "object_id bigint, schema_id bigint, name string",
     "sys.columns": "object_id bigint, name string, is_identity boolean",
     "INFORMATION_SCHEMA.TABLES": "TABLE_SCHEMA string, TABLE_NAME string, TABLE_TYPE string",
     "INFORMATION_SCHEMA.COLUMNS": """
@@ -37,21 +40,41 @@ class LiveScan(NamedTuple):
     outcomes: DataFrame
 
 
-def scan_databases(connections: DataFrame, connect: Connect, scanned_at: datetime) -> LiveScan:
+def scan_databases(
+    connections: DataFrame,
+    connect: Connect,
+    scanned_at: datetime,
+    friendly_names: DataFrame | None = None,
+) -> LiveScan:
     """Scan each database that a registered connection names, once however many name it.
 
-    ``connect`` gets ``server_name``, ``database_name`` and ``provider``, and runs on the executors.
-    An aborted scan is not listed, so that no merge takes its missing rows for dropped objects.
+    ``connect`` gets ``host_name``, ``database_name`` and ``provider``, and runs on the executors.
+    A host is catalogued under its ``friendly_name``, if that table has one for its ``host_name``.
     """
-    targets = (
+    targets = connected_databases(connections, scanned_at).withColumn("server_name", F.col("host_name"))
+    if friendly_names is not None:
+        named = look_up(targets, friendly_names.select(*HOST, "friendly_name"), HOST, "left")
+        targets = named.withColumn("server_name", F.coalesce("friendly_name", "server_name"))
+    targets = first_per_key(targets.select(*HOST, *SCAN, "provider"), DATABASE, HOST)
+    outcomes, read = read_views(targets, connect, SYSTEM_VIEWS)
+    return as_scan(outcomes, {name: rows.drop(*HOST, "provider") for name, rows in read.items()})
+
+
+def connected_databases(connections: DataFrame, scanned_at: datetime) -> DataFrame:
+    """Each ``host_name``, in lower case, and ``database_name`` that a connection names."""
+    return (
         connections.dropna(subset=DATABASE)
-        .groupBy(*DATABASE)
+        .groupBy(F.lower("server_name").alias("host_name"), "database_name")
         .agg(timestamp(scanned_at).alias("scanned_at"), F.max("provider").alias("provider"))
     )
-    outcomes, read = read_views(targets, connect, SYSTEM_VIEWS)
-    outcomes = outcomes.withColumn("scan_id", F.xxhash64(*SCAN))
-    views = {name: rows.drop("provider") for name, rows in read.items()}
 
+
+def as_scan(outcomes: DataFrame, views: dict[str, DataFrame]) -> LiveScan:
+    """Join the ``SYSTEM_VIEWS``, whose rows start with their scan, into raw catalog rows.
+
+    An aborted scan is not listed, so that no merge takes its missing rows for dropped objects.
+    """
+    outcomes = outcomes.withColumn("scan_id", F.xxhash64(*SCAN))
     objects = views["sys.objects"].withColumnRenamed("name", "table_name")
     schemas = views["sys.schemas"].withColumnRenamed("name", "table_schema")
     object_ids = objects.join(schemas, [*SCAN, "schema_id"]).drop("schema_id")
@@ -67,16 +90,14 @@ def scan_databases(connections: DataFrame, connect: Connect, scanned_at: datetim
     return LiveScan(catalog, outcomes)
 
 
-def stage_live_databases(
-    store: TableStore, connections: DataFrame, connect: Connect, scanned_at: datetime
-) -> DataFrame:
-    """Scan the databases into staging; return for each its ``error`` and the rows staged."""
-    catalog, outcomes = scan_databases(connections, connect, scanned_at)
+def stage_scan(store: TableStore, scan: LiveScan) -> DataFrame:
+    """Load a scan into staging; return for each database its ``error`` and the rows staged."""
+    catalog, outcomes = scan
     staging.load_staging(store, catalog)
     staged = staging.audit_staging(store, outcomes, outcomes).groupBy("scan_id")
     counts = staged.pivot("staging_table", list(staging.SCHEMAS)).sum("row_count")
     return outcomes.join(counts, "scan_id").selectExpr(
-        *DATABASE, "error", *[f"{table} AS {table}_rows" for table in staging.SCHEMAS]
+        *HOST, *DATABASE, "error", *[f"{table} AS {table}_rows" for table in staging.SCHEMAS]
     )
 
 

@@ -14,12 +14,14 @@ from tablesync.functions.values import timestamp
 from tablesync.operators.dimension import assign_surrogate_keys, valid_on
 from tablesync.operators.keys import first_per_key, last_per_key
 from tablesync.operators.merge import action_counts, delete_where, filter_scope
-from tablesync.operators.snapshots import Snapshots, snapshot_changes
+from tablesync.operators.snapshots import Snapshots, last_two, snapshot_changes
 from tablesync.plans.catalog import (
     current,
     drift,
     history,
     inventory,
+    landed_views,
+    live,
     naming,
     refresh,
     reports,
@@ -39,6 +41,7 @@ from tablesync.plans.catalog.raw import (
     database_slice,
     is_database,
 )
+from tablesync.plans.projects.objects import registered_connections
 from tablesync.sources.store import TableStore
 from tablesync.sources.tables import empty_table, read_checked_table, read_table
 from tablesync.sources.warehouse import temporary_database
@@ -134,6 +137,22 @@ def staging_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.audit_staging(store, latest, catalog.scans)
 
 
+def catalog_live_read(
+    spark: SparkSession, data_dir: str, scanned_at: datetime = datetime(2024, 4, 1)
+) -> DataFrame:
+    """Stage the system views of every database behind a connection, and report on each."""
+    return live.stage_scan(TableStore.temporary(spark), _live_scan(spark, data_dir, scanned_at))
+
+
+def live_column_drift(
+    spark: SparkSession, data_dir: str, scanned_at: datetime = datetime(2024, 4, 1)
+) -> DataFrame:
+    """The columns that connected databases have gained, changed or lost since their last scan."""
+    scanned = inventory.columns(RawCatalog.read(spark, data_dir).latest())
+    now = inventory.column_snapshots(_live_scan(spark, data_dir, scanned_at).catalog)
+    return current.preview_column_merge(now, scanned)
+
+
 def catalog_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the raw tables' types and rows, quarantine the unusable, and count the findings."""
     catalog = RawCatalog.read(spark, data_dir, read_checked_table)
@@ -166,8 +185,8 @@ def column_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run: the columns added, changed or dropped since each database's previous scan."""
     catalog = RawCatalog.read(spark, data_dir)
-    stored, scanned = inventory.columns(catalog.previous()), inventory.columns(catalog.latest())
-    return current.preview_column_merge(stored, scanned)
+    snapshots = inventory.column_snapshots(catalog, last_two(catalog.calendar))
+    return current.preview_column_merge(snapshots)
 
 
 def column_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,8 +196,8 @@ def column_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_column_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored columns that differ from their latest scan because the merge is null-blind."""
-    scanned = inventory.columns(RawCatalog.read(spark, data_dir).latest())
-    stale = current.preview_column_merge(column_merge(spark, data_dir), scanned)
+    scanned = inventory.column_snapshots(RawCatalog.read(spark, data_dir).latest())
+    stale = current.preview_column_merge(scanned, column_merge(spark, data_dir))
     return stale.select(*COLUMN, "changed_columns")
 
 
@@ -334,6 +353,12 @@ def column_type_suggestion(
     return naming.train_and_suggest(TableStore.temporary(spark), catalog, cutoff)
 
 
+def _live_scan(spark: SparkSession, data_dir: str, scanned_at: datetime) -> live.LiveScan:
+    connections = registered_connections(read_table(spark, data_dir, "shared_objects"))
+    views = [read_table(spark, data_dir, f"live_{name}") for name in ("servers", "objects", "tables")]
+    return landed_views.scan_landed_views(connections, *views, scanned_at)
+
+
 def _merged(spark: SparkSession, table: CurrentTable, snapshots: Snapshots) -> DataFrame:
     store = TableStore.temporary(spark)
     current.merge_current(store, table, snapshots)

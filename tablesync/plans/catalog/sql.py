@@ -4,6 +4,8 @@ Merges and histories are spelt out scan by scan with recursive queries: slow, bu
 against the rules and independent of how the jobs compute them.
 """
 
+from tablesync.plans.projects.sql import CONNECTION_REGISTER
+
 _DATABASE = "server_name, database_name"
 _SCAN = f"{_DATABASE}, scanned_at"
 _TABLE = f"{_DATABASE}, table_schema, table_name"
@@ -266,17 +268,75 @@ FROM actions GROUP BY scan_id"""
 _CHANGED_NAMES = ", ".join(
     f"if(older.{name} IS DISTINCT FROM newer.{name}, '{name}', NULL)" for name in _COLUMN_VALUES
 )
-COLUMN_MERGE_PREVIEW = f"""{_WITH}
+
+def _differences(older: str, newer: str) -> str:
+    """The inserts, updates and deletes between two lists of columns."""
+    return f"""
 SELECT {_COLUMN},
        CASE WHEN older IS NULL THEN 'insert' WHEN newer IS NULL THEN 'delete' ELSE 'update' END
            AS action,
        if(action = 'update', concat_ws(',', {_CHANGED_NAMES}), NULL) AS changed_columns,
        if(action = 'update', {_any_differs("older", "newer", _COLUMN_VALUES, "<>")} IS NOT TRUE,
           NULL) AS null_only
-FROM (SELECT {_COLUMN}, c AS older FROM listed_columns c WHERE age = 2)
-FULL JOIN (SELECT {_COLUMN}, c AS newer FROM listed_columns c WHERE age = 1) USING ({_COLUMN})
+FROM (SELECT {_COLUMN}, c AS older FROM ({older}) c)
+FULL JOIN (SELECT {_COLUMN}, c AS newer FROM ({newer}) c) USING ({_COLUMN})
 WHERE {_any_differs("older", "newer", _COLUMN_VALUES)}"""
 
+
+COLUMN_MERGE_PREVIEW = _WITH + _differences(
+    "FROM listed_columns WHERE age = 2", "FROM listed_columns WHERE age = 1"
+)
+
+# The connected databases' live views, under the names of the raw catalog tables.
+_LIVE = f"""WITH
+outcomes AS MATERIALIZED (
+    SELECT host_name, coalesce(friendly_name, host_name) AS server_name,
+           coalesce(listed, typed) AS database_name, TIMESTAMP '2024-04-01' AS scanned_at,
+           CASE WHEN friendly_name IS NULL THEN 'unknown_host'
+                WHEN state IS DISTINCT FROM 'online' THEN coalesce(state, 'unknown_state')
+                WHEN listed IS NULL THEN 'unknown_database' END AS error,
+           databases, tracked_database_ids, schemas
+    FROM (SELECT *, [d.database_name FOR d IN databases IF lower(d.database_name) = lower(typed)]
+                        AS spellings,
+                 if(list_contains(spellings, typed), typed, list_min(spellings)) AS listed
+          FROM (SELECT lower(server_name) AS host_name, database_name AS typed
+                FROM ({CONNECTION_REGISTER}) WHERE host_name || typed IS NOT NULL)
+          LEFT JOIN live_servers USING (host_name))
+    QUALIFY row_number() OVER (PARTITION BY {_DATABASE} ORDER BY error NULLS FIRST, host_name) = 1),
+catalog_scans AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS scan_id,
+           [struct_insert(d, name := d.database_name) FOR d IN databases] AS server_databases
+    FROM outcomes WHERE error IS NULL),
+catalog_tables AS (
+    SELECT {_SCAN}, table_schema, table_name, table_type, 0 AS object_id, table_columns,
+           constraints, constraint_columns
+    FROM live_tables JOIN catalog_scans USING (host_name, database_name)),
+catalog_columns AS (
+    SELECT {_TABLE}, scanned_at, unnest(table_columns, max_depth := 2), object_id,
+           false AS is_identity
+    FROM catalog_tables),
+catalog_constraints AS (
+    SELECT {_TABLE}, scanned_at, unnest(constraints, max_depth := 2) FROM catalog_tables),
+catalog_key_columns AS (
+    SELECT {_TABLE}, scanned_at, unnest(constraint_columns, max_depth := 2) FROM catalog_tables),
+{inventories()}"""
+
+CATALOG_LIVE_READ = f"""{_LIVE}
+SELECT host_name, {_DATABASE}, error, coalesce(d.staged, 0) AS dim_database_rows,
+       coalesce(t.staged, 0) AS dim_table_rows, coalesce(c.staged, 0) AS dim_column_rows
+FROM outcomes LEFT JOIN scans USING ({_DATABASE})
+LEFT JOIN (SELECT scan_id, count(*) AS staged FROM listed_databases GROUP BY ALL) d USING (scan_id)
+LEFT JOIN (SELECT {_DATABASE}, count(*) AS staged FROM listed_tables GROUP BY ALL) t
+     USING ({_DATABASE})
+LEFT JOIN (SELECT {_DATABASE}, count(*) AS staged FROM listed_columns GROUP BY ALL) c
+     USING ({_DATABASE})"""
+
+LIVE_COLUMN_DRIFT = f"""WITH
+live_scans AS ({_LIVE} FROM scans),
+live_columns AS ({_LIVE} FROM listed_columns),
+last_columns AS ({_WITH} FROM listed_columns SEMI JOIN live_scans USING ({_DATABASE}) WHERE age = 1)
+{_differences("FROM last_columns", "FROM live_columns")}"""
+
 COLUMN_CHANGE_COUNTS = f"""
 SELECT {_DATABASE}, count(*) FILTER (action = 'insert') AS inserted,
        count(*) FILTER (action = 'update') AS updated,

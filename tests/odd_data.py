@@ -63,7 +63,7 @@ _SOURCES = [" ".join(parts) for parts in itertools.permutations(_CODE, 2)][::9]
 def write_odd_tables(folder: Path, seed: int) -> None:
     """Write one Parquet file per input table."""
     random = Random(seed)
-    for part in (_catalog, _repositories, _projects, _log, _business):
+    for part in (_catalog, _repositories, _projects, _log, _business, _live_views):
         for name, rows in part(random).items():
             random.shuffle(rows)
             contents = arrow_table(BUSINESS_SCHEMAS.get(name, name), rows)
@@ -270,3 +270,26 @@ def _business(random: Random) -> dict[str, list]:
         "lineitem": [(pick(range(15)), pick([1, 2, None]), pick(numbers), "R") for _ in range(70)],
         "events": [(1,)],
     }
+
+
+def _live_views(random: Random) -> dict[str, list]:
+    pick = random.choice
+    states = {"hub-erp-prod": "online", _SERVERS[2]: "online", "none": "login_failed"}
+    servers, objects, tables = [], [], []
+    for host, state in states.items():
+        listed = [(pick([1, None]), name, None) for name in [*_DATABASES[::2], "tempdb", None]]
+        schemas = [(name, *schema) for name in _DATABASES for schema in enumerate(_SCHEMA_NAMES)]
+        servers.append((host, host.replace("dev", "friendly"), state, listed * 2, None, schemas))
+        for database, (number, name) in itertools.product(_DATABASES, enumerate(_TABLES)):
+            names = _with_copies(random, _some(random, _COLUMNS, 0.8))
+            columns = [(column, 2, "YES", "int", 10) for column in names]
+            keys = [("pk", pick(["Primary Key", None]))], [("pk", "id"), ("pk", "gone"), None]
+            tables.append((host, database, "dbo", name, pick(["VIEW", None]), columns, *keys))
+            for schema_id in range(3):
+                identities = [(column, schema_id > 0) for column in names]
+                objects.append((host, database, 3 * number + schema_id, schema_id, name, "U", identities))
+    return {
+        "live_servers": servers,
+        "live_objects": _with_copies(random, objects),
+        "live_tables": _with_copies(random, tables),
+    }
