@@ -4,6 +4,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tablesync.cli import queries_in
@@ -19,7 +20,7 @@ from tablesync.plans.logs import queries as logs
 from tablesync.plans.logs import sql as logs_sql
 from tablesync.plans.projects import queries as projects
 from tablesync.plans.projects import sql as projects_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 PACKAGES = [
     (catalog, catalog_sql),
@@ -39,9 +40,17 @@ STATED_IN_SQL = [
 UNWANTED_NODES = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "ExistingRDD")
 
 
+def assert_sound_plan(rows):
+    plan = plan_of(rows)
+    assert not [node for node in UNWANTED_NODES if node in plan]
+
+
 @pytest.fixture(scope="module")
 def query_results(request, spark, data_dir):
-    """The selected queries' results. They run side by side, since small jobs mostly wait."""
+    """The selected queries' results. They run side by side, since small jobs mostly wait.
+
+    The plan of every table that a query writes on its way is checked as well.
+    """
     selected = [item for item in request.session.items if "query_results" in item.fixturenames]
     queries = dict.fromkeys(item.callspec.params["query"] for item in selected)
 
@@ -49,18 +58,21 @@ def query_results(request, spark, data_dir):
         result = query(spark, data_dir)
         return result, result.toArrow()
 
-    with ThreadPoolExecutor(max_workers=5) as pool:
+    def checked_write(writer, path, write=DataFrameWriter.parquet):
+        assert_sound_plan(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=5) as pool:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
         yield {query: pool.submit(run, query) for query in queries}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("query", "sql"), STATED_IN_SQL)
-def test_query_matches_its_sql(query_results, data_dir, query, sql, capsys):
+def test_query_matches_its_sql(query_results, data_dir, query, sql):
     result, rows = query_results[query].result()
     assert_matches_sql(rows, data_dir, sql)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [node for node in UNWANTED_NODES if node in plan]
+    assert_sound_plan(result)
 
 
 @pytest.mark.parametrize(
