@@ -23,8 +23,8 @@ def is_json(text: Column | str) -> Column:
     Spark's parser stops after the first value and ignores what follows it. Reading the text as
     the first element of a two-element array makes it account for every character.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')), "array<string>", _STRICT)
-    return F.get(pair, 1).eqNullSafe(_END_MARK)
+    pair = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    return F.get(F.from_json(pair, "array<string>", _STRICT), 1).eqNullSafe(_END_MARK)
 
 
 def read_fields(text: Column | str, fields: str) -> Column:

@@ -76,7 +76,8 @@ def render(text: Column | str, values: Column, mask: bool = False) -> Column:
         bound = F.when(default.startswith("'"), quoted).otherwise(value)
         shown = F.coalesce(bound, default)
         if mask:
-            shown = F.when(shown.isNotNull() & is_secret(name_of(placeholder)), MASK).otherwise(shown)
+            is_hidden = shown.isNotNull() & is_secret(name_of(placeholder))
+            shown = F.when(is_hidden, MASK).otherwise(shown)
         return F.coalesce(shown, placeholder)
 
     parts = F.zip_with(

@@ -27,7 +27,8 @@ def look_up(
     common_columns = set(rows.dtypes) & set(lookup.dtypes)
     texts = [quoted(key) for key in keys if (key, "string") in common_columns]
     key = [f"xxhash64({', '.join(texts) or 'NULL'}) AS {_HASH}", f"struct({names}) AS {_KEY}"]
-    packed = lookup.dropna(subset=[quoted(key) for key in keys]).selectExpr(*key, f"* EXCEPT ({names})")
+    complete = lookup.dropna(subset=list(map(quoted, keys)))
+    packed = complete.selectExpr(*key, f"* EXCEPT ({names})")
     return rows.selectExpr("*", *key).join(packed, [_HASH, _KEY], how).drop(_HASH, _KEY)
 
 

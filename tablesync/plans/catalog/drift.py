@@ -121,7 +121,7 @@ def dropped_or_retyped(catalog: RawCatalog) -> DataFrame:
     )
     shown = F.coalesce("after.data_type", "before.data_type").alias("data_type")
     known = F.last(F.when(shown.isNotNull(), F.struct(shown, "scanned_at")), ignorenulls=True)
-    old_type = "coalesce(before.data_type, if(known.scanned_at < scanned_at, known.data_type, NULL))"
+    last_known = "if(known.scanned_at < scanned_at, known.data_type, NULL)"
     change = "scanned_at AS changed_at, old_type, after.data_type AS new_type"
     is_gone = f"count_if(action = '{INSERT}') = count_if(action = '{DELETE}')"
     is_retype = "old_type != after.data_type"
@@ -131,7 +131,7 @@ def dropped_or_retyped(catalog: RawCatalog) -> DataFrame:
     return (
         column_changes(catalog, ["data_type"])
         .withColumn("known", known.over(earlier_changes))
-        .withColumn("old_type", F.expr(old_type))
+        .withColumn("old_type", F.coalesce("before.data_type", F.expr(last_known)))
         .groupBy(*[F.lower(name).alias(name) for name in COLUMN])
         .agg(F.expr(last_change).alias("last_change"))
         .where("last_change IS NOT NULL")

@@ -33,18 +33,19 @@ def scan_landed_views(
     scans = outcomes.where("error IS NULL").drop("error")
     servers = look_up(scans, servers, HOST)
     objects, tables = (look_up(rows, scans, _HOSTED_DATABASE) for rows in (objects, tables))
-    own_schemas = "filter(schemas, entry -> entry.database_name = database_name)"
-    table = ["table_schema", "table_name"]
+    own_schemas = """inline(transform(filter(schemas, entry -> entry.database_name = database_name),
+        entry -> (entry.schema_id, entry.schema_name)))"""
+    of_tables = (tables, "table_schema", "table_name")
     sources = {
         "sys.databases": (servers, "inline(databases)"),
         "sys.change_tracking_databases": (servers, "explode(tracked_database_ids)"),
-        "sys.schemas": (servers, f"inline(transform({own_schemas}, s -> (s.schema_id, s.schema_name)))"),
+        "sys.schemas": (servers, own_schemas),
         "sys.objects": (objects, "object_id", "schema_id", "object_name"),
         "sys.columns": (objects, "object_id", "inline(object_columns)"),
-        "INFORMATION_SCHEMA.TABLES": (tables, *table, "table_type"),
-        "INFORMATION_SCHEMA.COLUMNS": (tables, *table, "inline(table_columns)"),
-        "INFORMATION_SCHEMA.TABLE_CONSTRAINTS": (tables, *table, "inline(constraints)"),
-        "INFORMATION_SCHEMA.CONSTRAINT_COLUMN_USAGE": (tables, *table, "inline(constraint_columns)"),
+        "INFORMATION_SCHEMA.TABLES": (*of_tables, "table_type"),
+        "INFORMATION_SCHEMA.COLUMNS": (*of_tables, "inline(table_columns)"),
+        "INFORMATION_SCHEMA.TABLE_CONSTRAINTS": (*of_tables, "inline(constraints)"),
+        "INFORMATION_SCHEMA.CONSTRAINT_COLUMN_USAGE": (*of_tables, "inline(constraint_columns)"),
     }
 
     def view(name: str, rows: DataFrame, *columns: str) -> DataFrame:
@@ -55,7 +56,7 @@ def scan_landed_views(
 
 
 def _outcomes(targets: DataFrame, servers: DataFrame) -> DataFrame:
-    """Each database once, under its server's friendly name and as that spells it, with ``error``."""
+    """Each database once, as its server spells it and under its friendly name, with ``error``."""
     spellings = "filter(databases.database_name, name -> lower(name) = lower(database_name))"
     listed = "if(array_contains(spellings, database_name), database_name, array_min(spellings))"
     error = (

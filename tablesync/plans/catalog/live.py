@@ -51,7 +51,8 @@ def scan_databases(
     ``connect`` gets ``host_name``, ``database_name`` and ``provider``, and runs on the executors.
     A host is catalogued under its ``friendly_name``, if that table has one for its ``host_name``.
     """
-    targets = connected_databases(connections, scanned_at).withColumn("server_name", F.col("host_name"))
+    targets = connected_databases(connections, scanned_at)
+    targets = targets.withColumn("server_name", F.col("host_name"))
     if friendly_names is not None:
         named = look_up(targets, friendly_names.select(*HOST, "friendly_name"), HOST, "left")
         targets = named.withColumn("server_name", F.coalesce("friendly_name", "server_name"))

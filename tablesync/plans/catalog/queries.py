@@ -355,7 +355,8 @@ def column_type_suggestion(
 
 def _live_scan(spark: SparkSession, data_dir: str, scanned_at: datetime) -> live.LiveScan:
     connections = registered_connections(read_table(spark, data_dir, "shared_objects"))
-    views = [read_table(spark, data_dir, f"live_{name}") for name in ("servers", "objects", "tables")]
+    names = ("live_servers", "live_objects", "live_tables")
+    views = [read_table(spark, data_dir, name) for name in names]
     return landed_views.scan_landed_views(connections, *views, scanned_at)
 
 

@@ -55,9 +55,10 @@ def parse_cells(files: DataFrame, settings_key: str = SETTINGS_KEY) -> DataFrame
             for setting in ("cell_name", *TEXT_SETTINGS)
         },
     }
+    each_cell = F.posexplode_outer("cells").alias("cell_index", "cell")
     cells = (
         _taken_apart(files)
-        .select(*FILE, "parse_error", "body", F.posexplode_outer("cells").alias("cell_index", "cell"))
+        .select(*FILE, "parse_error", "body", each_cell)
         .dropna(how="all", subset=["cell_index", "parse_error"])
         .withColumns({name: read_fields("cell", schema) for name, schema in readings.items()})
         .withColumns(fields)

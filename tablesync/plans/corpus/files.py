@@ -30,7 +30,7 @@ class Conventions(NamedTuple):
 
 
 def as_listings(scanned: DataFrame, scanned_at: datetime, repos_folder: str) -> DataFrame:
-    """The scan of a folder of repositories as their listings, as if they lay in ``repos_folder``."""
+    """A scanned folder of repositories as their listings, as if they lay in ``repos_folder``."""
     return scanned.select(
         F.substring_index("full_name", "\\", 1).alias("repo_name"),
         timestamp(scanned_at).alias("scanned_at"),

@@ -140,7 +140,7 @@ def _stage(store: TableStore, listings: DataFrame) -> Snapshots:
     timely = newer_than(unseen, ingested, REPO, "scanned_at")
     scans, staged = store.save_measured(STAGED_SCANS, timely, count=F.count("*"))
     if late := arrived["count"] - staged["count"]:
-        logger.warning("Skipped %d scans that newer ones have overtaken; see %s", late, SKIPPED_SCANS)
+        logger.warning("Skipped %d overtaken scans; see %s", late, SKIPPED_SCANS)
         skipped = store.read(SKIPPED_SCANS, listed.schema).union(unseen).subtract(scans)
         store.write({SKIPPED_SCANS: skipped})
 

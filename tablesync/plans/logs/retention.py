@@ -1,8 +1,8 @@
 """Deleting log rows that are older than the configured thresholds.
 
-The log is stored in pieces by log database and period. A purge opens no piece that is newer than all
-thresholds, and rewrites only those that hold expired rows. It takes one database after the other,
-and notes each finished one so that a restart skips it.
+The log is stored in pieces by log database and period. A purge opens no piece that is newer than
+all thresholds, and rewrites only those that hold expired rows. It takes one database after the
+other, and notes each finished one so that a restart skips it.
 """
 
 import logging
@@ -92,10 +92,11 @@ def purge_database(store: TableStore, database: str, policies: DataFrame, as_of:
         pieces=F.collect_set("piece"),
     )
     deleted = counts.select(*POLICY, F.col("count").alias("deleted_rows"))
-    kept = with_expiry(store.read(LOG, pieces=found["pieces"]), policies, as_of).where("NOT expired")
+    judged = with_expiry(store.read(LOG, pieces=found["pieces"]), policies, as_of)
+    kept = judged.where("NOT expired").drop("expired")
     done = _purged_databases(store, as_of)
     tables = {
-        LOG: Write(kept.drop("expired"), log_piece(store), found["pieces"], rebalance=False),
+        LOG: Write(kept, log_piece(store), found["pieces"], rebalance=False),
         PURGED: append(deleted) if done else Write(deleted),
     }
     with store.atomically():

@@ -155,7 +155,9 @@ def set_up_manifest_projects(
         steps = resolve_manifests(store, replace_manifests(store, definitions))
         _report_impact(store, steps, saves)
         run_together(
-            store.spark, lambda: import_manifests(store, steps), lambda: _publish(store, steps, saves)
+            store.spark,
+            lambda: import_manifests(store, steps),
+            lambda: _publish(store, steps, saves),
         )
 
     with store.atomically():

@@ -82,7 +82,7 @@ def with_other_projects(objects: DataFrame, saves: DataFrame) -> DataFrame:
 
 
 def preview_notebooks(packages: DataFrame, saves: DataFrame) -> DataFrame:
-    """The impact of resolved notebook projects; one that has no packages gets a row that says why."""
+    """The impact of resolved notebook projects; one without packages gets a row that says why."""
     project, is_imported = ["project_id", *PROJECT], F.col("status") == IMPORTED
     incoming = incoming_objects(packages.where(is_imported), saves, project)
     failed = packages.where(~is_imported).select(*project, "status")

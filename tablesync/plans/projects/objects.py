@@ -120,9 +120,9 @@ def with_bindings(
     ``keys`` identify a row of ``code`` and include the site. Each row is joined with the values
     that its own texts use, never with all values of its site.
     """
-    names = F.array_distinct(F.flatten(F.array_compact(F.array(*map(placeholders.names_in, texts)))))
+    names = F.flatten(F.array_compact(F.array(*map(placeholders.names_in, texts))))
     bindings = (
-        code.select(*keys, F.explode(names).alias("name"))
+        code.select(*keys, F.explode(F.array_distinct(names)).alias("name"))
         .transform(look_up, values, [*SITE, "name"])
         .groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("bindings"))

@@ -47,7 +47,7 @@ def notebook_project_preview(
     repos_folder: str = REPOS_FOLDER,
     settings_key: str = SETTINGS_KEY,
 ) -> DataFrame:
-    """The objects that importing each notebook project would add or change, and who else uses them."""
+    """The objects that each notebook project would add or change, and who else uses them."""
     store = _with_current_files(spark, data_dir, Conventions(repos_folder, settings_key))
     selection = Selection(site_id, project_name, notebook_path)
     projects = selection.projects(read_table(spark, data_dir, "projects"))

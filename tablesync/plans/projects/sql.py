@@ -185,7 +185,8 @@ def _rendered(texts: str, keys: str, value: str = "definition", is_masked: str =
     return f"""(
     SELECT {keys},
            array_to_string(list_transform(string_split_regex(text, '{PLACEHOLDER}'),
-                                          lambda plain, i: concat(plain, fills[i])), '') AS rendered,
+                                          lambda plain, i: concat(plain, fills[i])), '')
+               AS rendered,
            coalesce(unresolved, []) AS unresolved
     FROM {texts} LEFT JOIN (
         SELECT ({keys})::VARCHAR AS row_key,

@@ -58,7 +58,7 @@ def scan_folder(spark: SparkSession, root: str, extensions: Sequence[str]) -> Da
         texts, count=F.count("read_error"), first=F.expr("min(name || ': ' || read_error)")
     )
     if failed["count"]:
-        logger.warning("Cannot read %d files in %s, such as %s", failed["count"], root, failed["first"])
+        logger.warning("Cannot read %(count)d files, such as %(first)s", failed)
     full_name = F.translate("name", "/", "\\").alias("full_name")
     return texts.select(
         full_name, "length", "contents", "last_write_time", "encoding", "read_error"

@@ -287,7 +287,8 @@ def _live_views(random: Random) -> dict[str, list]:
             tables.append((host, database, "dbo", name, pick(["VIEW", None]), columns, *keys))
             for schema_id in range(3):
                 identities = [(column, schema_id > 0) for column in names]
-                objects.append((host, database, 3 * number + schema_id, schema_id, name, "U", identities))
+                object_id = 3 * number + schema_id
+                objects.append((host, database, object_id, schema_id, name, "U", identities))
     return {
         "live_servers": servers,
         "live_objects": _with_copies(random, objects),

@@ -144,7 +144,7 @@ def test_huge_outputs_and_repeated_keys_are_valid(spark):
     job = '{"jobmeta": {"connection": "first", "pattern": "p", "connection": "last"}}'
     contents = {
         "huge.ipynb": f'{{"cells": [{{"outputs": {output}, "source": "[1]", "metadata": {job}}}]}}',
-        "twice.ipynb": f'{{"a": 1, "a": 2, "cells": [{{"source": ["[", "1]"], "metadata": {job}}}]}}',
+        "twice.ipynb": f'{{"a":1, "a":2, "cells": [{{"source": ["[", "1]"], "metadata": {job}}}]}}',
         "twice.sql": f"/* {job} */ [1]",
     }
     parsed = cells.parse_cells(table(spark, FILES, [("r", *file) for file in contents.items()]))

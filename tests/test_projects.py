@@ -141,21 +141,19 @@ def test_every_reported_column_use_stands_in_its_steps_code(spark, sample_dir):
     assert all(use.column_name in use.source.lower() or use.via == "wildcard" for use in found)
 
 
-def test_no_plain_use_of_a_changed_column_is_missed(spark, sample_dir):
-    changed = dropped_or_retyped(RawCatalog.read(spark, sample_dir)).collect()
-    connections = objects.registered_connections(read_table(spark, sample_dir, "shared_objects"))
-    steps = dependencies.steps_with_database(queries.manifest_import(spark, sample_dir), connections)
-    expected = {
-        (step.site_id, step.project_name, step.step_number, column.column_name)
-        for step in steps.where("source IS NOT NULL").collect()
-        for column in changed
-        if (step.server_name, step.database_name) == (column.server_name, column.database_name)
-        and f"from [{column.table_schema}].[{column.table_name}] s" in step.source.lower().replace(" as ", " ")
-        and f" s.[{column.column_name}]" in step.source.lower()
-    }
-    uses = queries.column_change_code_impact(spark, sample_dir)
-    found = bag(uses.select("site_id", "project_name", "step_number", "column_name"))
-    assert expected and expected <= set(found)
+def test_no_plain_use_of_a_changed_column_is_missed(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    changed = dropped_or_retyped(RawCatalog.read(spark, data_dir))
+    connections = objects.registered_connections(read_table(spark, data_dir, "shared_objects"))
+    steps = dependencies.steps_with_database(queries.manifest_import(spark, data_dir), connections)
+    plain_uses = steps.join(changed, ["server_name", "database_name"]).where(
+        """contains(lower(source), 'from [' || table_schema || '].[' || table_name || '] s')
+           AND contains(lower(source), ' s.[' || column_name || ']')"""
+    )
+    use = ["site_id", "project_name", "step_number", "table_name", "column_name"]
+    expected = set(bag(plain_uses.select(use)))
+    found = set(bag(queries.column_change_code_impact(spark, data_dir).select(use)))
+    assert expected and expected <= found
 
 
 def test_hand_written_steps_use_changed_columns_in_every_way(spark, data_root):

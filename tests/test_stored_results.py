@@ -36,4 +36,5 @@ def test_flag_update_stores_the_new_values(spark, store, odd_dir):
 def test_redeploy_stores_the_packages_of_the_latest_files(spark, store, sample_dir):
     assert not projects.repo_redeploy(spark, sample_dir).isEmpty()
     columns = run_sql(sample_dir, MANIFEST_IMPORT).column_names
-    assert_matches_sql(deployment.imported_steps(store).select(columns), sample_dir, MANIFEST_IMPORT)
+    stored = deployment.imported_steps(store).select(columns)
+    assert_matches_sql(stored, sample_dir, MANIFEST_IMPORT)

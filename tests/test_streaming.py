@@ -94,7 +94,8 @@ def test_finish_is_timed_from_the_last_start_within_six_hours(spark):
 @pytest.mark.parametrize("job", ["runs", "durations", "columns", "files"])
 def test_a_small_batch_leaves_most_stored_files_alone(spark, data_root, tmp_path, job):
     source, apply_batch, (result, *_) = JOBS[job]
-    rows, store = read_table(spark, str(data_root / "sf0.01"), source), TableStore(spark, str(tmp_path))
+    rows = read_table(spark, str(data_root / "sf0.01"), source)
+    store = TableStore(spark, str(tmp_path))
     store.progress[logs.RUNS_PER_PIECE] = 100
     apply_batch(store, rows)
     before = set(store.read(result).inputFiles())
