@@ -60,6 +60,11 @@ def sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def trailing(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """Like ``sliding``, for the values that end at each position."""
+    return sliding(combine, values[::-1], width)[::-1]
+
+
 class HashIndex:
     """Finds the few of many hashes that are among the sorted, distinct ``keys``."""
 

@@ -17,6 +17,7 @@ from tablesync.llm.shingles import Similarity
 from tablesync.operators.joins import look_up
 from tablesync.sources.scratch import materialize
 
+_EDGES = "source long, target long"
 # A set with more shingles than this takes the room of several in a block.
 _SHINGLES_PER_PLACE = 1024
 _SHINGLES_PER_PRODUCT = 4096
@@ -27,12 +28,11 @@ def find_bridges(sets: DataFrame, similarity: Similarity, block_sets: int = 1024
 
     ``sets`` has ``component`` and ``shingles``. A task holds two blocks of about ``block_sets``.
     """
-    size = F.size("shingles").cast("long").alias("size")
-    numbered = sets.select(F.monotonically_increasing_id().alias("set"), "component", "shingles", size)
-    sets = materialize(numbered)
+    added = {"set": F.monotonically_increasing_id(), "size": F.size("shingles").cast("long")}
+    sets = materialize(sets.select("component", "shingles").withColumns(added))
     places = _in_tiles(materialize(_neighbourhoods(sets, similarity)), block_sets)
     tiles = look_up(places, sets.drop("size"), ["set"])
-    return map_groups(tiles, "tile", lambda tile: _join(tile, similarity), "source long, target long")
+    return map_groups(tiles, "tile", lambda tile: _join(tile, similarity), _EDGES)
 
 
 def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:

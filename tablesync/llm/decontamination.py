@@ -90,7 +90,7 @@ def drop_contaminated(
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
-    """The distinct items in one or more broadcasts, each of ``block_bytes`` plus an item at most."""
+    """The distinct items in one or more broadcasts of at most ``block_bytes`` plus an item."""
     items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text"))
     items = items.where("text != ''").distinct().withColumn("order", F.xxhash64("item_id", "text"))
     totals = {"before": (F.sum, F.octet_length("text") + _ITEM_OVERHEAD_BYTES)}

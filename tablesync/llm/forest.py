@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.arrays import mix, sliding
+from tablesync.llm.arrays import mix, trailing
 from tablesync.llm.batches import Columns, map_chunks
 from tablesync.operators.joins import look_up
 from tablesync.sources.scratch import materialize
@@ -113,7 +113,7 @@ def _search(run: pa.RecordBatch, forest: Forest, percent: int) -> Columns:
         return lengths
 
     overfull = common_prefix(forest.leaf_size)
-    depths = sliding(np.maximum, overfull[::-1], forest.leaf_size + 1)[::-1]
+    depths = trailing(np.maximum, overfull, forest.leaf_size + 1)
     depths = np.maximum(depths, (regions == regions[0]) | (regions == regions[-1]))
 
     after = common_prefix(1)

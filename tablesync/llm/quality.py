@@ -55,7 +55,7 @@ RULES = (
 
 @dataclass(frozen=True)
 class Risk:
-    """With this ``confidence``, no stratum loses more than ``false_rejection`` of its good texts."""
+    """With this ``confidence``, no stratum loses over ``false_rejection`` of its good texts."""
 
     false_rejection: float = 0.05
     confidence: float = 0.95
@@ -107,8 +107,9 @@ def judge_quality(
         F.when(applies(i) & (F.col("levels")[i] <= F.col("level")), rule.name)
         for i, rule in enumerate(rules)
     ]
+    chosen = settings.select("stratum_id", "left_out", "level")
     verdicts = (
-        look_up(measured, settings.select("stratum_id", "left_out", "level"), ["stratum_id"], "left")
+        look_up(measured, chosen, ["stratum_id"], "left")
         .withColumn("failed_rules", F.array_compact(F.array(*failed)))
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
         .drop("stratum_id", "levels", "left_out", "level")

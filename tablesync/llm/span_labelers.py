@@ -87,7 +87,7 @@ def _passes_mod_97(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data. Its candidates are the matches of ``pattern`` that are ``plausible``.
+    """A kind of personal data. Its candidates are the ``plausible`` matches of ``pattern``.
 
     Those that are ``certain`` are reported whatever the votes. ``cued`` tests the text before a
     candidate, the others its value. A text without the ``hint`` has no match, and is not searched.

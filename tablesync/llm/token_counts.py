@@ -25,8 +25,8 @@ _BLOCKS_PER_SCAN_STEP = 1024
 def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -> DataFrame:
     """The ``file`` (its path below ``folder``) and ``length`` of every matching file."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    name = F.substr("path", F.lit(len(Folder(spark, folder).url) + 2))
-    return reader.option("pathGlobFilter", pattern).load(folder).select(name.alias("file"), "length")
+    name = F.substr("path", F.lit(len(Folder(spark, folder).url) + 2)).alias("file")
+    return reader.option("pathGlobFilter", pattern).load(folder).select(name, "length")
 
 
 def scan_documents(

@@ -12,7 +12,7 @@ from tablesync.llm.documents import document_texts
 from tablesync.llm.shingles import Similarity
 from tablesync.llm.text_cnn import Classifier, Network, Weights, train
 from tablesync.operators.joins import look_up
-from tablesync.sources.scratch import materialize, materialize_measured
+from tablesync.sources.scratch import materialize
 
 # One labelled document in so many is kept from the network, to calibrate the thresholds.
 _CALIBRATION_FOLDS = 8
@@ -85,8 +85,8 @@ def score_toxicity(texts: DataFrame, network: Network, weights: Weights) -> Data
 
 def _sampled(texts: DataFrame, labels: DataFrame, sample: Sample) -> tuple[list[str], list[int]]:
     """Whole texts and their labels, drawn by a hash of the id, and only one of any near copies."""
-    labels, seen = materialize_measured(labels, all=F.count("*"), toxic=F.count_if(F.col("toxic") == 1))
-    peers = F.when(F.col("toxic") == 1, seen["toxic"]).otherwise(seen["all"] - seen["toxic"])
+    counts = dict(labels.groupBy("toxic").count().collect())
+    peers = F.lit([counts.get(label, 0) for label in (0, 1)])[F.col("toxic")]
     lots = labels.withColumn("lot", F.pmod(F.xxhash64(F.lit("lot"), "doc_id"), 2**53) / 2**53)
     in_turn = Window.partitionBy("toxic").orderBy("lot", "doc_id")
     drawn = (
