@@ -5,6 +5,8 @@ All but the last return the columns of ``documents``. Other columns are dropped,
 are read whole, and an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,14 @@ from tablesync.llm.mixing import mix_sources
 from tablesync.llm.near_duplicates import drop_near_duplicates
 from tablesync.llm.quality import drop_low_quality
 from tablesync.llm.queries import SHARDS, SOURCE_WEIGHTS
-from tablesync.llm.sharding import assign_shards
+from tablesync.llm.sharding import assign_shards, write_shards
+from tablesync.session import build_session
 from tablesync.sources.scratch import materialize
 from tablesync.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts too. Repeated rows share a verdict."""
+    """Drop what the quality rules reject, null and empty texts too. Repeated rows fare alike."""
     return drop_low_quality(docs.select(*DOCUMENT_COLUMNS), read_table(spark, data_dir, "labels"))
 
 
@@ -68,3 +71,11 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    arguments = parser.parse_args()
+    write_shards(run(build_session(), arguments.data), arguments.output)
