@@ -60,8 +60,8 @@ def test_crowds_chains_and_short_texts_are_grouped_as_by_all_pairs(spark, simila
 
 
 def test_sample_documents_are_grouped_as_by_all_pairs(spark, sample_dir):
-    texts = [row.text for row in read_table(spark, sample_dir, "documents").sort("doc_id").collect()]
-    expected = expected_groups(texts, Similarity(3, 85))
+    docs = read_table(spark, sample_dir, "documents").sort("doc_id").collect()
+    expected = expected_groups([row.text for row in docs], Similarity(3, 85))
     assert bag(queries.near_duplicates(spark, sample_dir)) == expected
 
 
