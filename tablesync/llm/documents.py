@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The bitmap of ids has this many 64-bit cells at most, whatever the number of ids.
+_BITMAP_CELLS = 1 << 21
+
 
 def document_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     """Only ``doc_id``, ``text`` (empty for null) and ``more``, so that no other column clashes."""
@@ -15,6 +18,18 @@ def document_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *more)
 
 
+def likely_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is in ``ids`` and perhaps others, so that a join shuffles less.
+
+    Ids that are 134 million apart share a bit, so in far larger tables most rows pass.
+    """
+    bit = F.expr("shiftleft(1L, int(doc_id & 63))")
+    cell = F.pmod(F.shiftright("doc_id", 6), _BITMAP_CELLS)
+    bitmap = ids.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return texts.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def row_key(*columns: str) -> Column:
     """Tells rows apart by ``doc_id``, text and ``columns``. In a join it matches nulls as well."""
     hashes = [F.xxhash64(name).alias(f"hash_{i}") for i, name in enumerate(["text", *columns])]

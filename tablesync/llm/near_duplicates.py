@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablesync.llm.arrays import bounds_of, mix
 from tablesync.llm.batches import Columns, as_lists, from_lists, map_chunks
 from tablesync.llm.bridges import find_bridges
-from tablesync.llm.documents import document_texts, packed, unpacked
+from tablesync.llm.documents import document_texts, likely_among, packed, unpacked
 from tablesync.llm.forest import Forest, candidate_pairs
 from tablesync.llm.shingles import Similarity
 from tablesync.operators.graph import connected_components
@@ -105,7 +105,7 @@ def _sets_of(texts: DataFrame, pairs: DataFrame, similarity: Similarity) -> Data
         return chunk["doc_id"], as_lists(shingles, bounds)
 
     wanted = pairs.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct()
-    chosen = look_up(texts, wanted, ["doc_id"], "left_semi").distinct()
+    chosen = look_up(likely_among(texts, wanted), wanted, ["doc_id"], "left_semi").distinct()
     return map_chunks(chosen, shingle, "doc_id long, shingles array<long>")
 
 
