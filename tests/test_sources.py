@@ -5,6 +5,8 @@ from datetime import datetime
 
 import pytest
 
+from tablesync.plans.catalog import inventory
+from tablesync.plans.catalog.live import scan_databases
 from tablesync.sources import warehouse
 from tablesync.sources.databases import read_views
 from tablesync.sources.exports import read_exports, write_export
@@ -111,3 +113,39 @@ def test_unreachable_database_does_not_stop_the_others(spark):
     }
     assert bag(views["sizes"]) == bag([("up", 7, None), ("half", 7, None)])
     assert bag(views["flags"]) == bag([("up", True)])
+
+
+def test_a_live_database_is_catalogued_under_its_friendly_name(spark):
+    answers = {
+        "sys.databases": [(5, "sales", MOMENT)],
+        "sys.schemas": [(1, "dbo"), (2, "sys")],
+        "sys.objects": [(10, 1, "orders"), (11, 2, "orders")],
+        "sys.columns": [(10, "id", True), (11, "id", False)],
+        "INFORMATION_SCHEMA.TABLES": [("dbo", "orders", "BASE TABLE")],
+        "INFORMATION_SCHEMA.COLUMNS": [("dbo", "orders", "id", 1, "NO", "int", None)],
+    }
+
+    class Connection:
+        """Gives made-up answers, and only under the host's true name."""
+
+        def __init__(self, target):
+            self.views = answers if target["host_name"] == "db01.example" else None
+
+        def cursor(self):
+            return self
+
+        def execute(self, query):
+            self.batches = [[], self.views.get(query.split()[-1], [])]
+
+        def fetchmany(self, size):
+            return self.batches.pop()
+
+        def close(self):
+            pass
+
+    schema = "server_name string, database_name string, provider string"
+    connections = table(spark, schema, [("DB01.example", "sales", None)])
+    names = table(spark, "host_name string, friendly_name string", [("db01.example", "shop")])
+    scan = scan_databases(connections, Connection, MOMENT, names)
+    tables = inventory.tables(scan.catalog).select("server_name", "table_name", "has_identity")
+    assert bag(tables) == bag([("shop", "orders", "Y")])
