@@ -124,7 +124,8 @@ def mix_sources(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) ->
     documents = sized.join(source_table, F.col("source").eqNullSafe(F.col("name")))
 
     slots = _draw_slots(docs.sparkSession, sources["draws"].to_numpy(), recipe)
-    chosen = _choose_blocks(slots.join(source_table, "source_id"), recipe)
+    # Unless the slots are written out, Spark takes them for few and broadcasts them.
+    chosen = materialize(_choose_blocks(slots.join(source_table, "source_id"), recipe))
     block_start = F.col("block") * recipe.block_tokens - F.col("offset")
     segments = chosen.join(_pack(documents, seen["count"], recipe), ["source_id", "block"]).select(
         *["shard", "slot", "epoch", "key", "key.doc_id", "size"],
