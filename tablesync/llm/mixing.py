@@ -37,7 +37,7 @@ _SHARDS_PER_TASK = 16
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix has ``share`` times the tokens of the corpus, and ``max_epochs`` of a source at most."""
+    """A mix has ``share`` times the corpus's tokens, and a source ``max_epochs`` times at most."""
 
     share: float = 1.0
     max_epochs: int = 3
@@ -188,7 +188,7 @@ def _plan_sources(sized: DataFrame, weights: Weights, recipe: Recipe) -> pa.Tabl
 
 
 def _pack(documents: DataFrame, row_count: int, recipe: Recipe) -> DataFrame:
-    """Give each document its ``offset`` in its shuffled source, and a row for each of its blocks."""
+    """Give each document its ``offset`` in its shuffled source, and a row per block it is in."""
     order = F.xxhash64(F.lit(recipe.seed), "key").alias("order")
     shuffled = documents.where("size > 0").select("source_id", "key", "size", order)
     # About sqrt(n) ranges of sqrt(n) rows keep both levels of the running total small.
@@ -241,7 +241,7 @@ def _multinomial(random: np.random.Generator, slots: int, left: np.ndarray) -> n
 
 
 def _choose_blocks(slots: DataFrame, recipe: Recipe) -> DataFrame:
-    """Map draws to blocks. Each epoch permutes the full blocks anew, and ends with the short one."""
+    """Map draws to blocks. Each epoch permutes the full blocks anew; the short one is last."""
     epoch, turn = quotient(F.col("draw"), F.col("blocks")), F.col("draw") % F.col("blocks")
     size = F.col("source_size")
     full_blocks = quotient(size, recipe.block_tokens)
