@@ -9,14 +9,14 @@ the few telling words of a long text. Each vector therefore has fixed channels a
 how surely the word and its stems of several lengths lean towards the positive texts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tablesync.llm.arrays import HashIndex, expand
+from tablesync.llm.arrays import HashIndex, expand, mix
 from tablesync.llm.words import Words, plain_words
 
 Weights = dict[str, np.ndarray]
@@ -25,12 +25,16 @@ Inputs = tuple[np.ndarray, np.ndarray]
 _STEM_BYTES = (4, 5, 6, 7)
 _FIXED_CHANNELS = 1 + len(_STEM_BYTES)
 _WORDS_PER_BLOCK = 8192
+_TEXTS_PER_GROUP = 256
 _DENSE = ("filters", "filter_bias", "output", "output_bias")
 
 
 @dataclass(frozen=True)
 class Network:
-    """The size of the network, and how it is trained."""
+    """The size of the network, and how it is trained.
+
+    A small sample gets more than ``epochs``, up to ``max_epochs``, so as to reach ``min_steps``.
+    """
 
     buckets: int = 1 << 17
     dimensions: int = 6
@@ -38,6 +42,7 @@ class Network:
     filters_per_width: int = 8
     epochs: int = 4
     min_steps: int = 300
+    max_epochs: int = 50
     batch_texts: int = 16
     learning_rate: float = 0.02
     embedding_rate: float = 0.05
@@ -76,7 +81,8 @@ def train(texts: Sequence[str], labels: Sequence[int], network: Network) -> Weig
     examples, leanings = _examples(texts, labels, network)
     by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
     moments = {name: np.zeros((2, *weights[name].shape), np.float32) for name in _DENSE}
-    steps = max(network.epochs * len(labels) // network.batch_texts, network.min_steps)
+    batches = len(labels) // network.batch_texts + 1
+    steps = max(network.epochs * batches, min(network.min_steps, network.max_epochs * batches))
     for step in range(1, steps + 1):
         slowing = 1 - step / (steps + 1)
         gradients = {name: np.zeros_like(weights[name]) for name in _DENSE}
@@ -90,21 +96,23 @@ def train(texts: Sequence[str], labels: Sequence[int], network: Network) -> Weig
     return weights | leanings
 
 
+def _forms(words: Words) -> Iterator[np.ndarray]:
+    """The hashes of the words, and then those of their stems of each length."""
+    yield words.hashes()
+    for length in _STEM_BYTES:
+        # The start of a longer word is not the word that ends there.
+        yield words.hashes(length) + (2 * length + (words.lengths > length)).view(np.uint64)
+
+
 def _inputs(
     words: Words, network: Network, leanings_of: Callable[[np.ndarray], np.ndarray]
 ) -> list[Inputs]:
     """For each text, the two embedding buckets and the fixed channels of each of its words."""
-    buckets, leanings = [], []
-    for stem_bytes in (None, *_STEM_BYTES):
-        hashes = words.hashes(stem_bytes)
-        if stem_bytes:
-            # The start of a longer word is not the word that ends there.
-            hashes += (2 * stem_bytes + (words.lengths > stem_bytes)).view(np.uint64)
-        if stem_bytes in (None, _STEM_BYTES[0]):
-            buckets.append((hashes % network.buckets).astype(np.int32))
-        leanings.append(leanings_of(hashes))
-    by_text = [np.split(np.column_stack(own), words.bounds[1:-1]) for own in (buckets, leanings)]
-    return list(zip(*by_text))
+    forms = list(_forms(words))
+    buckets = (np.column_stack(forms[:2]) % network.buckets).astype(np.int32)
+    leanings = np.column_stack([leanings_of(hashes) for hashes in forms])
+    cuts = words.bounds[1:-1]
+    return list(zip(np.split(buckets, cuts), np.split(leanings, cuts)))
 
 
 def _initial_weights(network: Network, random: np.random.Generator) -> tuple[Weights, np.ndarray]:
@@ -133,24 +141,39 @@ def _examples(
 
     A text's own label is left out of its leanings, as it will be for the texts to be scored.
     """
-    words, known = plain_words(pa.array(texts)), []
-    owners = expand(words.counts)[0]
-
-    def leanings_by_others(hashes: np.ndarray) -> np.ndarray:
-        keys, places = np.unique(hashes, return_inverse=True)
-        uses = np.sort(places * len(texts) + owners)
-        used, users = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(texts))
-        holders, positives = np.bincount(used), np.bincount(used, labels[users])
-        base_rate = positives.sum() / max(holders.sum(), 1)
-        leanings = _leaning(positives, holders, base_rate)
-        known.append((keys[leanings > 0], leanings[leanings > 0]))
-        others = [np.clip(positives - label, 0, holders - 1) for label in (0, 1)]
-        return _leaning(np.array(others), holders - 1, base_rate)[labels[owners], places]
-
-    examples = _inputs(words, network, leanings_by_others)
-    hashes, leanings = map(np.concatenate, zip(*known))
-    hashes, firsts = np.unique(hashes, return_index=True)
-    return examples, {"leaning_hashes": hashes, "leanings": leanings[firsts]}
+    keys, holders, positives = _count_holders(texts, labels)
+    base_rate = positives.sum() / max(holders.sum(), 1)
+    without_own = np.array([np.clip(positives - label, 0, holders - 1) for label in (0, 1)])
+    by_own_label = _leaning(without_own, holders - 1, base_rate)
+
+    def inputs(words: Words, owners: np.ndarray) -> list[Inputs]:
+        own = labels[owners]
+        return _inputs(words, network, lambda forms: by_own_label[own, keys.searchsorted(forms)])
+
+    examples = [example for group in _in_groups(texts) for example in inputs(*group)]
+    leanings = _leaning(positives, holders, base_rate)
+    return examples, {"leaning_hashes": keys[leanings > 0], "leanings": leanings[leanings > 0]}
+
+
+def _in_groups(texts: Sequence[str]) -> Iterator[tuple[Words, np.ndarray]]:
+    """The words of a few texts at a time, each with the number of its text."""
+    for start in range(0, len(texts), _TEXTS_PER_GROUP):
+        words = plain_words(pa.array(texts[start : start + _TEXTS_PER_GROUP]))
+        yield words, start + expand(words.counts)[0]
+
+
+def _count_holders(texts: Sequence[str], labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sorted hashes of all words and stems, and how many texts and positive texts hold each."""
+    keys, holders, positives = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
+    for words, owners in _in_groups(texts):
+        parts = [(keys, holders, positives)]
+        for hashes in _forms(words):
+            firsts = np.unique(mix(hashes) + owners.view(np.uint64), return_index=True)[1]
+            parts.append((hashes[firsts], np.ones(len(firsts)), labels[owners[firsts]]))
+        keys, *counts = map(np.concatenate, zip(*parts))
+        keys, places = np.unique(keys, return_inverse=True)
+        holders, positives = (np.bincount(places, count) for count in counts)
+    return keys, holders.astype(np.float32), positives.astype(np.float32)
 
 
 def _leaning(positives: np.ndarray, holders: np.ndarray, base_rate: float) -> np.ndarray:

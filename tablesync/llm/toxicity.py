@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.llm.batches import Columns, map_chunks_with
@@ -85,26 +85,20 @@ def score_toxicity(texts: DataFrame, network: Network, weights: Weights) -> Data
 
 def _sampled(texts: DataFrame, labels: DataFrame, sample: Sample) -> tuple[list[str], list[int]]:
     """Whole texts and their labels, drawn by a hash of the id, and only one of any near copies."""
-    counts = dict(labels.groupBy("toxic").count().collect())
-    peers = F.lit([counts.get(label, 0) for label in (0, 1)])[F.col("toxic")]
-    lots = labels.withColumn("lot", F.pmod(F.xxhash64(F.lit("lot"), "doc_id"), 2**53) / 2**53)
-    in_turn = Window.partitionBy("toxic").orderBy("lot", "doc_id")
-    drawn = (
-        # Only about twice as many as are wanted reach the window.
-        lots.where(F.col("lot") * peers < 2 * sample.texts)
-        .withColumn("turn", F.row_number().over(in_turn))
-        .where(F.col("turn") <= sample.texts)
-    )
-    rows = (
-        texts.join(F.broadcast(drawn), "doc_id")
-        .where(F.octet_length("text") <= sample.size)
-        .groupBy("doc_id", "toxic", "lot")
+    drawn = texts.join(F.broadcast(_drawn_labels(labels, sample.texts)), "doc_id")
+    drawn = materialize(
+        drawn.where(F.octet_length("text") <= sample.size)
+        .groupBy("lot", "toxic")
         .agg(F.max("text").alias("text"))
-        .withColumn("size_so_far", F.sum(F.octet_length("text")).over(in_turn))
-        .where(F.col("size_so_far") <= sample.size)
-        .toArrow()
-        .sort_by([("lot", "ascending"), ("doc_id", "ascending")])
     )
+    sizes, last_lots = [0, 0], [0, 0]
+    for lot, label, size in sorted(drawn.select("lot", "toxic", F.octet_length("text")).collect()):
+        sizes[label] += size
+        if sizes[label] <= sample.size:
+            last_lots[label] = lot
+    fits = F.col("lot") <= F.lit(last_lots)[F.col("toxic")]
+    rows = drawn.where(fits).toArrow().sort_by("lot")
+
     chosen_texts, chosen_labels, known = [], [], set()
     for text, label in zip(rows["text"].to_pylist(), rows["toxic"].to_pylist()):
         least_shingles = Similarity().sets(pa.array([text]))[0][:_COPY_HASHES]
@@ -116,6 +110,19 @@ def _sampled(texts: DataFrame, labels: DataFrame, sample: Sample) -> tuple[list[
     return chosen_texts, chosen_labels
 
 
+def _drawn_labels(labels: DataFrame, most: int) -> DataFrame:
+    """Of each label, the ``most`` rows with the least ``lot``."""
+    counts = dict(labels.groupBy("toxic").count().collect())
+    lots = labels.withColumn("lot", F.shiftrightunsigned(F.xxhash64(F.lit("lot"), "doc_id"), 1))
+
+    def least_lots(label: int) -> DataFrame:
+        # Only about twice as many as are wanted have to be sorted.
+        is_low = F.col("lot") / 2.0**63 * counts.get(label, 0) < 2 * most
+        return lots.where((F.col("toxic") == label) & is_low).orderBy("lot").limit(most)
+
+    return least_lots(0).union(least_lots(1))
+
+
 def _thresholds(scored: DataFrame, calibration: Calibration) -> DataFrame:
     """Each language's threshold with the fewest errors; of several, the nearest to the default."""
     step = F.floor(F.col("score") * _THRESHOLD_STEPS).alias("step")
