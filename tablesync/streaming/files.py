@@ -6,23 +6,29 @@ from tablesync.operators.keys import last_per_key, newer_than
 from tablesync.operators.merge import replace_where
 from tablesync.plans.corpus import ingest
 from tablesync.plans.corpus.files import FILE, code_files
-from tablesync.sources.store import TableStore
+from tablesync.sources.scratch import materialize
+from tablesync.sources.store import TableStore, append
+
+FILE_TEXTS = "file_texts"
 
 
 def upsert_files(store: TableStore, listings: DataFrame) -> None:
     """Keep the newest version of each file, and parse it again if its contents have changed.
 
-    A batch is not a full listing, so nothing is deleted.
+    A batch is not a full listing, so nothing is deleted. The registry holds only the hash of each
+    text, and new texts are appended to ``FILE_TEXTS``, so a batch never rewrites the others.
     """
     newest = last_per_key(code_files(listings), FILE, ["scanned_at"])
     newest = ingest.with_hashes(newest).withColumnRenamed("scanned_at", "last_seen")
-    part = ingest.repo_slice(store, listings)
-    registry = part.read(ingest.FILES, newest.schema)
+    part, version = ingest.repo_slice(store, listings), [*FILE, "contents_sha256"]
+    registry = part.read(ingest.FILES, newest.drop("contents").schema)
     staged = store.save(ingest.STAGED_FILES, newer_than(newest, registry, FILE, "last_seen"))
-    changed = staged.join(registry, [*FILE, "contents_sha256"], "left_anti")
+    changed = materialize(staged.join(registry, version, "left_anti"))
     part.write(
         {
-            ingest.FILES: replace_where(registry, staged, staged.select(*FILE)),
-            **ingest.replaced_cells(part, changed, changed.select(*FILE)),
+            ingest.FILES: replace_where(registry, staged.drop("contents"), staged.select(*FILE)),
+            FILE_TEXTS: append(changed.select(*version, "contents")),
         }
     )
+    edited = ingest.repo_slice(store, changed)
+    edited.write(ingest.replaced_cells(edited, changed, changed.select(*FILE)))
