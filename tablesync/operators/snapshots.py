@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.functions.values import any_null, refuse, stacked
+from tablesync.functions.values import any_of, refuse, stacked
 from tablesync.operators.changes import KEY, packed_key, without_null_only_updates, without_updates
 from tablesync.operators.joins import look_up
 from tablesync.operators.keys import CONFLICTING_ROWS, NULL_KEY
@@ -40,16 +40,18 @@ class Snapshots:
             its scope and that scope's ``snapshot_count``.
         rows: The rows of all snapshots, with the columns ``PRESENCE``: bit i of the mask says that
             snapshot 64 * block + i holds the row. Copies count once.
+        is_folded: True if equal rows are known to have been folded into one.
     """
 
     scope: Sequence[str]
     calendar: DataFrame
     rows: DataFrame
+    is_folded: bool = False
 
     def folded(self, columns: Sequence[str]) -> "Snapshots":
         """The same snapshots with only these columns, and each row once in a block."""
         masks = self.rows.groupBy(*columns, COUNT, BLOCK).agg(F.bit_or(MASK).alias(MASK))
-        return replace(self, rows=masks)
+        return replace(self, rows=masks, is_folded=True)
 
 
 def make_calendar(taken: DataFrame, scope: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -107,7 +109,14 @@ def snapshot_changes(
         scopes = scopes.selectExpr(*scope, COUNT, f"0L AS {BLOCK}", f"1L AS {MASK}")
         rows = rows.unionByName(look_up(stored.select(*columns), scopes, scope))
 
-    changes = _span_borders(_spans(replace(snapshots, rows=rows).folded(columns).rows, spec))
+    values = F.struct(*spec.compare).alias("_values")
+    packed = rows.select(*packed_key(spec.keys), values, *PRESENCE)
+    if snapshots.is_folded:
+        # Little would collapse before a shuffle, so one by key serves both remaining steps.
+        packed = packed.repartition("key_hash")
+    masks = replace(snapshots, rows=packed).folded([*KEY, "_values"]).rows
+
+    changes = _span_borders(_spans(masks, spec))
     if not spec.update:
         changes = without_updates(changes, NUMBER)
     elif not spec.null_safe:
@@ -126,10 +135,10 @@ def _spans(folded: DataFrame, spec: MergeSpec) -> DataFrame:
     lowest = f"{highest} - length(trim(TRAILING '0' FROM bin({MASK}))) + 1"
     masks = folded.selectExpr("*", f"{MASK} AS _mask", f"{lowest} AS _least", f"{highest} AS _most")
     stored_and_always_seen = F.bit_count("_mask") == F.col(COUNT) + 1
-    null_key = F.when(any_null(spec.keys), refuse(NULL_KEY, F.struct(*spec.keys)))
-    values = F.struct(*spec.compare).alias("_values")
+    has_null = any_of(F.col("key")[name].isNull() for name in spec.keys)
+    null_key = F.when(has_null, refuse(NULL_KEY, "key"))
     changing = masks.where(null_key.otherwise(~stored_and_always_seen))
-    return changing.select(*packed_key(spec.keys), values, COUNT, F.inline(_runs_of_set_bits()))
+    return changing.select(*KEY, "_values", COUNT, F.inline(_runs_of_set_bits()))
 
 
 def _runs_of_set_bits() -> Column:
