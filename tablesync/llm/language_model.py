@@ -40,8 +40,8 @@ from tablesync.operators.joins import look_up
 from tablesync.sources.scratch import materialize, materialize_measured
 
 PSEUDO_COUNT = 0.1
-# Large chunks add up more repeats before the shuffle.
-_COUNTING_CHUNK_BYTES = 8 << 20
+# Large chunks add up more repeats before the shuffle, but take some thirty times their size.
+_COUNTING_CHUNK_BYTES = 4 << 20
 _SCORED = """doc_id long, n_tokens long, score double,
     n_common long, common_logs double, rare array<long>"""
 
