@@ -53,10 +53,11 @@ def near_duplicate_groups(
 
     unsettled = look_up(sets, _in_divided_regions(open_regions, components), ["doc_id"])
     bridges = materialize(find_bridges(unsettled, similarity))
+    grouped = _with_component(signed, components)
     if not bridges.isEmpty():
-        components = connected_components(bridges.union(components))
+        grouped = _with_component(grouped, connected_components(bridges), node="component")
 
-    return _with_component(signed, components).select(
+    return grouped.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.col("component").alias("component_id"),
@@ -125,15 +126,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
 
     # The other side may be the centre of a crowd. It is joined last, when the rows are large
     # enough for adaptive execution to see that they need splitting.
-    both = look_up(look_up(pairs, sets, ["doc_id"]), sets.toDF("other", "other_shingles"), ["other"])
+    with_own = look_up(pairs, sets, ["doc_id"])
+    both = look_up(with_own, sets.toDF("other", "other_shingles"), ["other"])
     schema = "source long, target long, shared long, size long, other_size long"
     is_link = similarity.reached(F.col("shared"), F.col("size"), F.col("other_size"))
     return map_chunks(both, intersect, schema).where(is_link).select("source", "target")
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    found = look_up(rows, components.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
-    return found.withColumn("component", F.coalesce("component", "doc_id"))
+def _with_component(rows: DataFrame, components: DataFrame, node: str = "doc_id") -> DataFrame:
+    found = look_up(rows, components.toDF(node, "least"), [node], "left")
+    return found.withColumn("component", F.coalesce("least", node)).drop("least")
 
 
 def _in_divided_regions(regions: DataFrame, components: DataFrame) -> DataFrame:
