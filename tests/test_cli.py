@@ -46,3 +46,16 @@ def test_query_takes_parameters(spark, run, sample_dir, tmp_path):
     assert "overdue" in statuses and "recent" not in statuses
     with pytest.raises(SystemExit, match="no parameter colour"):
         run(*query, "--set", "colour", "red")
+
+
+def test_one_project_is_previewed_deployed_and_rendered(spark, run, odd_dir, tmp_path):
+    def report(*command):
+        output = tmp_path / "-".join(command[:2])
+        run(*command, "--data", odd_dir, "--store", tmp_path / "store", "--output", output)
+        return spark.read.parquet(str(output)).collect()
+
+    report("ingest-files")
+    assert {row.project_name for row in report("preview", "--project", "Backup")} == {"Backup"}
+    assert {row.project_name for row in report("deploy", "--project", "Backup")} == {"Backup"}
+    assert report("render", "packages")
+    assert {row.project_name for row in report("render", "processes")} <= {"Backup"}
