@@ -12,12 +12,14 @@ from tablesync.sources.tables import read_table
 # The moment that the reports speak of, and the one that parts training runs from held-out runs.
 AS_OF = datetime(2024, 4, 1)
 TRAINING_CUTOFF = datetime(2024, 3, 11)
+# A working copy is purged only once, which does not repay the many files of daily pieces.
+WORKING_COPY_PERIOD = "week"
 
 
 def log_cleanup(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Purge a working copy of the log, and report the outcome per database and log type."""
     store = TableStore.temporary(spark)
-    retention.store_log(store, _log(spark, data_dir))
+    retention.store_log(store, _log(spark, data_dir), WORKING_COPY_PERIOD)
     return retention.purge_log(store, _policies(spark, data_dir), as_of)
 
 
@@ -26,7 +28,7 @@ def log_cleanup_resume(
 ) -> DataFrame:
     """Restart drill: stop a purge after one database, finish it, and return the surviving rows."""
     store, policies = TableStore.temporary(spark), _policies(spark, data_dir)
-    retention.store_log(store, _log(spark, data_dir))
+    retention.store_log(store, _log(spark, data_dir), WORKING_COPY_PERIOD)
     retention.purge_database(store, stop_after, policies, as_of)
 
     restarted = TableStore(spark, store.root)

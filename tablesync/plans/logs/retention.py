@@ -1,8 +1,9 @@
 """Deleting log rows that are older than the configured thresholds.
 
-The log is stored in pieces by log database and period. A purge opens no piece that is newer than
-all thresholds, and rewrites only those that hold expired rows. It takes one database after the
-other, and notes each finished one so that a restart skips it.
+The log is stored in pieces by log database, log type and period, so one threshold applies to all
+rows of a piece. A purge drops the pieces before that threshold, rewrites at most the one that it
+falls into, and opens no other. It takes one database after the other, and notes each finished one
+so that a restart skips it.
 """
 
 import logging
@@ -13,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.values import is_true, timestamp, whole_number
-from tablesync.operators.joins import look_up
 from tablesync.sources.scratch import materialize_measured
 from tablesync.sources.store import TableStore, Write, append, piece_name, piece_values
 
@@ -22,6 +22,9 @@ logger = logging.getLogger(__name__)
 LOG, PURGED = "run_log", "purged_rows"
 POLICY = ["log_database", "log_type"]
 
+Cutoffs = dict[str, datetime]
+Period = Literal["day", "week", "month"]
+
 _PURGED_SCHEMA = "log_database string, log_type string, deleted_rows bigint"
 _PURGE, _PERIOD = "purge in progress", "log period"
 
@@ -32,16 +35,21 @@ def log_date() -> Column:
 
 
 def log_piece(store: TableStore) -> Column:
-    """The piece of the stored log that a row belongs to."""
+    """The piece of the stored log that a row belongs to.
+
+    Rows without a time never expire, and so lie with those that have no type.
+    """
     period = store.progress.get(_PERIOD, "day")
     start = log_date() if period == "day" else F.trunc(log_date(), period)
-    return piece_name(F.col("log_database"), start)
+    log_type = F.when(F.isnotnull("logged_at"), F.col("log_type"))
+    return piece_name(F.col("log_database"), log_type, start)
 
 
-def store_log(
-    store: TableStore, log: DataFrame, period: Literal["day", "week", "month"] = "day"
-) -> None:
-    """Store a whole log by database and period. Short periods suit a log that is purged often."""
+def store_log(store: TableStore, log: DataFrame, period: Period = "day") -> None:
+    """Store a whole log by database, type and period.
+
+    With daily pieces a purge at midnight rewrites nothing. Longer periods make fewer files.
+    """
     with store.atomically():
         store.progress[_PERIOD] = period
         store.write({LOG: Write(log, log_piece(store))})
@@ -61,13 +69,6 @@ def retention_policies(config: DataFrame) -> DataFrame:
     )
 
 
-def with_expiry(log: DataFrame, policies: DataFrame, as_of: datetime) -> DataFrame:
-    """Add ``expired``: the row has a policy and a time, and is strictly older than it allows."""
-    cutoff = timestamp(as_of) - F.make_dt_interval(F.col("keep_days"))
-    expired = is_true(F.col("logged_at") < cutoff).alias("expired")
-    return look_up(log, policies, POLICY, "left").select(*log.columns, expired)
-
-
 def purge_log(store: TableStore, policies: DataFrame, as_of: datetime) -> DataFrame:
     """Purge every database of the stored log, or the remaining ones of a stopped purge.
 
@@ -85,15 +86,19 @@ def purge_log(store: TableStore, policies: DataFrame, as_of: datetime) -> DataFr
 
 def purge_database(store: TableStore, database: str, policies: DataFrame, as_of: datetime) -> None:
     """Delete one database's expired rows, and note in the same step that it is done."""
-    old = store.read(LOG, pieces=_old_pieces(store, database, policies, as_of))
-    expired = with_expiry(old, policies, as_of).where("expired")
+    cutoffs = _cutoffs(store, database, policies, as_of)
+    old_pieces = [piece for piece in store.pieces(LOG) if _starts_before(piece, database, cutoffs)]
+    expired = _is_expired(cutoffs)
     counts, found = materialize_measured(
-        expired.groupBy(*POLICY, log_piece(store).alias("piece")).count(),
+        store.read(LOG, pieces=old_pieces)
+        .groupBy(*POLICY, log_piece(store).alias("piece"))
+        .agg(F.count_if(expired).alias("deleted_rows"), F.bool_and(expired).alias("emptied"))
+        .where("deleted_rows > 0"),
         pieces=F.collect_set("piece"),
+        cut_pieces=F.collect_set(F.when(~F.col("emptied"), F.col("piece"))),
     )
-    deleted = counts.select(*POLICY, F.col("count").alias("deleted_rows"))
-    judged = with_expiry(store.read(LOG, pieces=found["pieces"]), policies, as_of)
-    kept = judged.where("NOT expired").drop("expired")
+    deleted = counts.select(*POLICY, "deleted_rows")
+    kept = store.read(LOG, pieces=found["cut_pieces"]).where(~expired)
     done = _purged_databases(store, as_of)
     tables = {
         LOG: Write(kept, log_piece(store), found["pieces"], rebalance=False),
@@ -105,16 +110,24 @@ def purge_database(store: TableStore, database: str, policies: DataFrame, as_of:
     logger.info("Purged log database %s", database)
 
 
-def _old_pieces(
-    store: TableStore, database: str, policies: DataFrame, as_of: datetime
-) -> list[str]:
-    """The pieces of a database that, by their names, start no later than its latest cutoff."""
-    shortest = policies.where(F.col("log_database") == database).agg(F.min("keep_days")).first()[0]
-    if shortest is None:
-        return []
-    last_day = (as_of - timedelta(days=shortest)).date().isoformat()
-    named = {piece: piece_values(piece) for piece in store.pieces(LOG)}
-    return [piece for piece, (owner, day) in named.items() if owner == database and day <= last_day]
+def _cutoffs(store: TableStore, database: str, policies: DataFrame, as_of: datetime) -> Cutoffs:
+    """The oldest time to keep of each log type that has a policy and pieces in the database."""
+    stored = F.col("log_type").isin({piece_values(piece)[1] for piece in store.pieces(LOG)})
+    own = policies.where((F.col("log_database") == database) & stored).collect()
+    return {policy.log_type: as_of - timedelta(days=policy.keep_days) for policy in own}
+
+
+def _starts_before(piece: str, database: str, cutoffs: Cutoffs) -> bool:
+    owner, log_type, day = piece_values(piece)
+    has_policy = owner == database and log_type in cutoffs
+    return has_policy and f"{day}T00:00:00" < cutoffs[log_type].isoformat()
+
+
+def _is_expired(cutoffs: Cutoffs) -> Column:
+    """True for a row that has a cutoff and a time, and is strictly older than that."""
+    times = F.array(*map(timestamp, cutoffs.values())).cast("array<timestamp_ntz>")
+    by_type = F.map_from_arrays(F.lit(list(cutoffs)).cast("array<string>"), times)
+    return is_true(F.col("logged_at") < by_type[F.col("log_type")])
 
 
 def _purged_databases(store: TableStore, as_of: datetime) -> list[str]:

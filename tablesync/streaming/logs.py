@@ -29,7 +29,7 @@ RUNS_PER_PIECE, DEFAULT_RUNS_PER_PIECE = "runs per piece", 1000
 
 
 def land_rows(store: TableStore, rows: DataFrame) -> None:
-    """Append the rows that the stored log lacks, by database and day, ready for retention."""
+    """Append the rows that the stored log lacks, by database, type and day, ready for retention."""
     piece = log_piece(store)
     stored = Slice(store, piece, rows).read(LOG, rows.schema)
     store.write({LOG: append(rows.distinct().join(stored, "log_id", "left_anti"), piece)})

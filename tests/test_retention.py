@@ -2,6 +2,8 @@
 
 from datetime import datetime, timedelta
 
+import pytest
+
 from tablesync.plans.logs import retention
 from tablesync.sources.store import TableStore
 from tests.support import bag, table
@@ -42,4 +44,27 @@ def test_recent_pieces_are_not_opened(spark, store, tmp_path):
     recent.write_text("Made up for the test: reading this would fail.")
     config = table(spark, "app_config", [(1, "retention", "control", "trace", "10")])
     retention.purge_database(store, "control", retention.retention_policies(config), AS_OF)
-    assert store.pieces(retention.LOG) == [f"control~{times[1].date()}~"]
+    assert store.pieces(retention.LOG) == [f"control~trace~{times[1].date()}~"]
+
+
+@pytest.mark.parametrize(("period", "rewritten"), [("day", 0), ("week", 1)])
+def test_only_the_piece_at_the_cutoff_is_rewritten(spark, store, tmp_path, period, rewritten):
+    times = [CUTOFF + timedelta(days=days, hours=12) for days in range(-15, 3)]
+    rows = [
+        (1, "control", 1, 1, kind, None, None, logged_at, time, None, None)
+        for time in times
+        for kind, logged_at in [("trace", time), ("trace", None), ("run", time), ("audit", time)]
+    ]
+    retention.store_log(store, table(spark, "run_log", rows), period)
+    files = set(store.read(retention.LOG).inputFiles())
+    for never_expired in set(tmp_path.rglob("*.parquet")) - set(tmp_path.rglob("*~trace~*/*")):
+        never_expired.write_text("Made up for the test: reading this would fail.")
+    config = [(1, "retention", "control", "trace", "10"), (2, "retention", "control", "run", "90")]
+    policies = retention.retention_policies(table(spark, "app_config", config))
+
+    retention.purge_database(store, "control", policies, AS_OF)
+    traces = [piece for piece in store.pieces(retention.LOG) if "~trace~" in piece]
+    kept = store.read(retention.LOG, pieces=traces).select("logged_at")
+    assert bag(kept) == bag([time] for time in times[-3:])
+    assert store.read(retention.PURGED).groupBy().sum("deleted_rows").first()[0] == 15
+    assert len(set(store.read(retention.LOG).inputFiles()) - files) == rewritten
