@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.functions.checksum import row_hash
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -41,6 +43,16 @@ def packed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *[c.alias(name) for name, c in columns.items()])
 
 
+def one_row_per_key(docs: DataFrame, key: Column, *greatest: str) -> DataFrame:
+    """Each ``key`` with its packed ``row`` that is ``greatest`` in these columns.
+
+    A hash of the whole row breaks ties, so the choice does not depend on the order of the rows.
+    """
+    rank = F.struct(*[F.col("row")[name] for name in greatest], "hash")
+    rows = packed(docs, key=key, hash=row_hash(docs.schema))
+    return rows.groupBy("key").agg(F.max_by("row", rank).alias("row"))
+
+
 def unpacked(rows: DataFrame, added: Sequence[str] = ()) -> DataFrame:
     """Undo ``packed``. The ``added`` columns come last, and replace any of the same name."""
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablesync.llm.arrays import expand
 from tablesync.llm.batches import Columns, map_chunks, map_column
-from tablesync.llm.documents import packed, row_key, unpacked
+from tablesync.llm.documents import one_row_per_key, row_key, unpacked
 from tablesync.llm.excerpts import excerpt
 from tablesync.llm.expressions import quotient
 from tablesync.llm.permutation import permuted
@@ -85,13 +85,14 @@ class Mix:
         """The mix as rows of ``docs``: one for each epoch that takes words of a document.
 
         Where an epoch takes only some blocks of a document, ``text`` holds those, one to a line.
+        Between rows that count once but differ in other columns, a hash of the row decides.
         """
         span = F.struct("start_word", "end_word", "epoch")
         wanted = self.segments.groupBy("key").agg(
             F.sort_array(F.collect_list(span)).alias("spans"), F.max("size").alias("size")
         )
         # Copies of a row meet in one task and collapse there; the join reuses that shuffle.
-        distinct = packed(docs, key=_key()).dropDuplicates(["key"])
+        distinct = one_row_per_key(docs, _key())
         spans = F.filter("spans", lambda span: span["epoch"] == F.col("epoch"))
         words = F.expr("aggregate(spans, 0L, (sum, span) -> sum + span.end_word - span.start_word)")
         is_cut = words < F.col("size")
