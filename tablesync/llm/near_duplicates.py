@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablesync.llm.arrays import bounds_of, mix
 from tablesync.llm.batches import Columns, as_lists, from_lists, map_chunks
 from tablesync.llm.bridges import find_bridges
-from tablesync.llm.documents import document_texts, likely_among, packed, unpacked
+from tablesync.llm.documents import document_texts, likely_among, one_row_per_key, unpacked
 from tablesync.llm.forest import Forest, candidate_pairs
 from tablesync.llm.shingles import Similarity
 from tablesync.operators.graph import connected_components
@@ -70,15 +70,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs`` that are kept. Of rows with one ``doc_id``, the greatest text stays.
 
-    Rows without ``doc_id`` stay, one for each different text.
+    Rows without ``doc_id`` stay, one for each different text. Between rows that differ only in
+    other columns, a hash of the row decides, the same way in every run.
     """
     dropped = near_duplicate_groups(docs, similarity, forest).where("NOT kept")
     # Rows without an id are spread by their texts, under keys that no id has.
     key = F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256))
-    once = packed(docs, key=key).groupBy("key")
-    once = once.agg(F.max_by("row", F.struct("row.text")).alias("row"))
     keys = dropped.select(F.col("doc_id").cast("string").alias("key"))
-    return unpacked(once.join(keys, "key", "left_anti"))
+    return unpacked(one_row_per_key(docs, key, "text").join(keys, "key", "left_anti"))
 
 
 def _signatures(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
@@ -99,7 +98,10 @@ def _signatures(texts: DataFrame, similarity: Similarity, forest: Forest) -> Dat
 
 
 def _sets_of(texts: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The full ``shingles`` of the documents that are in a pair."""
+    """The full ``shingles`` of the documents that are in a pair.
+
+    A wordless text may share the id of such a document. It is left out, as it links with nothing.
+    """
 
     def shingle(chunk: pa.RecordBatch) -> Columns:
         shingles, bounds = similarity.sets(chunk["text"])
@@ -107,7 +109,8 @@ def _sets_of(texts: DataFrame, pairs: DataFrame, similarity: Similarity) -> Data
 
     wanted = pairs.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct()
     chosen = look_up(likely_among(texts, wanted), wanted, ["doc_id"], "left_semi").distinct()
-    return map_chunks(chosen, shingle, "doc_id long, shingles array<long>")
+    sets = map_chunks(chosen, shingle, "doc_id long, shingles array<long>")
+    return sets.where(F.size("shingles") > 0)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

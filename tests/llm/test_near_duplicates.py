@@ -91,5 +91,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert bag(kept.select("doc_id")) == bag([i] for i in (None, None, 1, 2, 3, 4, 5, 6, 8))
 
 
+def test_wordless_texts_under_the_ids_of_candidates_link_nothing(spark):
+    words = prose(random.Random(3), 200)
+    texts = [words, [*words, "more"], [*words[:170], *words[:30][::-1]]]
+    docs = documents(spark, texts).union(documents(spark, [None, "", " "]))
+    found = near_duplicate_groups(docs).select("doc_id", "component_id")
+    assert bag(found) == bag([(0, 0), (1, 0), (2, 2)] * 2)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(no_documents(spark)).isEmpty()
