@@ -14,7 +14,7 @@ from tablesync.llm.text_cnn import Classifier, Network, Weights, train
 from tablesync.operators.joins import look_up
 from tablesync.sources.scratch import materialize
 
-# One labelled document in so many is kept from the network, to calibrate the thresholds.
+# At least one labelled document in so many is kept from the network, to calibrate the thresholds.
 _CALIBRATION_FOLDS = 8
 _THRESHOLD_STEPS = 100
 _COPY_HASHES = 4
@@ -46,7 +46,8 @@ def detect_toxicity(
     """For each row: ``doc_id``, ``lang``, ``score``, its language's ``threshold``, and ``flagged``.
 
     ``labels`` has ``doc_id`` and ``toxic``, 1 or 0. The score, from 0 to 1, depends on the whole
-    text alone. Labels from an eighth of the documents, all of that eighth, set the thresholds.
+    text alone. Every label that the network was not fitted on sets the thresholds, and an eighth of
+    the documents is reserved for that.
 
     A null or empty text is scored as having no words, and null is a language like any other. Null
     ids are passed on, and repeated rows are scored each time. Null labels are ignored, and a
@@ -56,14 +57,16 @@ def detect_toxicity(
     labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
     labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     labels = materialize(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    calibrates = F.pmod(F.xxhash64("doc_id"), _CALIBRATION_FOLDS) == 0
+    is_reserved = F.pmod(F.xxhash64("doc_id"), _CALIBRATION_FOLDS) == 0
 
     texts = document_texts(docs, F.col("lang").cast("string").alias("lang"))
     texts = texts.withColumn("text", F.make_valid_utf8("text"))
-    weights = train(*_sampled(texts, labels.where(~calibrates), sample), network)
+    fitted_ids, *examples = _sampled(texts, labels.where(~is_reserved), sample)
+    weights = train(*examples, network)
+    fitted = docs.sparkSession.createDataFrame([(i,) for i in fitted_ids], "doc_id long")
     scored = materialize(score_toxicity(texts, network, weights))
     scored = scored.withColumn("language", F.struct("lang"))
-    held_back = look_up(scored, labels.where(calibrates), ["doc_id"])
+    held_back = look_up(scored, labels.join(F.broadcast(fitted), "doc_id", "anti"), ["doc_id"])
     return (
         look_up(scored, _thresholds(held_back, calibration), ["language"], "left")
         .fillna({"threshold": calibration.default})
@@ -83,12 +86,14 @@ def score_toxicity(texts: DataFrame, network: Network, weights: Weights) -> Data
     return map_chunks_with(texts, scoring, schema)
 
 
-def _sampled(texts: DataFrame, labels: DataFrame, sample: Sample) -> tuple[list[str], list[int]]:
-    """Whole texts and their labels, drawn by a hash of the id, and only one of any near copies."""
+def _sampled(
+    texts: DataFrame, labels: DataFrame, sample: Sample
+) -> tuple[list[int], list[str], list[int]]:
+    """Ids, whole texts and labels, drawn by a hash of the id, and only one of any near copies."""
     drawn = texts.join(F.broadcast(_drawn_labels(labels, sample.texts)), "doc_id")
     drawn = materialize(
         drawn.where(F.octet_length("text") <= sample.size)
-        .groupBy("lot", "toxic")
+        .groupBy("doc_id", "lot", "toxic")
         .agg(F.max("text").alias("text"))
     )
     sizes, last_lots = [0, 0], [0, 0]
@@ -99,15 +104,16 @@ def _sampled(texts: DataFrame, labels: DataFrame, sample: Sample) -> tuple[list[
     fits = F.col("lot") <= F.lit(last_lots)[F.col("toxic")]
     rows = drawn.where(fits).toArrow().sort_by("lot")
 
-    chosen_texts, chosen_labels, known = [], [], set()
-    for text, label in zip(rows["text"].to_pylist(), rows["toxic"].to_pylist()):
+    chosen_ids, chosen_texts, chosen_labels, known = [], [], [], set()
+    for doc_id, text, label in zip(*(rows[c].to_pylist() for c in ("doc_id", "text", "toxic"))):
         least_shingles = Similarity().sets(pa.array([text]))[0][:_COPY_HASHES]
         marks = {(label, shingle) for shingle in least_shingles.tolist()}
         if len(marks & known) * 2 < len(marks):
+            chosen_ids.append(doc_id)
             chosen_texts.append(text)
             chosen_labels.append(label)
             known |= marks
-    return chosen_texts, chosen_labels
+    return chosen_ids, chosen_texts, chosen_labels
 
 
 def _drawn_labels(labels: DataFrame, most: int) -> DataFrame:

@@ -1,11 +1,12 @@
 """Held-out accuracy of the network, and thresholds by language. The insults are made up."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 
-from tablesync.llm import queries
+from tablesync.llm import queries, toxicity
 from tablesync.llm.text_cnn import Classifier, Network, train
 from tablesync.llm.toxicity import Sample, detect_toxicity
 from tablesync.sources.tables import read_table
@@ -50,6 +51,21 @@ def test_each_language_gets_its_own_threshold_and_scores_ignore_the_language(spa
     assert found[4000].score == found[0].score
 
 
+def test_every_label_either_fits_the_network_or_sets_the_thresholds(spark):
+    rng = random.Random(3)
+    rows = [(i, with_phrase(rng, "grobnak" * (i % 2)), "en", "web") for i in range(400)]
+    labels = labels_of(spark, [(i, 1, i % 2) for i in range(400)])
+    with (
+        patch.object(toxicity, "train", wraps=train) as fit,
+        patch.object(toxicity, "_thresholds", wraps=toxicity._thresholds) as calibrate,
+    ):
+        detect_toxicity(table(spark, SCHEMA, rows), labels, sample=Sample(texts=50))
+    fitted = set(fit.call_args.args[0])
+    calibrating = sorted(row.doc_id for row in calibrate.call_args.args[0].collect())
+    assert (len(fitted), len(calibrating)) == (100, 300)
+    assert calibrating == [i for i, text, *_ in rows if text not in fitted]
+
+
 def test_held_out_sample_documents(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     scores = queries.toxicity_scores(spark, data_dir).where("held_out")
