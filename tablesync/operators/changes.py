@@ -3,7 +3,8 @@
 A change has the ``action``, the row's ``key``, and its compared values ``before`` (null for an
 insert) and ``after`` (null for a delete). These three are structs, which Spark moves through a
 shuffle, sort or window as one block each. ``key_hash`` comes first wherever changes are sorted by
-key, so that most comparisons are decided without reading the key's texts.
+key, so that most comparisons are decided without reading the key's texts. In a merge with
+``shares`` it is the key's share, and so all steps of the feed can work in the same partitions.
 """
 
 from collections.abc import Sequence
@@ -14,14 +15,15 @@ from pyspark.sql import functions as F
 from tablesync.functions.values import comparable, differs, quoted, refuse, struct_of
 from tablesync.operators.keys import CONFLICTING_ROWS, one_row_per_key, other_columns
 from tablesync.operators.merge import DELETE, INSERT, UPDATE, MergeSpec
+from tablesync.operators.shares import SHARE, Shares
 
 KEY = ["key_hash", "key"]
 
 
-def packed_key(keys: Sequence[str]) -> list[Column]:
+def packed_key(keys: Sequence[str], shares: Shares | None = None) -> list[Column]:
     """The ``key_hash`` and ``key`` of a row that has its key in separate columns."""
     key = struct_of(keys)
-    return [F.xxhash64(key).alias("key_hash"), key.alias("key")]
+    return [(shares.of_row() if shares else F.xxhash64(key)).alias("key_hash"), key.alias("key")]
 
 
 def compared_sides(changes: DataFrame) -> list[Column]:
@@ -34,7 +36,8 @@ def upsert_changes(stored: DataFrame, rows: DataFrame, spec: MergeSpec, order: s
     """The inserts and null-safe updates that applying ``rows`` in ``order`` makes to ``stored``."""
 
     def packed(table: DataFrame, *more: str) -> DataFrame:
-        return table.select(*packed_key(spec.keys), struct_of(spec.compare).alias("after"), *more)
+        key = packed_key(spec.keys, spec.shares)
+        return table.select(*key, struct_of(spec.compare).alias("after"), *more)
 
     loads = [*spec.keys, order]
     sound = one_row_per_key(rows.select(*map(quoted, [*loads, *spec.compare])), loads)
@@ -91,13 +94,15 @@ def without_null_only_updates(changes: DataFrame, compare: Sequence[str], order:
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, spec: MergeSpec, order: str) -> DataFrame:
-    """Return a table after its changes, with one join however often a key changes.
+    """Return a table after its changes, with one shuffle however often a key changes.
 
     The expressions in ``spec.on_insert`` and ``spec.on_update`` can use any column of the change,
     such as its time.
     """
     action = F.col("action")
     further = other_columns(stored, [*spec.keys, *spec.compare])
+    last_first = Window.partitionBy(*KEY).orderBy(F.desc_nulls_last(order))
+    whole_key = last_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def last_written(column: str) -> Column:
         value = F.when(action == INSERT, F.expr(spec.on_insert.get(column, "NULL")))
@@ -106,12 +111,21 @@ def apply_changes(stored: DataFrame, changes: DataFrame, spec: MergeSpec, order:
             value, writes = value.otherwise(F.expr(spec.on_update[column])), action != DELETE
         # The struct tells a written null from a column that no change wrote.
         written = F.struct(value.cast(stored.schema[column].dataType).alias("value"))
-        return F.max_by(written, F.when(writes, F.col(order))).alias(column)
+        return F.max_by(written, F.when(writes, F.col(order))).over(whole_key).alias(column)
 
-    outcomes = changes.groupBy(*KEY).agg(
-        F.min_by(action == INSERT, order).alias("_was_absent"),
-        F.bool_or(action == INSERT).alias("_inserted"),
-        F.max_by("after", order).alias("_after"),
+    held = F.struct(*spec.compare, *further).alias("_stored")
+    packed = stored.select(*packed_key(spec.keys, spec.shares), held)
+    both = changes.unionByName(packed, allowMissingColumns=True)
+    if spec.shares:
+        gathered = spec.shares.sized_for(both).gather(both.withColumnRenamed("key_hash", SHARE))
+        both = gathered.withColumnRenamed(SHARE, "key_hash")
+    outcomes = both.select(
+        "key",
+        "_stored",
+        (F.row_number().over(last_first) == 1).alias("_is_last"),
+        F.min_by(action == INSERT, order).over(whole_key).alias("_was_absent"),
+        F.bool_or(action == INSERT).over(whole_key).alias("_inserted"),
+        F.max_by("after", order).over(whole_key).alias("_after"),
         F.struct(*[last_written(column) for column in further]).alias("_written"),
     )
     stays = (
@@ -119,9 +133,7 @@ def apply_changes(stored: DataFrame, changes: DataFrame, spec: MergeSpec, order:
         .when(F.col("_was_absent"), refuse(CONFLICTING_ROWS, "key"))
         .otherwise(F.expr("_after IS NOT NULL AND NOT _inserted"))
     )
-    held = F.struct(*spec.compare, *further).alias("_stored")
-    kept = stored.select(*packed_key(spec.keys), held).join(outcomes, KEY, "left").where(stays)
-    added = outcomes.where("_after IS NOT NULL AND _inserted")
+    is_added = F.expr("_is_last AND _after IS NOT NULL AND _inserted")
 
     def final(column: str) -> Column:
         if column in spec.keys:
@@ -130,5 +142,5 @@ def apply_changes(stored: DataFrame, changes: DataFrame, spec: MergeSpec, order:
         value = new[column if column in spec.compare else "value"]
         return F.when(new.isNotNull(), value).otherwise(F.col("_stored")[column])
 
-    rows = kept.unionByName(added, allowMissingColumns=True)
+    rows = outcomes.where(F.when(F.isnull("_stored"), is_added).otherwise(stays))
     return rows.select(*[final(column).alias(column) for column in stored.columns])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.values import comparable, differs, is_true, quoted, struct_of, unused_name
 from tablesync.operators.joins import look_up
 from tablesync.operators.keys import first_per_key, one_row_per_key, other_columns
+from tablesync.operators.shares import Shares
 
 Scope = Column | DataFrame
 
@@ -31,6 +32,7 @@ class MergeSpec:
         update: If false, matched rows are left alone.
         on_insert: SQL expressions that fill further columns of an inserted row.
         on_update: SQL expressions that set further columns of an updated row. Others stay.
+        shares: Keeps related keys together in a change feed. It must name only key columns.
     """
 
     keys: Sequence[str]
@@ -39,6 +41,7 @@ class MergeSpec:
     update: bool = True
     on_insert: Mapping[str, str] = field(default_factory=dict)
     on_update: Mapping[str, str] = field(default_factory=dict)
+    shares: Shares | None = None
 
 
 @dataclass(frozen=True)

@@ -5,25 +5,37 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.values import stacked
+from tablesync.functions.values import any_null, stacked
 from tablesync.operators.joins import look_up
-from tablesync.plans.catalog.raw import DATABASE, SCAN, SCANNED_TABLE, RawCatalog, lacks_a_name
+from tablesync.operators.shares import SHARE
+from tablesync.plans.catalog.raw import DATABASE, SCAN, TABLE, RawCatalog, lacks_a_name
+from tablesync.sources.scratch import materialize
 from tablesync.sources.store import TableStore
 
 QUARANTINE = "quarantine"
 
 
 def unusable_rows(catalog: RawCatalog) -> DataFrame:
-    """The rows of all four tables that no merge can use, with ``source_table`` and ``verdict``."""
-    listed = catalog.scans.groupBy(*SCAN).agg(F.lit(True).alias("listed"))
+    """The rows of all four tables that no merge can use, with ``source_table`` and ``verdict``.
+
+    Rows are matched with the scans that are not listed. These are written out first, so that no
+    row is shuffled as long as they are few.
+    """
+    delivered = [rows.select(*SCAN) for rows in catalog.row_tables.values()]
+    delivered = functools.reduce(DataFrame.union, delivered)
+    delivered = delivered.groupBy(*SCAN).agg(F.lit(True).alias("unlisted"))
+    # Spark would push an anti join below the aggregation, and so shuffle all rows for it.
+    compared = delivered.join(catalog.scans.selectExpr(*SCAN, "true AS listed"), SCAN, "left")
+    unlisted = materialize(compared.where("listed IS NULL").drop("listed"))
 
     def unusable(name: str, rows: DataFrame) -> DataFrame:
-        verdict = F.when(F.isnull("listed"), "unlisted_scan").when(lacks_a_name(rows), "null_name")
+        is_unlisted = F.isnotnull("unlisted") | any_null(SCAN)
+        verdict = F.when(is_unlisted, "unlisted_scan").when(lacks_a_name(rows), "null_name")
         return (
-            look_up(rows, listed, SCAN, "left")
+            look_up(rows, unlisted, SCAN, "left")
             .withColumns({"source_table": F.lit(name), "verdict": verdict})
             .where("verdict IS NOT NULL")
-            .drop("listed")
+            .drop("unlisted")
         )
 
     parts = [unusable(name, rows) for name, rows in catalog.row_tables.items()]
@@ -48,11 +60,12 @@ def validate_catalog(store: TableStore, catalog: RawCatalog) -> DataFrame:
     Besides the quarantine's verdicts there are ``repeat`` for every further copy of a row,
     ``no_table`` for an accepted row whose table the scan does not list, and ``ok``.
     """
-    known = catalog.tables.groupBy(*SCANNED_TABLE).agg(F.lit("ok").alias("verdict"))
 
     def accepted(rows: DataFrame) -> DataFrame:
-        once = catalog.valid(rows).groupBy(*rows.columns).agg((F.count("*") - 1).alias("repeats"))
-        return look_up(once, known, SCANNED_TABLE, "left").fillna({"verdict": "no_table"})
+        flagged = catalog.shares.flag(rows, catalog.tables, [*TABLE, "scanned_at"], "known")
+        copies = catalog.gathered(flagged).groupBy(SHARE, *rows.columns, "known")
+        once = copies.agg((F.count("*") - 1).alias("repeats"))
+        return once.selectExpr(*rows.columns, "repeats", "if(known, 'ok', 'no_table') AS verdict")
 
     tables = {name: accepted(rows) for name, rows in catalog.row_tables.items()}
     store.write({**tables, QUARANTINE: unusable_rows(catalog)})
