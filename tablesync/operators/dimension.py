@@ -24,6 +24,7 @@ from tablesync.operators.changes import KEY, compared_sides, packed_key, upsert_
 from tablesync.operators.keys import CONFLICTING_ROWS
 from tablesync.operators.merge import DELETE, INSERT, MergeSpec
 from tablesync.operators.ordering import materialize_numbered, number_rows
+from tablesync.operators.shares import SHARE, Shares
 
 # The expiration date of a version that is still open.
 END_OF_TIME = date(9999, 12, 31)
@@ -40,13 +41,15 @@ class Dimension:
 
     A change in a ``versioned`` attribute closes the open version and opens another (type 2),
     unless the open one took effect on the same day. Any other change overwrites it (type 1).
-    Columns may have any name but those that the dimension adds itself.
+    Columns may have any name but those that the dimension adds itself. With ``shares``, a load
+    keeps related keys together and goes through each changed share as a whole.
     """
 
     surrogate_key: str
     keys: Sequence[str]
     attributes: Sequence[str]
     versioned: Sequence[str]
+    shares: Shares | None = None
 
     def __post_init__(self) -> None:
         names = [name.lower() for name in self.columns]
@@ -62,7 +65,7 @@ class Dimension:
     @property
     def merge_spec(self) -> MergeSpec:
         """How new rows are compared with open versions: on all attributes, null being a value."""
-        return MergeSpec(self.keys, self.attributes)
+        return MergeSpec(self.keys, self.attributes, shares=self.shares)
 
     def empty(self, like: DataFrame) -> DataFrame:
         """The dimension before its first load, with the key and attribute types of ``like``."""
@@ -138,13 +141,13 @@ def load_changes(
 ) -> DimensionLoad:
     """Apply a change feed of the open versions to a dimension, in the order of its ``time``.
 
-    Only the versions of changed keys are sorted; all others pass through. New versions get
+    Only the versions of changed keys or shares are sorted; others pass through. New versions get
     surrogate keys above ``last_key``. A change before a key's last change fails the job.
     """
     steps, numbers = materialize_numbered(_version_steps(dimension, changes, spec, time), "_step")
     key = F.coalesce(_SURROGATE, F.col("_step") + last_key)
     versions = _as_versions(steps.withColumn(_SURROGATE, key), spec)
-    untouched = dimension.where(is_open()).join(steps.select("key.*"), list(spec.keys), "left_anti")
+    untouched = _without_steps(dimension.where(is_open()), steps, spec)
     applied = steps.where(F.col("action") != _STORED)
     return DimensionLoad(
         settled=dimension.where(~is_open()),
@@ -184,6 +187,14 @@ def expire_missing(
     )
 
 
+def _without_steps(versions: DataFrame, steps: DataFrame, spec: Dimension) -> DataFrame:
+    """The stored versions that took no part in the steps of a load."""
+    if not spec.shares:
+        return versions.join(steps.select("key.*"), list(spec.keys), "left_anti")
+    changed = steps.select(F.col("key_hash").alias(SHARE)).distinct().hint("shuffle_hash")
+    return spec.shares.marked(versions).join(changed, SHARE, "left_anti").drop(SHARE)
+
+
 def _version_steps(
     dimension: DataFrame, changes: DataFrame, spec: Dimension, time: str
 ) -> DataFrame:
@@ -193,7 +204,7 @@ def _version_steps(
     version that is closed already takes part without values, for its number and dates alone.
     """
     stored = dimension.select(
-        *packed_key(spec.keys),
+        *packed_key(spec.keys, spec.shares),
         F.when(is_open(), struct_of(spec.attributes)).alias("after"),
         F.lit(_STORED).alias("action"),
         F.col("row_update_date").alias("change_date"),
@@ -207,8 +218,9 @@ def _version_steps(
         .when(differs(*compared_sides(changes), spec.versioned), VERSIONED)
         .otherwise(OVERWRITTEN)
     )
+    changed = changes.select("key_hash").distinct() if spec.shares else changes.select(*KEY)
     steps = changes.withColumns({"action": effect, "change_date": F.to_date(time)}).unionByName(
-        stored.join(changes.select(*KEY), KEY, "left_semi"), allowMissingColumns=True
+        stored.join(changed, changed.columns, "left_semi"), allowMissingColumns=True
     )
     in_order = Window.partitionBy(*KEY).orderBy(F.asc_nulls_last("version"), time)
     return _with_versions(_with_effective_dates(steps, in_order), in_order)

@@ -35,6 +35,7 @@ from tablesync.plans.catalog.raw import (
     SCAN_ORDER,
     SERVER,
     TABLE,
+    TABLE_SHARES,
     database_slice,
     latest_server_scans,
     server_slice,
@@ -86,6 +87,7 @@ TABLES = CurrentTable(
         TABLE_ATTRIBUTES,
         on_insert={"enable_change_tracking": "'N'", "inserted_at": "scanned_at"},
         on_update={"updated_at": "scanned_at"},
+        shares=TABLE_SHARES,
     ),
 )
 # Null-blind, so that a value which a scanner fails to read once does not erase the stored one.
@@ -94,7 +96,7 @@ COLUMNS = CurrentTable(
     """server_name string, database_name string, table_schema string, table_name string,
        column_name string, ordinal_position int, is_nullable string, data_type string,
        char_max_length int, primary_key string""",
-    MergeSpec(COLUMN, COLUMN_ATTRIBUTES, null_safe=False),
+    MergeSpec(COLUMN, COLUMN_ATTRIBUTES, null_safe=False, shares=TABLE_SHARES),
 )
 
 # The counts in the audit trail of a refresh, each with the table and the action that it counts.

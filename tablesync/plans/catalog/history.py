@@ -26,7 +26,15 @@ from tablesync.operators.ordering import with_totals_before
 from tablesync.operators.snapshots import Snapshots, snapshot_changes
 from tablesync.plans.catalog import inventory
 from tablesync.plans.catalog.inventory import COLUMN_ATTRIBUTES, TABLE_ATTRIBUTES
-from tablesync.plans.catalog.raw import COLUMN, DATABASE, SCAN, TABLE, RawCatalog, database_slice
+from tablesync.plans.catalog.raw import (
+    COLUMN,
+    DATABASE,
+    SCAN,
+    TABLE,
+    TABLE_SHARES,
+    RawCatalog,
+    database_slice,
+)
 from tablesync.session import run_together
 from tablesync.sources.scratch import materialize
 from tablesync.sources.store import TableStore, Write, append
@@ -54,7 +62,7 @@ class History:
 
 TABLE_HISTORY = History(
     "table_history",
-    Dimension("table_sk", TABLE, TABLE_ATTRIBUTES, versioned=["table_type"]),
+    Dimension("table_sk", TABLE, TABLE_ATTRIBUTES, versioned=["table_type"], shares=TABLE_SHARES),
     inventory.table_snapshots,
 )
 COLUMN_HISTORY = History(
@@ -64,6 +72,7 @@ COLUMN_HISTORY = History(
         COLUMN,
         COLUMN_ATTRIBUTES,
         versioned=["is_nullable", "data_type", "char_max_length"],
+        shares=TABLE_SHARES,
     ),
     inventory.column_snapshots,
 )

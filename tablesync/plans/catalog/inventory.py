@@ -6,14 +6,17 @@ join here carries the whole scan key.
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesync.functions.packing import Packing
 from tablesync.functions.values import stacked, yes_no
 from tablesync.operators.joins import look_up
-from tablesync.operators.snapshots import BLOCK, MASK, Snapshots, number_snapshots
+from tablesync.operators.shares import SHARE
+from tablesync.operators.snapshots import BLOCK, MASK, PRESENCE, Snapshots, number_snapshots
 from tablesync.plans.catalog.raw import (
     COLUMN,
+    DATABASE,
     SCAN,
     SCAN_ORDER,
     SCANNED_COLUMN,
@@ -21,6 +24,7 @@ from tablesync.plans.catalog.raw import (
     SERVER,
     TABLE,
     RawCatalog,
+    lacks_a_name,
 )
 
 # The table types that are catalogued, and the labels that say where staged rows came from.
@@ -42,6 +46,9 @@ COLUMN_ATTRIBUTES = [
 _IS_PRIMARY_KEY = "upper(constraint_type) = 'PRIMARY KEY'"
 _SCANNED_OBJECT = [*SCAN, "object_id"]
 _SCANNED_CONSTRAINT = [*SCANNED_TABLE, "constraint_name"]
+_DESCRIPTION = Packing(
+    ["ordinal_position", "char_max_length"], ["is_nullable", "data_type", "column_name"]
+)
 
 
 def databases(scans: DataFrame) -> DataFrame:
@@ -77,25 +84,14 @@ def primary_key_columns(catalog: RawCatalog) -> DataFrame:
 
 def tables(catalog: RawCatalog) -> DataFrame:
     """One row per scan and base table or view, with its identity and primary-key flags."""
-    listed = catalog.valid(catalog.tables).where(F.col("table_type").isin(BASE_TABLE, VIEW))
-    keyed = _primary_keys(catalog).groupBy(*SCANNED_TABLE).agg(F.lit(True).alias("keyed"))
-    return (
-        listed.distinct()
-        .transform(look_up, _identity_columns(catalog), _SCANNED_OBJECT, "left")
-        .join(keyed, SCANNED_TABLE, "left")
-        .select(
-            *SCANNED_TABLE,
-            "table_type",
-            yes_no(F.isnotnull("identity_column")).alias("has_identity"),
-            yes_no(F.col("keyed")).alias("has_primary_key"),
-            F.lit(OBJECT_SOURCE).alias("row_data_source"),
-        )
-    )
+    listed = catalog.gathered(_flagged_tables(catalog)).distinct()
+    return listed.select(*SCANNED_TABLE, *TABLE_ATTRIBUTES, _object_source())
 
 
 def columns(catalog: RawCatalog) -> DataFrame:
     """One row per scan and column, with its definition and primary-key flag."""
-    return _with_key_flags(_definitions(catalog.valid(catalog.columns)).distinct(), catalog)
+    listed = column_snapshots(catalog, catalog.scan_times).unfolded()
+    return listed.select(*SCANNED_COLUMN, *COLUMN_ATTRIBUTES, _object_source())
 
 
 def database_snapshots(scans: DataFrame) -> Snapshots:
@@ -106,28 +102,45 @@ def database_snapshots(scans: DataFrame) -> Snapshots:
 
 def table_snapshots(catalog: RawCatalog) -> Snapshots:
     """The rows of ``tables`` as snapshots of their databases."""
-    return catalog.snapshots(tables(catalog)).folded([*TABLE, *TABLE_ATTRIBUTES])
+    return catalog.snapshots(_flagged_tables(catalog)).folded([*TABLE, *TABLE_ATTRIBUTES])
 
 
 def column_snapshots(catalog: RawCatalog, calendar: DataFrame | None = None) -> Snapshots:
     """The rows of ``columns`` as snapshots, in all scans or those of ``calendar``.
 
-    Definitions and key membership are folded apart and only then joined. The join so takes a row
-    for each version of a column, not for each scan of it.
+    Definitions, primary keys and constraints' members are shuffled together, once, and folded
+    before they are matched. Matching so takes a row for each version of a column, not each scan.
     """
-    defined = catalog.snapshots(_definitions(catalog.columns), calendar)
-    defined = defined.folded([*COLUMN, *COLUMN_ATTRIBUTES[:-1]])
-    keys = catalog.constraints.where(_IS_PRIMARY_KEY)
-    members = look_up(catalog.key_columns, keys, _SCANNED_CONSTRAINT, "left_semi")
-    keyed = catalog.snapshots(members, calendar).folded(COLUMN).rows
-    keyed = keyed.select(*COLUMN, BLOCK, F.col(MASK).alias("keyed"))
+
+    def in_any(mask: str, name: str) -> Column:
+        return F.bit_or(F.expr(mask)).over(Window.partitionBy(SHARE, *TABLE, name, BLOCK))
+
+    # A definition is the row without a constraint's name, and a key the one without a column's.
+    definitions = _definitions(catalog.columns.where(~lacks_a_name(catalog.columns)))
+    keys = catalog.constraints.where(_IS_PRIMARY_KEY).select(*_SCANNED_CONSTRAINT).dropna()
+    members = catalog.key_columns.select(*_SCANNED_CONSTRAINT, "column_name").dropna()
+    constraints = members.unionByName(keys, allowMissingColumns=True)
+    rows = definitions.unionByName(constraints, allowMissingColumns=True)
+    packed = rows.select(*_SCANNED_CONSTRAINT, _DESCRIPTION.packed().alias("packed"))
+    facts = catalog.placed(packed, calendar).folded([*TABLE, "constraint_name", "packed"])
     parts = stacked(
         {"primary_key": "'Y'", MASK: "present & keyed"},
-        {"primary_key": "'N'", MASK: "present & ~coalesce(keyed, 0)"},
+        {"primary_key": "'N'", MASK: "present & ~keyed"},
     )
-    both = look_up(defined.rows.withColumnRenamed(MASK, "present"), keyed, [*COLUMN, BLOCK], "left")
-    flagged = both.select("*", parts).where(F.col(MASK) != 0)
-    return replace(defined, rows=flagged.drop("present", "keyed"))
+    flagged = (
+        facts.rows.withColumnRenamed(MASK, "present")
+        .withColumns(_DESCRIPTION.unpacked(F.col("packed"), rows.schema))
+        .withColumn("is_key", in_any("if(column_name IS NULL, present, 0)", "constraint_name"))
+        .withColumn("keyed", in_any("present & is_key", "column_name"))
+        .where("constraint_name IS NULL")
+        .select("*", parts)
+        .where(F.col(MASK) != 0)
+    )
+    return replace(facts, rows=flagged.select(SHARE, *COLUMN, *COLUMN_ATTRIBUTES, *PRESENCE))
+
+
+def _object_source() -> Column:
+    return F.lit(OBJECT_SOURCE).alias("row_data_source")
 
 
 def _definitions(raw_columns: DataFrame) -> DataFrame:
@@ -140,10 +153,16 @@ def _definitions(raw_columns: DataFrame) -> DataFrame:
     )
 
 
-def _with_key_flags(definitions: DataFrame, catalog: RawCatalog) -> DataFrame:
-    keyed = _primary_key_members(catalog).groupBy(*SCANNED_COLUMN).agg(F.lit(True).alias("keyed"))
-    flags = {"primary_key": yes_no(F.col("keyed")), "row_data_source": F.lit(OBJECT_SOURCE)}
-    return look_up(definitions, keyed, SCANNED_COLUMN, "left").withColumns(flags).drop("keyed")
+def _flagged_tables(catalog: RawCatalog) -> DataFrame:
+    """The raw rows of base tables and views with their flags; copies and invalid rows stay."""
+    listed = catalog.tables.where(F.col("table_type").isin(BASE_TABLE, VIEW))
+    identities = catalog.columns.where(F.col("is_identity") & ~lacks_a_name(catalog.columns))
+    keys = catalog.constraints.where(_IS_PRIMARY_KEY)
+    by_table, by_object = catalog.shares, replace(catalog.shares, group=["object_id"])
+    same_object = [*DATABASE, "object_id", "scanned_at"]
+    listed = by_object.flag(listed, identities, same_object, "has_identity")
+    listed = by_table.flag(listed, keys, [*TABLE, "scanned_at"], "has_primary_key")
+    return listed.withColumns({name: yes_no(F.col(name)) for name in TABLE_ATTRIBUTES[1:]})
 
 
 def _identity_columns(catalog: RawCatalog) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablesync.operators.shares import SHARE
 from tablesync.operators.snapshots import Snapshots
 from tablesync.plans.catalog import inventory
-from tablesync.plans.catalog.raw import DATABASE, SCAN, SERVER, RawCatalog
+from tablesync.plans.catalog.raw import DATABASE, SCAN, SERVER, TABLE_SHARES, RawCatalog
 from tablesync.session import run_together
 from tablesync.sources.store import TableStore
 
@@ -55,8 +56,8 @@ def stage_snapshots(store: TableStore, catalog: RawCatalog) -> None:
 
     def stage_objects() -> None:
         objects = {
-            STAGED_COLUMNS: inventory.column_snapshots(catalog).rows,
-            STAGED_TABLES: inventory.table_snapshots(catalog).rows,
+            STAGED_COLUMNS: inventory.column_snapshots(catalog).rows.drop(SHARE),
+            STAGED_TABLES: inventory.table_snapshots(catalog).rows.drop(SHARE),
         }
         store.write({**objects, _DATABASE_CALENDAR: catalog.calendar})
 
@@ -69,7 +70,8 @@ def staged_snapshots(store: TableStore, table: str) -> Snapshots:
     """A staging table as the snapshots that a merge takes."""
     if table == STAGED_DATABASES:
         return Snapshots(SERVER, store.read(_SERVER_CALENDAR), store.read(table))
-    return Snapshots(DATABASE, store.read(_DATABASE_CALENDAR), store.read(table))
+    calendar, rows = store.read(_DATABASE_CALENDAR), store.read(table)
+    return Snapshots(DATABASE, calendar, rows, shares=TABLE_SHARES.sized_for(rows))
 
 
 def audit_staging(store: TableStore, expected: DataFrame, all_scans: DataFrame) -> DataFrame:

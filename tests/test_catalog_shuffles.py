@@ -55,3 +55,9 @@ def test_validation(catalog, store, scattering):
     counts = validation.validate_catalog(store, catalog)
     assert bag(counts.groupBy("verdict").sum("row_count")) == bag([("ok", 10)])
     assert not scattering(counts)
+
+
+def test_merge_of_staged_columns(catalog, store, scattering):
+    staging.stage_snapshots(store, catalog)
+    staged = staging.staged_snapshots(store, staging.STAGED_COLUMNS)
+    assert not scattering(snapshot_changes(staged, current.COLUMNS.spec))
