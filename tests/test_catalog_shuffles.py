@@ -61,3 +61,9 @@ def test_merge_of_staged_columns(catalog, store, scattering):
     staging.stage_snapshots(store, catalog)
     staged = staging.staged_snapshots(store, staging.STAGED_COLUMNS)
     assert not scattering(snapshot_changes(staged, current.COLUMNS.spec))
+
+
+def test_staging_and_quarantine_of_a_refresh(catalog, store, scattering):
+    refresh.stage_load(store, catalog.latest())
+    assert store.read(validation.QUARANTINE).count() == 5
+    assert len(scattering()) == 1, "Only the quarantined rows are shuffled whole, to drop copies"
