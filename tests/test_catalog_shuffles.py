@@ -67,3 +67,11 @@ def test_staging_and_quarantine_of_a_refresh(catalog, store, scattering):
     refresh.stage_load(store, catalog.latest())
     assert store.read(validation.QUARANTINE).count() == 5
     assert len(scattering()) == 1, "Only the quarantined rows are shuffled whole, to drop copies"
+
+
+def test_merge_into_stored_columns(catalog, store, scattering):
+    for load in (catalog.previous(), catalog.latest()):
+        current.merge_current(store, current.COLUMNS, inventory.column_snapshots(load))
+    stored = store.read("columns").select("column_name", "data_type")
+    assert bag(stored) == bag([("a", "date"), ("c", "int")])
+    assert not scattering()
