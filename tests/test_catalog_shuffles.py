@@ -75,3 +75,9 @@ def test_merge_into_stored_columns(catalog, store, scattering):
     stored = store.read("columns").select("column_name", "data_type")
     assert bag(stored) == bag([("a", "date"), ("c", "int")])
     assert not scattering()
+
+
+def test_column_inventory(catalog, scattering):
+    columns = inventory.columns(catalog)
+    assert bag(columns.select("column_name", "primary_key")) == bag(zip("aabc", "YYNN"))
+    assert not scattering(columns)
