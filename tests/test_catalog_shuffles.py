@@ -81,3 +81,8 @@ def test_column_inventory(catalog, scattering):
     columns = inventory.columns(catalog)
     assert bag(columns.select("column_name", "primary_key")) == bag(zip("aabc", "YYNN"))
     assert not scattering(columns)
+
+
+def test_staging_load(catalog, store, scattering):
+    staging.load_staging(store, catalog)
+    assert not scattering()
