@@ -86,3 +86,10 @@ def test_column_inventory(catalog, scattering):
 def test_staging_load(catalog, store, scattering):
     staging.load_staging(store, catalog)
     assert not scattering()
+
+
+def test_later_history_load(catalog, store, scattering):
+    for load in (catalog.previous(), catalog.latest()):
+        changes = history.load_history(store, history.COLUMN_HISTORY, load)
+    assert bag(changes.select("action")) == bag([("versioned",), ("expired",), ("inserted",)])
+    assert not scattering()
