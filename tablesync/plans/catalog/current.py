@@ -22,6 +22,7 @@ from tablesync.operators.merge import (
     merge_snapshot,
     replace_where,
 )
+from tablesync.operators.shares import SHARE
 from tablesync.operators.snapshots import NUMBER, Snapshots, snapshot_changes
 from tablesync.plans.catalog import inventory
 from tablesync.plans.catalog.inventory import (
@@ -272,19 +273,21 @@ def merge_columns_ignoring_case(
         .when(differs(F.col("old"), F.col("new"), COLUMN_ATTRIBUTES), UPDATE)
         .otherwise(UNCHANGED)
     )
-    matches = sides.groupBy(*COLUMN).agg(
+    matches = TABLE_SHARES.sized_for(sides).gather(sides).groupBy(SHARE, *COLUMN).agg(
         F.count("old").alias("target_rows"),
         F.count("new").alias("source_rows"),
         F.max("old").alias("old"),
         F.max("new").alias("new"),
+        F.collect_list(F.struct("old", "new")).alias("rivals"),
     )
-    matches = materialize(matches.withColumn("action", action))
+    verdict = {"action": action, "rivals": F.when(action == "conflict", F.col("rivals"))}
+    matches = materialize(matches.withColumns(verdict).drop(SHARE))
 
-    colliding = filter_scope(sides, matches.where("action = 'conflict'").select(*COLUMN))
+    colliding = matches.select(*COLUMN, F.inline("rivals"))
     merged = matches.where(F.col("action").isin(INSERT, UPDATE, UNCHANGED)).selectExpr(
         *[f"coalesce(old.{name}, new.{name}) AS {name}" for name in COLUMN],
         *[f"new.{name}" for name in COLUMN_ATTRIBUTES],
     )
     unmerged = colliding.where("old IS NOT NULL").select("old.*")
     store.write({CASELESS_COLUMNS: merged.unionByName(unmerged), COLLIDING_COLUMNS: colliding})
-    return matches.drop("old", "new")
+    return matches.drop("old", "new", "rivals")

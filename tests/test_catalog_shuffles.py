@@ -93,3 +93,8 @@ def test_later_history_load(catalog, store, scattering):
         changes = history.load_history(store, history.COLUMN_HISTORY, load)
     assert bag(changes.select("action")) == bag([("versioned",), ("expired",), ("inserted",)])
     assert not scattering()
+
+
+def test_merge_ignoring_case(catalog, store, scattering):
+    columns = inventory.columns(catalog)
+    assert not scattering(current.merge_columns_ignoring_case(store, columns, columns))
