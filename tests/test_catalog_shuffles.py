@@ -98,3 +98,8 @@ def test_later_history_load(catalog, store, scattering):
 def test_merge_ignoring_case(catalog, store, scattering):
     columns = inventory.columns(catalog)
     assert not scattering(current.merge_columns_ignoring_case(store, columns, columns))
+
+
+def test_first_history_load(catalog, store, scattering):
+    history.merge_history(store, history.COLUMN_HISTORY, inventory.column_snapshots(catalog))
+    assert not scattering()
