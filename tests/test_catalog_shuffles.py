@@ -103,3 +103,8 @@ def test_merge_ignoring_case(catalog, store, scattering):
 def test_first_history_load(catalog, store, scattering):
     history.merge_history(store, history.COLUMN_HISTORY, inventory.column_snapshots(catalog))
     assert not scattering()
+
+
+def test_preview_against_stored_columns(catalog, store, scattering):
+    stored = store.save("columns", inventory.columns(catalog.previous()))
+    assert not scattering(current.preview_column_merge(inventory.column_snapshots(catalog), stored))
