@@ -108,3 +108,8 @@ def test_first_history_load(catalog, store, scattering):
 def test_preview_against_stored_columns(catalog, store, scattering):
     stored = store.save("columns", inventory.columns(catalog.previous()))
     assert not scattering(current.preview_column_merge(inventory.column_snapshots(catalog), stored))
+
+
+def test_first_column_merge(catalog, store, scattering):
+    current.merge_current(store, current.COLUMNS, inventory.column_snapshots(catalog))
+    assert not scattering()
