@@ -113,3 +113,7 @@ def test_preview_against_stored_columns(catalog, store, scattering):
 def test_first_column_merge(catalog, store, scattering):
     current.merge_current(store, current.COLUMNS, inventory.column_snapshots(catalog))
     assert not scattering()
+
+
+def test_table_changes(catalog, scattering):
+    assert not scattering(snapshot_changes(inventory.table_snapshots(catalog), current.TABLES.spec))
