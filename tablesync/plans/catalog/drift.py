@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.values import fold_name, stacked
 from tablesync.operators.joins import fan_out
 from tablesync.operators.merge import DELETE, INSERT, UPDATE, MergeSpec, action_counts
+from tablesync.operators.shares import SHARE
 from tablesync.operators.snapshots import NUMBER, snapshot_changes
 from tablesync.plans.catalog.raw import (
     COLUMN,
@@ -16,6 +17,7 @@ from tablesync.plans.catalog.raw import (
     SCANNED_TABLE,
     SERVER,
     TABLE,
+    TABLE_SHARES,
     RawCatalog,
 )
 from tablesync.sources.scratch import materialize
@@ -35,8 +37,8 @@ def column_changes(
     catalog: RawCatalog, compare: Sequence[str], keys: Sequence[str] = tuple(COLUMN)
 ) -> DataFrame:
     """The change feed of the raw columns over all scans, with the key in separate columns."""
-    changes = snapshot_changes(catalog.snapshots(catalog.columns), MergeSpec(keys, compare))
-    return changes.select("key.*", "*")
+    spec = MergeSpec(keys, compare, shares=TABLE_SHARES if set(TABLE) <= set(keys) else None)
+    return snapshot_changes(catalog.snapshots(catalog.columns), spec).select("key.*", "*")
 
 
 def weekly_drift(catalog: RawCatalog) -> DataFrame:
@@ -114,9 +116,11 @@ def dropped_or_retyped(catalog: RawCatalog) -> DataFrame:
     Names are in lower case, as code sees them: a column that was only respelt is still there. A
     type is compared with the last known one, also across scans that lacked it or the column.
     """
+    changes = column_changes(catalog, ["data_type"])
+    lowered = changes.withColumns({name: F.lower(name) for name in COLUMN})
     earlier_changes = (
-        Window.partitionBy(*map(F.lower, COLUMN))
-        .orderBy("scanned_at", F.desc("action"), *COLUMN)
+        Window.partitionBy(SHARE, *COLUMN)
+        .orderBy("scanned_at", F.desc("action"), "key")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     shown = F.coalesce("after.data_type", "before.data_type").alias("data_type")
@@ -129,10 +133,10 @@ def dropped_or_retyped(catalog: RawCatalog) -> DataFrame:
         max(struct('dropped' AS change, {change})) FILTER (WHERE action = '{DELETE}'),
         max(struct('retyped' AS change, {change})) FILTER (WHERE {is_retype}))"""
     return (
-        column_changes(catalog, ["data_type"])
+        catalog.shares.gather(lowered)
         .withColumn("known", known.over(earlier_changes))
         .withColumn("old_type", F.coalesce("before.data_type", F.expr(last_known)))
-        .groupBy(*[F.lower(name).alias(name) for name in COLUMN])
+        .groupBy(SHARE, *COLUMN)
         .agg(F.expr(last_change).alias("last_change"))
         .where("last_change IS NOT NULL")
         .select(*COLUMN, "last_change.*")

@@ -117,3 +117,9 @@ def test_first_column_merge(catalog, store, scattering):
 
 def test_table_changes(catalog, scattering):
     assert not scattering(snapshot_changes(inventory.table_snapshots(catalog), current.TABLES.spec))
+
+
+def test_dropped_or_retyped_columns(catalog, scattering):
+    found = drift.dropped_or_retyped(catalog)
+    assert bag(found.select("column_name", "change")) == bag([("a", "retyped"), ("b", "dropped")])
+    assert not scattering(found)
