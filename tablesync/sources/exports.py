@@ -36,10 +36,13 @@ class Exports(NamedTuple):
     unfit: DataFrame
 
 
-def write_export(rows: DataFrame, path: str, file_format: str) -> None:
-    """Write rows to a new folder as ``csv`` or ``json``."""
+def write_export(rows: DataFrame, path: str, file_format: str, compression: str = "none") -> None:
+    """Write rows to a new folder as ``csv`` or ``json``, with a ``compression`` such as gzip.
+
+    ``read_exports`` tells the compression from a file's name.
+    """
     options = {**_OPTIONS[file_format], "timestampNTZFormat": _WITH_MICROSECONDS}
-    rows.write.format(file_format).options(**options).save(path)
+    rows.write.format(file_format).options(**options, compression=compression).save(path)
 
 
 def read_exports(spark: SparkSession, formats: Mapping[str, str], schema: str) -> Exports:

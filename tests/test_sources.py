@@ -55,6 +55,15 @@ def test_exports_keep_every_value(spark, tmp_path):
     assert exports.unfit.isEmpty()
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_compressed_exports_are_small_and_read_back(spark, tmp_path, file_format):
+    schema, path = "name string, size int", tmp_path / "export"
+    values = [(' a,"b"\n', 1), ("", None), (None, 2)] * 5000
+    write_export(table(spark, schema, values).coalesce(1), str(path), file_format, "gzip")
+    assert sum(file.stat().st_size for file in path.glob("part-*")) < len(values)
+    assert bag(read_exports(spark, {str(path): file_format}, schema).rows) == bag(values)
+
+
 def test_records_that_do_not_fit_are_reported(spark, tmp_path):
     # The second record of each file is deliberately broken; it is made up for the test.
     (tmp_path / "a.csv").write_text("EXTRA,Size,name\nx,1,a\nx,many,b\n")
