@@ -123,3 +123,9 @@ def test_dropped_or_retyped_columns(catalog, scattering):
     found = drift.dropped_or_retyped(catalog)
     assert bag(found.select("column_name", "change")) == bag([("a", "retyped"), ("b", "dropped")])
     assert not scattering(found)
+
+
+def test_rows_of_other_scans_are_dropped_before_the_shuffle(catalog):
+    plan = plan_of(inventory.columns(catalog.latest()))
+    below_the_shuffle = plan.partition("Exchange hashpartitioning")[2]
+    assert "_sieve_bits" in below_the_shuffle.partition("Exchange")[0]
