@@ -129,3 +129,8 @@ def test_rows_of_other_scans_are_dropped_before_the_shuffle(catalog):
     plan = plan_of(inventory.columns(catalog.latest()))
     below_the_shuffle = plan.partition("Exchange hashpartitioning")[2]
     assert "_sieve_bits" in below_the_shuffle.partition("Exchange")[0]
+
+
+def test_preview_against_an_earlier_scan(catalog, scattering):
+    now, before = inventory.column_snapshots(catalog), inventory.columns(catalog.previous())
+    assert not scattering(current.preview_column_merge(now, before))
