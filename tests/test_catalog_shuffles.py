@@ -134,3 +134,7 @@ def test_rows_of_other_scans_are_dropped_before_the_shuffle(catalog):
 def test_preview_against_an_earlier_scan(catalog, scattering):
     now, before = inventory.column_snapshots(catalog), inventory.columns(catalog.previous())
     assert not scattering(current.preview_column_merge(now, before))
+
+
+def test_unstored_versions(catalog, scattering):
+    assert not scattering(history.COLUMN_HISTORY.versions(catalog))
