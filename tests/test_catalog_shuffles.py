@@ -138,3 +138,7 @@ def test_preview_against_an_earlier_scan(catalog, scattering):
 
 def test_unstored_versions(catalog, scattering):
     assert not scattering(history.COLUMN_HISTORY.versions(catalog))
+
+
+def test_table_definitions(catalog, scattering):
+    assert len(scattering(reports.table_definitions(catalog))) == 1, "Only the finished lists move"
