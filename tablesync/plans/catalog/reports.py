@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.values import ordered_list, timestamp
 from tablesync.operators.joins import look_up
 from tablesync.operators.keys import latest_times
+from tablesync.operators.shares import SHARE
 from tablesync.operators.similarity import similar_sets
 from tablesync.plans.catalog import inventory
 from tablesync.plans.catalog.drift import DEFINITION
@@ -21,6 +22,7 @@ from tablesync.plans.catalog.raw import (
     lacks_a_name,
     latest_server_scans,
 )
+from tablesync.sources.scratch import materialize
 
 # 2^14 entries per sketch: exact below that many values, and within about 1% above.
 _SKETCH_SIZE_LOG2 = 14
@@ -37,13 +39,10 @@ def environment_differences(catalog: RawCatalog) -> DataFrame:
         .agg(F.count_distinct("server_name").alias("servers"))
         .where("servers > 1")
     )
-    copies = (
-        catalog.latest()
-        .valid(catalog.columns)
-        .transform(look_up, shared, ["database_name"])
-        .select(*COLUMN, *DEFINITION, "servers")
-        .distinct()
-    )
+    compared = look_up(catalog.scans.select(*DATABASE).distinct(), shared, ["database_name"])
+    latest = catalog.latest()
+    defined = latest.gathered(latest.columns).select(SHARE, *COLUMN, *DEFINITION).distinct()
+    copies = materialize(latest.shares.look_up(defined, compared).drop(SHARE))
     disputed = (
         copies.groupBy(*place, "servers", *DEFINITION)
         .count()

@@ -142,3 +142,7 @@ def test_unstored_versions(catalog, scattering):
 
 def test_table_definitions(catalog, scattering):
     assert len(scattering(reports.table_definitions(catalog))) == 1, "Only the finished lists move"
+
+
+def test_environment_report_reads_the_raw_columns_once(catalog):
+    assert "LocalTableScan" not in plan_of(reports.environment_differences(catalog))
