@@ -146,3 +146,7 @@ def test_table_definitions(catalog, scattering):
 
 def test_environment_report_reads_the_raw_columns_once(catalog):
     assert "LocalTableScan" not in plan_of(reports.environment_differences(catalog))
+
+
+def test_raw_column_changes(catalog, scattering):
+    assert not scattering(drift.column_changes(catalog, ["ordinal_position", "data_type"]))
