@@ -150,3 +150,7 @@ def test_environment_report_reads_the_raw_columns_once(catalog):
 
 def test_raw_column_changes(catalog, scattering):
     assert not scattering(drift.column_changes(catalog, ["ordinal_position", "data_type"]))
+
+
+def test_raw_table_changes(catalog, scattering):
+    assert not scattering(drift.column_changes(catalog, [], keys=current.TABLES.spec.keys))
