@@ -8,6 +8,7 @@ key, so that most comparisons are decided without reading the key's texts. In a
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tablesync.functions.values import comparable, differs, quoted, refuse, stru
 from tablesync.operators.keys import CONFLICTING_ROWS, one_row_per_key, other_columns
 from tablesync.operators.merge import DELETE, INSERT, UPDATE, MergeSpec
 from tablesync.operators.shares import SHARE, Shares
+from tablesync.sources.scratch import SHORT_FILES, materialize
 
 KEY = ["key_hash", "key"]
 
@@ -26,6 +28,20 @@ def packed_key(keys: Sequence[str], shares: Shares | None = None) -> list[Column
     return [(shares.of_row() if shares else F.xxhash64(key)).alias("key_hash"), key.alias("key")]
 
 
+def with_stored(
+    changes: DataFrame, stored: DataFrame, spec: MergeSpec, *columns: Column | str
+) -> DataFrame:
+    """The changes and some columns of the stored rows as one table, gathered if it has shares."""
+    if not spec.shares:
+        packed = stored.select(*packed_key(spec.keys), *columns)
+        return changes.unionByName(packed, allowMissingColumns=True)
+    shares, key = spec.shares, struct_of(spec.keys).alias("key")
+    both = shares.for_union(changes.withColumnRenamed("key_hash", SHARE)).unionByName(
+        shares.for_union(stored).select(SHARE, key, *columns), allowMissingColumns=True
+    )
+    return shares.gather(both).withColumnRenamed(SHARE, "key_hash")
+
+
 def compared_sides(changes: DataFrame) -> list[Column]:
     """``before`` and ``after`` in a form that can be compared, whatever their types."""
     kind = changes.schema["after"].dataType
@@ -99,6 +115,30 @@ def apply_changes(stored: DataFrame, changes: DataFrame, spec: MergeSpec, order:
     The expressions in ``spec.on_insert`` and ``spec.on_update`` can use any column of the change,
     such as its time.
     """
+    if spec.shares:
+        both = changes.select().union(stored.select())
+        spec = replace(spec, shares=spec.shares.sized_for(both))
+    return _state(_outcomes(stored, changes, spec, order), stored)
+
+
+def record_and_apply(
+    stored: DataFrame, changes: DataFrame, spec: MergeSpec, order: str
+) -> tuple[DataFrame, DataFrame]:
+    """Compute a change feed once, and return it together with the table after it.
+
+    With shares, changes are applied in the tasks that find them, and so are never shuffled.
+    """
+    outcomes = materialize(_outcomes(stored, changes, spec, order), SHORT_FILES)
+    return outcomes.where("action IS NOT NULL").drop("_row"), _state(outcomes, stored)
+
+
+def _state(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
+    rows = outcomes.where("_row._is_kept").select("key.*", "_row.*")
+    return rows.select(*map(quoted, stored.columns))
+
+
+def _outcomes(stored: DataFrame, changes: DataFrame, spec: MergeSpec, order: str) -> DataFrame:
+    """The changes and the stored rows; those that make up the new table have its ``_row``."""
     action = F.col("action")
     further = other_columns(stored, [*spec.keys, *spec.compare])
     last_first = Window.partitionBy(*KEY).orderBy(F.desc_nulls_last(order))
@@ -114,13 +154,8 @@ def apply_changes(stored: DataFrame, changes: DataFrame, spec: MergeSpec, order:
         return F.max_by(written, F.when(writes, F.col(order))).over(whole_key).alias(column)
 
     held = F.struct(*spec.compare, *further).alias("_stored")
-    packed = stored.select(*packed_key(spec.keys, spec.shares), held)
-    both = changes.unionByName(packed, allowMissingColumns=True)
-    if spec.shares:
-        gathered = spec.shares.sized_for(both).gather(both.withColumnRenamed("key_hash", SHARE))
-        both = gathered.withColumnRenamed(SHARE, "key_hash")
-    outcomes = both.select(
-        "key",
+    outcomes = with_stored(changes, stored, spec, held).select(
+        *map(quoted, changes.columns),
         "_stored",
         (F.row_number().over(last_first) == 1).alias("_is_last"),
         F.min_by(action == INSERT, order).over(whole_key).alias("_was_absent"),
@@ -136,11 +171,11 @@ def apply_changes(stored: DataFrame, changes: DataFrame, spec: MergeSpec, order:
     is_added = F.expr("_is_last AND _after IS NOT NULL AND _inserted")
 
     def final(column: str) -> Column:
-        if column in spec.keys:
-            return F.col("key")[column]
         new = F.col("_after") if column in spec.compare else F.col("_written")[column]
         value = new[column if column in spec.compare else "value"]
         return F.when(new.isNotNull(), value).otherwise(F.col("_stored")[column])
 
-    rows = outcomes.where(F.when(F.isnull("_stored"), is_added).otherwise(stays))
-    return rows.select(*[final(column).alias(column) for column in stored.columns])
+    is_kept = F.when(F.isnull("_stored"), is_added).otherwise(stays)
+    values = [final(column).alias(column) for column in other_columns(stored, spec.keys)]
+    row = F.when(is_kept, F.struct(F.lit(True).alias("_is_kept"), *values))
+    return outcomes.select(*map(quoted, changes.columns), row.alias("_row"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablesync.functions.values import differs, fold_name
-from tablesync.operators.changes import apply_changes
+from tablesync.operators.changes import apply_changes, record_and_apply
 from tablesync.operators.merge import (
     DELETE,
     INSERT,
@@ -42,7 +42,7 @@ from tablesync.plans.catalog.raw import (
     server_slice,
 )
 from tablesync.sources.scratch import materialize
-from tablesync.sources.store import Slice, TableStore, append
+from tablesync.sources.store import Slice, TableStore, Write, append
 
 logger = logging.getLogger(__name__)
 
@@ -137,11 +137,12 @@ def merge_current(store: TableStore, table: CurrentTable, snapshots: Snapshots)
     """Merge snapshots into a stored table, store the list of changes beside it, and log counts."""
     part = Slice(store, store.bucket(*snapshots.scope), snapshots.calendar)
     stored = part.read(table.name, table.schema)
-    counts = Observation()
-    with store.atomically():
-        changes = snapshot_changes(snapshots, table.spec, stored).observe(counts, *action_counts())
-        changes = store.save(table.changes, changes)
-        part.write({table.name: apply_changes(stored, changes, table.spec, NUMBER)})
+    snapshots, counts = snapshots.fitted_to(stored), Observation()
+    spec = replace(table.spec, shares=snapshots.shares_like(table.spec.shares))
+    changes = snapshot_changes(snapshots, spec, stored)
+    changes, state = record_and_apply(stored, changes, spec, NUMBER)
+    tables = {table.changes: Write(changes.observe(counts, *action_counts())), table.name: state}
+    part.write(tables, rebalance=not (spec.shares and spec.shares.fill(store.buckets)))
     logger.info("Merged %s: %s", table.name, counts.get)
 
 
@@ -236,8 +237,9 @@ def preview_column_merge(snapshots: Snapshots, stored: DataFrame | None = None)
     """List what a null-safe merge of column snapshots would change.
 
     For an update, ``changed_columns`` names the differences, and ``null_only`` is true if the
-    null-blind merge of the refresh would let it pass.
+    null-blind merge of the refresh would let it pass. ``stored`` is read twice, first to count it.
     """
+    snapshots = snapshots if stored is None else snapshots.fitted_to(stored)
     changes = snapshot_changes(snapshots, replace(COLUMNS.spec, null_safe=True), stored)
     old, new = F.col("before"), F.col("after")
     changed = [F.when(differs(old, new, [name]), name) for name in COLUMN_ATTRIBUTES]

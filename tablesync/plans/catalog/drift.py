@@ -133,7 +133,8 @@ def dropped_or_retyped(catalog: RawCatalog) -> DataFrame:
         max(struct('dropped' AS change, {change})) FILTER (WHERE action = '{DELETE}'),
         max(struct('retyped' AS change, {change})) FILTER (WHERE {is_retype}))"""
     return (
-        catalog.shares.gather(lowered)
+        TABLE_SHARES.sized_for(catalog.columns)
+        .gather(lowered)
         .withColumn("known", known.over(earlier_changes))
         .withColumn("old_type", F.coalesce("before.data_type", F.expr(last_known)))
         .groupBy(SHARE, *COLUMN)

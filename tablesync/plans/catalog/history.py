@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -56,8 +56,10 @@ class History:
 
     def versions(self, catalog: RawCatalog) -> DataFrame:
         """The versions that the scans of ``catalog`` give, computed without storing them."""
-        changes = snapshot_changes(self.snapshots(catalog), self.dimension.merge_spec)
-        return versions_of(changes, self.dimension, "scanned_at")
+        snapshots = self.snapshots(catalog)
+        dimension = _in_shares_of(snapshots, self.dimension)
+        changes = snapshot_changes(snapshots, dimension.merge_spec)
+        return versions_of(changes, dimension, "scanned_at")
 
 
 TABLE_HISTORY = History(
@@ -86,9 +88,11 @@ def merge_history(store: TableStore, history: History, snapshots: Snapshots) ->
     """
     open_pieces = database_slice(store, snapshots.calendar).names_in(history.name)
     stored = _read_versions(store, history, snapshots, open_pieces)
+    snapshots = snapshots.fitted_to(stored)
+    rebalance = not (snapshots.shares and snapshots.shares.fill(store.buckets))
     with store.atomically():
         load = _load(store, history.dimension, stored, snapshots)
-        store.write({history.name: Write(load.rewritten, _piece(store), replaces=open_pieces)})
+        store.write({history.name: Write(load.rewritten, _piece(store), open_pieces, rebalance)})
     return load.changes
 
 
@@ -229,11 +233,16 @@ def _read_versions(
     return store.read(history.name, schema, _with_closed(open_pieces))
 
 
+def _in_shares_of(snapshots: Snapshots, dimension: Dimension) -> Dimension:
+    return replace(dimension, shares=snapshots.shares_like(dimension.shares))
+
+
 def _load(
     store: TableStore, dimension: Dimension, stored: DataFrame, snapshots: Snapshots
 ) -> DimensionLoad:
     # Noting the greatest key saves searching the pieces that this load does not touch.
     last_key = f"last {dimension.surrogate_key}"
+    dimension = _in_shares_of(snapshots, dimension)
     changes = snapshot_changes(snapshots, dimension.merge_spec, stored.where(is_open()))
     load = load_changes(stored, changes, dimension, "scanned_at", store.progress.get(last_key, 0))
     store.progress[last_key] = load.last_key

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesync.operators.shares import SHARE
-from tablesync.operators.snapshots import Snapshots
+from tablesync.operators.snapshots import FOLDED_WEIGHT, Snapshots
 from tablesync.plans.catalog import inventory
 from tablesync.plans.catalog.raw import DATABASE, SCAN, SERVER, TABLE_SHARES, RawCatalog
 from tablesync.session import run_together
@@ -71,7 +71,7 @@ def staged_snapshots(store: TableStore, table: str) -> Snapshots:
     if table == STAGED_DATABASES:
         return Snapshots(SERVER, store.read(_SERVER_CALENDAR), store.read(table))
     calendar, rows = store.read(_DATABASE_CALENDAR), store.read(table)
-    return Snapshots(DATABASE, calendar, rows, shares=TABLE_SHARES.sized_for(rows))
+    return Snapshots(DATABASE, calendar, rows, shares=TABLE_SHARES.fitted_to(rows, FOLDED_WEIGHT))
 
 
 def audit_staging(store: TableStore, expected: DataFrame, all_scans: DataFrame) -> DataFrame:
