@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.values import is_refusal
 from tablesync.operators.dimension import EXPIRED, is_open
+from tablesync.operators.shares import SHARE
 from tablesync.plans.catalog import current, history, staging
 from tablesync.plans.catalog.current import COLUMNS, DATABASES, SERVERS, TABLES
 from tablesync.plans.catalog.history import COLUMN_HISTORY, TABLE_HISTORY
-from tablesync.plans.catalog.raw import COLUMN, DATABASE, SCAN, RawCatalog, is_database
+from tablesync.plans.catalog.raw import COLUMN, DATABASE, SCAN, TABLE_SHARES, RawCatalog, is_database
 from tablesync.plans.catalog.staging import STAGED_COLUMNS, STAGED_DATABASES, STAGED_TABLES
 from tablesync.plans.catalog.validation import QUARANTINE, unusable_rows, with_quarantined
 from tablesync.session import run_together
@@ -170,17 +171,19 @@ def stored_counts(store: TableStore) -> DataFrame:
 def reconcile_columns(store: TableStore) -> DataFrame:
     """Each column of the history beside the current state: it is current iff a version is open."""
     published = store.published()
-    versions = published.read(COLUMN_HISTORY.name).groupBy(*COLUMN)
-    summary = versions.agg(
-        F.count("*").alias("versions"),
+    dates = ["row_effective_date", "row_expiration_date", "row_update_date"]
+    versions = published.read(COLUMN_HISTORY.name).select(*COLUMN, *dates)
+    existing = published.read(COLUMNS.name).select(*COLUMN, F.lit(True).alias("exists"))
+    both = versions.unionByName(existing, allowMissingColumns=True)
+    columns = TABLE_SHARES.fitted_to(both).gather(both).groupBy(SHARE, *COLUMN)
+    summary = columns.agg(
+        (F.count("exists") > 0).alias("in_current"),
+        F.count_if(F.isnull("exists")).alias("versions"),
         F.count_if(is_open()).alias("open_versions"),
         F.min("row_effective_date").alias("first_effective_date"),
         F.max("row_update_date").alias("last_update_date"),
     )
-    existing = published.read(COLUMNS.name).select(*COLUMN, F.lit(True).alias("exists"))
-    return summary.join(existing, COLUMN, "left").select(
-        *COLUMN, F.isnotnull("exists").alias("in_current"), *summary.columns[len(COLUMN) :]
-    )
+    return summary.where("versions > 0").drop(SHARE)
 
 
 def _publish_load(store: TableStore) -> None:

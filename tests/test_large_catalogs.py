@@ -77,3 +77,15 @@ def test_changes_meet_their_stored_rows_however_the_scans_were_cut(catalog, stor
     state = apply_changes(stored, store.save("changes", changes), spec, NUMBER)
     expected = [("a", "date"), ("c, ", "int")] * ALL_TABLES
     assert bag(state.select("column_name", "data_type")) == bag(expected)
+
+
+def test_reconciliation_after_two_loads(catalog, store):
+    for load in (catalog.previous(), catalog.latest()):
+        snapshots = inventory.column_snapshots(load)
+        current.merge_current(store, current.COLUMNS, snapshots)
+        history.merge_history(store, history.COLUMN_HISTORY, snapshots)
+    columns = refresh.reconcile_columns(store)
+    found = columns.select("column_name", "in_current", "versions", "open_versions")
+    expected = [("a", True, 2, 1), ("b", False, 1, 0), ("c, ", True, 1, 1)]
+    assert bag(found) == bag(expected * ALL_TABLES)
+    assert plan_of(columns).count("Exchange") == 1
