@@ -15,3 +15,13 @@ def test_odd_values_survive(spark):
     unpacked = packed.withColumns(packing.unpacked(packed["text"], rows.schema)).drop("text")
     assert unpacked.dtypes == rows.dtypes
     assert bag(unpacked) == bag(values)
+
+
+def test_short_rows_are_packed_to_one_length_and_long_ones_are_not_cut(spark):
+    names = ["", "a ", "é" * 20, *("x" * size for size in range(60, 130))]
+    rows = table(spark, "n int, name string", [(1, name) for name in [*names, None]])
+    packing = Packing(["n"], ["name"])
+    texts = {row[0]: row[1] for row in rows.select("name", packing.packed()).collect()}
+    assert len({len(texts[name].encode()) for name in names[:3]}) == 1 and texts[None] is None
+    unpacked = packing.unpacked(packing.packed(), rows.schema)["name"]
+    assert bag(rows.select(unpacked)) == bag(rows.select("name"))
