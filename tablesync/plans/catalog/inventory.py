@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.packing import Packing
 from tablesync.functions.values import stacked, yes_no
-from tablesync.operators.joins import look_up
+from tablesync.operators.joins import look_up, sieve
 from tablesync.operators.shares import SHARE
 from tablesync.operators.snapshots import BLOCK, MASK, PRESENCE, Snapshots, number_snapshots
 from tablesync.plans.catalog.raw import (
@@ -154,10 +154,11 @@ def _definitions(raw_columns: DataFrame) -> DataFrame:
 
 
 def _flagged_tables(catalog: RawCatalog) -> DataFrame:
-    """The raw rows of base tables and views with their flags; copies and invalid rows stay."""
+    """The raw rows of base tables and views with their flags; copies and invalid ones may stay."""
     listed = catalog.tables.where(F.col("table_type").isin(BASE_TABLE, VIEW))
     identities = catalog.columns.where(F.col("is_identity") & ~lacks_a_name(catalog.columns))
     keys = catalog.constraints.where(_IS_PRIMARY_KEY)
+    listed, identities, keys = (sieve(r, catalog.scans, SCAN) for r in (listed, identities, keys))
     by_table, by_object = catalog.shares, replace(catalog.shares, group=["object_id"])
     same_object = [*DATABASE, "object_id", "scanned_at"]
     listed = by_object.flag(listed, identities, same_object, "has_identity")

@@ -89,3 +89,9 @@ def test_reconciliation_after_two_loads(catalog, store):
     expected = [("a", True, 2, 1), ("b", False, 1, 0), ("c, ", True, 1, 1)]
     assert bag(found) == bag(expected * ALL_TABLES)
     assert plan_of(columns).count("Exchange") == 1
+
+
+def test_tables_of_other_scans_are_dropped_before_the_shuffle(catalog):
+    tables = inventory.tables(catalog.latest())
+    assert bag(tables.select("has_identity", "has_primary_key")) == bag([("N", "Y")] * ALL_TABLES)
+    assert "_sieve_bits" in plan_of(tables)
