@@ -20,11 +20,11 @@ from tablesync.functions.values import (
     unused_name,
     yes_no,
 )
-from tablesync.operators.changes import KEY, compared_sides, packed_key, upsert_changes
+from tablesync.operators.changes import KEY, compared_sides, packed_key, upsert_changes, with_stored
 from tablesync.operators.keys import CONFLICTING_ROWS
 from tablesync.operators.merge import DELETE, INSERT, MergeSpec
 from tablesync.operators.ordering import materialize_numbered, number_rows
-from tablesync.operators.shares import SHARE, Shares
+from tablesync.operators.shares import Shares
 
 # The expiration date of a version that is still open.
 END_OF_TIME = date(9999, 12, 31)
@@ -42,7 +42,7 @@ class Dimension:
     A change in a ``versioned`` attribute closes the open version and opens another (type 2),
     unless the open one took effect on the same day. Any other change overwrites it (type 1).
     Columns may have any name but those that the dimension adds itself. With ``shares``, a load
-    keeps related keys together and goes through each changed share as a whole.
+    keeps related keys together and goes through all the given versions in one pass.
     """
 
     surrogate_key: str
@@ -141,18 +141,22 @@ def load_changes(
 ) -> DimensionLoad:
     """Apply a change feed of the open versions to a dimension, in the order of its ``time``.
 
-    Only the versions of changed keys or shares are sorted; others pass through. New versions get
-    surrogate keys above ``last_key``. A change before a key's last change fails the job.
+    Without shares only the versions of changed keys are sorted; others pass through. New versions
+    get surrogate keys above ``last_key``. A change before a key's last change fails the job.
     """
-    steps, numbers = materialize_numbered(_version_steps(dimension, changes, spec, time), "_step")
+    is_change = F.col("action") != _STORED
+    steps = _version_steps(dimension, changes, spec, time).where(is_change | F.col("_is_version"))
+    steps, numbers = materialize_numbered(steps, "_step")
     key = F.coalesce(_SURROGATE, F.col("_step") + last_key)
     versions = _as_versions(steps.withColumn(_SURROGATE, key), spec)
-    untouched = _without_steps(dimension.where(is_open()), steps, spec)
-    applied = steps.where(F.col("action") != _STORED)
+    if not spec.shares:
+        changed = steps.select("key.*")
+        untouched = dimension.where(is_open()).join(changed, list(spec.keys), "left_anti")
+        versions = versions.unionByName(untouched)
     return DimensionLoad(
         settled=dimension.where(~is_open()),
-        rewritten=versions.unionByName(untouched),
-        changes=applied.select(*changes.columns, "change_date", "version"),
+        rewritten=versions,
+        changes=steps.where(is_change).select(*changes.columns, "change_date", "version"),
         last_key=last_key + numbers,
     )
 
@@ -187,14 +191,6 @@ def expire_missing(
     )
 
 
-def _without_steps(versions: DataFrame, steps: DataFrame, spec: Dimension) -> DataFrame:
-    """The stored versions that took no part in the steps of a load."""
-    if not spec.shares:
-        return versions.join(steps.select("key.*"), list(spec.keys), "left_anti")
-    changed = steps.select(F.col("key_hash").alias(SHARE)).distinct().hint("shuffle_hash")
-    return spec.shares.marked(versions).join(changed, SHARE, "left_anti").drop(SHARE)
-
-
 def _version_steps(
     dimension: DataFrame, changes: DataFrame, spec: Dimension, time: str
 ) -> DataFrame:
@@ -203,8 +199,7 @@ def _version_steps(
     The last step that writes a version is marked ``_is_version`` and holds its final values. A
     version that is closed already takes part without values, for its number and dates alone.
     """
-    stored = dimension.select(
-        *packed_key(spec.keys, spec.shares),
+    held = (
         F.when(is_open(), struct_of(spec.attributes)).alias("after"),
         F.lit(_STORED).alias("action"),
         F.col("row_update_date").alias("change_date"),
@@ -218,10 +213,13 @@ def _version_steps(
         .when(differs(*compared_sides(changes), spec.versioned), VERSIONED)
         .otherwise(OVERWRITTEN)
     )
-    changed = changes.select("key_hash").distinct() if spec.shares else changes.select(*KEY)
-    steps = changes.withColumns({"action": effect, "change_date": F.to_date(time)}).unionByName(
-        stored.join(changed, changed.columns, "left_semi"), allowMissingColumns=True
-    )
+    dated = changes.withColumns({"action": effect, "change_date": F.to_date(time)})
+    if spec.shares:
+        steps = with_stored(dated, dimension, spec.merge_spec, *held)
+    else:
+        stored = dimension.select(*packed_key(spec.keys), *held)
+        changed = stored.join(changes.select(*KEY), KEY, "left_semi")
+        steps = dated.unionByName(changed, allowMissingColumns=True)
     in_order = Window.partitionBy(*KEY).orderBy(F.asc_nulls_last("version"), time)
     return _with_versions(_with_effective_dates(steps, in_order), in_order)
 

@@ -95,3 +95,12 @@ def test_tables_of_other_scans_are_dropped_before_the_shuffle(catalog):
     tables = inventory.tables(catalog.latest())
     assert bag(tables.select("has_identity", "has_primary_key")) == bag([("N", "Y")] * ALL_TABLES)
     assert "_sieve_bits" in plan_of(tables)
+
+
+def test_later_history_load(catalog, store, written_plans):
+    history.load_history(store, history.COLUMN_HISTORY, catalog.previous())
+    written_plans.clear()
+    changes = history.load_history(store, history.COLUMN_HISTORY, catalog.latest())
+    expected = [("versioned",), ("expired",), ("inserted",)]
+    assert bag(changes.select("action")) == bag(expected * ALL_TABLES)
+    assert sum(bool(ROW_SHUFFLE.search(plan)) for plan in written_plans) == 1
