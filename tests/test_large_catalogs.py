@@ -104,3 +104,9 @@ def test_later_history_load(catalog, store, written_plans):
     expected = [("versioned",), ("expired",), ("inserted",)]
     assert bag(changes.select("action")) == bag(expected * ALL_TABLES)
     assert sum(bool(ROW_SHUFFLE.search(plan)) for plan in written_plans) == 1
+
+
+def test_first_history_load(catalog, store, written_plans):
+    history.merge_history(store, history.COLUMN_HISTORY, inventory.column_snapshots(catalog))
+    assert store.read("column_history").select("column_sk").distinct().count() == 4 * ALL_TABLES
+    assert len(ROW_SHUFFLE.findall("".join(written_plans))) == 1
