@@ -110,3 +110,11 @@ def test_first_history_load(catalog, store, written_plans):
     history.merge_history(store, history.COLUMN_HISTORY, inventory.column_snapshots(catalog))
     assert store.read("column_history").select("column_sk").distinct().count() == 4 * ALL_TABLES
     assert len(ROW_SHUFFLE.findall("".join(written_plans))) == 1
+
+
+def test_preview_does_not_shuffle_both_sides_again(catalog, store):
+    stored = store.save("columns", inventory.columns(catalog.previous()))
+    preview = current.preview_column_merge(inventory.column_snapshots(catalog.latest()), stored)
+    assert "Exchange" not in plan_of(preview).partition("Union")[0]
+    expected = [("a", "update"), ("b", "delete"), ("c, ", "insert")]
+    assert bag(preview.select("column_name", "action")) == bag(expected * ALL_TABLES)
