@@ -30,6 +30,7 @@ DEFAULT_BUCKETS = 64
 _VERSIONS = "_versions"
 _PIECE = "_piece"
 _WHOLE_TABLE = ""
+_WRITE_OPTIONS = {"compression": "zstd"}
 
 
 @dataclass(frozen=True)
@@ -245,7 +246,7 @@ class TableStore:
 
     def _write_files(self, path: str, write: Write) -> dict[str, str]:
         if write.piece is None:
-            write.rows.write.parquet(f"{self.root}/{path}")
+            write.rows.write.options(**_WRITE_OPTIONS).parquet(f"{self.root}/{path}")
             return {_WHOLE_TABLE: path}
         rows = write.rows.withColumn(_PIECE, write.piece)
         if write.rebalance:
@@ -253,7 +254,7 @@ class TableStore:
             rows = rows.hint("rebalance", _PIECE)
         if write.order:
             rows = rows.sortWithinPartitions(_PIECE, *write.order)
-        rows.write.partitionBy(_PIECE).parquet(f"{self.root}/{path}")
+        rows.write.options(**_WRITE_OPTIONS).partitionBy(_PIECE).parquet(f"{self.root}/{path}")
         return {
             unquote(name.removeprefix(f"{_PIECE}=")): f"{path}/{name}"
             for name in self._folder.names(path)

@@ -118,3 +118,10 @@ def test_preview_does_not_shuffle_both_sides_again(catalog, store):
     assert "Exchange" not in plan_of(preview).partition("Union")[0]
     expected = [("a", "update"), ("b", "delete"), ("c, ", "insert")]
     assert bag(preview.select("column_name", "action")) == bag(expected * ALL_TABLES)
+
+
+def test_first_column_merge(catalog, store, written_plans):
+    current.merge_current(store, current.COLUMNS, inventory.column_snapshots(catalog))
+    assert store.read("columns").count() == 2 * ALL_TABLES
+    assert store.read(current.COLUMNS.changes).count() == 5 * ALL_TABLES
+    assert len(ROW_SHUFFLE.findall("".join(written_plans))) == 1
