@@ -125,3 +125,7 @@ def test_first_column_merge(catalog, store, written_plans):
     assert store.read("columns").count() == 2 * ALL_TABLES
     assert store.read(current.COLUMNS.changes).count() == 5 * ALL_TABLES
     assert len(ROW_SHUFFLE.findall("".join(written_plans))) == 1
+
+
+def test_table_snapshots(catalog):
+    assert_only_the_large_database_is_cut(inventory.table_snapshots(catalog).rows)
