@@ -129,3 +129,7 @@ def test_first_column_merge(catalog, store, written_plans):
 
 def test_table_snapshots(catalog):
     assert_only_the_large_database_is_cut(inventory.table_snapshots(catalog).rows)
+
+
+def test_latest_columns(catalog):
+    assert_only_the_large_database_is_cut(inventory.columns(catalog.latest()))
