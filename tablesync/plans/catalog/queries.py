@@ -42,6 +42,7 @@ from tablesync.plans.catalog.raw import (
     is_database,
 )
 from tablesync.plans.projects.objects import registered_connections
+from tablesync.sources.scratch import SHORT_FILES, materialize
 from tablesync.sources.store import TableStore
 from tablesync.sources.tables import empty_table, read_checked_table, read_table
 from tablesync.sources.warehouse import temporary_database
@@ -150,7 +151,7 @@ def live_column_drift(
     """The columns that connected databases have gained, changed or lost since their last scan."""
     scanned = inventory.columns(RawCatalog.read(spark, data_dir).latest())
     now = inventory.column_snapshots(_live_scan(spark, data_dir, scanned_at).catalog)
-    return current.preview_column_merge(now, scanned)
+    return current.preview_column_merge(now, materialize(scanned, SHORT_FILES))
 
 
 def catalog_validation(spark: SparkSession, data_dir: str) -> DataFrame:

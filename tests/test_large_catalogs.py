@@ -133,3 +133,8 @@ def test_table_snapshots(catalog):
 
 def test_latest_columns(catalog):
     assert_only_the_large_database_is_cut(inventory.columns(catalog.latest()))
+
+
+def test_live_drift_builds_the_scanned_columns_once(spark, sample_dir):
+    files = queries.live_column_drift(spark, sample_dir).inputFiles()
+    assert not [file for file in files if "catalog_columns" in file]
