@@ -138,3 +138,9 @@ def test_latest_columns(catalog):
 def test_live_drift_builds_the_scanned_columns_once(spark, sample_dir):
     files = queries.live_column_drift(spark, sample_dir).inputFiles()
     assert not [file for file in files if "catalog_columns" in file]
+
+
+def test_versions_on_a_date(catalog):
+    valid = valid_on(history.COLUMN_HISTORY.versions(catalog), [date(2024, 1, 1)])
+    assert bag(valid.select("column_name")) == bag([("a",), ("b",)] * ALL_TABLES)
+    assert_only_the_large_database_is_cut(valid)
