@@ -144,3 +144,9 @@ def test_versions_on_a_date(catalog):
     valid = valid_on(history.COLUMN_HISTORY.versions(catalog), [date(2024, 1, 1)])
     assert bag(valid.select("column_name")) == bag([("a",), ("b",)] * ALL_TABLES)
     assert_only_the_large_database_is_cut(valid)
+
+
+def test_table_definitions(catalog):
+    definitions = reports.table_definitions(catalog)
+    assert "explode([0,1,2," not in plan_of(definitions), "Small calendars are not copied"
+    assert bag(definitions.select("column_list", "key_list")) == bag([("a,c, ", "a")] * ALL_TABLES)
