@@ -1,15 +1,17 @@
 """How schemas change from one scan of a database to the next."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesync.functions.packing import Packing
 from tablesync.functions.values import fold_name, stacked
 from tablesync.operators.joins import fan_out
 from tablesync.operators.merge import DELETE, INSERT, UPDATE, MergeSpec, action_counts
 from tablesync.operators.shares import SHARE
-from tablesync.operators.snapshots import NUMBER, snapshot_changes
+from tablesync.operators.snapshots import NUMBER, Snapshots, snapshot_changes
 from tablesync.plans.catalog.raw import (
     COLUMN,
     DATABASE,
@@ -19,6 +21,7 @@ from tablesync.plans.catalog.raw import (
     TABLE,
     TABLE_SHARES,
     RawCatalog,
+    lacks_a_name,
 )
 from tablesync.sources.scratch import materialize
 
@@ -37,8 +40,8 @@ def column_changes(
     catalog: RawCatalog, compare: Sequence[str], keys: Sequence[str] = tuple(COLUMN)
 ) -> DataFrame:
     """The change feed of the raw columns over all scans, with the key in separate columns."""
-    spec = MergeSpec(keys, compare, shares=TABLE_SHARES if set(TABLE) <= set(keys) else None)
-    return snapshot_changes(catalog.snapshots(catalog.columns), spec).select("key.*", "*")
+    spec = MergeSpec(keys, compare, shares=catalog.shares if set(TABLE) <= set(keys) else None)
+    return snapshot_changes(_raw_snapshots(catalog, [*keys, *compare]), spec).select("key.*", "*")
 
 
 def weekly_drift(catalog: RawCatalog) -> DataFrame:
@@ -142,3 +145,18 @@ def dropped_or_retyped(catalog: RawCatalog) -> DataFrame:
         .where("last_change IS NOT NULL")
         .select(*COLUMN, "last_change.*")
     )
+
+
+def _raw_snapshots(catalog: RawCatalog, columns: Sequence[str]) -> Snapshots:
+    """Some of the raw columns' values, packed for their shuffle and unpacked once folded."""
+    rows = catalog.columns.where(~lacks_a_name(catalog.columns))
+    numbers = [name for name in ("ordinal_position", "character_maximum_length") if name in columns]
+    texts = [name for name in ("is_nullable", "data_type") if name in columns]
+    packing = Packing(numbers, [*texts, "column_name"])
+    if not set(columns) & set(packing.columns):
+        return catalog.placed(rows)
+    plain = [name for name in columns if name not in [*DATABASE, *packing.columns]]
+    placed = catalog.placed(rows.withColumn("packed", packing.packed()))
+    folded = placed.folded([*DATABASE, *plain, "packed"])
+    values = packing.unpacked(F.col("packed"), rows.schema)
+    return replace(folded, rows=folded.rows.withColumns(values))

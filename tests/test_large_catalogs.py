@@ -150,3 +150,9 @@ def test_table_definitions(catalog):
     definitions = reports.table_definitions(catalog)
     assert "explode([0,1,2," not in plan_of(definitions), "Small calendars are not copied"
     assert bag(definitions.select("column_list", "key_list")) == bag([("a,c, ", "a")] * ALL_TABLES)
+
+
+def test_rename_candidates(catalog, written_plans):
+    pairs = drift.rename_candidates(catalog).select("old_name", "new_name")
+    assert bag(pairs) == bag([("b", "c, ")] * ALL_TABLES)
+    assert "packed#" in "".join(written_plans)
