@@ -156,3 +156,10 @@ def test_rename_candidates(catalog, written_plans):
     pairs = drift.rename_candidates(catalog).select("old_name", "new_name")
     assert bag(pairs) == bag([("b", "c, ")] * ALL_TABLES)
     assert "packed#" in "".join(written_plans)
+
+
+def test_breaking_changes(catalog):
+    found = drift.breaking_changes(catalog)
+    assert "packed#" in plan_of(found)
+    expected = [("a", "type_changed"), ("b", "column_dropped")]
+    assert bag(found.select("column_name", "kind")) == bag(expected * ALL_TABLES)
