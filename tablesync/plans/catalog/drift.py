@@ -152,7 +152,7 @@ def _raw_snapshots(catalog: RawCatalog, columns: Sequence[str]) -> Snapshots:
     rows = catalog.columns.where(~lacks_a_name(catalog.columns))
     numbers = [name for name in ("ordinal_position", "character_maximum_length") if name in columns]
     texts = [name for name in ("is_nullable", "data_type") if name in columns]
-    packing = Packing(numbers, [*texts, "column_name"])
+    packing = Packing(numbers, [*texts, "column_name"], leading=numbers.count("ordinal_position"))
     if not set(columns) & set(packing.columns):
         return catalog.placed(rows)
     plain = [name for name in columns if name not in [*DATABASE, *packing.columns]]

@@ -47,7 +47,7 @@ _IS_PRIMARY_KEY = "upper(constraint_type) = 'PRIMARY KEY'"
 _SCANNED_OBJECT = [*SCAN, "object_id"]
 _SCANNED_CONSTRAINT = [*SCANNED_TABLE, "constraint_name"]
 _DESCRIPTION = Packing(
-    ["ordinal_position", "char_max_length"], ["is_nullable", "data_type", "column_name"]
+    ["ordinal_position", "char_max_length"], ["is_nullable", "data_type", "column_name"], leading=1
 )
 
 

@@ -25,3 +25,18 @@ def test_short_rows_are_packed_to_one_length_and_long_ones_are_not_cut(spark):
     assert len({len(texts[name].encode()) for name in names[:3]}) == 1 and texts[None] is None
     unpacked = packing.unpacked(packing.packed(), rows.schema)["name"]
     assert bag(rows.select(unpacked)) == bag(rows.select("name"))
+
+
+def test_leading_numbers_and_texts_that_look_escaped_survive(spark):
+    texts = ["", "%", "%c", "%p", ",%,"]
+    values = list(itertools.product([None, 12], [None, -1], [None, *texts], texts))
+    rows = table(spark, "place int, n int, a string, b string", values)
+    packing = Packing(["place", "n"], ["a", "b"], leading=1)
+    assert bag(rows.withColumns(packing.unpacked(packing.packed(), rows.schema))) == bag(values)
+
+
+def test_names_with_one_ending_and_definition_share_a_phrase(spark):
+    values = [(255, "varchar", name) for name in ("shop_email", "customer_email")]
+    rows = table(spark, "size int, kind string, name string", values)
+    packed = rows.select(Packing(["size"], ["kind", "name"]).packed())
+    assert all(text.rstrip().endswith("_email,255,varchar,") for (text,) in packed.collect())
