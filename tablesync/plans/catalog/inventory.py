@@ -161,7 +161,7 @@ def _flagged_tables(catalog: RawCatalog) -> DataFrame:
     listed, identities, keys = (sieve(r, catalog.scans, SCAN) for r in (listed, identities, keys))
     by_table, by_object = catalog.shares, replace(catalog.shares, group=["object_id"])
     same_object = [*DATABASE, "object_id", "scanned_at"]
-    listed = by_object.flag(listed, identities, same_object, "has_identity")
+    listed = by_table.regathered(by_object.flag(listed, identities, same_object, "has_identity"))
     listed = by_table.flag(listed, keys, [*TABLE, "scanned_at"], "has_primary_key")
     return listed.withColumns({name: yes_no(F.col(name)) for name in TABLE_ATTRIBUTES[1:]})
 

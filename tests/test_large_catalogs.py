@@ -1,6 +1,7 @@
 """The plans that large catalogs get move each row as seldom as they can, with the same results."""
 
 import re
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -61,6 +62,21 @@ def assert_only_the_large_database_is_cut(rows):
     assert len({task for name, task in tasks if name == "large"}) > 1
 
 
+def shuffled_rows(result):
+    """Compute the result, and list the number of rows in each of its shuffles of tables' rows."""
+
+    def below(node):
+        if node.nodeName() == "Exchange" and "table_name#" in node.output().toString():
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    result.collect()
+    return list(below(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def test_refresh(catalog, store, written_plans):
     refresh.refresh_catalog(store, catalog)
     expected = [("srv", name, True, n, 2 * n, n, 4 * n, 0, 2 * n) for name, n in TABLES.items()]
@@ -131,6 +147,17 @@ def test_table_snapshots(catalog):
     assert_only_the_large_database_is_cut(inventory.table_snapshots(catalog).rows)
 
 
+def test_only_tables_of_cut_databases_move_between_their_two_flags(catalog):
+    is_identity = F.expr("column_name = 'a' AND object_id < 5")
+    catalog = replace(catalog, columns=catalog.columns.withColumn("is_identity", is_identity))
+    changes = snapshot_changes(inventory.table_snapshots(catalog), current.TABLES.spec)
+    expected = [(f"t{n}", "NY"[n < 5], "Y") for tables in TABLES.values() for n in range(tables)]
+    flags = changes.select("key.table_name", "after.has_identity", "after.has_primary_key")
+    assert bag(flags) == bag(expected)
+    tables, keys, identities = ALL_TABLES + TABLES["large"], ALL_TABLES, 5 * len(TABLES)
+    assert sum(shuffled_rows(changes)) == 2 * (tables + keys + identities)
+
+
 def test_latest_columns(catalog):
     assert_only_the_large_database_is_cut(inventory.columns(catalog.latest()))
 
