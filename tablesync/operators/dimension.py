@@ -110,10 +110,14 @@ def valid_on(dimension: DataFrame, dates: Sequence[date]) -> DataFrame:
 
 
 def assign_surrogate_keys(
-    rows: DataFrame, name: str, order_by: Sequence[Column | str], last_key: int = 0
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[Column | str],
+    last_key: int = 0,
+    shares: Shares | None = None,
 ) -> DataFrame:
     """Give rows gap-free keys in the given order, counting on from ``last_key``."""
-    return number_rows(rows, order_by, name).withColumn(name, F.col(name) + last_key)
+    return number_rows(rows, order_by, name, shares).withColumn(name, F.col(name) + last_key)
 
 
 def greatest_key(dimension: DataFrame, name: str) -> int:

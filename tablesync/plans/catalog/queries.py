@@ -294,8 +294,9 @@ def create_column_dimension(
     load, as it would in the next deployment, and must leave the rows alone.
     """
     schema = schema or temporary_database(spark, warehouse_dimension.DEFAULT_SCHEMA)
-    columns = inventory.columns(RawCatalog.read(spark, data_dir).latest())
-    warehouse_dimension.append_columns(warehouse_dimension.create_dimension(spark, schema), columns)
+    catalog = RawCatalog.read(spark, data_dir).latest()
+    table = warehouse_dimension.create_dimension(spark, schema)
+    warehouse_dimension.append_columns(table, inventory.columns(catalog), catalog.shares)
     return spark.table(warehouse_dimension.create_dimension(spark, schema))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.operators.dimension import END_OF_TIME, assign_surrogate_keys, greatest_key
+from tablesync.operators.shares import Shares
 from tablesync.plans.catalog.raw import SCANNED_COLUMN
 from tablesync.sources.warehouse import append_by_name, create_table
 
@@ -38,10 +39,13 @@ def create_dimension(spark: SparkSession, schema: str = DEFAULT_SCHEMA) -> str:
     return create_table(spark, schema, TABLE_NAME, ddl)
 
 
-def append_columns(table: str, columns: DataFrame) -> None:
-    """Append a column inventory as open rows, with keys that continue after the stored ones."""
+def append_columns(table: str, columns: DataFrame, shares: Shares | None = None) -> None:
+    """Append a column inventory as open rows, with keys that continue after the stored ones.
+
+    The ``shares`` of its catalog let a large inventory be sorted packed, and in enough tasks.
+    """
     last_key = greatest_key(columns.sparkSession.table(table), "column_sk")
-    keyed = assign_surrogate_keys(columns, "column_sk", SCANNED_COLUMN, last_key)
+    keyed = assign_surrogate_keys(columns, "column_sk", SCANNED_COLUMN, last_key, shares)
     renamed = {"database_name": "table_catalog", "char_max_length": "character_maximum_length"}
     scan_date = F.to_date("scanned_at")
     audit = {

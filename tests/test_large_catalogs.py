@@ -13,6 +13,7 @@ from tablesync.operators.changes import apply_changes
 from tablesync.operators.dimension import valid_on
 from tablesync.operators.snapshots import NUMBER, snapshot_changes
 from tablesync.plans.catalog import current, drift, history, inventory, queries, refresh, reports
+from tablesync.plans.catalog.raw import RawCatalog
 from tests.support import bag, plan_of, raw_catalog
 
 ROW_SHUFFLE = re.compile(r"Exchange hashpartitioning\((?:_share_hash|key_hash|_piece)#")
@@ -162,6 +163,17 @@ def test_latest_columns(catalog):
     assert_only_the_large_database_is_cut(inventory.columns(catalog.latest()))
 
 
+def test_dimension_rows_are_packed_for_their_numbering(spark, catalog, written_plans, monkeypatch):
+    monkeypatch.setattr(RawCatalog, "read", lambda *_: catalog)
+    stored = queries.create_column_dimension(spark, "unread")
+    tables = [(database, f"t{n}") for database, count in TABLES.items() for n in range(count)]
+    names = sorted((*table, column) for table in tables for column in ("a", "c, "))
+    keys = stored.select("column_sk", "table_catalog", "table_name", "column_name").collect()
+    assert sorted(keys) == [(key, *name) for key, name in enumerate(names, 1)]
+    moved = "".join(written_plans).partition("Exchange rangepartitioning")[2].splitlines()[1]
+    assert "AS _packed#" in moved
+
+
 def test_live_drift_builds_the_scanned_columns_once(spark, sample_dir):
     files = queries.live_column_drift(spark, sample_dir).inputFiles()
     assert not [file for file in files if "catalog_columns" in file]
