@@ -185,6 +185,13 @@ def test_versions_on_a_date(catalog):
     assert_only_the_large_database_is_cut(valid)
 
 
+def test_scans_are_numbered_without_leaving_their_database(catalog, written_plans):
+    numbered = catalog.with_scans(catalog.scans.union(catalog.scans)).calendar
+    assert bag(numbered.select("scan_id", NUMBER)) == bag([(0, 1), (1, 1), (2, 2), (3, 2)])
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", "".join(written_plans))
+    assert {re.sub(r"#\d+", "", keys) for keys in shuffles} == {"server_name, database_name"}
+
+
 def test_table_definitions(catalog):
     definitions = reports.table_definitions(catalog)
     assert "explode([0,1,2," not in plan_of(definitions), "Small calendars are not copied"
