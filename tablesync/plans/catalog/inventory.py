@@ -88,10 +88,14 @@ def tables(catalog: RawCatalog) -> DataFrame:
     return listed.select(*SCANNED_TABLE, *TABLE_ATTRIBUTES, _object_source())
 
 
-def columns(catalog: RawCatalog) -> DataFrame:
-    """One row per scan and column, with its definition and primary-key flag."""
+def columns(catalog: RawCatalog, with_share: bool = False) -> DataFrame:
+    """One row per scan and column, with its definition and primary-key flag.
+
+    ``with_share`` adds the ``SHARE`` by which the rows are partitioned.
+    """
     listed = column_snapshots(catalog, catalog.scan_times).unfolded()
-    return listed.select(*SCANNED_COLUMN, *COLUMN_ATTRIBUTES, _object_source())
+    share = [SHARE] if with_share else []
+    return listed.select(*share, *SCANNED_COLUMN, *COLUMN_ATTRIBUTES, _object_source())
 
 
 def database_snapshots(scans: DataFrame) -> Snapshots:

@@ -111,14 +111,15 @@ def table_definitions(catalog: RawCatalog) -> DataFrame:
     name, is_key = F.col("column_name"), F.col("primary_key") == "Y"
     order = [F.isnull("ordinal_position"), "ordinal_position", "column_name"]
     return (
-        inventory.columns(catalog.latest())
-        .groupBy(*TABLE)
+        inventory.columns(catalog.latest(), with_share=True)
+        .groupBy(SHARE, *TABLE)
         .agg(
             F.count("*").alias("column_count"),
             ordered_list(name, order).alias("column_list"),
             ordered_list(F.when(is_key, name), order).alias("key_list"),
             ordered_list(F.when(~is_key, name), order).alias("attribute_list"),
         )
+        .drop(SHARE)
     )
 
 

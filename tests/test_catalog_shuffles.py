@@ -141,7 +141,7 @@ def test_unstored_versions(catalog, scattering):
 
 
 def test_table_definitions(catalog, scattering):
-    assert len(scattering(reports.table_definitions(catalog))) == 1, "Only the finished lists move"
+    assert len(scattering(reports.table_definitions(catalog))) == 0, "Lists are built in place"
 
 
 def test_environment_report_reads_the_raw_columns_once(catalog):

@@ -198,6 +198,10 @@ def test_table_definitions(catalog):
     assert bag(definitions.select("column_list", "key_list")) == bag([("a,c, ", "a")] * ALL_TABLES)
 
 
+def test_column_lists_are_built_after_a_single_shuffle(catalog):
+    assert shuffled_rows(reports.table_definitions(catalog)) == [4 * ALL_TABLES]
+
+
 def test_rename_candidates(catalog, written_plans):
     pairs = drift.rename_candidates(catalog).select("old_name", "new_name")
     assert bag(pairs) == bag([("b", "c, ")] * ALL_TABLES)
