@@ -37,11 +37,18 @@ _BREAKING_UPDATES = {
 
 
 def column_changes(
-    catalog: RawCatalog, compare: Sequence[str], keys: Sequence[str] = tuple(COLUMN)
+    catalog: RawCatalog,
+    compare: Sequence[str],
+    keys: Sequence[str] = tuple(COLUMN),
+    snapshots: Snapshots | None = None,
 ) -> DataFrame:
-    """The change feed of the raw columns over all scans, with the key in separate columns."""
+    """The change feed of the raw columns over all scans, with the key in separate columns.
+
+    Feeds that are given the same ``snapshots`` of the raw columns share one shuffle of them.
+    """
     spec = MergeSpec(keys, compare, shares=catalog.shares if set(TABLE) <= set(keys) else None)
-    return snapshot_changes(_raw_snapshots(catalog, [*keys, *compare]), spec).select("key.*", "*")
+    snapshots = snapshots or _raw_snapshots(catalog, [*keys, *compare])
+    return snapshot_changes(snapshots, spec).select("key.*", "*")
 
 
 def weekly_drift(catalog: RawCatalog) -> DataFrame:
@@ -69,12 +76,14 @@ def weekly_drift(catalog: RawCatalog) -> DataFrame:
 
 def breaking_changes(catalog: RawCatalog) -> DataFrame:
     """One row per column, scan and ``kind`` of change that can break a load."""
-    dropped_tables = (
-        column_changes(catalog, compare=[], keys=TABLE)
-        .where(F.col("action") == DELETE)
-        .selectExpr(*SCANNED_TABLE, "'table_dropped' AS drop_kind")
-    )
-    drop = f"if(action = '{DELETE}', coalesce(drop_kind, 'column_dropped'), NULL)"
+    snapshots = _raw_snapshots(catalog, [*COLUMN, *DEFINITION])
+
+    def without_inserts(keys: Sequence[str], compare: Sequence[str]) -> DataFrame:
+        changes = column_changes(catalog, compare, keys, snapshots)
+        return changes.where(F.col("action") != INSERT).withColumnRenamed("key_hash", SHARE)
+
+    columns, dropped_tables = without_inserts(COLUMN, DEFINITION), without_inserts(TABLE, [])
+    drop = f"if(action = '{DELETE}', if(with_table, 'table_dropped', 'column_dropped'), NULL)"
     findings = [{"kind": drop, "old_value": "NULL", "new_value": "NULL"}]
     for kind, (name, test) in _BREAKING_UPDATES.items():
         old, new = f"before.{name}", f"after.{name}"
@@ -86,9 +95,7 @@ def breaking_changes(catalog: RawCatalog) -> DataFrame:
             }
         )
     return (
-        column_changes(catalog, DEFINITION)
-        .where(F.col("action") != INSERT)
-        .join(dropped_tables, SCANNED_TABLE, "left")
+        catalog.shares.flag(columns, dropped_tables, SCANNED_TABLE, "with_table")
         .select(*COLUMN, "scanned_at", stacked(*findings))
         .where("kind IS NOT NULL")
     )

@@ -213,3 +213,12 @@ def test_breaking_changes(catalog):
     assert "packed#" in plan_of(found)
     expected = [("a", "type_changed"), ("b", "column_dropped")]
     assert bag(found.select("column_name", "kind")) == bag(expected * ALL_TABLES)
+
+
+def test_dropped_tables_and_columns_are_told_apart_in_one_shuffle(catalog):
+    remaining = catalog.columns.where("object_id > 0 OR day(scanned_at) = 1")
+    found = drift.breaking_changes(replace(catalog, columns=remaining))
+    expected = [("a", "type_changed"), ("b", "column_dropped")] * (ALL_TABLES - len(TABLES))
+    expected += [("a", "table_dropped"), ("b", "table_dropped")] * len(TABLES)
+    assert bag(found.select("column_name", "kind")) == bag(expected)
+    assert shuffled_rows(found) == [remaining.count()]
